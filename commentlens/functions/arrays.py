@@ -1,0 +1,45 @@
+"""Helpers for computing over the arrays of one row."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once and pass it to ``body``.
+
+    Spark evaluates an expression inside a lambda again for every array element, which makes work on a
+    long text quadratic. A lambda variable is evaluated once.
+    """
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def array_sum(values: Column) -> Column:
+    """The sum of an array of numbers as a double, 0 if it is empty."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def positions_where(items: Column, test: Callable[[Column, Column], Column]) -> Column:
+    """The zero-based positions at which ``test(item, position)`` holds."""
+    return F.array_compact(F.transform(items, lambda item, at: F.when(test(item, at), at)))
+
+
+def map_runs(items: Column, key: Callable[[Column], Column], body: Callable[[Column], Column]) -> Column:
+    """Apply ``body`` to each run of neighbouring items with equal ``key``.
+
+    On a sorted array this is a group-by within the row, in linear time.
+    """
+
+    def over_runs(ordered: Column) -> Column:
+        def cut(starts: Column) -> Column:
+            def run(start: Column, number: Column) -> Column:
+                end = F.coalesce(F.get(starts, number + 1), F.size(ordered))
+                return F.slice(ordered, start + 1, end - start)
+
+            return F.transform(starts, run)
+
+        starts = positions_where(ordered, lambda item, at: ~key(item).eqNullSafe(key(F.get(ordered, at - 1))))
+        return F.transform(let(starts, cut), lambda run: body(run))
+
+    return let(items, over_runs)

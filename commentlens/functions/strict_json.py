@@ -1,0 +1,45 @@
+"""JSON parsing that accepts only one complete, standard value of the declared shape."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from commentlens.functions.arrays import let
+
+STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "bad"}
+
+
+def parse_strictly(text: Column, schema: str) -> Column:
+    """The value that the text holds, or null if it is cut off, wrongly shaped or followed by anything.
+
+    ``from_json`` stops reading after the first value. The text is therefore wrapped in an object whose
+    last member is the text's own hash: the parser only reaches it if exactly one value stood before.
+    """
+    seal = F.xxhash64(text)
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
+    parsed = F.from_json(wrapped, f"values array<{schema}>, seal bigint, bad string", STANDARD_JSON)
+
+    def only_value(outer: Column) -> Column:
+        complete = outer["bad"].isNull() & (outer["seal"] == seal) & (F.size(outer["values"]) == 1)
+        return F.when(complete, F.get(outer["values"], 0))
+
+    return let(parsed, only_value)
+
+
+def json_integer(value: Column) -> Column:
+    """A variant as a 32-bit integer, or null if it holds anything else."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int"))
+
+
+def json_number(value: Column) -> Column:
+    """A variant as a double, or null if it holds no number."""
+    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
+
+
+def json_boolean(value: Column) -> Column:
+    """A variant as a boolean, or null if it holds anything else."""
+    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
+
+
+def json_string(value: Column) -> Column:
+    """A variant as text, or null if it holds anything else."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
