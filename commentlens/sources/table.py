@@ -13,6 +13,7 @@ from commentlens.sources.files import Files
 
 SNAPSHOT = "snapshot"
 UPSERT = "upsert"
+COMPLETE = "_SUCCESS"
 
 
 @dataclass(frozen=True)
@@ -123,7 +124,7 @@ class Table:
 
     def _live_writes(self) -> tuple[int | None, list[int]]:
         """The times of the newest complete snapshot and of the complete upserts after it."""
-        writes = [name.partition("=") for name in self._files.subfolders_holding(self.path, "_SUCCESS")]
+        writes = [name.partition("=") for name in self._files.subfolders_holding(self.path, COMPLETE)]
         snapshot = max((int(stamp) for kind, _, stamp in writes if kind == SNAPSHOT), default=None)
         upserts = sorted(int(stamp) for kind, _, stamp in writes if kind == UPSERT)
         return snapshot, [stamp for stamp in upserts if snapshot is None or stamp > snapshot]
