@@ -3,10 +3,13 @@
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
-from commentlens.functions.sentiment import TOKEN, Passage, SentimentRules
+from commentlens.functions.batches import matches
+from commentlens.functions.sentiment import SentimentRules
 
 # Fixed expressions whose sentiment isn't that of their words, on the lexicon's scale from -4 to 4.
 IDIOMS = {
@@ -38,18 +41,23 @@ EMOTICONS = {
 }
 EMOJI = {"🙂": 1.7, "😀": 1.5, "😂": 1.9, "👍": 1.9, "❤": 3.2, "🙁": -1.1, "😢": -2.1, "😡": -2.3, "👎": -1.9}
 
-# Two-word expressions that soften the next sentiment word, strengthen it, or only look like a negation.
+# Expressions that soften the next sentiment word, strengthen it, or only look like a negation.
 SOFTENERS = ("just enough", "kind of", "sort of")
 INTENSIFIERS = ("never so", "never this")
 FALSE_NEGATIONS = ("at least", "no doubt", "very least", "without a doubt", "without doubt")
-EXTRA_NEGATORS = ("least",)
+EXTRA_NEGATORS = ("least", "n't")
+
+NEGATED_CONTRACTION = r"(?i)\b[a-z]+n['’]t\b"
+UNUSUAL_SPACE = r"[^\PZ ]"
+# The words of a fixed expression are tied into one token with this character, at which no text is split.
+TIE = "\N{NO-BREAK SPACE}"
 
 
 @dataclass(frozen=True)
 class FullSentimentRules(SentimentRules):
     """The core rules, with each fixed expression read as a single token that has an entry of its own.
 
-    An entry of the lexicon takes precedence over the built-in one for the same expression.
+    An entry of the lexicon takes precedence over the built-in one for the same token.
     """
 
     softener_weight: float = -0.293
@@ -58,13 +66,6 @@ class FullSentimentRules(SentimentRules):
     max_counted_questions: int = 3
     many_questions_boost: float = 0.96
 
-    def tokens(self, text: Column) -> Column:
-        """Emoticons, emoji and fixed expressions as one token each, and ordinary tokens between them."""
-        expressions = _any_of([*IDIOMS, *SOFTENERS, *INTENSIFIERS, *FALSE_NEGATIONS])
-        token = rf"(?i)(?<!\S){_any_of(EMOTICONS)}(?=[.,!?]*(?!\S))|{expressions}(?=\p{{Punct}}*(?!\S))|{TOKEN}"
-        emoji_apart = F.regexp_replace(F.translate(text, "’", "'"), _any_of(EMOJI), " $0 ")
-        return F.regexp_extract_all(F.regexp_replace(emoji_apart, r"[\s\p{Z}]+", " "), F.lit(token), 0)
-
     def vocabulary(self, lexicon: DataFrame) -> DataFrame:
         """The lexicon together with the built-in expressions."""
         entries = [
@@ -73,33 +74,41 @@ class FullSentimentRules(SentimentRules):
             *((word, "intensifier", self.intensifier_factor) for word in INTENSIFIERS),
             *((word, "negator", None) for word in EXTRA_NEGATORS),
         ]
-        built_in = lexicon.sparkSession.createDataFrame(entries, "word string, kind string, weight double")
-        given = super().vocabulary(lexicon)
-        return given.unionByName(built_in.join(given, "word", "left_anti"))
+        rows = [{"word": word.replace(" ", TIE), "kind": kind, "weight": weight} for word, kind, weight in entries]
+        built_in = lexicon.sparkSession.createDataFrame(pa.Table.from_pylist(rows))
+        return super().vocabulary(lexicon.unionByName(built_in.join(lexicon, "word", "left_anti")))
+
+    def tokens(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """Emoji and fixed expressions are tokens of their own, and every contraction in n't reads as n't."""
+        rewrites = [
+            (UNUSUAL_SPACE, " "),
+            (NEGATED_CONTRACTION, "n't"),
+            ("|".join(EMOJI), r" \0 "),
+            *(_tying(expression) for expression in (*IDIOMS, *SOFTENERS, *INTENSIFIERS, *FALSE_NEGATIONS)),
+        ]
+        for pattern, replacement in rewrites:
+            texts = pc.replace_substring_regex(texts, pattern, replacement)
+        return super().tokens(texts)
 
-    def is_shouted(self, token: Column) -> Column:
+    def stripped(self, pieces: pa.Array) -> pa.Array:
+        """An emoticon keeps its punctuation."""
+        faces = pc.ascii_lower(pc.ascii_rtrim(pieces, ".,!?"))
+        return pc.if_else(pc.is_in(faces, pa.array(list(EMOTICONS))), faces, super().stripped(pieces))
+
+    def is_shouted(self, tokens: pa.Array) -> np.ndarray:
         """An emoticon has no lower-case letter either, so shouting also needs a capital."""
-        return super().is_shouted(token) & token.rlike(r"\p{Lu}")
-
-    def modified(self, passage: Passage, at: Column, distance: Column, value: Column) -> Column:
-        """Intensifiers multiply, and every contraction in n't negates, listed or not."""
-        entry = passage.entry(at - distance)
-        return (
-            F.when(entry["kind"] == "intensifier", value * entry["weight"])
-            .when(passage.word(at - distance).endswith("n't"), value * self.negation_factor)
-            .otherwise(super().modified(passage, at, distance, value))
-        )
-
-    def punctuation_boost(self, text: Column) -> Column:
+        return super().is_shouted(tokens) & matches(tokens, r"\p{Lu}")
+
+    def punctuation_boost(self, texts: pa.Array) -> np.ndarray:
         """Repeated question marks add stress too; a single one only asks."""
-        questions = F.regexp_count(text, F.lit(r"\?"))
-        boost = (
-            F.when(questions > self.max_counted_questions, self.many_questions_boost)
-            .when(questions > 1, questions * self.question_boost)
-            .otherwise(0.0)
-        )
-        return super().punctuation_boost(text) + boost
+        questions = pc.count_substring(texts, "?").to_numpy()
+        cases = [questions > self.max_counted_questions, questions > 1]
+        boosts = [self.many_questions_boost, questions * self.question_boost]
+        return super().punctuation_boost(texts) + np.select(cases, boosts)
 
 
-def _any_of(expressions) -> str:
-    return "(?:" + "|".join(re.escape(expression) for expression in expressions) + ")"
+def _tying(expression: str) -> tuple[str, str]:
+    """The pattern and replacement that tie an expression's words together and keep their capitals."""
+    words = expression.split()
+    pattern = r"\s+".join(f"({re.escape(word)})" for word in words)
+    return rf"(?i)\b{pattern}\b", TIE.join(rf"\{group}" for group in range(1, len(words) + 1))

@@ -1,62 +1,87 @@
 """Key phrases by word degree over frequency (Rose, Engel, Cramer and Cowley, 2010).
 
-All statistics are local to one text, so they are array expressions on its row: nothing is shuffled,
-they run on streams, and a text of n words costs O(n log n).
+A phrase is a longest run of words without a stop word or punctuation. Within one text, a word's frequency
+counts its occurrences, and its degree adds up the lengths of the phrases that they stand in. A phrase scores
+the sum of degree over frequency of its words.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from functools import partial
 
-from commentlens.functions.arrays import array_sum, let, map_runs
-from commentlens.functions.text import WORD_CHARACTERS, comma_items
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-# Scores that agree to nine decimals are ties, whatever order their terms were added in.
-SCORE_RESOLUTION = 1e9
-
-
-def phrase_tokens(text: Column | str) -> Column:
-    """The lower-cased words of a text, with an empty string wherever punctuation stands between them."""
-    word_or_break = rf"([{WORD_CHARACTERS}]+)|[^{WORD_CHARACTERS}\s]+"
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(word_or_break), 1)
-
-
-def split_phrases(tokens: Column, is_stop_word: Column) -> Column:
-    """The longest runs of words that hold neither a stop word nor punctuation, in text order."""
-    marked = F.zip_with(tokens, is_stop_word, lambda word, stop: F.when(stop | (word == ""), ",").otherwise(word))
-    return comma_items(F.array_join(marked, " "))
-
-
-def rank_phrases(phrases: Column) -> Column:
-    """Structs with ``phrase`` and ``score``, best first, ties in descending text order, repeats kept."""
-
-    def entry(phrase: Column, score: Column) -> Column:
-        return F.struct(F.rint(score * SCORE_RESOLUTION).alias("order"), phrase.alias("phrase"), score.alias("score"))
-
-    def ranked(texts: Column) -> Column:
-        scores = let(F.transform(texts, lambda phrase: F.split(phrase, " ")), _phrase_scores)
-        return F.sort_array(F.zip_with(texts, scores, entry), asc=False)
+from commentlens.functions.batches import TextFunction, flatten, lower, regroup
+from commentlens.functions.text import WHITE_SPACE, WORD_CHARACTERS
 
-    return let(phrases, ranked)
-
-
-def _phrase_scores(phrase_words: Column) -> Column:
-    """One score per phrase. If no word repeats, as in most comments, a phrase of n words scores n * n."""
-    no_repeats = let(F.flatten(phrase_words), lambda every: F.size(F.array_distinct(every)) == F.size(every))
-    squared_lengths = F.transform(phrase_words, lambda phrase: F.pow(F.size(phrase), 2))
-    return F.when(no_repeats, squared_lengths).otherwise(_scores_from_word_statistics(phrase_words))
-
-
-def _scores_from_word_statistics(phrase_words: Column) -> Column:
-    """Group the word occurrences by word to get degree over frequency, then by phrase to add those up."""
-
-    def occurrences(phrase: Column, number: Column) -> Column:
-        length = F.size(phrase).alias("length")
-        return F.transform(phrase, lambda word: F.struct(word.alias("word"), number.alias("phrase_no"), length))
-
-    def terms(same_word: Column) -> Column:
-        ratios = F.array_repeat(array_sum(same_word["length"]) / F.size(same_word), F.size(same_word))
-        return F.arrays_zip(same_word["phrase_no"].alias("phrase_no"), ratios.alias("ratio"))
-
-    by_word = F.sort_array(F.flatten(F.transform(phrase_words, occurrences)))
-    by_phrase = F.sort_array(F.flatten(map_runs(by_word, lambda occurrence: occurrence["word"], terms)))
-    return map_runs(by_phrase, lambda term: term["phrase_no"], lambda same_phrase: array_sum(same_phrase["ratio"]))
+BREAK = ","
+# Scores that agree to nine decimals are ties, whatever order their terms were added in.
+SCORE_DECIMALS = 9
+
+
+def phrase_summary() -> TextFunction:
+    """All phrases, best first and comma-joined, with their number and best score; nulls if there are none."""
+    return TextFunction(_summaries, "keywords string, phrase_count int, top_score double", _words_and_breaks)
+
+
+def best_phrases(limit: int) -> TextFunction:
+    """The ``limit`` best distinct phrases, best first."""
+    entries = "array<struct<phrase string, score double, word_count int, occurrences int>>"
+    return TextFunction(partial(_best_distinct, limit), entries, _words_and_breaks)
+
+
+def _words_and_breaks(texts: pa.Array) -> pa.ListArray:
+    """The lower-cased words of each text, with a break wherever punctuation stands between them."""
+    marked = pc.replace_substring_regex(lower(texts), f"[^{WORD_CHARACTERS}{WHITE_SPACE}]+", f" {BREAK} ")
+    return pc.ascii_split_whitespace(marked)
+
+
+def _ranked_phrases(texts: pa.Array, stop_words: pa.Table) -> pa.RecordBatch:
+    """Every phrase occurrence with its ``row`` and ``score``: by row, best first, ties in descending text order."""
+    rows, tokens = flatten(_words_and_breaks(texts))
+    encoded = tokens.dictionary_encode()
+    vocabulary, codes = encoded.dictionary, encoded.indices.to_numpy()
+    ends_phrase = pc.or_(pc.is_in(vocabulary, stop_words["word"]), pc.is_in(vocabulary, pa.array([BREAK, ""])))
+    positions = np.flatnonzero(~np.asarray(ends_phrase)[codes])
+    rows, codes = rows[positions], codes[positions]
+
+    starts_phrase = (np.diff(positions, prepend=0) > 1) | (np.diff(rows, prepend=-1) > 0)
+    phrase_of = np.cumsum(starts_phrase) - 1
+    lengths = np.bincount(phrase_of)
+    _, word_of = np.unique(rows * len(vocabulary) + codes, return_inverse=True)
+    degree_over_frequency = np.bincount(word_of, lengths[phrase_of]) / np.bincount(word_of)
+    scores = np.bincount(phrase_of, degree_over_frequency[word_of]).astype(float)
+
+    phrases = pa.record_batch(
+        {
+            "row": rows[starts_phrase],
+            "phrase": pc.binary_join(regroup(phrase_of, vocabulary.take(codes), len(lengths)), " "),
+            "score": scores,
+            "rounded": scores.round(SCORE_DECIMALS),
+            "word_count": lengths.astype(np.int32),
+        }
+    )
+    return phrases.sort_by([("row", "ascending"), ("rounded", "descending"), ("phrase", "descending")])
+
+
+def _summaries(texts: pa.Array, stop_words: pa.Table) -> pa.StructArray:
+    ranked = _ranked_phrases(texts, stop_words)
+    rows = ranked["row"].to_numpy()
+    counts, top_scores = np.bincount(rows, minlength=len(texts)), np.zeros(len(texts))
+    np.maximum.at(top_scores, rows, ranked["score"].to_numpy())
+    summaries = {
+        "keywords": pc.if_else(counts > 0, pc.binary_join(regroup(rows, ranked["phrase"], len(texts)), ","), None),
+        "phrase_count": counts.astype(np.int32),
+        "top_score": pa.array(top_scores, mask=counts == 0),
+    }
+    return pa.record_batch(summaries).to_struct_array()
+
+
+def _best_distinct(limit: int, texts: pa.Array, stop_words: pa.Table) -> pa.ListArray:
+    """The occurrences of one phrase have equal scores, so they are neighbours in the ranking."""
+    ranked = _ranked_phrases(texts, stop_words)
+    rows, codes = ranked["row"].to_numpy(), ranked["phrase"].dictionary_encode().indices.to_numpy()
+    firsts = np.flatnonzero((np.diff(rows, prepend=-1) != 0) | (np.diff(codes, prepend=-1) != 0))
+    occurrences = pa.array(np.diff(firsts, append=len(rows)), pa.int32())
+    distinct = ranked.select(["phrase", "score", "word_count"]).take(firsts).append_column("occurrences", occurrences)
+    return pc.list_slice(regroup(rows[firsts], distinct.to_struct_array(), len(texts)), 0, limit)

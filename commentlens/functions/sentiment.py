@@ -1,35 +1,20 @@
-"""Lexicon-and-rule sentiment scoring (Hutto and Gilbert, 2014) as array expressions on one row."""
+"""Sentiment from a lexicon and a few rules (Hutto and Gilbert, 2014)."""
 
-from collections.abc import Callable
+import string
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commentlens.functions.arrays import array_sum, let, positions_where
+from commentlens.functions.batches import TextFunction, flatten, lower, matches, regroup
 
-TOKEN = r"[^\s\p{Punct}](?:\S*[^\s\p{Punct}])?"
 LOWER_CASE_LETTER = r"\p{Ll}"
 # Values that cancel out leave a sum this close to zero, which punctuation must not amplify.
 ZERO_TOLERANCE = 1e-9
-
-
-@dataclass(frozen=True)
-class Passage:
-    """A text and, for each token, its spelling, lower-cased word and lexicon entry (``kind``, ``weight``)."""
-
-    text: Column
-    tokens: Column
-    words: Column
-    entries: Column
-
-    def word(self, at: Column) -> Column:
-        """The lower-cased token at a position, or an empty string outside the text."""
-        return F.coalesce(F.get(self.words, at), F.lit(""))
-
-    def entry(self, at: Column) -> Column:
-        """The lexicon entry at a position, or null."""
-        return F.get(self.entries, at)
+SCORE_DECIMALS = 4
 
 
 @dataclass(frozen=True)
@@ -49,92 +34,82 @@ class SentimentRules:
     max_exclamations: int = 4
     normaliser: float = 15.0
 
-    def tokens(self, text: Column) -> Column:
-        """The pieces between white space, without ASCII punctuation at either end."""
-        return F.regexp_extract_all(text, F.lit(TOKEN), 0)
-
-    def vocabulary(self, lexicon: DataFrame) -> DataFrame:
-        """The lexicon entries that these rules can use: only negators do without a weight."""
-        return lexicon.where((F.col("kind") == "negator") | F.col("weight").isNotNull())
-
-    def word_values(self, passage: Passage) -> Column:
-        """Structs with ``word`` and ``value`` for the tokens that carry sentiment, in text order."""
-
-        def values(bound: Passage, mixed_case: Column, contrast_at: Column) -> Column:
-            def valued(at: Column) -> Column:
-                value = self.in_context(bound, at, self._emphasised(bound, at, mixed_case))
-                value = value * self._contrast_weight(at, contrast_at)
-                return F.struct(bound.word(at).alias("word"), value.alias("value"))
-
-            return F.transform(positions_where(bound.entries, lambda entry, _: entry["kind"] == "valence"), valued)
-
-        return self._with_text_features(passage, values)
+    def score(self) -> TextFunction:
+        """A text's score from -1 to 1; null for an empty text."""
+        return TextFunction(self._scores, "float", self._words)
 
-    def score(self, passage: Passage) -> Column:
-        """The score from -1 to 1 as a float with four decimals; null for a null or empty text."""
+    def word_values(self) -> TextFunction:
+        """The words that carry a text's sentiment, each with what it contributes."""
+        return TextFunction(self._listed_values, "array<struct<word string, value double>>", self._words)
 
-        def stressed(total: Column) -> Column:
-            stress = F.signum(total) * self.punctuation_boost(passage.text)
-            return F.when(F.abs(total) > ZERO_TOLERANCE, total + stress).otherwise(total)
-
-        squashed = let(let(self.total(passage), stressed), lambda s: s / F.sqrt(s * s + self.normaliser))
-        return F.when(passage.text != "", F.round(squashed, 4).cast("float"))
-
-    def total(self, passage: Passage) -> Column:
-        """The sum of everything in the passage that carries sentiment."""
-        return array_sum(self.word_values(passage)["value"])
-
-    def is_shouted(self, token: Column) -> Column:
-        """Whether a token stands out by its capitals, in a text that also has lower case."""
-        return ~token.rlike(LOWER_CASE_LETTER)
-
-    def in_context(self, passage: Passage, at: Column, value: Column) -> Column:
-        """A token's value once the tokens before it have been applied, nearest first."""
-        distances = F.lit(list(range(1, len(self.booster_damping) + 1)))
-        return F.aggregate(distances, value, lambda running, distance: self.modified(passage, at, distance, running))
-
-    def modified(self, passage: Passage, at: Column, distance: Column, value: Column) -> Column:
-        """A token's running value after the booster or negator, if any, ``distance`` tokens before it."""
-        entry = passage.entry(at - distance)
-        return (
-            F.when(entry["kind"] == "booster", self.boosted(value, entry["weight"], distance))
-            .when(entry["kind"] == "negator", value * self.negation_factor)
-            .otherwise(value)
-        )
-
-    def boosted(self, value: Column, weight: Column, distance: Column) -> Column:
-        """The value strengthened by a booster, or softened if the booster's weight is negative."""
-        boost = weight * F.element_at(F.lit(list(self.booster_damping)), distance)
-        return F.when(value < 0, value - boost).otherwise(value + boost)
-
-    def punctuation_boost(self, text: Column) -> Column:
-        """How far the text's punctuation moves its sum away from zero."""
-        return F.least(F.regexp_count(text, F.lit("!")), F.lit(self.max_exclamations)) * self.exclamation_boost
-
-    def _with_text_features(self, passage: Passage, body: Callable[[Passage, Column, Column], Column]) -> Column:
-        """Compute once what all tokens of a text share: whether it has lower case, and where it turns."""
-        features = F.struct(
-            passage.tokens.alias("tokens"),
-            passage.words.alias("words"),
-            passage.entries.alias("entries"),
-            passage.text.rlike(LOWER_CASE_LETTER).alias("mixed_case"),
-            (F.array_position(passage.words, self.contrast_word) - 1).alias("contrast_at"),
+    def vocabulary(self, lexicon: DataFrame) -> DataFrame:
+        """What each ``word`` does: it has a ``valence``, or gives later words a ``boost`` or a ``factor``."""
+        kind, weight = F.col("kind"), F.col("weight")
+        return lexicon.select(
+            "word",
+            F.when(kind == "valence", weight).alias("valence"),
+            F.when(kind == "booster", weight).alias("boost"),
+            F.when(kind == "negator", self.negation_factor).when(kind == "intensifier", weight).alias("factor"),
         )
 
-        def unpack(shared: Column) -> Column:
-            bound = Passage(passage.text, shared["tokens"], shared["words"], shared["entries"])
-            return body(bound, shared["mixed_case"], shared["contrast_at"])
-
-        return let(features, unpack)
-
-    def _emphasised(self, passage: Passage, at: Column, mixed_case: Column) -> Column:
-        weight = passage.entry(at)["weight"]
-        shouted = mixed_case & self.is_shouted(F.get(passage.tokens, at))
-        return F.when(shouted, weight + F.signum(weight) * self.capitals_boost).otherwise(weight)
-
-    def _contrast_weight(self, at: Column, contrast_at: Column) -> Column:
-        return (
-            F.when((contrast_at < 0) | (at == contrast_at), 1.0)
-            .when(at < contrast_at, self.before_contrast)
-            .otherwise(self.after_contrast)
-        )
+    def tokens(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """The row and spelling of each token: a piece between white space, stripped and not empty."""
+        rows, pieces = flatten(pc.ascii_split_whitespace(texts))
+        tokens = self.stripped(pieces)
+        kept = pc.not_equal(tokens, "")
+        return rows[np.asarray(kept)], tokens.filter(kept)
+
+    def stripped(self, pieces: pa.Array) -> pa.Array:
+        """The pieces without ASCII punctuation at either end."""
+        return pc.ascii_trim(pieces, string.punctuation)
+
+    def is_shouted(self, tokens: pa.Array) -> np.ndarray:
+        """Whether each token stands out by its capitals, given that its text also has lower case."""
+        return ~matches(tokens, LOWER_CASE_LETTER)
+
+    def punctuation_boost(self, texts: pa.Array) -> np.ndarray:
+        """How far each text's punctuation moves its sum away from zero."""
+        return np.minimum(pc.count_substring(texts, "!"), self.max_exclamations) * self.exclamation_boost
+
+    def _words(self, texts: pa.Array) -> pa.ListArray:
+        rows, tokens = self.tokens(texts)
+        return regroup(rows, lower(tokens), len(texts))
+
+    def _scores(self, texts: pa.Array, vocabulary: pa.Table) -> pa.Array:
+        rows, _, values = self._values(texts, vocabulary)
+        sums = np.bincount(rows, values, len(texts))
+        sums = sums + np.where(np.abs(sums) > ZERO_TOLERANCE, np.sign(sums) * self.punctuation_boost(texts), 0)
+        scores = np.round(sums / np.sqrt(sums * sums + self.normaliser), SCORE_DECIMALS)
+        # Adding zero turns the -0.0 that rounding can leave into 0.0.
+        return pa.array(scores + 0.0, pa.float32(), mask=np.asarray(pc.equal(texts, "")))
+
+    def _listed_values(self, texts: pa.Array, vocabulary: pa.Table) -> pa.ListArray:
+        rows, words, values = self._values(texts, vocabulary)
+        return regroup(rows, pa.StructArray.from_arrays([words, values], ["word", "value"]), len(texts))
+
+    def _values(self, texts: pa.Array, vocabulary: pa.Table) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+        """The row, word and value of each token that has a valence."""
+        rows, tokens = self.tokens(texts)
+        words = lower(tokens)
+        entries = vocabulary.drop_columns("word").take(pc.index_in(words, vocabulary["word"]))
+        at = np.flatnonzero(entries["valence"].is_valid())
+        values = entries["valence"].take(at).to_numpy()
+
+        shouted = matches(texts, LOWER_CASE_LETTER)[rows[at]] & self.is_shouted(tokens.take(at))
+        values = values + shouted * np.sign(values) * self.capitals_boost
+
+        first_of_text = np.searchsorted(rows, rows[at])
+        for distance, damping in enumerate(self.booster_damping, start=1):
+            earlier = entries.take(pa.array(at - distance, mask=at - distance < first_of_text))
+            boost, factor = earlier["boost"].fill_null(0).to_numpy(), earlier["factor"].fill_null(1).to_numpy()
+            values = (values + np.where(values < 0, -boost, boost) * damping) * factor
+
+        return rows[at], words.take(at), values * self._contrast_weights(rows, words, at, len(texts))
+
+    def _contrast_weights(self, rows: np.ndarray, words: pa.Array, at: np.ndarray, row_count: int) -> np.ndarray:
+        """The weight of the tokens ``at``, by their side of their text's first contrast word."""
+        turns = np.flatnonzero(pc.equal(words, self.contrast_word))
+        first_turn = np.full(row_count, np.nan)
+        np.fmin.at(first_turn, rows[turns], turns)
+        turn = first_turn[rows[at]]
+        return np.select([at < turn, at > turn], [self.before_contrast, self.after_contrast], 1.0)

@@ -3,15 +3,12 @@
 With word lists of ordinary size none of these shuffles the comments, and all run on streams.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commentlens.functions.phrases import phrase_tokens, rank_phrases, split_phrases
-from commentlens.functions.sentiment import Passage, SentimentRules
-from commentlens.operators.frames import with_column_once
-from commentlens.operators.lookup import Lookup
+from commentlens.functions.phrases import best_phrases, phrase_summary
+from commentlens.functions.sentiment import SentimentRules
+from commentlens.operators.lookup import WordList
 
 UNKNOWN_COUNTRY = "Unknown"
 CORE_RULES = SentimentRules()
@@ -30,45 +27,39 @@ def with_iso_code(rows: DataFrame, country_codes: DataFrame) -> DataFrame:
 
 
 def with_sentiment(comments: DataFrame, lexicon: DataFrame, rules: SentimentRules = CORE_RULES) -> DataFrame:
-    """Set ``sentiment_score``, from -1 to 1, from ``body``."""
-    return _from_passage(comments, lexicon, rules, "sentiment_score", rules.score)
+    """Set ``sentiment_score``, from -1 to 1, from ``body``; it is null if there is no text."""
+    return WordList(rules.vocabulary(lexicon)).apply(comments, rules.score(), "body", "sentiment_score")
 
 
-def with_word_values(comments: DataFrame, lexicon: DataFrame, rules: SentimentRules = CORE_RULES) -> DataFrame:
-    """Add ``word_values``: what each sentiment word of ``body`` contributes to its score."""
-    return _from_passage(comments, lexicon, rules, "word_values", rules.word_values)
+def sentiment_words(comments: DataFrame, lexicon: DataFrame, rules: SentimentRules = CORE_RULES) -> DataFrame:
+    """Each comment once for every sentiment ``word`` of its ``body``, with the ``value`` that this contributes."""
+    valued = WordList(rules.vocabulary(lexicon)).apply(comments, rules.word_values(), "body", "_values")
+    return _one_row_per_item(valued, "_values").drop("_at")
 
 
-def with_ranked_phrases(rows: DataFrame, stop_words: DataFrame, text: str = "body") -> DataFrame:
-    """Add ``ranked_phrases``: the text's key phrases with their scores, best first."""
-    tokenised = rows.withColumn("_tokens", phrase_tokens(text))
-    flagged = Lookup(stop_words, "word", F.lit(True)).attach(tokenised, "_tokens", "_is_stop_word")
-    ranked = rank_phrases(split_phrases(F.col("_tokens"), F.col("_is_stop_word")))
-    return with_column_once(flagged, "ranked_phrases", ranked).drop("_tokens", "_is_stop_word")
+def with_phrase_summary(comments: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Set ``keywords``, the comma-joined key phrases of ``body``, with their ``phrase_count`` and ``top_score``."""
+    summarised = WordList(stop_words).apply(comments.drop("keywords"), phrase_summary(), "body", "_summary")
+    return summarised.select("*", "_summary.*").drop("_summary")
 
 
-def joined_phrases() -> Column:
-    """``ranked_phrases`` in their stored form: joined by commas, or null if there are none."""
-    return F.nullif(F.array_join(F.col("ranked_phrases.phrase"), ","), F.lit(""))
+def with_keywords(comments: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Set ``keywords``: the key phrases of ``body``, best first and comma-joined, or null if there are none."""
+    return with_phrase_summary(comments, stop_words).drop("phrase_count", "top_score")
 
 
-def with_keywords(comments: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """Set ``keywords``, the comma-joined key phrases of ``body``."""
-    return with_ranked_phrases(comments, stop_words).withColumn("keywords", joined_phrases()).drop("ranked_phrases")
+def top_phrases(documents: DataFrame, stop_words: DataFrame, limit: int) -> DataFrame:
+    """Each document once for each of the ``limit`` best distinct phrases of its ``text``, by ``phrase_rank``."""
+    ranked = WordList(stop_words).apply(documents, best_phrases(limit), "text", "_best")
+    return _one_row_per_item(ranked, "_best").withColumn("phrase_rank", F.col("_at") + 1).drop("_at")
 
 
-def enrich(comments: DataFrame, read: Callable[[str], DataFrame]) -> DataFrame:
-    """Add ``sentiment_score``, ``keywords`` and ``country``; ``read`` gives the word lists by table name."""
-    scored = with_sentiment(comments, read("lexicon"))
-    return with_country(with_keywords(scored, read("stop_words")), read("subreddit_countries"))
+def enrich(comments: DataFrame, lexicon: DataFrame, stop_words: DataFrame, subreddit_countries: DataFrame) -> DataFrame:
+    """Add ``sentiment_score``, ``keywords`` and ``country``."""
+    return with_country(with_keywords(with_sentiment(comments, lexicon), stop_words), subreddit_countries)
 
 
-def _from_passage(
-    comments: DataFrame, lexicon: DataFrame, rules: SentimentRules, name: str, derive: Callable[[Passage], Column]
-) -> DataFrame:
-    tokenised = comments.withColumn("_tokens", rules.tokens(F.col("body")))
-    tokenised = tokenised.withColumn("_words", F.transform("_tokens", lambda token: F.lower(token)))
-    entries = Lookup(rules.vocabulary(lexicon), "word", F.struct("kind", "weight"))
-    passage = Passage(F.col("body"), F.col("_tokens"), F.col("_words"), F.col("_entries"))
-    derived = with_column_once(entries.attach(tokenised, "_words", "_entries"), "_derived", derive(passage))
-    return derived.withColumn(name, F.col("_derived")).drop("_tokens", "_words", "_entries", "_derived")
+def _one_row_per_item(rows: DataFrame, items: str) -> DataFrame:
+    """Before a plain explode Spark would filter out the empty arrays, and compute them twice for that."""
+    exploded = rows.select("*", F.posexplode_outer(items).alias("_at", "_item")).where(F.col("_at").isNotNull())
+    return exploded.select("*", "_item.*").drop(items, "_item")

@@ -1,59 +1,86 @@
-"""Looking up every element of an array column in a word list."""
+"""Bringing a word list, such as a lexicon or a topic dictionary, to the rows that need it."""
 
 import json
 import zlib
 
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
 
+from commentlens.functions.batches import TextFunction
+from commentlens.operators.frames import with_column_once
+
+# Together these bound a list that travels with a query to 50 MB.
 MAX_INLINE_ENTRIES = 100_000
-ENTRIES_PER_BUCKET = 8
+MAX_ENTRY_BYTES = 500
+ENTRIES_PER_MAP = 4
 
 
-class Lookup:
-    """A table of unique text keys and their values, such as a lexicon or a topic dictionary.
+class WordList:
+    """A table whose first column holds unique words or phrases.
 
-    A table of at most ``max_inline`` entries travels with the query as a constant, so that the text
-    is never exploded or shuffled and the look-up also runs on a stream. A larger table is joined.
+    A list of ordinary size travels with the query, so that the texts are never shuffled and the query also
+    runs on a stream. Of a larger list, each row gets the entries that it needs through a join.
     """
 
-    def __init__(self, table: DataFrame, key: Column | str, value: Column | str, max_inline: int = MAX_INLINE_ENTRIES):
-        self._table = table.select(key, value).toDF("_key", "_value")
-        entries = self._table.take(max_inline + 1)
-        self._buckets = _bucketed(entries) if len(entries) <= max_inline else None
+    def __init__(self, table: DataFrame):
+        self._table = table
+        self._key = table.columns[0]
+        self._entries = _collect_if_small(table)
+
+    def find(self, rows: DataFrame, words: Column, into: str) -> DataFrame:
+        """Add the array ``into``: the entries of those ``words`` that are listed, with order and repeats kept."""
+        if self._entries is None:
+            return self._join(rows, words, into)
+        return with_column_once(rows, into, F.array_compact(F.transform(words, lambda word: self._entry(word))))
+
+    def apply(self, rows: DataFrame, function: TextFunction, text: str, into: str) -> DataFrame:
+        """Set ``into`` to a function of the column ``text`` and this list. A null text counts as empty."""
+        texts, entries = F.make_valid_utf8(F.coalesce(text, F.lit(""))), self._entries
+
+        def with_whole_list(batch: pa.Array) -> pa.Array:
+            return function(batch, entries)
+
+        def words(batch: pa.Array) -> pa.Array:
+            return function.words(batch)
 
-    def attach(self, rows: DataFrame, keys: str, into: str) -> DataFrame:
-        """Add the array ``into`` with the value of each element of ``keys``, null where it has none."""
-        if self._buckets is not None:
-            return rows.withColumn(into, F.transform(keys, lambda key: self._inline_value(key)))
+        def with_joined_entries(batch: pa.Array, found: pa.Array) -> pa.Array:
+            return function(batch, pa.Table.from_struct_array(found.flatten()))
+
+        if entries is not None:
+            return rows.withColumn(into, F.arrow_udf(with_whole_list, function.result_type)(texts))
+        joined = self._join(rows, F.array_distinct(F.arrow_udf(words, "array<string>")(texts)), "_found")
+        result = F.arrow_udf(with_joined_entries, function.result_type)(texts, "_found")
+        return joined.withColumn(into, result).drop("_found")
+
+    def _entry(self, word: Column) -> Column:
+        """Spark searches a map from end to end, so the entries are spread over many short maps by checksum."""
+        maps = [{} for _ in range(len(self._entries) // ENTRIES_PER_MAP + 1)]
+        for entry in self._entries.to_pylist():
+            maps[zlib.crc32(entry[self._key].encode()) % len(maps)][entry[self._key]] = entry
+        constant = F.from_json(F.lit(json.dumps(maps)), ArrayType(MapType(StringType(), self._table.schema)))
+        return F.get(constant, (F.crc32(word.cast("binary")) % len(maps)).cast("int"))[word]
+
+    def _join(self, rows: DataFrame, words: Column, into: str) -> DataFrame:
+        """Each distinct array of words is resolved once, so copies of one text never pile up in a group."""
         if rows.isStreaming:
             raise ValueError("this word list is too large to travel with a stream; apply it inside foreachBatch")
-        return self._joined(rows, keys, into)
-
-    def _inline_value(self, key: Column) -> Column:
-        maps = ArrayType(MapType(StringType(), self._table.schema["_value"].dataType))
-        buckets = F.from_json(F.lit(json.dumps(self._buckets)), maps)
-        return F.get(buckets, (F.crc32(key.cast("binary")) % len(self._buckets)).cast("int"))[key]
-
-    def _joined(self, rows: DataFrame, keys: str, into: str) -> DataFrame:
-        """Resolve each distinct array once, so that copies of one text never pile up in a group."""
-        tagged = rows.withColumn("_digest", F.sha2(F.to_json(keys), 256))
-        elements = (
-            tagged.select("_digest", keys).distinct().select("_digest", F.posexplode(keys).alias("_at", "_key"))
-        )
-        resolved = (
-            elements.join(self._table, "_key", "left")
+        tagged = rows.withColumn("_words", words).withColumn("_digest", F.sha2(F.to_json("_words"), 256))
+        found = (
+            tagged.select("_digest", "_words")
+            .distinct()
+            .select("_digest", F.posexplode("_words").alias("_at", self._key))
+            .join(self._table.select(self._key, F.struct("*").alias("_entry")), self._key)
             .groupBy("_digest")
-            .agg(F.sort_array(F.collect_list(F.struct("_at", "_value")))["_value"].alias(into))
+            .agg(F.sort_array(F.collect_list(F.struct("_at", "_entry")))["_entry"].alias(into))
         )
-        values = F.when(F.col(keys).isNotNull(), F.coalesce(into, F.array()))
-        return tagged.join(resolved, "_digest", "left").select(*rows.columns, values.alias(into))
+        return tagged.join(found, "_digest", "left").select(*rows.columns, F.coalesce(into, F.array()).alias(into))
 
 
-def _bucketed(entries: list[Row]) -> list[dict]:
-    """Spread the entries over many short maps, since Spark searches a map from end to end."""
-    buckets = [{} for _ in range(len(entries) // ENTRIES_PER_BUCKET + 1)]
-    for key, value in entries:
-        buckets[zlib.crc32(key.encode()) % len(buckets)][key] = value.asDict() if isinstance(value, Row) else value
-    return buckets
+def _collect_if_small(table: DataFrame) -> pa.Table | None:
+    """The whole table, or None if it has too many entries or one that is too long."""
+    entry = F.struct(*table.columns)
+    if_short = F.when(F.octet_length(F.to_json(entry)) <= MAX_ENTRY_BYTES, entry)
+    entries = table.select(if_short).limit(MAX_INLINE_ENTRIES + 1).toArrow().column(0).combine_chunks()
+    return None if len(entries) > MAX_INLINE_ENTRIES or entries.null_count else pa.Table.from_struct_array(entries)
