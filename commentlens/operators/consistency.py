@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from commentlens.functions.measures import CLASS_COUNTS, CLASS_TOTALS, added, sums
 from commentlens.operators.dictionaries import OTHER_TOPIC
 from commentlens.operators.frames import union_all
-from commentlens.operators.lookup import Lookup
+from commentlens.operators.lookup import WordList
 from commentlens.operators.ranking import latest_per_key
 
 
@@ -64,9 +64,8 @@ def disagreements(country_sentiment: DataFrame, country_summary: DataFrame, keyw
 
 def with_expired_flag(rollup: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Add ``expired``: neither the row's topic nor all its comma-joined parts are ``other`` or in the dictionary."""
-    topics = Lookup(dictionary.select(F.explode("topics.topic").alias("topic")), "topic", "topic")
-    named = rollup.withColumn("_names", F.array_prepend(F.split("topic", ","), F.col("topic")))
-    current = F.array_append("_known", OTHER_TOPIC)
-    unknown_parts = F.size(F.array_except(F.split("topic", ","), current)) > 0
-    expired = F.get("_known", 0).isNull() & unknown_parts
-    return topics.attach(named, "_names", "_known").select(*rollup.columns, expired.alias("expired"))
+    topics = WordList(dictionary.select(F.explode("topics.topic").alias("topic")))
+    whole, parts = F.col("topic"), F.split("topic", ",")
+    current = F.array_append("_listed.topic", OTHER_TOPIC)
+    expired = ~F.array_contains(current, whole) & (F.size(F.array_except(parts, current)) > 0)
+    return topics.find(rollup, F.array_append(parts, whole), "_listed").select(*rollup.columns, expired.alias("expired"))

@@ -11,7 +11,7 @@ from commentlens.functions.measures import comment_count, sums
 from commentlens.functions.text import phrase_list
 from commentlens.operators.dictionaries import OTHER_TOPIC, invert_dictionaries
 from commentlens.operators.joins import join_skewed
-from commentlens.operators.lookup import Lookup
+from commentlens.operators.lookup import WordList
 from commentlens.operators.ranking import latest_per_key
 from commentlens.operators.rollups import SENTIMENT_TALLIES, sentiment_figures, sentiment_tallies
 
@@ -54,9 +54,9 @@ def sentiment_after_changes(comments: DataFrame, versions: DataFrame, changes: D
     """
     last_change = changes.count()
     matching = invert_dictionaries(versions).join(changes.where(F.col("new_topic") != OTHER_TOPIC), "file_id")
-    listed_in = Lookup(matching.groupBy("keyword").agg(F.collect_set("change_no").alias("in")), "keyword", "in")
-    looked_up = listed_in.attach(comments.withColumn("phrases", phrase_list("keywords")), "phrases", "listed_in")
-    matched = looked_up.withColumn("matched_by", F.array_distinct(F.flatten(F.array_compact("listed_in"))))
+    keywords = WordList(matching.groupBy("keyword").agg(F.collect_set("change_no").alias("changes")))
+    found = keywords.find(comments, phrase_list("keywords"), "hits")
+    matched = found.withColumn("matched_by", F.array_distinct(F.flatten("hits.changes")))
 
     latest_changes = F.sequence(F.lit(last_change), last_change - F.size("matched_by"))
     last_miss = F.array_max(F.array_except(latest_changes, "matched_by"))

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from commentlens.functions.arrays import let
 from commentlens.functions.text import phrase_list
-from commentlens.operators.frames import with_column_once
 from commentlens.operators.dictionaries import OTHER_TOPIC, invert_dictionaries, with_version_in_force
-from commentlens.operators.lookup import Lookup
+from commentlens.operators.frames import with_column_once
+from commentlens.operators.lookup import WordList
 
 
 def with_hits(comments: DataFrame, dictionary: DataFrame, ignore_case: bool = True) -> DataFrame:
     """Add the comment's ``phrases``, and ``hits``: structs of ``keyword`` and ``topic`` for those that match."""
-    return _with_hits(comments, Lookup(invert_dictionaries(dictionary, ignore_case), "keyword", "topic"))
+    return _with_hits(comments, invert_dictionaries(dictionary, ignore_case))
 
 
 def match_all(comments: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -27,13 +27,13 @@ def match_all_in_force(messages: DataFrame, versions: DataFrame) -> DataFrame:
     def versioned(keyword: Column | str) -> Column:
         return F.concat(F.col("file_id").cast("string"), F.lit(":"), keyword)
 
-    topics = Lookup(invert_dictionaries(versions), versioned("keyword"), "topic")
-    return _joined_labels(_with_hits(dated, topics, F.transform("phrases", versioned)), dated.columns)
+    keywords = WordList(invert_dictionaries(versions).select(versioned("keyword").alias("key"), "keyword", "topic"))
+    return _joined_labels(keywords.find(dated, F.transform(phrase_list("keywords"), versioned), "hits"), dated.columns)
 
 
 def match_first(comments: DataFrame, dictionary: DataFrame) -> DataFrame:
     """The labels of a rebuild: the first match as ``matched_keyword``, under the dictionary's first ``topic``."""
-    matched = _with_hits(comments, Lookup(invert_dictionaries(dictionary), "keyword", "first_topic"))
+    matched = _with_hits(comments, invert_dictionaries(dictionary).withColumn("topic", F.col("first_topic")))
     first = F.get("hits", 0)
     topic = F.coalesce(first["topic"], F.lit(OTHER_TOPIC))
     return matched.select(*comments.columns, topic.alias("topic"), first["keyword"].alias("matched_keyword"))
@@ -79,12 +79,9 @@ def _spaced(text: Column | str) -> Column:
     return F.concat(F.lit(" "), F.regexp_replace(text, r"\s+", " "), F.lit(" "))
 
 
-def _with_hits(comments: DataFrame, topics: Lookup, keys: Column | None = None) -> DataFrame:
+def _with_hits(comments: DataFrame, keywords: DataFrame) -> DataFrame:
     phrased = comments.withColumn("phrases", phrase_list("keywords"))
-    keyed = phrased.withColumn("_keys", F.col("phrases") if keys is None else keys)
-    pairs = F.arrays_zip(F.col("phrases").alias("keyword"), F.col("_topics").alias("topic"))
-    hits = F.filter(pairs, lambda pair: pair["topic"].isNotNull())
-    return with_column_once(topics.attach(keyed, "_keys", "_topics"), "hits", hits).drop("_keys", "_topics")
+    return WordList(keywords.select("keyword", "topic")).find(phrased, F.col("phrases"), "hits")
 
 
 def _joined_labels(matched: DataFrame, columns: list[str]) -> DataFrame:

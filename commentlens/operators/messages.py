@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from commentlens.functions.arrays import let
 from commentlens.functions.clock import nearest_bucket
 from commentlens.functions.strict_json import json_boolean, json_integer, json_number, parse_strictly
 from commentlens.operators.frames import with_column_once
@@ -10,32 +11,19 @@ from commentlens.operators.frames import with_column_once
 ACCEPTED = "ok"
 COMMENT_COLUMNS = ("id", "name", "author", "body", "subreddit", "upvotes", "downvotes", "over_18", "permalink")
 
-# Numbers and booleans are read as variants, so that a wrongly typed field isn't taken for broken JSON.
 MESSAGE_SCHEMA = (
     "struct<id string, name string, author string, body string, subreddit string, "
-    "upvotes variant, downvotes variant, over_18 variant, timestamp variant, permalink string>"
+    "upvotes {integer}, downvotes {integer}, over_18 {boolean}, timestamp {number}, permalink string>"
 )
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """Add the comment's fields, ``api_timestamp`` and ``status`` to each ``payload``, parsing it once.
+    """Add the comment's fields, ``api_timestamp`` and ``status`` to each ``payload``.
 
     The status is ``ok``, or the first fault found: ``malformed``, ``no_id``, ``no_subreddit``, ``bad_time``.
     """
-    text = F.try_validate_utf8(F.col("payload").cast("string"))
-    fields = (
-        with_column_once(messages, "_comment", parse_strictly(text, MESSAGE_SCHEMA))
-        .select("*", "_comment.*")
-        .withColumns(
-            {
-                "upvotes": json_integer(F.col("upvotes")),
-                "downvotes": json_integer(F.col("downvotes")),
-                "over_18": json_boolean(F.col("over_18")),
-            }
-        )
-    )
-    timed = with_column_once(fields, "_epoch", json_number(F.col("timestamp")))
-    timed = timed.withColumn("api_timestamp", nearest_bucket(F.col("_epoch")))
+    fields = with_column_once(messages, "_comment", _parsed_payload()).select("*", "_comment.*")
+    timed = fields.withColumn("api_timestamp", nearest_bucket(F.col("timestamp")))
     status = (
         F.when(F.col("_comment").isNull(), "malformed")
         .when(_is_missing("id"), "no_id")
@@ -61,5 +49,26 @@ def without_accepted_payloads(decoded: DataFrame) -> DataFrame:
     return decoded.withColumn("payload", F.when(F.col("status") != ACCEPTED, F.col("payload")))
 
 
+def _parsed_payload() -> Column:
+    """The payload's fields, or null if it is no JSON object.
+
+    Spark's parser doesn't tell a wrongly typed field from broken JSON. The few payloads that it refuses are
+    therefore parsed again, with variants for their numbers and booleans.
+    """
+    text = F.try_validate_utf8(F.col("payload").cast("string"))
+    typed = parse_strictly(text, MESSAGE_SCHEMA.format(integer="int", boolean="boolean", number="double"))
+    untyped = parse_strictly(text, MESSAGE_SCHEMA.format(integer="variant", boolean="variant", number="variant"))
+
+    def without_wrong_types(comment: Column) -> Column:
+        return (
+            comment.withField("upvotes", json_integer(comment["upvotes"]))
+            .withField("downvotes", json_integer(comment["downvotes"]))
+            .withField("over_18", json_boolean(comment["over_18"]))
+            .withField("timestamp", json_number(comment["timestamp"]))
+        )
+
+    return F.coalesce(typed, let(untyped, without_wrong_types))
+
+
 def _is_missing(column: str) -> Column:
     return F.coalesce(column, F.lit("")) == ""

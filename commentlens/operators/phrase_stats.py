@@ -12,7 +12,7 @@ from commentlens.functions.clock import instant
 from commentlens.functions.measures import comment_count
 from commentlens.functions.text import capitalised, phrase_list
 from commentlens.operators.frames import union_all
-from commentlens.operators.lookup import Lookup
+from commentlens.operators.lookup import WordList
 from commentlens.operators.ranking import top_per_group
 from commentlens.scratch import materialize
 
@@ -83,10 +83,10 @@ def related_keywords(comments: DataFrame, topics: DataFrame, limit: int, min_sup
     counts, totals = count_phrases(comments)
     topic_counts = topics.join(counts.toDF("topic", "topic_count"), "topic", "left").fillna({"topic_count": 0})
     topic_counts = materialize(topic_counts, "topic-counts")
-    seeds = Lookup(topic_counts.where(F.col("topic_count") >= min_support), "topic", "topic")
+    seeds = WordList(topic_counts.where(F.col("topic_count") >= min_support).select("topic"))
 
-    found = seeds.attach(comments.select("phrases"), "phrases", "found")
-    mentions = found.select(F.explode(F.array_compact("found")).alias("topic"), "phrases")
+    found = seeds.find(comments.select("phrases"), F.col("phrases"), "found")
+    mentions = found.select(F.explode("found.topic").alias("topic"), "phrases")
     pairs = mentions.select("topic", F.explode("phrases").alias("keyword")).where(F.col("keyword") != F.col("topic"))
     supported = pairs.groupBy("topic", "keyword").agg(F.count("*").alias("support"))
     candidates = (

@@ -1,9 +1,8 @@
 """The steps of enrichment, each as a job of its own."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentlens.functions.arrays import map_runs
 from commentlens.functions.clock import BUCKET_SECONDS, floor_time, nearest_bucket, utc_text
 from commentlens.functions.full_rules import FullSentimentRules
 from commentlens.functions.identity import record_uuid, stable_comment_id
@@ -75,33 +74,15 @@ def sentiment_scores_all_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract each sighting's key phrases, best first, in the comma-joined form that is stored."""
     data = Dataset(spark, data_dir)
-    ranked = enrich.with_ranked_phrases(data.read_spread("fetched_comments"), data.read("stop_words"))
-    return ranked.select(
-        "fetch_id",
-        enrich.joined_phrases().alias("keywords"),
-        F.size("ranked_phrases").alias("phrase_count"),
-        F.array_max("ranked_phrases.score").alias("top_score"),
-    )
+    summarised = enrich.with_phrase_summary(data.read_spread("fetched_comments"), data.read("stop_words"))
+    return summarised.select("fetch_id", "keywords", "phrase_count", "top_score")
 
 
 def document_key_phrases(spark: SparkSession, data_dir: str, *, limit: int = 10) -> DataFrame:
     """Rank the best distinct key phrases of each long document, from its whole text."""
     data = Dataset(spark, data_dir)
-    ranked = enrich.with_ranked_phrases(data.read_spread("documents"), data.read("stop_words"), text="text")
-
-    def counted(repeats: Column) -> Column:
-        return repeats[0].withField("occurrences", F.size(repeats))
-
-    distinct = map_runs(F.col("ranked_phrases"), lambda entry: entry["phrase"], counted)
-    best = ranked.select("doc_id", F.posexplode(F.slice(distinct, 1, limit)).alias("at", "entry"))
-    return best.select(
-        "doc_id",
-        (F.col("at") + 1).alias("phrase_rank"),
-        "entry.phrase",
-        "entry.score",
-        F.size(F.split("entry.phrase", " ")).alias("word_count"),
-        "entry.occurrences",
-    )
+    best = enrich.top_phrases(data.read_spread("documents"), data.read("stop_words"), limit)
+    return best.select("doc_id", "phrase_rank", "phrase", "score", "word_count", "occurrences")
 
 
 def _scores(data: Dataset, rules: SentimentRules) -> DataFrame:

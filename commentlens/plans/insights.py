@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from commentlens.functions.measures import class_counts, comment_count, mean_score, sentiment_class
 from commentlens.operators import many_topics
 from commentlens.operators.dictionaries import requested_keywords
-from commentlens.operators.enrich import with_country, with_word_values
+from commentlens.operators.enrich import sentiment_words, with_country
 from commentlens.operators.feeds import known_author, latest_sightings
 from commentlens.operators.matching import match_distinct, with_hits
 from commentlens.operators.phrase_stats import with_phrase_set
@@ -39,7 +39,7 @@ def sentiment_drivers(spark: SparkSession, data_dir: str, *, limit: int = 10) ->
     """Explain each country's sentiment by the words that push it up most, and those that push it down most."""
     data = Dataset(spark, data_dir)
     comments = with_country(latest_sightings(data.read("fetched_comments")), data.read("subreddit_countries"))
-    values = with_word_values(comments, data.read("lexicon")).select("country", F.inline("word_values"))
+    values = sentiment_words(comments, data.read("lexicon"))
     contribution = F.col("contribution")
     words = (
         values.groupBy("country", "word")
