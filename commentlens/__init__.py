@@ -1,3 +1,10 @@
 """Sentiment and topic analytics for forum comments, as Spark batch jobs and streams."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Python functions travel with their query, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

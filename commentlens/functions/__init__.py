@@ -1,8 +1 @@
 """Functions of a single row: column expressions, and the two text algorithms, which work on Arrow batches."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# The batch functions travel with their query, so executors don't need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,11 +1,9 @@
-"""Computing on a whole Arrow batch of texts at once.
-
-The tokens of all texts lie in one flat array, beside an array of the *rows* that they came from.
-"""
+"""Computing on a whole Arrow batch of texts at once, without a Python loop over texts or words."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +13,17 @@ import pyarrow.compute as pc
 SLICE_BYTES = 2**20
 
 
+class Tokens(NamedTuple):
+    """The tokens of a batch of texts, in order: each one's row, and its code among the distinct spellings.
+
+    Whatever depends on the spelling alone is computed once per spelling, and picked by the codes.
+    """
+
+    rows: np.ndarray
+    codes: np.ndarray
+    spellings: pa.Array
+
+
 @dataclass(frozen=True)
 class TextFunction:
     """A function of a text and a word list.
@@ -35,23 +44,32 @@ class TextFunction:
         return pa.concat_arrays([self.compute(part, entries) for part in slices])
 
 
+def matches(texts: pa.Array, pattern: str) -> np.ndarray:
+    """Whether the regular expression occurs in each text."""
+    return np.asarray(pc.match_substring_regex(texts, pattern))
+
+
+def rewrite_matching(texts: pa.Array, pattern: str, rewrite: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """Apply a costly rewrite to only those texts in which the regular expression occurs."""
+    chosen = pc.match_substring_regex(texts, pattern)
+    return pc.replace_with_mask(texts, chosen, rewrite(texts.filter(chosen))) if chosen.true_count else texts
+
+
 def lower(texts: pa.Array) -> pa.Array:
     """The texts in lower case, as Spark has them. Arrow alone gets the dotted İ and a final Σ wrong."""
-    if matches(texts, "[İΣ]").any():
-        return pa.array(texts.to_pandas().str.lower(), texts.type)
-    return pc.utf8_lower(texts)
 
+    def by_full_rules(special: pa.Array) -> pa.Array:
+        return pa.array(special.to_pandas().str.lower(), special.type)
 
-def matches(texts: pa.Array, pattern: str) -> np.ndarray:
-    """Whether the regular expression occurs in each text."""
-    return np.asarray(pc.match_substring_regex(texts, pattern))
+    return pc.utf8_lower(rewrite_matching(texts, "[İΣ]", by_full_rules))
 
 
-def flatten(lists: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
-    """The row of every item of the lists, and the items."""
-    return pc.list_parent_indices(lists).to_numpy(), lists.flatten()
+def encode(lists: pa.ListArray) -> Tokens:
+    """The items of all lists as tokens."""
+    encoded = lists.flatten().dictionary_encode()
+    return Tokens(pc.list_parent_indices(lists).to_numpy(), encoded.indices.to_numpy(), encoded.dictionary)
 
 
 def regroup(rows: np.ndarray, items: pa.Array, row_count: int) -> pa.ListArray:
-    """The reverse of ``flatten``: one list per row, from items that are ordered by row."""
+    """One list per row, from items that are ordered by row."""
     return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(row_count + 1)), items)

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from commentlens.functions.batches import matches
+from commentlens.functions.batches import Tokens, matches, rewrite_matching
 from commentlens.functions.sentiment import SentimentRules
 
 # Fixed expressions whose sentiment isn't that of their words, on the lexicon's scale from -4 to 4.
@@ -78,17 +78,11 @@ class FullSentimentRules(SentimentRules):
         built_in = lexicon.sparkSession.createDataFrame(pa.Table.from_pylist(rows))
         return super().vocabulary(lexicon.unionByName(built_in.join(lexicon, "word", "left_anti")))
 
-    def tokens(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    def tokens(self, texts: pa.Array) -> Tokens:
         """Emoji and fixed expressions are tokens of their own, and every contraction in n't reads as n't."""
-        rewrites = [
-            (UNUSUAL_SPACE, " "),
-            (NEGATED_CONTRACTION, "n't"),
-            ("|".join(EMOJI), r" \0 "),
-            *(_tying(expression) for expression in (*IDIOMS, *SOFTENERS, *INTENSIFIERS, *FALSE_NEGATIONS)),
-        ]
-        for pattern, replacement in rewrites:
-            texts = pc.replace_substring_regex(texts, pattern, replacement)
-        return super().tokens(texts)
+        spacing = {UNUSUAL_SPACE: " ", NEGATED_CONTRACTION: "n't", "|".join(EMOJI): r" \0 "}
+        tying = dict(_tying(expression) for expression in (*IDIOMS, *SOFTENERS, *INTENSIFIERS, *FALSE_NEGATIONS))
+        return super().tokens(_replaced(_replaced(texts, spacing), tying))
 
     def stripped(self, pieces: pa.Array) -> pa.Array:
         """An emoticon keeps its punctuation."""
@@ -107,6 +101,15 @@ class FullSentimentRules(SentimentRules):
         return super().punctuation_boost(texts) + np.select(cases, boosts)
 
 
+def _replaced(texts: pa.Array, replacements: dict[str, str]) -> pa.Array:
+    def replace_each(chosen: pa.Array) -> pa.Array:
+        for pattern, replacement in replacements.items():
+            chosen = pc.replace_substring_regex(chosen, pattern, replacement)
+        return chosen
+
+    return rewrite_matching(texts, "|".join(f"(?:{pattern})" for pattern in replacements), replace_each)
+
+
 def _tying(expression: str) -> tuple[str, str]:
     """The pattern and replacement that tie an expression's words together and keep their capitals."""
     words = expression.split()

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from commentlens.functions.batches import TextFunction, flatten, lower, regroup
+from commentlens.functions.batches import TextFunction, encode, lower, regroup
 from commentlens.functions.text import WHITE_SPACE, WORD_CHARACTERS
 
 BREAK = ","
@@ -38,9 +38,7 @@ def _words_and_breaks(texts: pa.Array) -> pa.ListArray:
 
 def _ranked_phrases(texts: pa.Array, stop_words: pa.Table) -> pa.RecordBatch:
     """Every phrase occurrence with its ``row`` and ``score``: by row, best first, ties in descending text order."""
-    rows, tokens = flatten(_words_and_breaks(texts))
-    encoded = tokens.dictionary_encode()
-    vocabulary, codes = encoded.dictionary, encoded.indices.to_numpy()
+    rows, codes, vocabulary = encode(_words_and_breaks(texts))
     ends_phrase = pc.or_(pc.is_in(vocabulary, stop_words["word"]), pc.is_in(vocabulary, pa.array([BREAK, ""])))
     positions = np.flatnonzero(~np.asarray(ends_phrase)[codes])
     rows, codes = rows[positions], codes[positions]

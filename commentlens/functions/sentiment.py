@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commentlens.functions.batches import TextFunction, flatten, lower, matches, regroup
+from commentlens.functions.batches import TextFunction, Tokens, encode, lower, matches, regroup
 
 LOWER_CASE_LETTER = r"\p{Ll}"
 # Values that cancel out leave a sum this close to zero, which punctuation must not amplify.
@@ -52,12 +52,12 @@ class SentimentRules:
             F.when(kind == "negator", self.negation_factor).when(kind == "intensifier", weight).alias("factor"),
         )
 
-    def tokens(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
-        """The row and spelling of each token: a piece between white space, stripped and not empty."""
-        rows, pieces = flatten(pc.ascii_split_whitespace(texts))
-        tokens = self.stripped(pieces)
-        kept = pc.not_equal(tokens, "")
-        return rows[np.asarray(kept)], tokens.filter(kept)
+    def tokens(self, texts: pa.Array) -> Tokens:
+        """The pieces between white space, stripped, without those of which nothing is left."""
+        rows, codes, pieces = encode(pc.ascii_split_whitespace(texts))
+        spellings = self.stripped(pieces)
+        kept = np.asarray(pc.not_equal(spellings, ""))[codes]
+        return Tokens(rows[kept], codes[kept], spellings)
 
     def stripped(self, pieces: pa.Array) -> pa.Array:
         """The pieces without ASCII punctuation at either end."""
@@ -72,8 +72,8 @@ class SentimentRules:
         return np.minimum(pc.count_substring(texts, "!"), self.max_exclamations) * self.exclamation_boost
 
     def _words(self, texts: pa.Array) -> pa.ListArray:
-        rows, tokens = self.tokens(texts)
-        return regroup(rows, lower(tokens), len(texts))
+        rows, codes, spellings = self.tokens(texts)
+        return regroup(rows, lower(spellings).take(codes), len(texts))
 
     def _scores(self, texts: pa.Array, vocabulary: pa.Table) -> pa.Array:
         rows, _, values = self._values(texts, vocabulary)
@@ -89,26 +89,28 @@ class SentimentRules:
 
     def _values(self, texts: pa.Array, vocabulary: pa.Table) -> tuple[np.ndarray, pa.Array, np.ndarray]:
         """The row, word and value of each token that has a valence."""
-        rows, tokens = self.tokens(texts)
-        words = lower(tokens)
-        entries = vocabulary.drop_columns("word").take(pc.index_in(words, vocabulary["word"]))
-        at = np.flatnonzero(entries["valence"].is_valid())
-        values = entries["valence"].take(at).to_numpy()
+        rows, codes, spellings = self.tokens(texts)
+        words = lower(spellings)
+        entries = vocabulary.take(pc.index_in(words, vocabulary["word"]))
+        valences = entries["valence"].to_numpy()
+        boosts, factors = entries["boost"].fill_null(0).to_numpy(), entries["factor"].fill_null(1).to_numpy()
 
-        shouted = matches(texts, LOWER_CASE_LETTER)[rows[at]] & self.is_shouted(tokens.take(at))
-        values = values + shouted * np.sign(values) * self.capitals_boost
+        at = np.flatnonzero(~np.isnan(valences)[codes])
+        values = valences[codes[at]]
+        shouted = matches(texts, LOWER_CASE_LETTER)[rows[at]] & self.is_shouted(spellings)[codes[at]]
+        values += shouted * np.sign(values) * self.capitals_boost
 
-        first_of_text = np.searchsorted(rows, rows[at])
         for distance, damping in enumerate(self.booster_damping, start=1):
-            earlier = entries.take(pa.array(at - distance, mask=at - distance < first_of_text))
-            boost, factor = earlier["boost"].fill_null(0).to_numpy(), earlier["factor"].fill_null(1).to_numpy()
-            values = (values + np.where(values < 0, -boost, boost) * damping) * factor
+            earlier = np.maximum(at - distance, 0)
+            in_same_text = (at >= distance) & (rows[earlier] == rows[at])
+            boosted = values + np.where(values < 0, -damping, damping) * boosts[codes[earlier]]
+            values = np.where(in_same_text, boosted * factors[codes[earlier]], values)
 
-        return rows[at], words.take(at), values * self._contrast_weights(rows, words, at, len(texts))
+        turns = np.flatnonzero(np.asarray(pc.equal(words, self.contrast_word))[codes])
+        return rows[at], words.take(codes[at]), values * self._contrast_weights(rows, turns, at, len(texts))
 
-    def _contrast_weights(self, rows: np.ndarray, words: pa.Array, at: np.ndarray, row_count: int) -> np.ndarray:
-        """The weight of the tokens ``at``, by their side of their text's first contrast word."""
-        turns = np.flatnonzero(pc.equal(words, self.contrast_word))
+    def _contrast_weights(self, rows: np.ndarray, turns: np.ndarray, at: np.ndarray, row_count: int) -> np.ndarray:
+        """The weight of the tokens ``at``, by their side of the first of their text's ``turns``."""
         first_turn = np.full(row_count, np.nan)
         np.fmin.at(first_turn, rows[turns], turns)
         turn = first_turn[rows[at]]

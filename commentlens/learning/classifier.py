@@ -1,55 +1,56 @@
-"""A naive Bayes text classifier. It is trained by counting, so a longer history costs no more passes."""
+"""A naive Bayes text classifier. Its model is a table of counts: one pass trains it, and any vocabulary fits."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from commentlens.functions.arrays import let
 from commentlens.functions.text import words
+from commentlens.operators.joins import join_skewed
 
-# The model has one weight per class for each of at most this many of the commonest terms.
-MAX_TERMS = 2**18
-# English negations as they come out of word splitting, where "isn't" ends in the word "t".
-NEGATIONS = ("cannot", "never", "no", "nor", "not", "t", "without")
+# Every text has this term, so its counts are the sizes of the classes.
+CONSTANT_TERM = ""
+# Evidence is added up in whole billionths, so that equal texts get equal sums in any order.
+RESOLUTION = 1e9
+# An English negation, where the t is that of contractions like "isn't", and the one or two words after it.
+NEGATED_WORDS = r"(?i)\b(cannot|never|no|nor|not|t|without)\s+(\p{L}+)(?:\s+(\p{L}+))?"
 
 
 def negation_marked_words(text: Column | str) -> Column:
-    """A text's words, with the two after a negation marked, so that "not good" is no evidence of "good"."""
+    """A text's words, with those after a negation marked, so that "not good" is no evidence of "good"."""
+    return words(F.regexp_replace(text, NEGATED_WORDS, "$1 not_$2 not_$3"))
 
-    def mark(every: Column) -> Column:
-        def marked(word: Column, at: Column) -> Column:
-            negated = F.get(every, at - 1).isin(*NEGATIONS) | F.get(every, at - 2).isin(*NEGATIONS)
-            return F.when(negated, F.concat(F.lit("not "), word)).otherwise(word)
 
-        return F.transform(every, marked)
+def train(examples: DataFrame) -> DataFrame:
+    """Learn ``label`` from ``terms``: for each ``term`` seen more than once, its ``counts`` of examples by label."""
+    counts = _mentions(examples).groupBy("term", "label").count()
+    by_label = F.map_from_entries(F.collect_list(F.struct("label", "count")))
+    model = counts.groupBy("term").agg(by_label.alias("counts"), F.sum("count").alias("examples"))
+    return model.where((F.col("examples") > 1) | (F.col("term") == CONSTANT_TERM))
 
-    return let(words(text), mark)
 
+def predict(model: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each row's ``id`` and ``label``, the label ``predicted`` from its ``terms``, and that label's ``confidence``.
 
-def train(examples: DataFrame) -> PipelineModel:
-    """Learn ``label`` from ``terms``. There must be at least one example."""
-    stages = [
-        StringIndexer(inputCol="label", outputCol="label_no", stringOrderType="alphabetAsc"),
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_TERMS, binary=True),
-        NaiveBayes(labelCol="label_no"),
-    ]
-    # A term seen only once says little, unless there is only one example.
-    stages[1].setMinDF(len(examples.select("label").take(2)))
-    return Pipeline(stages=stages).fit(_with_constant_term(examples))
+    The model must be stored. If it was trained on nothing, both new columns are null.
+    """
+    label_mentions = dict(model.select(F.explode("counts")).groupBy("key").sum().collect())
+    if not label_mentions:
+        return rows.selectExpr("id", "label", "CAST(NULL AS string) AS predicted", "CAST(NULL AS double) AS confidence")
+    labels, term_count = sorted(label_mentions), model.count()
 
+    def evidence_for(label: str) -> Column:
+        count = F.coalesce(F.col("counts")[label], F.lit(0))
+        smoothed = (count + 1) / (label_mentions[label] + term_count)
+        return (F.log(F.when(F.col("term") == CONSTANT_TERM, count).otherwise(smoothed)) * RESOLUTION).cast("long")
 
-def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add the likeliest label for each row's ``terms`` as ``predicted``, and its probability as ``confidence``."""
-    indexer, vectorizer, classifier = model.stages
-    scored = classifier.transform(vectorizer.transform(_with_constant_term(rows)))
-    predicted = F.get(F.lit(list(indexer.labels)), F.col("prediction").cast("int"))
-    confidence = F.array_max(vector_to_array(F.col("probability")))
-    return scored.select(*rows.columns, predicted.alias("predicted"), confidence.alias("confidence"))
+    evidence = {f"evidence_{number}": evidence_for(label) for number, label in enumerate(labels)}
+    weighed = join_skewed(_mentions(rows), model.withColumns(evidence).select("term", *evidence), "term", "id")
+    totals = weighed.groupBy("id", "label").agg(F.array(*map(F.sum, evidence)).alias("totals"))
+    best = F.array_max("totals")
+    predicted = F.element_at(F.lit(labels), F.array_position("totals", best).cast("int"))
+    odds = F.aggregate("totals", F.lit(0.0), lambda added, total: added + F.exp((total - best) / RESOLUTION))
+    return totals.select("id", "label", predicted.alias("predicted"), (1 / odds).alias("confidence"))
 
 
-def _with_constant_term(rows: DataFrame) -> DataFrame:
-    """One term that every row has keeps the vocabulary from being empty."""
-    return rows.withColumn("terms", F.array_append("terms", ""))
+def _mentions(rows: DataFrame) -> DataFrame:
+    distinct_terms = F.array_union("terms", F.array(F.lit(CONSTANT_TERM)))
+    return rows.select("id", "label", F.explode(distinct_terms).alias("term"))

@@ -1,81 +1,53 @@
-"""Ridge regression of a score on the words of a text, for a vocabulary of any size.
-
-Spark's solver keeps one vector of weights in memory. A vocabulary too large for that is split into blocks
-by hash, and each block in turn is fitted to what the others leave unexplained, until the loss settles.
-"""
+"""Ridge regression of a score on the terms of a text, by preconditioned conjugate gradients."""
 
 import math
 
-import pyarrow as pa
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commentlens.functions.measures import comment_count
-from commentlens.operators.frames import union_all
-from commentlens.scratch import materialize
+from commentlens.learning.term_values import TermValues, term_values
 
-WORDS_PER_BLOCK = 2**20
-SETTLED = 1e-4
+# The loss has settled when this many steps together lowered it by less than this share.
+SETTLED_STEPS = 4
+SETTLED_SHARE = 0.001
+# A gradient this small, for its loss, is only the noise of floating-point arithmetic.
+NOISE = 1e-20
 
 
-def fit_word_weights(
-    examples: DataFrame, min_comments: int, penalty: float, words_per_block: int = WORDS_PER_BLOCK
-) -> DataFrame:
-    """Each common ``word`` with its ``comment_count`` and ``learned_weight``.
+def fit_term_weights(examples: DataFrame, min_comments: int, penalty: float) -> DataFrame:
+    """Each common ``term`` with its ``comment_count`` and ``learned_weight``.
 
-    The stored examples have distinct ``words`` and a ``score``. The weights minimise the squared errors of
-    predicting the score as the sum of its words' weights, plus ``penalty`` times the squared weights.
+    The stored examples have an ``id``, distinct ``terms`` and a ``score``. The weights minimise the squared
+    errors of predicting the score as the sum of its terms' weights, plus ``penalty`` times the squared weights.
     """
-    counts = examples.select(F.explode("words").alias("word")).groupBy("word").agg(comment_count())
-    vocabulary = materialize(counts.where(F.col("comment_count") >= min_comments), "vocabulary")
-    block_count = math.ceil(vocabulary.count() / words_per_block)
-    if block_count == 0:
-        return vocabulary.withColumn("learned_weight", F.lit(0.0))
-
-    def block_of(word: Column) -> Column:
-        return F.pmod(F.hash(word), F.lit(block_count))
-
-    sizes = dict(vocabulary.groupBy(block_of(F.col("word"))).count().collect())
-    rows = examples.withColumns({f"fitted_{block}": F.lit(0.0) for block in sizes} | {"residual": F.col("score")})
-    weights, loss = {}, math.inf
-    while True:
-        for block, size in sizes.items():
-            own = rows.withColumns(
-                {
-                    "terms": F.filter("words", lambda word: block_of(word) == block),
-                    "label": F.col("residual") + F.col(f"fitted_{block}"),
-                }
-            )
-            weights[block], predicted = _fit_block(own, size, min_comments, penalty)
-            if len(sizes) == 1:
-                return vocabulary.join(weights[block], "word")
-            updates = {f"fitted_{block}": F.col("prediction"), "residual": F.col("label") - F.col("prediction")}
-            rows = materialize(predicted.withColumns(updates).select(*rows.columns), "residuals")
-
-        learned = union_all(weights.values())
-        previous, loss = loss, _sum_of_squares(rows, "residual") + penalty * _sum_of_squares(learned, "learned_weight")
-        if loss >= previous * (1 - SETTLED):
-            return vocabulary.join(learned, "word")
-
-
-def _fit_block(rows: DataFrame, size: int, min_comments: int, penalty: float) -> tuple[DataFrame, DataFrame]:
-    """The weights of the common ``terms`` for predicting ``label``, and the rows with their ``prediction``."""
-    vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=size, minDF=min_comments, binary=True)
-    vectorizer = vectorizer.fit(rows)
-    # The solver refuses labels that are all equal. A row without terms varies them, and moves no weight.
-    wordless = rows.sparkSession.range(0, 1, numPartitions=1).select(F.array().cast("array<string>"), F.lit(0.0))
-    training = rows.select("terms", "label").union(wordless)
-    count, spread = training.agg(F.count("*"), F.stddev("label")).first()
-    # Spark penalises the mean squared error, and divides the penalty by the labels' spread.
-    solver = LinearRegression(
-        regParam=penalty * spread / count, fitIntercept=False, standardization=False, solver="l-bfgs", tol=SETTLED
+    start = (
+        examples.select("score", F.explode("terms").alias("term"))
+        .groupBy("term")
+        .agg(comment_count(), F.sum("score").alias("residual"))
+        .where(F.col("comment_count") >= min_comments)
+        .withColumns({"learned_weight": F.lit(0.0), "direction": F.lit(0.0)})
     )
-    model = solver.fit(vectorizer.transform(training))
-    weights = pa.table({"word": vectorizer.vocabulary, "learned_weight": model.coefficients.toArray()})
-    return materialize(rows.sparkSession.createDataFrame(weights), "weights"), model.transform(vectorizer.transform(rows))
-
-
-def _sum_of_squares(rows: DataFrame, column: str) -> float:
-    return rows.agg(F.sum(F.col(column) ** 2)).first()[0]
+    loss = examples.agg(F.sum(F.col("score") ** 2)).first()[0] or 0.0
+    with term_values(examples.withColumn("weight", F.lit(1.0)), start) as terms:
+        _descend(terms, loss, penalty)
+        return terms.to_frame().select("term", "comment_count", "learned_weight")
+
+
+def _descend(terms: TermValues, loss: float, penalty: float) -> None:
+    """Lower the loss until it settles. Each step is one pass over the examples."""
+    losses, previous_norm = [loss], math.inf
+    while len(losses) <= SETTLED_STEPS or losses[-1 - SETTLED_STEPS] > losses[-1] * (1 + SETTLED_SHARE):
+        scaled = terms["residual"] / (terms["comment_count"] + penalty)
+        [norm] = terms.totals(terms["residual"] * scaled)
+        if norm <= NOISE * loss:
+            return
+        terms.update({"direction": scaled + norm / previous_norm * terms["direction"]})
+
+        direction = terms["direction"]
+        curvature = terms.multiply(["direction"])[0] + penalty * direction
+        step = norm / terms.totals(direction * curvature)[0]
+        weights, residual = terms["learned_weight"] + step * direction, terms["residual"] - step * curvature
+        terms.update({"learned_weight": weights, "residual": residual})
+        losses.append(losses[-1] - step * norm)
+        previous_norm = norm

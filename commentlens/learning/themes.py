@@ -1,29 +1,34 @@
 """Themes without a dictionary: phrases are clustered by their vectors, and comments follow their phrases."""
 
+import json
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commentlens.learning.vectors import dot
+from commentlens.operators.frames import cached, shuffle_partitions
 from commentlens.operators.joins import join_skewed
 from commentlens.scratch import materialize
 
+K_MEANS_STEPS = 10
+
 
 def phrase_themes(vectors: DataFrame, theme_count: int, seed: int) -> DataFrame:
     """Each ``phrase`` that keeps any company, with its ``theme`` and how strongly it points there, its ``pull``."""
-    weighted = vectors.withColumn("weight", F.col("comment_count") * dot("vector", "vector")).where(F.col("weight") > 0)
+    weighted = vectors.withColumn("weight", F.col("comment_count") * dot("vector", "vector")).where("weight > 0")
     if weighted.isEmpty():
         return weighted.select("phrase", "comment_count", F.lit(0).alias("theme"), F.lit(0.0).alias("pull"))
 
     # K-means draws its first centres by row position, so a fixed layout is what makes a rerun repeatable.
-    partitions = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = weighted.repartition(partitions, "phrase").sortWithinPartitions("phrase")
-    points = ordered.withColumn("features", array_to_vector(F.col("vector")))
-    model = KMeans(k=theme_count, seed=seed, distanceMeasure="cosine", weightCol="weight", predictionCol="theme", maxIter=10).fit(points)
-    centres = F.from_json(F.lit(str([centre.tolist() for centre in model.clusterCenters()])), "array<array<double>>")
-    pull = dot("vector", F.get(centres, "theme")).alias("pull")
-    return materialize(model.transform(points).select("phrase", "comment_count", "theme", pull), "themes")
+    ordered = weighted.repartition(shuffle_partitions(vectors), "phrase").sortWithinPartitions("phrase")
+    k_means = KMeans(k=theme_count, seed=seed, distanceMeasure="cosine", weightCol="weight", maxIter=K_MEANS_STEPS)
+    with cached(ordered.withColumn("features", array_to_vector(F.col("vector")))) as points:
+        model = k_means.fit(points).setPredictionCol("theme")
+        centres = json.dumps([centre.tolist() for centre in model.clusterCenters()])
+        pull = dot("vector", F.get(F.from_json(F.lit(centres), "array<array<double>>"), "theme")).alias("pull")
+        return materialize(model.transform(points).select("phrase", "comment_count", "theme", pull), "themes")
 
 
 def comment_themes(comments: DataFrame, themes: DataFrame) -> DataFrame:
@@ -31,14 +36,11 @@ def comment_themes(comments: DataFrame, themes: DataFrame) -> DataFrame:
 
     A comment whose phrases are all too rare to have a theme goes to the theme with the most mentions.
     """
-    largest = themes.groupBy("theme").agg(F.sum("comment_count").alias("size")).orderBy(F.desc("size"), "theme").first()
-    mentions = comments.select("id", F.explode("phrases").alias("phrase"))
-    pulls = join_skewed(mentions, themes, "phrase", spread_by="id").repartition("id")
-    strongest = (
-        pulls.groupBy("id", "theme")
-        .agg(F.sum("pull").alias("pull"))
-        .groupBy("id")
-        .agg(F.max_by("theme", F.struct("pull", "theme")).alias("theme"))
-    )
-    fallback = F.when(F.size("phrases") > 0, largest.theme if largest else 0)
-    return comments.join(strongest, "id", "left").withColumn("theme", F.coalesce("theme", fallback))
+    sizes = dict(themes.groupBy("theme").sum("comment_count").collect()) or {0: 0}
+    numbers = sorted(sizes)
+    by_id = comments.repartition("id")
+    mentions = join_skewed(by_id.select("id", F.explode("phrases").alias("phrase")), themes, "phrase", spread_by="id")
+    pulls = F.array(*(F.expr(f"sum(pull) FILTER (WHERE theme = {number})") for number in numbers))
+    strongest = F.element_at(F.lit(numbers), F.array_position(pulls, F.array_max(pulls)).cast("int"))
+    themed = by_id.join(mentions.groupBy("id").agg(strongest.alias("theme")), "id", "left")
+    return themed.withColumn("theme", F.coalesce("theme", F.when(F.size("phrases") > 0, max(numbers, key=sizes.get))))

@@ -2,33 +2,44 @@
 
 Every phrase starts with a vector of signs drawn from its hash. Each pass replaces it by the centred mean
 vector of the phrases that it shares comments with, so phrases that keep the same company come to point the
-same way. A pass is one join and two sums: no pairs of phrases are formed, and no machine holds all vectors.
+same way. No pairs of phrases are ever formed.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from commentlens.functions.arrays import array_sum
 from commentlens.functions.measures import comment_count
-from commentlens.operators.joins import join_skewed
+from commentlens.learning.term_values import TermValues, term_values
 from commentlens.operators.ranking import top_per_group
-from commentlens.scratch import materialize
 
-DIMENSIONS = 32
-PASSES = 3
+DIMENSIONS = tuple(f"dimension_{number}" for number in range(32))
+# One pass leaves the vectors noisy; a third starts to blur neighbouring topics.
+PASSES = 2
 # A phrase's mean is shrunk as if it also occurred in this many comments of no particular company.
 PRIOR_COMMENTS = 30
 
 
 def phrase_vectors(comments: DataFrame, min_comments: int) -> DataFrame:
     """The ``vector`` and ``comment_count`` of every common ``phrase`` of the stored ``id`` and ``phrases`` rows."""
-    mentions = comments.select("id", F.explode("phrases").alias("phrase"))
-    common = mentions.groupBy("phrase").agg(comment_count()).where(F.col("comment_count") >= min_comments)
-    signs = F.transform(F.sequence(F.lit(0), F.lit(DIMENSIONS - 1)), _start_value)
-    vectors = materialize(common.withColumn("vector", signs), "vectors")
-    for _ in range(PASSES):
-        vectors = materialize(_smoothed(mentions, _centred(vectors)), "vectors")
-    return vectors
+    weighted = comments.selectExpr("id", "phrases AS terms", "1 / greatest(size(phrases) - 1, 1) AS weight")
+    common = (
+        weighted.select("weight", F.explode("terms").alias("term"))
+        .groupBy("term")
+        .agg(comment_count(), F.sum("weight").alias("own_weight"))
+        .where(F.col("comment_count") >= min_comments)
+    )
+    # A common phrase says little about its company, so its signs are scaled down.
+    signs = [
+        f"(2 * getbit(xxhash64(term), {bit}) - 1) / sqrt(comment_count + {PRIOR_COMMENTS}) AS {name}"
+        for bit, name in enumerate(DIMENSIONS)
+    ]
+    with term_values(weighted, common.selectExpr("*", *signs)) as phrases:
+        [mentions] = phrases.totals(phrases["comment_count"])
+        for _ in range(PASSES if mentions else 0):
+            _centre(phrases, mentions)
+            _smooth(phrases)
+        vectors = phrases.to_frame()
+    return vectors.select(F.col("term").alias("phrase"), "comment_count", F.array(*DIMENSIONS).alias("vector"))
 
 
 def nearest_phrases(vectors: DataFrame, seeds: DataFrame, limit: int) -> DataFrame:
@@ -39,7 +50,7 @@ def nearest_phrases(vectors: DataFrame, seeds: DataFrame, limit: int) -> DataFra
     targets = seeds.join(vectors, "phrase").agg(F.collect_list(F.struct("topic", "phrase", "vector"))).scalar()
     compared = vectors.withColumn("targets", targets).withColumn("target", F.explode("targets"))
     scored = compared.where(F.col("phrase") != F.col("target.phrase")).select(
-        "target.topic", F.col("phrase").alias("keyword"), cosine(F.col("vector"), F.col("target.vector")).alias("similarity")
+        "target.topic", F.col("phrase").alias("keyword"), cosine("vector", "target.vector").alias("similarity")
     )
     best = top_per_group(scored, ["topic"], [F.desc("similarity"), "keyword"], limit, "keyword_rank")
     return best.select("topic", "keyword_rank", "keyword", "similarity")
@@ -47,47 +58,22 @@ def nearest_phrases(vectors: DataFrame, seeds: DataFrame, limit: int) -> DataFra
 
 def dot(left: Column | str, right: Column | str) -> Column:
     """The dot product of two vectors."""
-    return array_sum(F.zip_with(left, right, lambda x, y: x * y))
+    return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda total, term: total + term)
 
 
-def cosine(left: Column, right: Column) -> Column:
+def cosine(left: Column | str, right: Column | str) -> Column:
     """The cosine of two vectors, from -1 to 1; 0 if either has no length."""
     ratio = F.coalesce(F.try_divide(dot(left, right), F.sqrt(dot(left, left) * dot(right, right))), F.lit(0.0))
     return F.greatest(F.least(ratio, F.lit(1.0)), F.lit(-1.0))
 
 
-def _start_value(dimension: Column) -> Column:
-    """A sign from the phrase's hash, scaled down for a common phrase, which says little about its company."""
-    sign = 2 * F.getbit(F.xxhash64("phrase"), dimension) - 1
-    return sign / F.sqrt(F.col("comment_count") + PRIOR_COMMENTS)
-
-
-def _vector_sum(weight: str = "1") -> Column:
-    """Aggregate: the weighted sum of ``vector``, as one plain sum per dimension."""
-    return F.expr(f"array({', '.join(f'sum(vector[{at}] * {weight})' for at in range(DIMENSIONS))})")
-
-
-def _centred(vectors: DataFrame) -> DataFrame:
-    total, mentions = vectors.agg(_vector_sum("comment_count"), F.sum("comment_count")).first()
-    if not mentions:
-        return vectors
-    mean = F.lit([value / mentions for value in total])
-    return vectors.withColumn("vector", F.zip_with("vector", mean, lambda value, centre: value - centre))
-
-
-def _smoothed(mentions: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Sum each comment's vectors, sum those for each of its phrases, and take the phrase's own part out."""
-    members = join_skewed(mentions, vectors.select("phrase", "vector"), "phrase", spread_by="id")
-    comments = members.groupBy("id").agg(F.collect_list("phrase").alias("phrases"), _vector_sum().alias("vector"))
-    in_company = comments.where(F.size("phrases") > 1).withColumn("weight", 1 / (F.size("phrases") - 1))
-    company = (
-        in_company.withColumn("phrase", F.explode("phrases"))
-        .groupBy("phrase")
-        .agg(_vector_sum("weight").alias("company"), F.sum("weight").alias("own_weight"))
-    )
+def _centre(phrases: TermValues, mentions: float) -> None:
+    totals = phrases.totals(*(phrases[name] * phrases["comment_count"] for name in DIMENSIONS))
+    phrases.update({name: phrases[name] - total / mentions for name, total in zip(DIMENSIONS, totals)})
 
-    def shrunk_mean(total: Column, own: Column) -> Column:
-        return (total - own * F.col("own_weight")) / (F.col("comment_count") + PRIOR_COMMENTS)
 
-    vector = F.coalesce(F.zip_with("company", "vector", shrunk_mean), F.array_repeat(F.lit(0.0), DIMENSIONS))
-    return vectors.join(company, "phrase", "left").select("phrase", "comment_count", vector.alias("vector"))
+def _smooth(phrases: TermValues) -> None:
+    """The product counts each phrase among its own company, so its own part is taken out again."""
+    own_weight, shrinkage = phrases["own_weight"], phrases["comment_count"] + PRIOR_COMMENTS
+    company = zip(DIMENSIONS, phrases.multiply(DIMENSIONS))
+    phrases.update({name: (total - phrases[name] * own_weight) / shrinkage for name, total in company})

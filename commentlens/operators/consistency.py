@@ -68,4 +68,5 @@ def with_expired_flag(rollup: DataFrame, dictionary: DataFrame) -> DataFrame:
     whole, parts = F.col("topic"), F.split("topic", ",")
     current = F.array_append("_listed.topic", OTHER_TOPIC)
     expired = ~F.array_contains(current, whole) & (F.size(F.array_except(parts, current)) > 0)
-    return topics.find(rollup, F.array_append(parts, whole), "_listed").select(*rollup.columns, expired.alias("expired"))
+    checked = topics.find(rollup, F.array_append(parts, whole), "_listed")
+    return checked.select(*rollup.columns, expired.alias("expired"))

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from commentlens.operators.frames import union_all
 from commentlens.operators.joins import join_skewed
 from commentlens.scratch import materialize
 
@@ -39,25 +40,26 @@ def phrase_links(comments: DataFrame, rule: LinkRule, short_basket: int = SHORT_
     """Every link in both directions: ``phrase``, ``neighbour``, ``weight`` and the phrase's ``comment_count``."""
     merged = comments.groupBy(F.sort_array("phrases").alias("phrases")).agg(F.count("*").alias("copies"))
     numbered = merged.withColumns({"basket": F.monotonically_increasing_id(), "length": F.size("phrases")})
-    members = materialize(numbered, "baskets").select("basket", "copies", "length", F.explode("phrases").alias("phrase"))
-    profiles = materialize(_phrase_profiles(members, rule, short_basket), "phrase-profiles")
-    frequent = join_skewed(members, profiles, "phrase", spread_by="basket")
+    mentions = materialize(numbered, "baskets").withColumn("phrase", F.explode("phrases")).drop("phrases")
+    profiled = _phrase_profiles(mentions, rule, short_basket)
+    profiles = materialize(profiled.withColumn("node", F.monotonically_increasing_id()), "phrase-profiles")
+    members = join_skewed(mentions, profiles, "phrase", spread_by="basket").drop("phrase")
 
     is_long = F.col("length") > short_basket
     is_deferred = is_long & (F.col("length") > F.col("longest_paired"))
-    candidates = _candidates(frequent.where(~is_deferred), rule)
-    pairs = _with_deferred_support(candidates, frequent.where(is_deferred), members.where(is_long))
+    candidates = _candidates(members.where(~is_deferred), rule)
+    deferred = union_all([members.where(is_deferred).select("node", "basket"), profiles.select("node")])
+    links = _confirmed(candidates, deferred, members.where(is_long), rule)
 
-    def directed(source: str, target: str) -> Column:
-        return F.struct(f"{source}.phrase", F.col(f"{target}.phrase").alias("neighbour"), f"{source}.comment_count")
+    both_ways = links.selectExpr("stack(2, first, second, second, first) AS (node, other)", "weight")
+    names = profiles.select("node", "phrase", "comment_count")
+    named = both_ways.join(names, "node").join(names.selectExpr("node AS other", "phrase AS neighbour"), "other")
+    return materialize(named.select("phrase", "neighbour", "weight", "comment_count"), "links")
 
-    links = pairs.where(_is_link(rule, F.col("weight")))
-    return materialize(links.select(F.inline(F.array(directed("a", "b"), directed("b", "a"))), "weight"), "links")
 
-
-def _phrase_profiles(members: DataFrame, rule: LinkRule, short_basket: int) -> DataFrame:
+def _phrase_profiles(mentions: DataFrame, rule: LinkRule, short_basket: int) -> DataFrame:
     """Each frequent phrase's ``comment_count``, and the ``deferred`` comments longer than ``longest_paired``."""
-    by_length = members.groupBy("phrase", F.greatest("length", F.lit(short_basket)).alias("length")).agg(
+    by_length = mentions.groupBy("phrase", F.greatest("length", F.lit(short_basket)).alias("length")).agg(
         F.sum("copies").alias("copies")
     )
     phrase = Window.partitionBy("phrase")
@@ -76,37 +78,40 @@ def _phrase_profiles(members: DataFrame, rule: LinkRule, short_basket: int) -> D
 
 
 def _candidates(paired: DataFrame, rule: LinkRule) -> DataFrame:
-    """Pairs ``a``, ``b`` that may be linked, with the shared comments ``counted`` so far.
+    """The pairs that may be linked, with the shared comments ``counted`` so far.
 
-    ``a`` is the one that starts deferring first, so all uncounted shared comments are among its deferred ones.
+    ``first`` is the one that starts deferring first, so all uncounted shared comments are among its deferred ones.
     """
-    profile = F.struct("comment_count", "phrase", "longest_paired", "deferred")
-    baskets = paired.groupBy("basket", "copies").agg(F.sort_array(F.collect_list(profile)).alias("rarest_first"))
-    firsts = baskets.select("copies", "rarest_first", F.posexplode("rarest_first").alias("at", "rare"))
-    commoner = F.slice("rarest_first", F.col("at") + 2, F.size("rarest_first"))
-    counted = (
-        firsts.select("copies", "rare", F.explode(commoner).alias("common"))
-        .where(rule.holds(F.col("rare.comment_count"), F.col("common.comment_count")))
-        .groupBy("rare", "common")
-        .agg(F.sum("copies").alias("counted"))
-    )
-    rare, common = F.col("rare"), F.col("common")
-    rare_defers_first = rare["longest_paired"] <= common["longest_paired"]
-    ordered = counted.select(
-        F.when(rare_defers_first, rare).otherwise(common).alias("a"),
-        F.when(rare_defers_first, common).otherwise(rare).alias("b"),
-        "counted",
+    frequencies = ("a.comment_count", "b.comment_count")
+    close_enough = rule.holds(F.least(*frequencies), F.greatest(*frequencies))
+    pairs = paired.alias("a").join(paired.alias("b").hint("merge"), "basket").where("a.node < b.node")
+    ordered = pairs.where(close_enough).selectExpr(
+        "IF(a.longest_paired <= b.longest_paired, a.node, b.node) AS first",
+        "IF(a.longest_paired <= b.longest_paired, b.node, a.node) AS second",
+        "IF(a.longest_paired <= b.longest_paired, a.deferred, b.deferred) AS deferred",
+        "a.comment_count + b.comment_count AS mentions",
+        # The two are equal. With the same columns read on both sides, the join shuffles its input only once.
+        "least(a.copies, b.copies) AS copies",
     )
-    return ordered.where(_is_link(rule, F.col("counted") + F.col("a.deferred")))
+    counted = ordered.groupBy("first", "second", "deferred", "mentions").agg(F.sum("copies").alias("counted"))
+    return counted.where(_is_link(rule, F.col("counted") + F.col("deferred")))
+
 
+def _confirmed(candidates: DataFrame, deferred: DataFrame, long_members: DataFrame, rule: LinkRule) -> DataFrame:
+    """The pairs that are links, at their full ``weight``, once the deferred comments have been probed.
 
-def _with_deferred_support(candidates: DataFrame, deferred: DataFrame, long_members: DataFrame) -> DataFrame:
-    """Complete each pair's count, as ``weight``, with the deferred comments of ``a`` that hold ``b``."""
-    probes = candidates.join(deferred.select("phrase", "basket"), F.col("a.phrase") == F.col("phrase"), "left")
-    found = probes.withColumn("phrase", F.col("b.phrase")).join(long_members, ["basket", "phrase"], "left")
-    weight = F.col("counted") + F.coalesce(F.sum("copies"), F.lit(0))
-    return found.groupBy("a", "b", "counted").agg(weight.alias("weight"))
+    ``deferred`` also has a row without a basket for every node, through which pairs pass that need no probe.
+    """
+    is_certain = _is_link(rule, F.col("counted"))
+    probes = candidates.join(deferred.toDF("first", "basket"), "first").where(F.isnotnull("basket") | is_certain)
+    found = probes.join(long_members.selectExpr("basket", "node AS second", "copies"), ["basket", "second"], "left")
+    weighed = (
+        found.where(F.isnotnull("copies") | is_certain)
+        .groupBy("first", "second", "mentions", "counted")
+        .agg((F.col("counted") + F.coalesce(F.sum("copies"), F.lit(0))).alias("weight"))
+    )
+    return weighed.where(_is_link(rule, F.col("weight")))
 
 
 def _is_link(rule: LinkRule, both: Column) -> Column:
-    return rule.holds(both, F.col("a.comment_count") + F.col("b.comment_count") - both)
+    return rule.holds(both, F.col("mentions") - both)

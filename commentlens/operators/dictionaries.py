@@ -4,38 +4,36 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from commentlens.functions.clock import utc_day
-from commentlens.functions.strict_json import json_string, parse_strictly
 from commentlens.functions.text import folded, is_blank, phrase_list, trimmed
 from commentlens.operators.frames import with_column_once
 from commentlens.operators.ranking import latest_per_key
+from commentlens.operators.strict_json import with_json
 
 OTHER_TOPIC = "other"
 
+# A keyword that isn't a JSON string becomes null here, and makes its file invalid below.
+TOPICS_OF_MEMBERS = """transform(map_entries(_members), member -> struct(
+    member.key AS topic,
+    transform(member.value, item -> IF(schema_of_variant(item) = 'STRING', CAST(item AS string), NULL)) AS keywords))"""
+PROBLEM = """CASE
+    WHEN topics IS NULL THEN 'not_an_object_of_arrays'
+    WHEN size(topics) = 0 THEN 'no_topics'
+    WHEN size(array_distinct(topics.topic)) < size(topics) THEN 'repeated_topic'
+    WHEN exists(topics.keywords, items -> items IS NULL OR exists(items, item -> item IS NULL)) THEN 'keywords_not_text'
+    END"""
+
 
 def check_dictionaries(topic_files: DataFrame) -> DataFrame:
     """Add ``topics``, the structs of ``topic`` and ``keywords`` in written order, and ``problem``, or null."""
-    members = F.map_entries(parse_strictly(F.col("dictionary_json"), "map<string, array<variant>>"))
-
-    def decoded(member: Column) -> Column:
-        keywords = F.transform(member["value"], lambda item: json_string(item))
-        return F.struct(member["key"].alias("topic"), keywords.alias("keywords"))
-
-    def holds_no_text(keywords: Column) -> Column:
-        return keywords.isNull() | F.exists(keywords, lambda keyword: keyword.isNull())
-
-    problem = (
-        F.when(F.col("topics").isNull(), "not_an_object_of_arrays")
-        .when(F.size("topics") == 0, "no_topics")
-        .when(F.size(F.array_distinct("topics.topic")) < F.size("topics"), "repeated_topic")
-        .when(F.exists("topics.keywords", holds_no_text), "keywords_not_text")
-    )
-    return with_column_once(topic_files, "topics", F.transform(members, decoded)).withColumn("problem", problem)
+    parsed = with_json(topic_files, "_members", F.col("dictionary_json"), "map<string, array<variant>>")
+    decoded = with_column_once(parsed, "topics", F.expr(TOPICS_OF_MEMBERS))
+    return decoded.withColumn("problem", F.expr(PROBLEM)).drop("_members")
 
 
 def valid_dictionaries(topic_files: DataFrame) -> DataFrame:
     """The usable versions, with their ``topics`` and ``first_topic``."""
-    valid = check_dictionaries(topic_files).where(F.col("problem").isNull())
-    return valid.select("file_id", "saved_at", "topic_list", "topics", F.get("topics.topic", 0).alias("first_topic"))
+    valid = check_dictionaries(topic_files).where("problem IS NULL")
+    return valid.selectExpr("file_id", "saved_at", "topic_list", "topics", "get(topics.topic, 0) AS first_topic")
 
 
 def active_dictionary(versions: DataFrame) -> DataFrame:
@@ -50,15 +48,9 @@ def previous_dictionary(versions: DataFrame) -> DataFrame:
 
 def dictionary_entries(versions: DataFrame) -> DataFrame:
     """One row per keyword as written, with its ``topic`` and the positions of both, counted from 1."""
-    topics = versions.select("file_id", "first_topic", F.posexplode("topics").alias("topic_at", "member"))
-    keywords = topics.select("*", F.posexplode("member.keywords").alias("keyword_at", "keyword"))
-    return keywords.select(
-        "file_id",
-        (F.col("topic_at") + 1).alias("topic_no"),
-        (F.col("keyword_at") + 1).alias("keyword_no"),
-        "member.topic",
-        "keyword",
-        "first_topic",
+    topics = versions.selectExpr("file_id", "first_topic", "posexplode(topics) AS (topic_at, member)")
+    return topics.selectExpr("*", "posexplode(member.keywords) AS (keyword_at, keyword)").selectExpr(
+        "file_id", "topic_at + 1 AS topic_no", "keyword_at + 1 AS keyword_no", "member.topic", "keyword", "first_topic"
     )
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from commentlens.operators.messages import SENT_VALUES, message_json
 from commentlens.operators.ranking import latest_per_key, many_per_group
 from commentlens.scratch import materialize
 
@@ -57,10 +58,7 @@ def sightings_to_send(sightings: DataFrame, backfill_limit: int = BACKFILL_LIMIT
 
 def encode_messages(sightings: DataFrame) -> DataFrame:
     """Each sighting's ``fetch_id``, its one-line JSON ``message``, and the nine values in that."""
-    values = ["id", "author", "body", "subreddit", "upvotes", "downvotes", "over_18", "created_utc", "permalink"]
-    fields = F.struct(*(F.col(name).alias("timestamp" if name == "created_utc" else name) for name in values))
-    message = F.to_json(fields, {"ignoreNullFields": "false"})
-    return normalise_sightings(sightings).select("fetch_id", message.alias("message"), *values)
+    return normalise_sightings(sightings).select("fetch_id", message_json().alias("message"), *SENT_VALUES)
 
 
 def merge_sightings(sightings: DataFrame) -> DataFrame:

@@ -2,22 +2,28 @@
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from commentlens.operators.frames import shuffle_partitions
 from commentlens.scratch import materialize
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
 
-def join_skewed(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
-) -> DataFrame:
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure the table, and say whether every machine can be given a copy."""
+    variable_size = [field.name for field in table.schema if not isinstance(field.dataType, NumericType)]
+    row_bytes = F.octet_length(F.to_json(F.struct(*variable_size))) + 8 * len(table.columns)
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def join_skewed(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Inner join with a stored ``table`` that has few rows per key.
 
-    The table is measured, and broadcast if it is small. Otherwise the rows of the commonest keys are dealt
-    out to several tasks by their ``spread_by`` column, and only those keys' table rows are repeated.
+    The table is broadcast if it fits. Otherwise the rows of the commonest keys are dealt out to several
+    tasks by their ``spread_by`` column, and only those keys' table rows are repeated.
     """
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= max_broadcast_bytes:
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), key)
 
     hot = F.broadcast(materialize(_slices_of_hot_keys(rows, key), "hot-keys"))
@@ -30,8 +36,8 @@ def join_skewed(
 
 
 def _slices_of_hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    """One row per shuffle partition: the n-th commonest key holds at most 1/n of the rows, and gets 1/n of the tasks."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """At most one key per task. The n-th commonest holds at most 1/n of the rows, and gets 1/n of the tasks."""
+    tasks = shuffle_partitions(rows)
     commonest_first = [F.desc("count"), key]
     hottest = rows.groupBy(key).count().orderBy(*commonest_first).limit(tasks)
     place = F.row_number().over(Window.orderBy(*commonest_first))

@@ -10,10 +10,10 @@ from pyspark.sql.types import ArrayType, MapType, StringType
 
 from commentlens.functions.batches import TextFunction
 from commentlens.operators.frames import with_column_once
+from commentlens.operators.joins import MAX_BROADCAST_BYTES, fits_broadcast
 
-# Together these bound a list that travels with a query to 50 MB.
 MAX_INLINE_ENTRIES = 100_000
-MAX_ENTRY_BYTES = 500
+SHORT_ENTRY_BYTES = MAX_BROADCAST_BYTES // MAX_INLINE_ENTRIES
 ENTRIES_PER_MAP = 4
 
 
@@ -79,8 +79,12 @@ class WordList:
 
 
 def _collect_if_small(table: DataFrame) -> pa.Table | None:
-    """The whole table, or None if it has too many entries or one that is too long."""
+    """The whole table, or None if it is too large. One with few entries, all short, needs no measuring."""
     entry = F.struct(*table.columns)
-    if_short = F.when(F.octet_length(F.to_json(entry)) <= MAX_ENTRY_BYTES, entry)
+    if_short = F.when(F.octet_length(F.to_json(entry)) <= SHORT_ENTRY_BYTES, entry)
     entries = table.select(if_short).limit(MAX_INLINE_ENTRIES + 1).toArrow().column(0).combine_chunks()
-    return None if len(entries) > MAX_INLINE_ENTRIES or entries.null_count else pa.Table.from_struct_array(entries)
+    if len(entries) > MAX_INLINE_ENTRIES:
+        return None
+    if entries.null_count:
+        return table.toArrow() if fits_broadcast(table) else None
+    return pa.Table.from_struct_array(entries)

@@ -61,11 +61,8 @@ def sentiment_after_changes(comments: DataFrame, versions: DataFrame, changes: D
     latest_changes = F.sequence(F.lit(last_change), last_change - F.size("matched_by"))
     last_miss = F.array_max(F.array_except(latest_changes, "matched_by"))
     written = matched.withColumn("change_no", F.explode(F.array_append("matched_by", last_miss)))
-    figures = (
-        sentiment_tallies(written)
-        .groupBy("country", "api_timestamp", "change_no", F.array_contains("matched_by", F.col("change_no")).alias("hit"))
-        .agg(*sentiment_figures())
-    )
+    hit = F.array_contains("matched_by", F.col("change_no")).alias("hit")
+    figures = sentiment_tallies(written).groupBy("country", "api_timestamp", "change_no", hit).agg(*sentiment_figures())
     topic = F.when(F.col("hit"), F.col("new_topic")).otherwise(OTHER_TOPIC)
     labelled = figures.join(changes, "change_no").withColumn("topic", topic)
     return latest_per_key(labelled, ["country", "topic", "api_timestamp"], "change_no")

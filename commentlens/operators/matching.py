@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from commentlens.functions.arrays import let
 from commentlens.functions.text import phrase_list
 from commentlens.operators.dictionaries import OTHER_TOPIC, invert_dictionaries, with_version_in_force
 from commentlens.operators.frames import with_column_once
@@ -53,7 +52,7 @@ def match_distinct(comments: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def sole_topic() -> Column:
     """The topic of a comment whose ``hits`` all belong to one topic, else null."""
-    return let(F.array_distinct("hits.topic"), lambda topics: F.when(F.size(topics) == 1, F.get(topics, 0)))
+    return F.when(F.size(F.array_distinct("hits.topic")) == 1, F.get("hits.topic", 0))
 
 
 def match_inside(comments: DataFrame, dictionary: DataFrame) -> DataFrame:

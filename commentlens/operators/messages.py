@@ -1,37 +1,73 @@
-"""The JSON comment message: decoding it, and telling good messages from bad ones."""
+"""The JSON comment message: encoding and decoding it, and telling good messages from bad ones."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from commentlens.functions.arrays import let
-from commentlens.functions.clock import nearest_bucket
-from commentlens.functions.strict_json import json_boolean, json_integer, json_number, parse_strictly
+from commentlens.functions.clock import END_EPOCH, nearest_bucket
 from commentlens.operators.frames import with_column_once
+from commentlens.operators.strict_json import with_json
 
 ACCEPTED = "ok"
-COMMENT_COLUMNS = ("id", "name", "author", "body", "subreddit", "upvotes", "downvotes", "over_18", "permalink")
-
+# What the collector sends. In the message, created_utc is called timestamp.
+SENT_VALUES = ("id", "author", "body", "subreddit", "upvotes", "downvotes", "over_18", "created_utc", "permalink")
 MESSAGE_SCHEMA = (
     "struct<id string, name string, author string, body string, subreddit string, "
-    "upvotes {integer}, downvotes {integer}, over_18 {boolean}, timestamp {number}, permalink string>"
+    "upvotes {integer}, downvotes {integer}, over_18 {boolean}, permalink string, timestamp {number}>"
 )
+WITHOUT_WRONG_TYPES = """IF(_loose IS NULL, NULL, struct(
+    _loose.id, _loose.name, _loose.author, _loose.body, _loose.subreddit,
+    IF(schema_of_variant(_loose.upvotes) = 'BIGINT', try_cast(_loose.upvotes AS int), NULL) AS upvotes,
+    IF(schema_of_variant(_loose.downvotes) = 'BIGINT', try_cast(_loose.downvotes AS int), NULL) AS downvotes,
+    IF(schema_of_variant(_loose.over_18) = 'BOOLEAN', try_cast(_loose.over_18 AS boolean), NULL) AS over_18,
+    _loose.permalink,
+    IF(schema_of_variant(_loose.timestamp) IN ('STRING', 'BOOLEAN'), NULL, try_cast(_loose.timestamp AS double))
+        AS timestamp))"""
+STATUS = f"""CASE
+    WHEN _malformed THEN 'malformed'
+    WHEN coalesce(id, '') = '' THEN 'no_id'
+    WHEN coalesce(subreddit, '') = '' THEN 'no_subreddit'
+    WHEN api_timestamp IS NULL THEN 'bad_time'
+    ELSE '{ACCEPTED}' END"""
+COMMUNITY_AND_ID_IN_PERMALINK = r"^/r/([^/]+)/comments/[^/]+/[^/]*/([^/]+)/"
+
+
+def message_json() -> Column:
+    """The one-line JSON message of a row with the values that the collector sends."""
+    fields = (F.col(name).alias("timestamp" if name == "created_utc" else name) for name in SENT_VALUES)
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """Add the comment's fields, ``api_timestamp`` and ``status`` to each ``payload``.
+    """Add the comment's fields, its time as ``created_utc`` and ``api_timestamp``, and a ``status``.
 
     The status is ``ok``, or the first fault found: ``malformed``, ``no_id``, ``no_subreddit``, ``bad_time``.
+    Spark's parser doesn't tell a wrongly typed field from broken JSON, so the few payloads that it refuses
+    are parsed once more, with variants for their numbers and booleans.
     """
-    fields = with_column_once(messages, "_comment", _parsed_payload()).select("*", "_comment.*")
-    timed = fields.withColumn("api_timestamp", nearest_bucket(F.col("timestamp")))
-    status = (
-        F.when(F.col("_comment").isNull(), "malformed")
-        .when(_is_missing("id"), "no_id")
-        .when(_is_missing("subreddit"), "no_subreddit")
-        .when(F.col("api_timestamp").isNull(), "bad_time")
-        .otherwise(ACCEPTED)
-    )
-    return timed.select(*messages.columns, status.alias("status"), *COMMENT_COLUMNS, "api_timestamp")
+    text = F.expr("try_validate_utf8(CAST(payload AS string))")
+    typed = MESSAGE_SCHEMA.format(integer="int", boolean="boolean", number="double")
+    loose = MESSAGE_SCHEMA.format(integer="variant", boolean="variant", number="variant")
+    parsed = with_json(with_json(messages, "_typed", text, typed), "_loose", F.when(F.isnull("_typed"), text), loose)
+    comments = with_column_once(parsed, "_comment", F.coalesce("_typed", F.expr(WITHOUT_WRONG_TYPES)))
+    fields = comments.select(*messages.columns, "_comment.*", F.isnull("_comment").alias("_malformed"))
+    return _with_time_and_status(fields.withColumnRenamed("timestamp", "created_utc"))
+
+
+def mend(decoded: DataFrame) -> DataFrame:
+    """Take a missing id or community from the permalink, read a time in milliseconds, and check again."""
+
+    def own_or_linked(column: str, group: int) -> Column:
+        linked = F.regexp_extract("permalink", COMMUNITY_AND_ID_IN_PERMALINK, group)
+        return F.when(F.col(column) != "", F.col(column)).when(linked != "", linked)
+
+    epoch = F.col("created_utc")
+    mended = {
+        "id": own_or_linked("id", 2),
+        "subreddit": own_or_linked("subreddit", 1),
+        "created_utc": F.when(epoch >= END_EPOCH, epoch / 1000).otherwise(epoch),
+        "_malformed": F.col("status") == "malformed",
+    }
+    return _with_time_and_status(decoded.withColumns(mended))
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
@@ -40,8 +76,8 @@ def accepted(decoded: DataFrame) -> DataFrame:
 
 
 def rejected(decoded: DataFrame) -> DataFrame:
-    """The other messages as they arrived, with their status."""
-    return decoded.where(F.col("status") != ACCEPTED).select("msg_offset", "received_at", "payload", "status")
+    """The other decoded messages."""
+    return decoded.where(F.col("status") != ACCEPTED)
 
 
 def without_accepted_payloads(decoded: DataFrame) -> DataFrame:
@@ -49,26 +85,6 @@ def without_accepted_payloads(decoded: DataFrame) -> DataFrame:
     return decoded.withColumn("payload", F.when(F.col("status") != ACCEPTED, F.col("payload")))
 
 
-def _parsed_payload() -> Column:
-    """The payload's fields, or null if it is no JSON object.
-
-    Spark's parser doesn't tell a wrongly typed field from broken JSON. The few payloads that it refuses are
-    therefore parsed again, with variants for their numbers and booleans.
-    """
-    text = F.try_validate_utf8(F.col("payload").cast("string"))
-    typed = parse_strictly(text, MESSAGE_SCHEMA.format(integer="int", boolean="boolean", number="double"))
-    untyped = parse_strictly(text, MESSAGE_SCHEMA.format(integer="variant", boolean="variant", number="variant"))
-
-    def without_wrong_types(comment: Column) -> Column:
-        return (
-            comment.withField("upvotes", json_integer(comment["upvotes"]))
-            .withField("downvotes", json_integer(comment["downvotes"]))
-            .withField("over_18", json_boolean(comment["over_18"]))
-            .withField("timestamp", json_number(comment["timestamp"]))
-        )
-
-    return F.coalesce(typed, let(untyped, without_wrong_types))
-
-
-def _is_missing(column: str) -> Column:
-    return F.coalesce(column, F.lit("")) == ""
+def _with_time_and_status(fields: DataFrame) -> DataFrame:
+    timed = fields.withColumn("api_timestamp", nearest_bucket(F.col("created_utc")))
+    return timed.withColumn("status", F.expr(STATUS)).drop("_malformed")

@@ -6,7 +6,7 @@ Every filter is on a key column, so it passes through the last-write-wins step a
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from commentlens.functions.clock import instant, utc_date
@@ -23,12 +23,15 @@ class Selection:
     topic: str | None = None
     country: str | None = None
 
+    def in_range(self) -> Column:
+        """Whether a row's ``api_timestamp`` lies in the time range."""
+        return (F.col("api_timestamp") > instant(self.start)) & (F.col("api_timestamp") < instant(self.end))
+
     def of(self, rows: DataFrame) -> DataFrame:
         """The selected rows."""
-        start, end = instant(self.start), instant(self.end)
-        chosen = (F.col("api_timestamp") > start) & (F.col("api_timestamp") < end)
+        chosen = self.in_range()
         if "event_date" in rows.columns:
-            chosen &= F.col("event_date").between(utc_date(start), utc_date(end))
+            chosen &= F.col("event_date").between(utc_date(instant(self.start)), utc_date(instant(self.end)))
         if self.topic is not None:
             chosen &= F.col("topic") == self.topic
         if self.country is not None:

@@ -54,9 +54,14 @@ def country_sentiment(tallies: DataFrame) -> DataFrame:
 
 def country_summary(tallies: DataFrame, country_codes: DataFrame) -> DataFrame:
     """The country sentiment with ISO codes. A country has one code, so attaching it merges no groups."""
-    totals = country_sentiment(tallies).withColumnsRenamed(dict(zip(CLASS_COUNTS, CLASS_TOTALS)))
-    coded = with_iso_code(totals, country_codes)
-    return coded.select(*COUNTRY_SUMMARY.key, "iso_code", *CLASS_TOTALS, "sentiment_score_avg")
+    return as_summary(country_sentiment(tallies), country_codes)
+
+
+def as_summary(sentiment: DataFrame, country_codes: DataFrame) -> DataFrame:
+    """Rows of the country sentiment as rows of the country summary."""
+    totals = [F.col(count).cast("long").alias(total) for count, total in zip(CLASS_COUNTS, CLASS_TOTALS)]
+    coded = with_iso_code(sentiment, country_codes)
+    return coded.select(*COUNTRY_SUMMARY.key, "iso_code", *totals, "sentiment_score_avg")
 
 
 def topic_summary(tallies: DataFrame) -> DataFrame:

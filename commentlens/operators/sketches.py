@@ -54,7 +54,8 @@ def weekly_frequent_phrases(comments: DataFrame, min_share: float) -> DataFrame:
     occurrences = comments.select(
         utc_date(week_start("api_timestamp")).alias("week_start"), F.explode(phrase_list("keywords")).alias("phrase")
     )
-    top = F.call_function("approx_top_k", F.col("phrase"), F.lit(math.ceil(2 / min_share)), F.lit(math.ceil(16 / min_share)))
+    reported, counters = math.ceil(2 / min_share), math.ceil(16 / min_share)
+    top = F.expr(f"approx_top_k(phrase, {reported}, {counters})")
     weeks = occurrences.groupBy("week_start").agg(top.alias("top"), F.count("*").alias("total_occurrences"))
     estimates = weeks.select("week_start", F.inline("top").alias("phrase", "count_estimate"), "total_occurrences")
     return estimates.where(F.col("count_estimate") >= cut * F.col("total_occurrences"))

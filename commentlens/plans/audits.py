@@ -1,9 +1,11 @@
 """Audits of what the live system loses: to narrow keys, to lost writes and to lateness."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentlens.functions.clock import utc_date
+from commentlens.functions.clock import DAY, HOUR, WEEK, utc_date
 from commentlens.operators import consistency, lateness
 from commentlens.operators.enrich import with_country
 from commentlens.operators.frames import union_all
@@ -18,6 +20,7 @@ DECLARED_ROLLUP_KEYS = {
     COUNTRY_SUMMARY: ("country", "api_timestamp"),
     KEYWORD_SUMMARY: ("topic", "matched_keyword", "api_timestamp"),
 }
+ALLOWANCES = (60, 300, 900, HOUR, 6 * HOUR, DAY, WEEK)
 
 
 def comments_by_declared_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,13 +53,33 @@ def late_message_audit(
     spark: SparkSession, data_dir: str, *, allowance_seconds: int = lateness.ALLOWANCE_SECONDS
 ) -> DataFrame:
     """Measure how many messages the live roll-ups lose to their lateness allowance, by country and day."""
-    data = Dataset(spark, data_dir)
-    messages = accepted(decode_messages(data.read_spread("comment_messages")))
-    located = with_country(lateness.with_slot(messages), data.read("subreddit_countries"))
-    arrivals = materialize(located.groupBy("slot", "country", "api_timestamp").count(), "arrivals")
-    judged = lateness.with_seconds_behind(arrivals, lateness.newest_per_slot(arrivals), allowance_seconds)
+    judged = _judged_arrivals(Dataset(spark, data_dir), allowance_seconds)
     return judged.groupBy("country", utc_date("slot").alias("received_date")).agg(
         F.sum("count").alias("message_count"),
-        F.sum(F.when(F.col("behind_seconds").isNull(), 0).otherwise(F.col("count"))).alias("late_count"),
+        _count_behind(0).alias("late_count"),
         F.max("behind_seconds").alias("max_behind_seconds"),
     )
+
+
+def lateness_by_allowance(spark: SparkSession, data_dir: str, *, allowances: Sequence[int] = ALLOWANCES) -> DataFrame:
+    """Show how many of each country's messages would be lost under other allowances, to help choose one."""
+    losses = (
+        F.struct(F.lit(seconds).alias("allowance_seconds"), _count_behind(seconds).alias("late_count"))
+        for seconds in allowances
+    )
+    judged = _judged_arrivals(Dataset(spark, data_dir), allowance_seconds=0)
+    countries = judged.groupBy("country").agg(F.sum("count").alias("message_count"), F.array(*losses).alias("losses"))
+    rows = countries.select("country", F.inline("losses"), "message_count")
+    return rows.withColumn("late_pct", 100 * F.col("late_count") / F.col("message_count"))
+
+
+def _judged_arrivals(data: Dataset, allowance_seconds: int) -> DataFrame:
+    """The ``count`` of accepted messages per slot, country and event time, with their ``behind_seconds``."""
+    messages = accepted(decode_messages(data.read_spread("comment_messages")))
+    located = with_country(lateness.with_slot(messages), data.read("subreddit_countries"))
+    arrivals = materialize(located.groupBy("slot", "country", "api_timestamp").count(), "arrivals")
+    return lateness.with_seconds_behind(arrivals, lateness.newest_per_slot(arrivals), allowance_seconds)
+
+
+def _count_behind(seconds: int) -> Column:
+    return F.sum(F.when(F.col("behind_seconds") >= seconds, F.col("count")).otherwise(0))

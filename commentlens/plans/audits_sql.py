@@ -53,3 +53,12 @@ SELECT country, {utc_date("received_at")} AS received_date, count(*) AS message_
     count(*) FILTER (behind >= 0) AS late_count, max(behind) FILTER (behind >= 0) AS max_behind_seconds
 FROM messages JOIN judged USING (msg_offset) GROUP BY ALL
 """
+
+LATENESS_BY_ALLOWANCE = f"""
+WITH {MESSAGES}, {JUDGED_MESSAGES}
+SELECT country, allowance_seconds, count(*) FILTER (behind + 60 >= allowance_seconds) AS late_count,
+    count(*) AS message_count, 100 * late_count / message_count AS late_pct
+FROM (SELECT *, unnest([60, 300, 900, 3600, 21600, 86400, 604800]) AS allowance_seconds
+      FROM messages JOIN judged USING (msg_offset))
+GROUP BY country, allowance_seconds
+"""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from commentlens.concurrency import run_together
 from commentlens.operators import feeds
+from commentlens.operators.messages import accepted, decode_messages, mend, message_json, rejected
 from commentlens.sources.dataset import Dataset
 from commentlens.sources.streams import LINES_SUFFIX
 from commentlens.sources.warehouse import Warehouse
@@ -33,6 +34,20 @@ def publish_comments(
     return messages
 
 
+def recover_rejected_messages(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Mend the rejected messages that still hold a whole comment, and publish them again.
+
+    A missing id or community is taken from the permalink, and a time in milliseconds is converted. The report
+    ``mended_messages`` lists every rejected message with its ``fault`` and its new ``status``; those that are
+    now ``ok`` are appended to ``messages.jsonl``.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    faulty = rejected(decode_messages(Dataset(spark, data_dir).read_spread("comment_messages")))
+    mended = warehouse.publish("mended_messages", mend(faulty.withColumn("fault", F.col("status"))))
+    accepted(mended).select(message_json()).write.mode("append").text(warehouse.path(MESSAGE_FOLDER))
+    return mended.select("msg_offset", "fault", "status", "id", "subreddit", "api_timestamp")
+
+
 def backfill_newest_comments(spark: SparkSession, data_dir: str, *, limit: int = feeds.BACKFILL_LIMIT) -> DataFrame:
     """Select the bounded backfill: the newest comments of each community, ranked from 1."""
     sightings = feeds.normalise_sightings(Dataset(spark, data_dir).read("fetched_comments"))

@@ -1,5 +1,7 @@
 """What the collector's jobs return, in DuckDB SQL."""
 
+from commentlens.plans.shared_sql import MESSAGES
+
 # Without the JSON text, whose spacing and escaping are free; the tests decode it instead.
 PUBLISHED_VALUES = """
 SELECT fetch_id, id, coalesce(author, 'deleted') AS author, body, subreddit, ups AS upvotes, downs AS downvotes,
@@ -10,6 +12,25 @@ QUALIFY (feed = 'live' AND created_utc > epoch(run_started_at))
         PARTITION BY feed, run_started_at, lower(subreddit) ORDER BY created_utc DESC, fetch_id DESC))
 """
 
+RECOVER_REJECTED_MESSAGES = f"""
+WITH {MESSAGES},
+faulty AS (
+    SELECT fields.*, status AS fault,
+        if(regexp_matches(fields.permalink, '^/r/[^/]+/comments/[^/]+/[^/]*/[^/]+/'), fields.permalink, NULL) AS link,
+        if(created >= 2 ** 31, created / 1000, created) AS seconds
+    FROM fields JOIN decoded USING (msg_offset) WHERE status <> 'ok'),
+mended AS (
+    SELECT msg_offset, fault, coalesce(nullif(id, ''), string_split(link, '/')[7]) AS id,
+        coalesce(nullif(subreddit, ''), string_split(link, '/')[3]) AS subreddit,
+        to_timestamp(if(seconds >= 2 ** 30 AND seconds < 2 ** 31, seconds, NULL)::FLOAT::BIGINT) AS api_timestamp
+    FROM faulty)
+SELECT msg_offset, fault,
+    CASE WHEN fault = 'malformed' THEN fault WHEN id IS NULL THEN 'no_id' WHEN subreddit IS NULL THEN 'no_subreddit'
+        WHEN api_timestamp IS NULL THEN 'bad_time' ELSE 'ok' END AS status,
+    id, subreddit, api_timestamp
+FROM mended
+"""
+
 BACKFILL_NEWEST_COMMENTS = """
 WITH latest AS (
     SELECT * REPLACE (lower(subreddit) AS subreddit) FROM fetched_comments WHERE subreddit IS NOT NULL

@@ -10,11 +10,11 @@ from commentlens.operators import panels, trends
 from commentlens.operators.dictionaries import topic_choices
 from commentlens.operators.enrich import enrich, with_iso_code
 from commentlens.operators.matching import match_distinct
-from commentlens.operators.messages import accepted
+from commentlens.operators.messages import accepted, decode_messages, rejected, without_accepted_payloads
 from commentlens.operators.panels import Selection
 from commentlens.operators.ranking import latest_per_key
-from commentlens.plans.enrichment import decode_and_quarantine
-from commentlens.sources.catalog import COUNTRY_SENTIMENT, COUNTRY_SUMMARY, KEYWORD_SUMMARY
+from commentlens.scratch import materialize
+from commentlens.sources.catalog import COUNTRY_SENTIMENT, COUNTRY_SUMMARY, KEYWORD_SUMMARY, QUARANTINE
 from commentlens.sources.dataset import Dataset
 from commentlens.sources.warehouse import Warehouse
 
@@ -123,12 +123,20 @@ def messages_to_sentiment_share(
 ) -> DataFrame:
     """Go from raw messages to the sentiment shares of every topic and country, in one batch run.
 
-    A comment counts by its last message, however late, once under each of its topics.
+    A comment counts by its last message, however late, once under each of its topics. The texts are
+    decoded and enriched in one scan, and never shuffled. Rejected messages go to ``quarantine``.
     """
-    data = Dataset(spark, data_dir)
-    messages = accepted(decode_and_quarantine(data, Warehouse(spark, output_dir)))
-    comments = Selection(start, end).of(latest_per_key(messages, ["id"], "msg_offset"))
-    labelled = match_distinct(enrich(comments, data.read), data.active_dictionary())
+    data, period = Dataset(spark, data_dir), Selection(start, end)
+    decoded = without_accepted_payloads(decode_messages(data.read_spread("comment_messages")))
+    # A message from another time can still replace an earlier one of its comment, but its text isn't needed.
+    enriched = enrich(decoded.withColumn("body", F.when(period.in_range(), F.col("body"))), data.read)
+    needed = ["id", "api_timestamp", "country", "sentiment_score", "keywords"]
+    quarantine = Warehouse(spark, output_dir).table(QUARANTINE)
+    messages = materialize(enriched.select(*quarantine.columns, *needed), "enriched-messages")
+    quarantine.upsert(rejected(messages))
+
+    comments = period.of(latest_per_key(accepted(messages), ["id"], "msg_offset"))
+    labelled = match_distinct(comments, data.active_dictionary())
     counts = labelled.groupBy("topic", "country").agg(comment_count(), *class_counts())
     coded = with_iso_code(counts, data.read("country_codes"))
     return coded.select("topic", "country", "iso_code", "comment_count", *CLASS_COUNTS, *class_shares())

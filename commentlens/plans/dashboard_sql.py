@@ -24,7 +24,8 @@ _TOPIC_AND_COUNTRY = f"{_TOPIC} AND country = 'Ostrevia'"
 
 PANEL_KEYWORD_FREQUENCY = f"""
 WITH {KEYWORD_ROWS}
-SELECT matched_keyword, sum(comment_count)::BIGINT AS frequency FROM keyword_rows WHERE {_TOPIC_AND_COUNTRY} GROUP BY ALL
+SELECT matched_keyword, sum(comment_count)::BIGINT AS frequency
+FROM keyword_rows WHERE {_TOPIC_AND_COUNTRY} GROUP BY ALL
 """
 
 PANEL_SENTIMENT_SHARE = f"""
@@ -62,7 +63,8 @@ first_line AS (SELECT split_part(replace(topic_list, chr(13), chr(10)), chr(10),
 SELECT 'topic' AS variable_name, generate_subscripts(choices, 1)::INT AS choice_no, unnest(choices) AS choice
 FROM (SELECT string_split({trimmed("line")}, ',') AS choices FROM first_line)
 UNION ALL
-SELECT 'country', row_number() OVER (ORDER BY country)::INT, country FROM (SELECT DISTINCT country FROM subreddit_countries)
+SELECT 'country', row_number() OVER (ORDER BY country)::INT, country
+FROM (SELECT DISTINCT country FROM subreddit_countries)
 """
 
 DASHBOARD_ALL_SELECTIONS = f"""
@@ -104,7 +106,8 @@ weighted AS (
         if(sentiment_score_avg IS NULL, 0, {SCORED}) AS weight
     FROM sentiment_rows),
 calendar AS (
-    SELECT country, topic, unnest(generate_series(min(written_for), max(written_for), INTERVAL 1 DAY))::DATE AS event_date
+    SELECT country, topic,
+        unnest(generate_series(min(written_for), max(written_for), INTERVAL 1 DAY))::DATE AS event_date
     FROM weighted GROUP BY country, topic)
 SELECT c.*, coalesce(sum(weight) FILTER (written_for = event_date), 0)::BIGINT AS scored_count,
     sum(weight * score) FILTER (written_for = event_date) / nullif(scored_count, 0) AS day_avg,

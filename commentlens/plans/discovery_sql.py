@@ -35,7 +35,8 @@ links AS MATERIALIZED (
     JOIN counts a ON a.phrase = pairs.phrase JOIN counts b ON b.phrase = neighbour
     WHERE weight >= 3 AND 20 * weight >= a.n + b.n - weight)"""
 
-_STARTS = f"{DICTIONARIES}, starts AS (SELECT DISTINCT topic, lower(keyword) AS phrase FROM listed JOIN active USING (file_id))"
+_STARTS = f"""{DICTIONARIES},
+starts AS (SELECT DISTINCT topic, lower(keyword) AS phrase FROM listed JOIN active USING (file_id))"""
 
 HOT_TOPICS = f"""
 WITH {COMMENT_PHRASES}, {_HOT}
@@ -72,7 +73,8 @@ shares AS (
     SELECT country, phrase, count(*) AS comment_count, count(*) / total AS p, n / (SELECT count(*) FROM comments) AS q
     FROM (SELECT id, country, count(*) OVER (PARTITION BY country) AS total FROM comments)
     JOIN mentions USING (id) JOIN counts USING (phrase) GROUP BY country, phrase, total, n)
-SELECT country, row_number() OVER (PARTITION BY country ORDER BY round(p * ln(p / q), 12) DESC, phrase)::INT AS phrase_rank,
+SELECT country,
+    row_number() OVER (PARTITION BY country ORDER BY round(p * ln(p / q), 12) DESC, phrase)::INT AS phrase_rank,
     phrase, comment_count, p * ln(p / q) AS score
 FROM shares WHERE comment_count >= 2 AND p > q QUALIFY phrase_rank <= 10
 """
@@ -82,7 +84,8 @@ WITH RECURSIVE {_LINKS},
 reach(origin, phrase) AS (
     SELECT phrase, phrase FROM links UNION SELECT origin, neighbour FROM reach JOIN links USING (phrase))
 SELECT phrase, min(origin) AS cluster_id, count(*) AS cluster_size, link_count, n AS comment_count
-FROM reach JOIN counts USING (phrase) JOIN (SELECT phrase, count(*) AS link_count FROM links GROUP BY ALL) USING (phrase)
+FROM reach JOIN counts USING (phrase)
+JOIN (SELECT phrase, count(*) AS link_count FROM links GROUP BY ALL) USING (phrase)
 GROUP BY ALL
 """
 
@@ -98,7 +101,8 @@ SELECT topic, phrase, min(hops) AS hops FROM walks GROUP BY ALL
 TOPIC_PHRASE_RANK = f"""
 WITH RECURSIVE {_LINKS}, {_STARTS},
 moves AS (SELECT phrase, neighbour, weight / sum(weight) OVER (PARTITION BY phrase) AS share FROM links),
-base AS (SELECT topic, phrase, 1 / count(*) OVER (PARTITION BY topic) AS score FROM starts SEMI JOIN links USING (phrase)),
+base AS (
+    SELECT topic, phrase, 1 / count(*) OVER (PARTITION BY topic) AS score FROM starts SEMI JOIN links USING (phrase)),
 walk(step, topic, phrase, score) AS (
     SELECT 0, * FROM base
     UNION ALL

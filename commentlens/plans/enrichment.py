@@ -15,17 +15,12 @@ from commentlens.sources.dataset import Dataset
 from commentlens.sources.warehouse import Warehouse
 
 
-def decode_and_quarantine(data: Dataset, warehouse: Warehouse) -> DataFrame:
-    """All messages decoded, after the rejected ones have been put into the table ``quarantine``."""
-    decoded = decode_messages(data.read_spread("comment_messages"))
-    warehouse.table(QUARANTINE).upsert(rejected(decoded))
-    return decoded
-
-
 def parse_comment_messages(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Decode every message, give it an event time and a status, and quarantine the bad ones."""
-    decoded = decode_and_quarantine(Dataset(spark, data_dir), Warehouse(spark, output_dir))
-    return decoded.drop("received_at", "payload")
+    """Decode every message, give it an event time and a status, and put the bad ones into ``quarantine``."""
+    decoded = decode_messages(Dataset(spark, data_dir).read_spread("comment_messages"))
+    Warehouse(spark, output_dir).table(QUARANTINE).upsert(rejected(decoded))
+    fields = ["id", "name", "author", "body", "subreddit", "upvotes", "downvotes", "over_18", "permalink"]
+    return decoded.select("msg_offset", "status", *fields, "api_timestamp")
 
 
 def event_time_buckets(spark: SparkSession, data_dir: str) -> DataFrame:

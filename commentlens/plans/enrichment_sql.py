@@ -11,7 +11,9 @@ SELECT fetch_id, to_timestamp(created_utc) AS exact_time, to_timestamp(snapped)
 FROM (SELECT *, created_utc::FLOAT::BIGINT AS snapped FROM fetched_comments)
 """
 
-STABLE_COMMENT_IDS = "SELECT fetch_id, id, sha256(id || coalesce('|' || permalink, '')) AS stable_id FROM fetched_comments"
+STABLE_COMMENT_IDS = """
+SELECT fetch_id, id, sha256(id || coalesce('|' || permalink, '')) AS stable_id FROM fetched_comments
+"""
 
 COMMENT_COUNTRIES = f"""
 WITH {SIGHTINGS} SELECT fetch_id, subreddit, country, iso_code FROM sightings LEFT JOIN country_codes USING (country)

@@ -56,7 +56,8 @@ WHERE contribution <> 0 QUALIFY word_rank <= 10
 EXTREME_COMMENTS = f"""
 WITH {COMMENT_TOPICS}
 SELECT topic, country, direction,
-    row_number() OVER (PARTITION BY topic, country, direction ORDER BY abs(sentiment_score) DESC, id)::INT AS comment_rank,
+    row_number() OVER (PARTITION BY topic, country, direction ORDER BY abs(sentiment_score) DESC, id)::INT
+        AS comment_rank,
     id, sentiment_score, body, permalink
 FROM (SELECT *, {class_of("sentiment_score")} AS direction FROM comment_topics)
 WHERE direction <> 'neutral' QUALIFY comment_rank <= 5

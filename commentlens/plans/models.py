@@ -2,7 +2,6 @@
 
 from datetime import UTC, datetime
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +9,7 @@ from commentlens.functions.clock import instant
 from commentlens.functions.measures import CLASSES, sentiment_class
 from commentlens.functions.text import folded, words
 from commentlens.learning import classifier
-from commentlens.learning.ridge import fit_word_weights
+from commentlens.learning.ridge import fit_term_weights
 from commentlens.learning.themes import comment_themes, phrase_themes
 from commentlens.learning.vectors import nearest_phrases, phrase_vectors
 from commentlens.operators.matching import sole_topic, with_hits
@@ -65,9 +64,10 @@ def learned_lexicon(
     data = Dataset(spark, data_dir)
     scored = data.current_comments().where(F.col("sentiment_score").isNotNull())
     examples = scored.select(
-        F.array_distinct(words("body")).alias("words"), F.col("sentiment_score").cast("double").alias("score")
+        "id", F.array_distinct(words("body")).alias("terms"), F.col("sentiment_score").cast("double").alias("score")
     )
-    learned = fit_word_weights(materialize(examples, "examples"), min_comments, penalty)
+    weights = fit_term_weights(materialize(examples, "examples"), min_comments, penalty)
+    learned = weights.withColumnRenamed("term", "word")
     listed = data.read("lexicon").where(F.col("kind") == "valence").withColumnRenamed("weight", "lexicon_weight")
     compared = learned.join(listed, "word", "left").select("word", "comment_count", "lexicon_weight", "learned_weight")
     return Warehouse(spark, output_dir).publish("learned_weights", compared)
@@ -101,14 +101,15 @@ def learned_topic_model(
     matched = with_hits(data.current_comments(), data.active_dictionary())
     phrased = matched.select("id", F.array_distinct("phrases").alias("phrases"), sole_topic().alias("dictionary_topic"))
     comments = materialize(phrased, "phrases")
-    themes = phrase_themes(phrase_vectors(comments, MIN_PHRASE_COMMENTS), theme_count, seed)
+    themes = phrase_themes(materialize(phrase_vectors(comments, MIN_PHRASE_COMMENTS), "vectors"), theme_count, seed)
 
     strongest_first = [(F.col("pull") * F.sqrt("comment_count")).desc(), "phrase"]
     draft = top_per_group(themes, ["theme"], strongest_first, phrases_per_theme, "keyword_rank")
     names = {"topic": F.format_string("Theme %02d", "theme"), "keyword": F.col("phrase")}
     write_dictionary(draft.withColumns(names), warehouse.path("themes.json"))
 
-    themed = warehouse.publish("comment_themes", comment_themes(comments, themes).select("id", "theme", "dictionary_topic"))
+    assigned = comment_themes(comments, themes).select("id", "theme", "dictionary_topic")
+    themed = warehouse.publish("comment_themes", assigned)
     cells = themed.where(F.col("dictionary_topic").isNotNull()).groupBy("theme", "dictionary_topic").count()
     sizes = cells.groupBy("theme").agg(F.max("count").alias("commonest"), F.sum("count").alias("labelled"))
     warehouse.publish("theme_purity", sizes.agg((F.sum("commonest") / F.sum("labelled")).alias("purity")))
@@ -118,16 +119,9 @@ def learned_topic_model(
 def _train_and_predict(comments: DataFrame, hold_out_from: datetime, warehouse: Warehouse, name: str) -> DataFrame:
     """Train on the labelled older comments, save the model, and predict the newer ones with the saved copy."""
     is_held_out = F.col("api_timestamp") >= instant(hold_out_from)
-    examples = materialize(comments.select("id", "label", "terms", is_held_out.alias("held_out")), "examples")
-    training, held_out = examples.where(~F.col("held_out") & F.col("label").isNotNull()), examples.where("held_out")
-
-    if training.isEmpty():
-        predicted = held_out.withColumns({"predicted": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")})
-    else:
-        saved = warehouse.save_model(f"{name}_model", classifier.train(training))
-        predicted = classifier.predict(PipelineModel.load(saved), held_out)
-
-    predictions = warehouse.publish(f"{name}_predictions", predicted.select("id", "label", "predicted", "confidence"))
+    training = comments.where(~is_held_out & F.col("label").isNotNull())
+    model = warehouse.publish(f"{name}_model", classifier.train(training))
+    predictions = warehouse.publish(f"{name}_predictions", classifier.predict(model, comments.where(is_held_out)))
     is_right = (F.col("predicted") == F.col("label")).cast("double")
     accuracy = predictions.agg(F.count("label").alias("labelled_count"), F.avg(is_right).alias("accuracy"))
     warehouse.publish(f"{name}_accuracy", accuracy)

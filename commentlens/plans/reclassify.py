@@ -78,17 +78,18 @@ def reclassify_history(
     before = [table.read() for table in tables]
 
     processed = rebuild.warehouse.table(PROCESSED_TOPIC)
-    change = rebuild.dictionary.join(processed.read(), "first_topic", "left_anti").select("first_topic").first()
-    if change:
-        log.info("rebuilding the roll-ups for the topic %r", change.first_topic)
+    active = rebuild.dictionary.agg(F.max("first_topic").alias("first_topic"), F.max("file_id").alias("file_id"))
+    if not processed.has_writes() or not active.dropna().join(processed.read(), "first_topic", "left_anti").isEmpty():
+        log.info("the first topic has changed; rebuilding the roll-ups")
         tallies = materialize(rollups.finest_tallies(rebuild.labelled), "tallies")
         rows = rollups.all_rollups(tallies, rebuild.data.read("country_codes"))
         run_together(spark, [partial(rebuild.upsert, table, rows[table.spec]) for table in tables])
-        processed.replace(rebuild.dictionary.withColumn("processed_at", rebuild.started_at))
+        processed.replace(active.withColumn("processed_at", rebuild.started_at))
     else:
         log.info("there is no new first topic; the roll-ups stay as they are")
 
-    return union_all(_changes(table.spec, old, rebuild.read_back(table)) for table, old in zip(tables, before))
+    after = [rebuild.read_back(table).withColumn("size", rollups.comments_counted(table.spec)) for table in tables]
+    return _changes(before, after)
 
 
 def reclassify_country_sentiment(
@@ -182,19 +183,16 @@ def sampled_sentiment_share(
     return comments.groupBy("country").agg(comment_count()).join(figures, "country")
 
 
-def _changes(rollup: TableSpec, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per topic, what a rebuild did to a table. No row is ever deleted, so the row counts tell it all."""
-    final = after.groupBy("topic").agg(
-        F.count("*").alias("rows_after"),
-        F.count_if(~F.col("rebuilt")).alias("rows_kept"),
-        F.sum(rollups.comments_counted(rollup)).alias("comment_total"),
+def _changes(before: list[DataFrame], after: list[DataFrame]) -> DataFrame:
+    """Per roll-up and topic, what a rebuild did. No row is ever deleted, so the row counts tell it all."""
+    both = union_all(
+        union_all([old.select("topic"), new.select("topic", "rebuilt", "size")]).withColumn("table", F.lit(rollup.name))
+        for rollup, old, new in zip(ROLLUPS, before, after)
     )
-    rows_before = F.coalesce("count", F.lit(0))
-    return final.join(before.groupBy("topic").count(), "topic", "left").select(
-        F.lit(rollup.name).alias("table_name"),
-        "topic",
-        (F.col("rows_after") - rows_before).alias("rows_inserted"),
-        (rows_before - F.col("rows_kept")).alias("rows_replaced"),
-        "rows_kept",
-        "comment_total",
+    rows_before, rows_kept = F.count_if(F.col("rebuilt").isNull()), F.count_if(~F.col("rebuilt"))
+    return both.groupBy(F.col("table").alias("table_name"), "topic").agg(
+        (F.count("rebuilt") - rows_before).alias("rows_inserted"),
+        (rows_before - rows_kept).alias("rows_replaced"),
+        rows_kept.alias("rows_kept"),
+        F.sum("size").alias("comment_total"),
     )

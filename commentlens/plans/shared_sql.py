@@ -62,7 +62,8 @@ scores AS (
     FROM (SELECT {key}, body, coalesce(total, 0) + if(abs(total) > 1e-9, sign(total), 0)
                 * least(length(body) - length(replace(body, '!', '')), 4) * 0.292::DOUBLE AS s
           FROM {rows}
-          LEFT JOIN (SELECT {key}, sum(word_value ORDER BY pos) AS total FROM word_values GROUP BY ALL) USING ({key})))"""
+          LEFT JOIN (SELECT {key}, sum(word_value ORDER BY pos) AS total FROM word_values GROUP BY ALL)
+          USING ({key})))"""
 
 
 def key_phrases_of(rows: str, key: str, text: str = "body") -> str:
@@ -112,7 +113,8 @@ SENTIMENT_ROWS = _latest_writes("sentiment_rows", "country_sentiment_writes", "c
 SUMMARY_ROWS = _latest_writes("summary_rows", "country_summary_writes", "country, topic")
 KEYWORD_ROWS = _latest_writes("keyword_rows", "keyword_summary_writes", "topic, country, matched_keyword")
 
-IN_NOVEMBER = "api_timestamp > TIMESTAMPTZ '2024-11-01 00:00:00+00' AND api_timestamp < TIMESTAMPTZ '2024-12-01 00:00:00+00'"
+IN_NOVEMBER = """api_timestamp > TIMESTAMPTZ '2024-11-01 00:00:00+00'
+    AND api_timestamp < TIMESTAMPTZ '2024-12-01 00:00:00+00'"""
 
 CLASS_COUNTS = """count(*) FILTER (sentiment_score::DOUBLE >= 0.05) AS positive_count,
     count(*) FILTER (sentiment_score::DOUBLE <= -0.05) AS negative_count,
@@ -126,7 +128,8 @@ SHARES = f"""100 * positive_count / nullif({SCORED}, 0) AS popularity,
 
 COMMENTS = """comments AS (
     FROM stored_comments QUALIFY row_number() OVER (PARTITION BY id ORDER BY ingest_timestamp DESC, uuid DESC) = 1)"""
-COMMENT_PHRASES = f"""{COMMENTS}, {phrases_of("comments", "id")}, mentions AS (SELECT DISTINCT id, phrase FROM phrases)"""
+COMMENT_PHRASES = f"""{COMMENTS}, {phrases_of("comments", "id")},
+mentions AS (SELECT DISTINCT id, phrase FROM phrases)"""
 
 SIGHTINGS = """sightings AS (
     SELECT f.*, coalesce(country, 'Unknown') AS country
@@ -159,7 +162,8 @@ messages AS (
 DICTIONARIES = f"""members AS (
     SELECT file_id, unnest(json_keys(doc)) AS topic, unnest(json_extract(doc, '$.*')) AS items,
         generate_subscripts(json_keys(doc), 1)::INT AS topic_no
-    FROM (SELECT file_id, if(try(json_type(dictionary_json)) = 'OBJECT', dictionary_json, NULL) AS doc FROM topic_files)),
+    FROM (SELECT file_id, if(try(json_type(dictionary_json)) = 'OBJECT', dictionary_json, NULL) AS doc
+          FROM topic_files)),
 versions AS (
     SELECT file_id, saved_at, topic_list, arg_min(topic, topic_no) AS first_topic
     FROM members JOIN topic_files USING (file_id) GROUP BY ALL

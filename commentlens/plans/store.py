@@ -1,33 +1,29 @@
 """Keeping and reading the stored comments and roll-ups."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentlens.concurrency import run_together
 from commentlens.functions.identity import message_uuid
-from commentlens.functions.measures import comment_count, sentiment_class
+from commentlens.functions.measures import CLASS_COUNTS, CLASS_TOTALS, comment_count, sentiment_class
 from commentlens.operators.consistency import surviving_writes, with_expired_flag
 from commentlens.operators.enrich import enrich, with_sentiment
-from commentlens.operators.messages import accepted
+from commentlens.operators.frames import cached
+from commentlens.operators.messages import accepted, decode_messages, rejected, without_accepted_payloads
 from commentlens.operators.ranking import latest_per_key, top_per_group
-from commentlens.plans.enrichment import decode_and_quarantine
-from commentlens.sources.catalog import COUNTRY_SENTIMENT, CURRENT_COMMENTS, KEYWORD_SUMMARY
-from commentlens.sources.dataset import Dataset
-from commentlens.sources.schemas import INPUT_SCHEMAS
-from commentlens.sources.table import Table, TableSpec
-from commentlens.sources.warehouse import Warehouse
-
-COMPACTED_SENTIMENT = replace(
+from commentlens.operators.rollups import as_summary
+from commentlens.sources.catalog import (
+    COMPACTED_SENTIMENT,
     COUNTRY_SENTIMENT,
-    name="compacted_country_sentiment",
-    schema=(
-        "country string, topic string, api_timestamp timestamp, write_id bigint, ingest_timestamp timestamp, "
-        "positive_count int, negative_count int, neutral_count int, sentiment_score_avg double, write_count bigint"
-    ),
+    COUNTRY_SUMMARY,
+    CURRENT_COMMENTS,
+    CURRENT_KEYWORDS,
+    KEYWORD_SUMMARY,
+    QUARANTINE,
 )
-CURRENT_KEYWORDS = TableSpec("current_keyword_summary", INPUT_SCHEMAS["keyword_summary_writes"], KEYWORD_SUMMARY.key)
+from commentlens.sources.dataset import Dataset
+from commentlens.sources.table import Table
+from commentlens.sources.warehouse import Warehouse
 
 
 def compact_comment_store(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -45,16 +41,16 @@ def merge_new_comments(spark: SparkSession, data_dir: str, *, output_dir: str |
     is enriched and written, so merging the same messages again changes nothing.
     """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
-    table = warehouse.table(CURRENT_COMMENTS)
-    _, decoded = run_together(
-        spark, [lambda: table.start_with(data.current_comments()), lambda: decode_and_quarantine(data, warehouse)]
-    )
-    stored = table.read().select("id", F.col("ingest_timestamp").alias("stored_at"))
+    table, quarantine = warehouse.table(CURRENT_COMMENTS), warehouse.table(QUARANTINE)
     is_new, is_newer = F.col("stored_at").isNull(), F.col("ingest_timestamp") > F.col("stored_at")
 
-    latest = latest_per_key(accepted(decoded), ["id"], "msg_offset").withColumnRenamed("received_at", "ingest_timestamp")
-    changed = latest.join(stored, "id", "left").where(is_new | is_newer)
-    table.upsert(enrich(changed, data.read).withColumn("uuid", message_uuid()))
+    with cached(without_accepted_payloads(decode_messages(data.read_spread("comment_messages")))) as decoded:
+        preparations = [lambda: table.start_with(data.current_comments()), lambda: quarantine.upsert(rejected(decoded))]
+        run_together(spark, preparations)
+        stored = table.read().select("id", F.col("ingest_timestamp").alias("stored_at"))
+        messages = accepted(decoded).withColumnRenamed("received_at", "ingest_timestamp")
+        changed = latest_per_key(messages, ["id"], "msg_offset").join(stored, "id", "left").where(is_new | is_newer)
+        table.upsert(enrich(changed, data.read).withColumn("uuid", message_uuid()))
 
     action = F.when(is_new, "inserted").when(is_newer, "updated").otherwise("kept")
     shown = ["subreddit", "body", "upvotes", "api_timestamp", "ingest_timestamp", "sentiment_score", "keywords"]
@@ -70,12 +66,9 @@ def rescore_history(spark: SparkSession, data_dir: str, *, output_dir: str | Non
     comments = data.current_comments().withColumn("old_score", F.col("sentiment_score"))
     rescored = Warehouse(spark, output_dir).publish("rescored_comments", with_sentiment(comments, data.read("lexicon")))
     classes = {"old_class": sentiment_class("old_score"), "new_class": sentiment_class()}
-    return (
-        rescored.withColumns(classes)
-        .fillna("unscored", subset=list(classes))
-        .groupBy("country", *classes)
-        .agg(comment_count(), F.avg("old_score").alias("old_score_avg"), F.avg("sentiment_score").alias("new_score_avg"))
-    )
+    means = [F.avg("old_score").alias("old_score_avg"), F.avg("sentiment_score").alias("new_score_avg")]
+    classified = rescored.withColumns(classes).fillna("unscored", subset=list(classes))
+    return classified.groupBy("country", *classes).agg(comment_count(), *means)
 
 
 def compact_rollup_writes(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -87,7 +80,26 @@ def compact_rollup_writes(spark: SparkSession, data_dir: str, *, output_dir: str
         F.max_by(figures, F.struct("ingest_timestamp", "write_id")).alias("latest"), F.count("*").alias("write_count")
     )
     table.replace(folded.select("*", "latest.*"))
-    return table.read().drop("event_date")
+    shown = ["write_id", "ingest_timestamp", *CLASS_COUNTS, "sentiment_score_avg", "write_count"]
+    return table.read().select(*table.spec.key, *shown)
+
+
+def repair_country_summary(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Make good the writes that ``country_sentiment_summary`` lost, from the country sentiment that it repeats.
+
+    Returns the rows that were ``added`` or ``corrected``, which are also the report ``summary_repairs``.
+    """
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
+    table, key = warehouse.table(COUNTRY_SUMMARY), list(COUNTRY_SUMMARY.key)
+    table.start_with(data.current_rollup(COUNTRY_SUMMARY))
+    totals, stored_totals = F.array(*CLASS_TOTALS), F.col("stored_totals")
+    expected = as_summary(data.current_rollup(COUNTRY_SENTIMENT), data.read("country_codes"))
+    compared = expected.join(table.read().select(*key, totals.alias("stored_totals")), key, "left")
+    repair = F.when(stored_totals.isNull(), "added").when(stored_totals != totals, "corrected")
+    faulty = compared.where(repair.isNotNull()).select(*expected.columns, repair.alias("repair"))
+    repairs = warehouse.publish("summary_repairs", faulty)
+    table.upsert(repairs.withColumn("ingest_timestamp", F.current_timestamp()))
+    return repairs
 
 
 def expire_old_topics(

@@ -6,6 +6,7 @@ from commentlens.plans.shared_sql import (
     KEYWORD_ROWS,
     MESSAGES,
     SENTIMENT_ROWS,
+    SUMMARY_ROWS,
     class_of,
     key_phrases_of,
     scores_of,
@@ -50,6 +51,17 @@ FROM sentiment_rows
 NATURAL JOIN (SELECT country, topic, api_timestamp, count(*) AS write_count FROM country_sentiment_writes GROUP BY ALL)
 """
 
+REPAIR_COUNTRY_SUMMARY = f"""
+WITH {SENTIMENT_ROWS}, {SUMMARY_ROWS}
+SELECT country, topic, api_timestamp, codes.iso_code, positive_count::BIGINT AS total_positive,
+    negative_count::BIGINT AS total_negative, neutral_count::BIGINT AS total_neutral, wanted.sentiment_score_avg,
+    if(found.write_id IS NULL, 'added', 'corrected') AS repair
+FROM sentiment_rows wanted LEFT JOIN summary_rows found USING (country, topic, api_timestamp)
+LEFT JOIN country_codes codes USING (country)
+WHERE found.write_id IS NULL OR positive_count <> found.total_positive OR negative_count <> found.total_negative
+    OR neutral_count <> found.total_neutral
+"""
+
 EXPIRE_OLD_TOPICS = f"""
 WITH {KEYWORD_ROWS}, {DICTIONARIES},
 current_topics AS (SELECT topic FROM members JOIN active USING (file_id) UNION SELECT 'other')

@@ -20,7 +20,8 @@ WITH checked AS (
     FROM topic_requests)
 SELECT request_id, status, if(status = 'ok', string_split({trimmed("keywords_csv")}, ','), NULL) AS keywords,
     if(status = 'ok', {trimmed("topic")} || ',other', NULL) AS topic_list,
-    status = 'ok' AND row_number() OVER (PARTITION BY status ORDER BY requested_at DESC, request_id DESC) = 1 AS is_current
+    status = 'ok' AND row_number() OVER (PARTITION BY status ORDER BY requested_at DESC, request_id DESC) = 1
+        AS is_current
 FROM checked
 """
 

@@ -1,31 +1,32 @@
-"""The tables that several jobs share."""
+"""Every keyed table that the jobs keep."""
 
-from commentlens.sources.schemas import STORED_COMMENT
+from commentlens.sources.schemas import INPUT_SCHEMAS, STORED_COMMENT
 from commentlens.sources.table import TableSpec
 
+SENTIMENT_FIGURES = "positive_count bigint, negative_count bigint, neutral_count bigint, sentiment_score_avg double"
+KEYWORD_SERIES = ("topic", "country", "matched_keyword")
+KEYWORD_SERIES_COLUMNS = "topic string, country string, matched_keyword string"
+FREQUENCY_FIGURES = "frequency bigint, bucket_count bigint, last_time timestamp"
+NEWEST_FIRST = ("subreddit", "-api_timestamp")
+
 
-def _rollup(name: str, dimensions: tuple[str, ...], figures: str) -> TableSpec:
+def _rollup(name: str, dimensions: tuple[str, ...], figures: str, precedence: tuple[str, ...] = ()) -> TableSpec:
     """A roll-up is keyed by its whole grain, so topics and countries never overwrite each other."""
     columns = ", ".join(f"{dimension} string" for dimension in dimensions)
     key = (*dimensions, "api_timestamp")
     schema = f"{columns}, api_timestamp timestamp, {figures}, ingest_timestamp timestamp"
-    return TableSpec(name, schema, key, daily=True, sort=key)
+    return TableSpec(name, schema, key, precedence, daily=True, sort=key, self_compacting=True)
 
 
-COUNTRY_SENTIMENT = _rollup(
-    "country_sentiment",
-    ("country", "topic"),
-    "positive_count bigint, negative_count bigint, neutral_count bigint, sentiment_score_avg double",
-)
+# The four roll-ups behind the dashboard.
+COUNTRY_SENTIMENT = _rollup("country_sentiment", ("country", "topic"), SENTIMENT_FIGURES)
 COUNTRY_SUMMARY = _rollup(
     "country_sentiment_summary",
     ("country", "topic"),
     "iso_code string, total_positive bigint, total_negative bigint, total_neutral bigint, sentiment_score_avg double",
 )
 TOPIC_SUMMARY = _rollup("topic_comment_summary", ("topic", "matched_keyword"), "comment_count bigint")
-KEYWORD_SUMMARY = _rollup(
-    "topic_matched_keyword_summary", ("topic", "country", "matched_keyword"), "comment_count bigint"
-)
+KEYWORD_SUMMARY = _rollup("topic_matched_keyword_summary", KEYWORD_SERIES, "comment_count bigint")
 ROLLUPS = (COUNTRY_SENTIMENT, COUNTRY_SUMMARY, TOPIC_SUMMARY, KEYWORD_SUMMARY)
 
 # The input tables that hold the earlier writes to a roll-up.
@@ -35,9 +36,7 @@ WRITE_LOGS = {
     KEYWORD_SUMMARY: "keyword_summary_writes",
 }
 
-NEWEST_FIRST = ("subreddit", "-api_timestamp")
-
-# Under its declared key the live comment table keeps one comment per community and time bucket.
+# Comments and messages. Under its declared key the live table keeps one comment per community and time bucket.
 DECLARED_COMMENT_KEY = ("subreddit", "api_timestamp")
 COMMENTS = TableSpec(
     "comments",
@@ -46,9 +45,91 @@ COMMENTS = TableSpec(
     precedence=("-msg_offset",),
     daily=True,
     sort=NEWEST_FIRST,
+    self_compacting=True,
 )
 CURRENT_COMMENTS = TableSpec("current_comments", STORED_COMMENT, ("id",), daily=True, sort=NEWEST_FIRST)
-
 QUARANTINE = TableSpec(
     "quarantine", "msg_offset bigint, received_at timestamp, payload binary, status string", ("msg_offset", "payload")
 )
+DISTINCT_COMMENTS = TableSpec(
+    "distinct_comments",
+    "id string, msg_offset bigint, subreddit string, author string, body string, upvotes int, api_timestamp timestamp",
+    ("id",),
+    precedence=("msg_offset",),
+)
+LABELLED_MESSAGES = TableSpec(
+    "labelled_messages",
+    "msg_offset bigint, id string, file_id bigint, topic string, matched_keyword string",
+    ("msg_offset",),
+)
+
+# The logs of roll-up writes, resolved.
+COMPACTED_SENTIMENT = _rollup(
+    "compacted_country_sentiment",
+    ("country", "topic"),
+    "write_id bigint, positive_count int, negative_count int, neutral_count int, sentiment_score_avg double, "
+    "write_count bigint",
+)
+CURRENT_KEYWORDS = TableSpec("current_keyword_summary", INPUT_SCHEMAS["keyword_summary_writes"], KEYWORD_SUMMARY.key)
+LATEST_KEYWORD_WRITES = _rollup(
+    "latest_keyword_writes", KEYWORD_SERIES, "write_id bigint, comment_count int", ("-ingest_timestamp", "-write_id")
+)
+
+# The live views.
+DAILY_KEYWORD_FREQUENCIES = TableSpec(
+    "daily_keyword_frequencies",
+    f"{KEYWORD_SERIES_COLUMNS}, event_date date, {FREQUENCY_FIGURES}",
+    (*KEYWORD_SERIES, "event_date"),
+    self_compacting=True,
+)
+KEYWORD_FREQUENCIES = TableSpec(
+    "keyword_frequencies", f"{KEYWORD_SERIES_COLUMNS}, {FREQUENCY_FIGURES}", KEYWORD_SERIES, self_compacting=True
+)
+SLIDING_SENTIMENT = TableSpec(
+    "sliding_sentiment",
+    f"country string, window_start timestamp, window_end timestamp, comment_count bigint, {SENTIMENT_FIGURES}",
+    ("country", "window_start"),
+    self_compacting=True,
+)
+TRENDING_PHRASES = TableSpec(
+    "trending_phrases",
+    "country string, event_date date, phrase_rank int, phrase string, comment_count bigint",
+    ("country", "event_date", "phrase_rank"),
+    self_compacting=True,
+)
+
+# The hand-over from a backfill to a stream.
+COUNTED_COMMENTS = TableSpec(
+    "counted_comments",
+    "id string, fetch_id bigint, country string, window_start timestamp, sentiment_score float",
+    ("id",),
+    self_compacting=True,
+)
+COUNTRY_WINDOWS = TableSpec(
+    "country_windows",
+    "country string, window_start timestamp, loaded_by string, positive_count bigint, negative_count bigint, "
+    "neutral_count bigint, unscored_count bigint, sentiment_score_avg double",
+    ("country", "window_start"),
+    self_compacting=True,
+)
+
+# The keyword roll-up with a side output for late messages.
+ARRIVAL_SLOTS = TableSpec(
+    "arrival_slots", "slot timestamp, newest timestamp", ("slot",), precedence=("-newest",), self_compacting=True
+)
+ON_TIME_COUNTS = TableSpec(
+    "on_time_keyword_counts",
+    f"{KEYWORD_SERIES_COLUMNS}, api_timestamp timestamp, batch_id bigint, comment_count bigint",
+    (*KEYWORD_SUMMARY.key, "batch_id"),
+)
+LATE_MESSAGES = TableSpec(
+    "late_messages",
+    f"msg_offset bigint, id string, received_at timestamp, {KEYWORD_SERIES_COLUMNS}, api_timestamp timestamp, "
+    "behind_seconds bigint",
+    ("msg_offset",),
+)
+
+
+def all_tables() -> list[TableSpec]:
+    """All of the above."""
+    return [spec for spec in globals().values() if isinstance(spec, TableSpec)]

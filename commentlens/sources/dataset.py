@@ -1,18 +1,20 @@
 """The input folder of a job."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from commentlens.operators.dictionaries import active_dictionary, valid_dictionaries
 from commentlens.operators.ranking import latest_per_key
 from commentlens.sources.catalog import COMMENTS, WRITE_LOGS
 from commentlens.sources.files import Files
 from commentlens.sources.schemas import INPUT_SCHEMAS
-from commentlens.sources.streams import BROKER_SCHEME, message_stream, parquet_stream
+from commentlens.sources.streams import BROKER_SCHEME, is_lines, message_stream, parquet_stream
 from commentlens.sources.table import TableSpec
 from commentlens.sources.topic_files import read_topic_files
 from commentlens.sources.warehouse import Warehouse
 
-# A Parquet file is split between tasks only at its row groups, which are usually this large.
+# Spark gives a task at least this much of a file, and splits Parquet only at row groups, of up to this size.
+MIN_SPLIT_BYTES = 4 * 2**20
 ROW_GROUP_BYTES = 128 * 2**20
 
 
@@ -81,14 +83,20 @@ class Dataset:
 
     def _kept(self, spec: TableSpec, *without: str) -> DataFrame:
         table = Warehouse(self.spark, self.folder).table(spec)
-        if not self._files.exists(table.path):
+        if not table.exists():
             raise FileNotFoundError(f"{self.folder} holds neither the table {spec.name} nor a log of writes to it")
         return table.read().drop(*without)
 
     def _spread(self, rows: DataFrame, source: str) -> DataFrame:
         """Repartition only a source with too few pieces for the cores; a large table is never shuffled."""
         cores = self.spark.sparkContext.defaultParallelism
-        if source.startswith(BROKER_SCHEME):
-            return rows
+        return rows if source.startswith(BROKER_SCHEME) or self._keeps_busy(source, cores) else rows.repartition(cores)
+
+    def _keeps_busy(self, source: str, cores: int) -> bool:
+        """Whether a scan gives rows to more than half of the cores. It is tried only if the sizes can't tell."""
         files, size = self._files.count_and_size(source)
-        return rows.repartition(cores) if max(files, size // ROW_GROUP_BYTES) < cores else rows
+        at_most = max(files, size // MIN_SPLIT_BYTES)
+        at_least = at_most if is_lines(source) else max(files, size // ROW_GROUP_BYTES)
+        if at_least <= cores / 2 < at_most:
+            at_least = self.spark.read.parquet(source).select(F.spark_partition_id()).distinct().count()
+        return at_least > cores / 2

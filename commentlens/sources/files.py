@@ -1,5 +1,7 @@
 """The few file operations that Spark has no API for, on any file system that Hadoop can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -7,7 +9,8 @@ class Files:
     """Lists folders and writes small configuration files. It never deletes anything."""
 
     def __init__(self, spark: SparkSession):
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._configuration = spark._jsc.hadoopConfiguration()
 
     def exists(self, location: str) -> bool:
@@ -20,10 +23,15 @@ class Files:
         system, path = self._resolve(location)
         system.mkdirs(path)
 
-    def subfolders_holding(self, location: str, file_name: str) -> list[str]:
-        """The names of the location's direct subfolders that hold a file of that name."""
-        system, path = self._resolve(f"{location}/*/{file_name}")
-        return [status.getPath().getParent().getName() for status in system.globStatus(path) or []]
+    def names(self, location: str, prefix: str) -> list[str]:
+        """A folder's names that go on from the prefix with letters, digits and hyphens, sorted; none if missing."""
+        system, path = self._resolve(location)
+        if not system.exists(path):
+            return []
+        # Fetched as one text, since every call into the JVM is slow and a folder can hold thousands of names.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(re.findall(rf"/({re.escape(prefix)}[\w-]*)[,}}]", listing))
 
     def count_and_size(self, location: str) -> tuple[int, int]:
         """The number of files at or below the location, and their bytes."""

@@ -27,11 +27,16 @@ def message_stream(spark: SparkSession, source: str, max_files: int | None = Non
     if source.startswith(BROKER_SCHEME):
         reader = spark.readStream.format("kafka").option("minPartitions", spark.sparkContext.defaultParallelism)
         return from_broker_records(reader.options(**broker_options(source)).load())
-    if source.rstrip("/").endswith(LINES_SUFFIX):
+    if is_lines(source):
         return _from_lines(_file_reader(spark, max_files).text(_as_pattern(source)))
     return parquet_stream(spark, source, INPUT_SCHEMAS["comment_messages"], max_files)
 
 
+def is_lines(source: str) -> bool:
+    """Whether a source of messages holds JSON lines."""
+    return source.rstrip("/").endswith(LINES_SUFFIX)
+
+
 def broker_options(address: str) -> dict[str, str]:
     """The options of Spark's Kafka connector that read a topic from its start."""
     parts = urlsplit(address)

@@ -11,9 +11,11 @@ from commentlens.functions.clock import utc_date
 from commentlens.operators.ranking import first_per_key
 from commentlens.sources.files import Files
 
-SNAPSHOT = "snapshot"
-UPSERT = "upsert"
+WRITE = "write"
+# What a write holds: all rows of the table, all rows of some of its days, or new and changed rows.
+SNAPSHOT, DAYS, UPSERT = "snapshot", "days", "upsert"
 COMPLETE = "_SUCCESS"
+MAX_UPSERTS = 32
 
 
 @dataclass(frozen=True)
@@ -21,8 +23,8 @@ class TableSpec:
     """The shape of a table. In ``precedence`` and ``sort``, a leading minus means descending.
 
     Of several rows with one ``key``, the first by ``precedence`` counts, and after that the one written
-    last. A ``daily`` table also has ``event_date``, the UTC date of ``api_timestamp``, and its snapshots
-    have one folder per date, with rows in ``sort`` order.
+    last. A ``daily`` table also has ``event_date``, the UTC date of ``api_timestamp``, and is compacted into
+    one folder per date, with rows in ``sort`` order. A ``self_compacting`` table never piles up many upserts.
     """
 
     name: str
@@ -31,6 +33,12 @@ class TableSpec:
     precedence: tuple[str, ...] = ()
     daily: bool = False
     sort: tuple[str, ...] = ()
+    self_compacting: bool = False
+
+    @property
+    def has_separate_days(self) -> bool:
+        """Whether a row can only ever replace one of its own day."""
+        return self.daily and "api_timestamp" in self.key
 
     def with_columns(self, schema: str) -> "TableSpec":
         """The same table with more columns, which are null in rows written without them."""
@@ -38,11 +46,11 @@ class TableSpec:
 
 
 class Table:
-    """A folder of immutable writes, named ``snapshot=TIME`` or ``upsert=TIME``.
+    """A folder of immutable writes, each named ``write=TIME-KIND``.
 
-    The table's rows are the newest snapshot with the later upserts applied. A write counts only once it
-    is complete, so a job that stops halfway changes nothing, and repeating an upsert is harmless. No file
-    is ever removed or rewritten: a DataFrame from ``read`` keeps showing the table as it was.
+    A write counts only once it is complete, so a job that stops halfway changes nothing, and repeating an
+    upsert is harmless. No file is ever removed or rewritten: a DataFrame from ``read`` keeps showing the
+    table as it was. Any number of jobs may upsert and compact at once; ``replace`` needs the table to itself.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
@@ -57,6 +65,10 @@ class Table:
         """The declared columns."""
         return self._schema.fieldNames()
 
+    def exists(self) -> bool:
+        """Whether the table has been created or written."""
+        return self._files.exists(self.path)
+
     def create(self) -> None:
         """Create the table, empty, if it is missing."""
         self._files.make_folder(self.path)
@@ -65,87 +77,118 @@ class Table:
         """Whether any write has been completed."""
         return any(self._live_writes())
 
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        return self._resolved(*self._live_writes())
+
     def start_with(self, rows: DataFrame) -> None:
         """Give a table that was never written its first rows; leave any other as it is."""
         if not self.has_writes():
             self.upsert(rows)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert the rows, which must have one row per key, or replace the stored rows of their keys."""
-        _writer(self._conformed(rows)).parquet(self._folder(UPSERT, time.time_ns()))
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Insert the rows, one per key, or replace the stored rows of their keys. Returns them as read back."""
+        name = self._new_name(UPSERT)
+        self._write(name, rows)
+        written = self._read_upserts([name]).drop(WRITE)
+        if any(other > name and not other.endswith(UPSERT) for other in self._all_writes()):
+            # A compaction began meanwhile. It supersedes this write, perhaps without having seen it.
+            return self.upsert(written)
+        if self.spec.self_compacting and len(self._live_writes()[1]) >= MAX_UPSERTS:
+            self.compact()
+        return written
 
     def replace(self, rows: DataFrame) -> None:
-        """Make the rows, which must have one row per key, the table's whole content."""
-        self._write_snapshot(rows, time.time_ns())
+        """Make the rows, one per key, the table's whole content."""
+        self._write(self._new_name(SNAPSHOT), rows)
 
     def compact(self) -> int:
-        """Fold the upserts into a new snapshot, and return how many there were.
-
-        The snapshot takes the time of the last upsert in it, so one stream may go on writing meanwhile.
-        """
-        snapshot, upserts = self._live_writes()
-        if upserts:
-            self._write_snapshot(self._resolved(snapshot, upserts), upserts[-1])
+        """Fold the upserts in, and return how many there were. Of separate days, only changed ones are written."""
+        if not self._live_writes()[1]:
+            return 0
+        name = self._new_name(DAYS if self.spec.has_separate_days else SNAPSHOT)
+        # The folder is made before the writes are listed, so that an upsert which ends after that notices it.
+        self._files.make_folder(f"{self.path}/{name}")
+        snapshots, upserts = self._live_writes(before=name)
+        rows = self._resolved(snapshots, upserts)
+        self._write(name, on_days_of(rows, self._read_upserts(upserts)) if self.spec.has_separate_days else rows)
         return len(upserts)
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._resolved(*self._live_writes())
-
-    def _resolved(self, snapshot: int | None, upserts: list[int]) -> DataFrame:
-        if snapshot is None:
-            return self._read_upserts(upserts)
-        stored = self._spark.read.schema(self._snapshot_schema()).parquet(self._folder(SNAPSHOT, snapshot))
-        if not upserts:
-            return stored
-        changed = self._read_upserts(upserts)
+    def _resolved(self, snapshots: list[str], upserts: list[str]) -> DataFrame:
+        """The bulk of the table with the later changes applied. Few changes are applied without a shuffle."""
+        if snapshots:
+            bulk, later = self._read_snapshots(snapshots), upserts
+        else:
+            bulk, later = self._read_upserts(upserts[:1]), upserts[1:]
+        if not later:
+            return bulk.drop(WRITE)
+        changes = self._read_upserts(later)
         if self.spec.precedence:
-            both = stored.withColumn(UPSERT, F.lit(0)).unionByName(changed.withColumn(UPSERT, F.lit(1)))
-            return self._winners(both)
-        same_key = [stored[column].eqNullSafe(changed[column]) for column in self.spec.key]
-        return stored.join(changed, same_key, "left_anti").unionByName(changed)
-
-    def _read_upserts(self, upserts: list[int]) -> DataFrame:
-        if not upserts:
-            return self._dated(self._spark.createDataFrame([], self._schema).limit(0))
-        reader = self._spark.read.schema(f"{self.spec.schema}, {UPSERT} bigint").option("basePath", self.path)
-        rows = self._dated(reader.parquet(*(self._folder(UPSERT, stamp) for stamp in upserts)))
-        return self._winners(rows) if len(upserts) > 1 else rows.drop(UPSERT)
+            return self._winners(bulk.unionByName(changes)).drop(WRITE)
+        untouched = bulk.join(changes, [bulk[key].eqNullSafe(changes[key]) for key in self.spec.key], "left_anti")
+        return untouched.unionByName(self._winners(changes) if len(later) > 1 else changes).drop(WRITE)
 
     def _winners(self, rows: DataFrame) -> DataFrame:
-        return first_per_key(rows, self.spec.key, [*_ordering(self.spec.precedence), F.desc(UPSERT)]).drop(UPSERT)
-
-    def _write_snapshot(self, rows: DataFrame, stamp: int) -> None:
-        rows = self._dated(self._conformed(rows))
-        if self.spec.daily:
+        """With the date among the keys, a filter on it still skips the other days' folders."""
+        key = [*self.spec.key, "event_date"] if self.spec.has_separate_days else self.spec.key
+        return first_per_key(rows, key, [*_ordering(self.spec.precedence), F.desc(WRITE)])
+
+    def _read_upserts(self, upserts: list[str]) -> DataFrame:
+        return self._dated(self._read_folders(upserts, f"{WRITE} string"))
+
+    def _read_snapshots(self, snapshots: list[str]) -> DataFrame:
+        if not self.spec.daily:
+            return self._read_folders(snapshots, f"{WRITE} string")
+        newest = {day: name for name in snapshots for day in self._files.names(f"{self.path}/{name}", "event_date=")}
+        return self._read_folders([f"{name}/{day}" for day, name in newest.items()], f"{WRITE} string, event_date date")
+
+    def _read_folders(self, folders: list[str], folder_columns: str) -> DataFrame:
+        schema = f"{self.spec.schema}, {folder_columns}"
+        if not folders:
+            return self._spark.createDataFrame([], schema).limit(0)
+        reader = self._spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+
+    def _write(self, name: str, rows: DataFrame) -> None:
+        rows = rows.select(*self.columns).to(self._schema)
+        writer = rows.write
+        if self.spec.daily and not name.endswith(UPSERT):
             # Unlike a repartition by date, a rebalance splits a very busy day over several tasks.
-            rows = rows.hint("rebalance", "event_date").sortWithinPartitions("event_date", *_ordering(self.spec.sort))
-        _writer(rows).parquet(self._folder(SNAPSHOT, stamp), partitionBy="event_date" if self.spec.daily else None)
-
-    def _live_writes(self) -> tuple[int | None, list[int]]:
-        """The times of the newest complete snapshot and of the complete upserts after it."""
-        writes = [name.partition("=") for name in self._files.subfolders_holding(self.path, COMPLETE)]
-        snapshot = max((int(stamp) for kind, _, stamp in writes if kind == SNAPSHOT), default=None)
-        upserts = sorted(int(stamp) for kind, _, stamp in writes if kind == UPSERT)
-        return snapshot, [stamp for stamp in upserts if snapshot is None or stamp > snapshot]
-
-    def _folder(self, kind: str, stamp: int) -> str:
-        return f"{self.path}/{kind}={stamp}"
-
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.columns).to(self._schema)
+            by_day = self._dated(rows).hint("rebalance", "event_date")
+            in_order = by_day.sortWithinPartitions("event_date", *_ordering(self.spec.sort))
+            writer = in_order.write.partitionBy("event_date")
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.mode("append").parquet(f"{self.path}/{name}")
+
+    def _all_writes(self) -> list[str]:
+        return self._files.names(self.path, f"{WRITE}=")
+
+    def _live_writes(self, before: str | None = None) -> tuple[list[str], list[str]]:
+        """The last whole snapshot with the later ones of single days, and the upserts after those; oldest first."""
+        snapshots, upserts = [], []
+        for name in reversed([name for name in self._all_writes() if before is None or name < before]):
+            is_upsert = name.endswith(UPSERT)
+            if (is_upsert and snapshots) or not self._files.exists(f"{self.path}/{name}/{COMPLETE}"):
+                continue
+            (upserts if is_upsert else snapshots).insert(0, name)
+            if name.endswith(SNAPSHOT):
+                break
+        return snapshots, upserts
+
+    def _new_name(self, kind: str) -> str:
+        """A name that sorts after all others, even if this machine's clock is behind another writer's."""
+        taken = [int(name.removeprefix(f"{WRITE}=").partition("-")[0]) for name in self._all_writes()]
+        return f"{WRITE}={max([time.time_ns(), *taken]) + 1}-{kind}"
 
     def _dated(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("event_date", utc_date("api_timestamp")) if self.spec.daily else rows
 
-    def _snapshot_schema(self) -> str:
-        return f"{self.spec.schema}, event_date date" if self.spec.daily else self.spec.schema
+
+def on_days_of(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows whose ``event_date`` one of the others has too, by a filter that skips the remaining days' folders."""
+    days = [row.event_date for row in others.select("event_date").distinct().collect()]
+    return rows.where(F.col("event_date").isin(days))
 
 
 def _ordering(columns: tuple[str, ...]) -> list[Column]:
     return [F.desc(column[1:]) if column.startswith("-") else F.asc(column) for column in columns]
-
-
-def _writer(rows: DataFrame):
-    """A writer that marks its folder as complete even where the cluster's default is not to."""
-    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

@@ -2,12 +2,13 @@
 
 import time
 
-from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
 from commentlens.scratch import scratch_folder
 from commentlens.sources.files import Files
-from commentlens.sources.table import COMPLETE, SNAPSHOT, Table, TableSpec
+from commentlens.sources.table import COMPLETE, Table, TableSpec
+
+EDITION = "edition="
 
 
 class Warehouse:
@@ -31,23 +32,17 @@ class Warehouse:
         rows.write.parquet(edition)
         return self.spark.read.schema(rows.schema).parquet(edition)
 
-    def save_model(self, name: str, model: MLWritable) -> str:
-        """Store a model as a new edition, and return its location."""
-        edition = self.new_edition(name)
-        model.save(edition)
-        Files(self.spark).write_text(f"{edition}/{COMPLETE}", "")
-        return edition
-
     def new_edition(self, name: str) -> str:
         """A new location for an output that is written whole, which will supersede the earlier ones."""
-        return f"{self.path(name)}/{SNAPSHOT}={time.time_ns()}"
+        return f"{self.path(name)}/{EDITION}{time.time_ns()}"
 
     def latest_edition(self, name: str) -> str:
         """The location of the newest complete edition of a report or export."""
-        editions = Files(self.spark).subfolders_holding(self.path(name), COMPLETE)
-        if not editions:
-            raise FileNotFoundError(f"nothing has been published at {self.path(name)}")
-        return f"{self.path(name)}/{max(editions)}"
+        files, folder = Files(self.spark), self.path(name)
+        for edition in reversed(files.names(folder, EDITION)):
+            if files.exists(f"{folder}/{edition}/{COMPLETE}"):
+                return f"{folder}/{edition}"
+        raise FileNotFoundError(f"nothing has been published at {folder}")
 
     def report(self, name: str) -> DataFrame:
         """The newest edition of a report."""

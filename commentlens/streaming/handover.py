@@ -10,25 +10,13 @@ from commentlens.functions.measures import CLASS_COUNTS, added, class_counts, me
 from commentlens.operators.enrich import with_country, with_sentiment
 from commentlens.operators.frames import cached, union_all
 from commentlens.operators.ranking import first_per_key
+from commentlens.sources.catalog import COUNTED_COMMENTS, COUNTRY_WINDOWS
 from commentlens.sources.dataset import Dataset
-from commentlens.sources.table import TableSpec
 from commentlens.sources.warehouse import Warehouse
 from commentlens.streaming.runner import StreamRun
 
 CUTOFF = datetime(2024, 11, 18, tzinfo=UTC)
-WINDOW = ("country", "window_start")
-
-COUNTED_COMMENTS = TableSpec(
-    "counted_comments",
-    "id string, fetch_id bigint, country string, window_start timestamp, sentiment_score float",
-    ("id",),
-)
-COUNTRY_WINDOWS = TableSpec(
-    "country_windows",
-    "country string, window_start timestamp, loaded_by string, positive_count bigint, negative_count bigint, "
-    "neutral_count bigint, unscored_count bigint, sentiment_score_avg double",
-    WINDOW,
-)
+WINDOW = list(COUNTRY_WINDOWS.key)
 
 
 class Handover:
@@ -53,16 +41,18 @@ class Handover:
         """Count the comments that are new, or now have an earlier sighting, and recompute their windows.
 
         The windows are written first. If the job stops between the two writes, the batch is still new when
-        it is repeated.
+        it is repeated. The history is only filtered by the batch's ids and windows, so a small batch
+        doesn't shuffle it.
         """
         counted = self._counted.read()
-        earlier = counted.select("id", F.struct("fetch_id", *WINDOW).alias("replaced"))
+        seen_again = counted.join(batch.select("id").distinct(), "id", "left_semi")
+        earlier = seen_again.select("id", F.struct("fetch_id", *WINDOW).alias("replaced"))
         firsts = first_per_key(batch, ["id"], ["fetch_id"]).join(earlier, "id", "left")
         wins = F.col("replaced").isNull() | (F.col("fetch_id") < F.col("replaced.fetch_id"))
         with cached(self._scored(firsts.where(wins)).select(*self._counted.columns, "replaced")) as fresh:
             vacated = fresh.where(F.col("replaced").isNotNull()).select("replaced.*").select(*WINDOW)
             touched = fresh.select(*WINDOW).union(vacated).distinct()
-            staying = counted.join(touched, list(WINDOW), "left_semi").join(fresh, "id", "left_anti")
+            staying = counted.join(touched, WINDOW, "left_semi").join(fresh, "id", "left_anti")
             self._windows.upsert(self._figures(union_all([staying, fresh, vacated])))
             self._counted.upsert(fresh)
 

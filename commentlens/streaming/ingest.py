@@ -9,25 +9,12 @@ from commentlens.operators.enrich import enrich, with_keywords
 from commentlens.operators.frames import cached, union_all
 from commentlens.operators.matching import match_all_in_force
 from commentlens.operators.messages import accepted, decode_messages, rejected, without_accepted_payloads
-from commentlens.operators.ranking import latest_per_key
-from commentlens.sources.catalog import COMMENTS, QUARANTINE
+from commentlens.operators.ranking import first_per_key, latest_per_key
+from commentlens.sources.catalog import COMMENTS, DISTINCT_COMMENTS, LABELLED_MESSAGES, QUARANTINE
 from commentlens.sources.dataset import Dataset
-from commentlens.sources.table import TableSpec
 from commentlens.sources.warehouse import Warehouse
 from commentlens.streaming.runner import StreamRun
 
-FIRST_MESSAGES = TableSpec(
-    "distinct_comments",
-    "id string, msg_offset bigint, subreddit string, author string, body string, upvotes int, api_timestamp timestamp",
-    ("id",),
-    precedence=("msg_offset",),
-)
-LABELLED_MESSAGES = TableSpec(
-    "labelled_messages",
-    "msg_offset bigint, id string, file_id bigint, topic string, matched_keyword string",
-    ("msg_offset",),
-)
-
 
 def ingest_comments_stream(
     spark: SparkSession,
@@ -80,17 +67,16 @@ def stream_dedupe_comments(
     state of their ids, and the messages whose offset is still the least are kept.
     """
     warehouse = Warehouse(spark, output_dir)
-    table = warehouse.table(FIRST_MESSAGES)
+    table = warehouse.table(DISTINCT_COMMENTS)
 
     def write(batch: DataFrame, _: int) -> None:
-        with cached(batch):
-            least_offsets = batch.where("is_state").select("msg_offset")
-            table.upsert(batch.where(F.col("is_state").isNull()).join(least_offsets, "msg_offset", "left_semi"))
+        firsts = first_per_key(batch, ["id"], ["msg_offset", F.asc_nulls_first("is_state")])
+        table.upsert(firsts.where(F.col("is_state").isNull()))
 
     messages = accepted(decode_messages(Dataset(spark, data_dir).message_stream(max_files=max_files)))
     state = messages.groupBy("id").agg(F.min("msg_offset").alias("msg_offset"), F.lit(True).alias("is_state"))
     both = union_all([messages.select(*table.columns), state])
-    StreamRun(warehouse, continuous).on_updates(FIRST_MESSAGES.name, both, write).wait()
+    StreamRun(warehouse, continuous).on_updates(DISTINCT_COMMENTS.name, both, write).wait()
     return table.read()
 
 

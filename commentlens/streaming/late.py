@@ -8,25 +8,13 @@ from commentlens.functions.measures import sums
 from commentlens.operators import lateness, rollups
 from commentlens.operators.enrich import with_country
 from commentlens.operators.frames import cached, union_all
-from commentlens.sources.catalog import KEYWORD_SUMMARY
+from commentlens.sources.catalog import ARRIVAL_SLOTS, KEYWORD_SUMMARY, LATE_MESSAGES, ON_TIME_COUNTS
 from commentlens.sources.dataset import Dataset
-from commentlens.sources.table import TableSpec
 from commentlens.sources.warehouse import Warehouse
 from commentlens.streaming.rollups import labelled_messages
 from commentlens.streaming.runner import StreamRun
 
 GROUP = KEYWORD_SUMMARY.key
-GROUP_SCHEMA = "topic string, country string, matched_keyword string, api_timestamp timestamp"
-
-ARRIVAL_SLOTS = TableSpec("arrival_slots", "slot timestamp, newest timestamp", ("slot",), precedence=("-newest",))
-ON_TIME_COUNTS = TableSpec(
-    "on_time_keyword_counts", f"{GROUP_SCHEMA}, batch_id bigint, comment_count bigint", (*GROUP, "batch_id")
-)
-LATE_MESSAGES = TableSpec(
-    "late_messages",
-    f"msg_offset bigint, id string, received_at timestamp, {GROUP_SCHEMA}, behind_seconds bigint",
-    ("msg_offset",),
-)
 
 
 def stream_late_side_output(

@@ -10,6 +10,7 @@ exactly once. A single stateful aggregation at the finest grain feeds all four r
 of one event time close together.
 """
 
+from datetime import datetime
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +19,11 @@ from pyspark.sql import functions as F
 from commentlens.concurrency import run_together
 from commentlens.operators import rollups
 from commentlens.operators.enrich import enrich
-from commentlens.operators.frames import cached, union_all
+from commentlens.operators.frames import union_all
 from commentlens.operators.matching import match_all
 from commentlens.operators.messages import accepted, decode_messages, rejected, without_accepted_payloads
 from commentlens.operators.ranking import latest_per_key
+from commentlens.plans import collector, dashboard
 from commentlens.sources.catalog import COMMENTS, QUARANTINE, ROLLUPS
 from commentlens.sources.dataset import Dataset
 from commentlens.sources.warehouse import Warehouse
@@ -96,20 +98,17 @@ class StreamProcessor:
         reader = self._data.spark.readStream.schema(self._enriched.schema)
         messages = reader.parquet(self._warehouse.path(ENRICHED_MESSAGES))
         tallies = rollups.finest_tallies(with_allowance(accepted(messages)))
-        run.on_new_rows("processor-roll-up", tallies, self._store_rollups)
+        run.on_closed_groups("processor-roll-up", tallies, self._store_rollups)
         return run.on_new_rows("processor-store", messages, self._store_comments)
 
     def _store_comments(self, batch: DataFrame, _: int) -> None:
         self._tables[QUARANTINE].upsert(rejected(batch))
         self._tables[COMMENTS].upsert(stamped(latest_per_key(accepted(batch), COMMENTS.key, "msg_offset")))
 
-    def _store_rollups(self, closed: DataFrame, _: int) -> None:
-        with cached(closed):
-            # Unlike isEmpty, a count reads every partition, which each must be for its state to be saved.
-            if closed.count():
-                groups = rollups.all_rollups(closed, self._data.read("country_codes"))
-                writes = [partial(store_closed_groups, self._tables[rollup], rows) for rollup, rows in groups.items()]
-                run_together(self._data.spark, writes)
+    def _store_rollups(self, closed: DataFrame) -> None:
+        groups = rollups.all_rollups(closed, self._data.read("country_codes"))
+        writes = [partial(store_closed_groups, self._tables[rollup], rows) for rollup, rows in groups.items()]
+        run_together(self._data.spark, writes)
 
 
 def run_stream_processor(
@@ -137,3 +136,22 @@ def run_stream_processor(
     else:
         processor.catch_up()
     return processor.summary()
+
+
+def collector_to_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: datetime = dashboard.START,
+    end: datetime = dashboard.END,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Take the collector's sightings through the whole live path, to the dashboard's headline figures.
+
+    They are published as JSON lines and worked off by the processor, and the figures come from its tables.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    folder = warehouse.folder
+    collector.publish_comments(spark, data_dir, output_dir=folder)
+    StreamProcessor(Dataset(spark, data_dir), warehouse, source=warehouse.path(collector.MESSAGE_FOLDER)).catch_up()
+    return dashboard.dashboard_all_selections(spark, folder, start=start, end=end, output_dir=folder)

@@ -1,5 +1,7 @@
-"""The stream processor's summary after a backlog, in DuckDB SQL."""
+"""What the stream processor's jobs return after a backlog, in DuckDB SQL."""
 
+from commentlens.plans.collector_sql import PUBLISHED_VALUES
+from commentlens.plans.dashboard_sql import DASHBOARD_ALL_SELECTIONS
 from commentlens.plans.shared_sql import SCORED, utc_date
 from commentlens.streaming import rollups_sql
 from commentlens.streaming.ingest_sql import INGESTED_COMMENTS
@@ -17,3 +19,15 @@ FROM (SELECT 'comments' AS table_name, api_timestamp, 1 AS size FROM ({INGESTED_
           FROM ({rollups_sql.STREAM_KEYWORD_SUMMARY}))
 GROUP BY ALL
 """
+
+# Each step stands in, under its name, for the input table of the next.
+COLLECTOR_TO_DASHBOARD = f"""
+WITH comment_messages AS (
+    SELECT fetch_id AS msg_offset, NULL::TIMESTAMPTZ AS received_at,
+        encode(json_object('id', id, 'body', body, 'subreddit', subreddit, 'timestamp', created_utc)) AS payload
+    FROM ({PUBLISHED_VALUES})),
+country_sentiment_writes AS (
+    SELECT *, 0 AS write_id, 0 AS ingest_timestamp FROM ({rollups_sql.STREAM_COUNTRY_SENTIMENT})),
+keyword_summary_writes AS (SELECT *, 0 AS write_id, 0 AS ingest_timestamp FROM ({rollups_sql.STREAM_KEYWORD_SUMMARY}))
+FROM ({DASHBOARD_ALL_SELECTIONS})
+"""

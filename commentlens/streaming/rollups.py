@@ -5,11 +5,13 @@ once, and later arrivals for it are dropped. A backlog that waits at the start i
 none of it is late. The dictionary is the one that is active at the start.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentlens.operators import rollups
-from commentlens.operators.enrich import with_country, with_keywords, with_sentiment
+from commentlens.operators.enrich import enrich, with_country, with_keywords
 from commentlens.operators.lateness import ALLOWANCE_SECONDS
 from commentlens.operators.matching import match_all
 from commentlens.operators.messages import accepted, decode_messages
@@ -72,12 +74,11 @@ def store_closed_groups(table: Table, groups: DataFrame) -> None:
 
 
 def _sentiment_tallies(data: Dataset) -> DataFrame:
-    scored = with_sentiment(labelled_messages(data), data.read("lexicon"))
-    return with_allowance(rollups.sentiment_tallies(with_country(scored, data.read("subreddit_countries"))))
+    comments = enrich(accepted(decode_messages(data.message_stream())), data.read)
+    return with_allowance(rollups.sentiment_tallies(match_all(comments, data.active_dictionary())))
 
 
 def _maintain(rollup: TableSpec, groups: DataFrame, warehouse: Warehouse, continuous: bool) -> DataFrame:
     table = warehouse.table(rollup)
-    run = StreamRun(warehouse, continuous)
-    run.on_new_rows(rollup.name, groups, lambda closed, _: store_closed_groups(table, closed)).wait()
+    StreamRun(warehouse, continuous).on_closed_groups(rollup.name, groups, partial(store_closed_groups, table)).wait()
     return table.read().drop("ingest_timestamp", "event_date")

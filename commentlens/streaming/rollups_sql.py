@@ -14,7 +14,8 @@ closed AS (FROM labelled WHERE epoch(api_timestamp) <= (SELECT epoch(max(api_tim
 
 STREAM_COUNTRY_SENTIMENT = f"""
 WITH {LABELLED}
-SELECT country, topic, api_timestamp, {CLASS_COUNTS}, {MEAN_SCORE} FROM closed JOIN scores USING (msg_offset) GROUP BY ALL
+SELECT country, topic, api_timestamp, {CLASS_COUNTS}, {MEAN_SCORE}
+FROM closed JOIN scores USING (msg_offset) GROUP BY ALL
 """
 
 STREAM_COUNTRY_SUMMARY = f"""
@@ -29,5 +30,6 @@ WITH {LABELLED} SELECT topic, matched_keyword, api_timestamp, count(*) AS commen
 """
 
 STREAM_KEYWORD_SUMMARY = f"""
-WITH {LABELLED} SELECT topic, country, matched_keyword, api_timestamp, count(*) AS comment_count FROM closed GROUP BY ALL
+WITH {LABELLED}
+SELECT topic, country, matched_keyword, api_timestamp, count(*) AS comment_count FROM closed GROUP BY ALL
 """

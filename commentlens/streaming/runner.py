@@ -2,18 +2,24 @@
 
 import logging
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager, nullcontext
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from commentlens.operators.frames import cached
 from commentlens.operators.lateness import REFRESH_SECONDS
 from commentlens.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# For state that no watermark ever clears: it lives on disk, and each batch saves only what it changed.
+STATE_STORE = "spark.sql.streaming.stateStore"
+GROWING_STATE_SETTINGS = {
+    f"{STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 POLL_SECONDS = 1
 
 BatchWriter = Callable[[DataFrame, int], None]
@@ -45,13 +51,20 @@ class StreamRun:
         """Start a query that passes every row to ``write`` once, in batches."""
         return self.start(name, rows.writeStream.outputMode("append").foreachBatch(write))
 
-    def on_updates(self, name: str, aggregates: DataFrame, write: BatchWriter) -> "StreamRun":
-        """Start a query that passes the groups that each batch changed to ``write``.
+    def on_closed_groups(self, name: str, aggregates: DataFrame, write: Callable[[DataFrame], None]) -> "StreamRun":
+        """Start a query that passes each group to ``write`` when its watermark closes it. Most batches close none."""
+
+        def write_if_any(closed: DataFrame, _: int) -> None:
+            with cached(closed):
+                # Unlike isEmpty, a count reads every partition, which each must be for its state to be saved.
+                if closed.count():
+                    write(closed)
 
-        No watermark ever closes these groups, so their state goes to disk unless the session chose a store.
-        """
-        chosen = self._spark.conf.get(STATE_STORE_SETTING, None)
-        with nullcontext() if chosen else _state_on_disk(self._spark):
+        return self.on_new_rows(name, aggregates, write_if_any)
+
+    def on_updates(self, name: str, aggregates: DataFrame, write: BatchWriter) -> "StreamRun":
+        """Start a query that passes the groups that each batch changed to ``write``. They are never closed."""
+        with _unless_set(self._spark, GROWING_STATE_SETTINGS):
             return self.start(name, aggregates.writeStream.outputMode("update").foreachBatch(write))
 
     def wait(self) -> None:
@@ -73,10 +86,13 @@ class StreamRun:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so the setting is needed only that long."""
-    spark.conf.set(STATE_STORE_SETTING, DISK_STATE_STORE)
+def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Fill in settings that the session lacks. A query copies them when it starts, so they are needed only then."""
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        spark.conf.unset(STATE_STORE_SETTING)
+        for key in missing:
+            spark.conf.unset(key)

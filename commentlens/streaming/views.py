@@ -1,44 +1,28 @@
 """Live views that follow the writes to the comment store and the roll-ups. Nothing is too late for them."""
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from commentlens.functions.clock import utc_date
-from commentlens.functions.measures import class_counts, comment_count, mean_score
+from commentlens.functions.measures import class_counts, comment_count, mean_score, sums
 from commentlens.functions.text import phrase_list
-from commentlens.operators.frames import cached, union_all
+from commentlens.operators.frames import union_all
 from commentlens.operators.ranking import latest_per_key, top_per_group
-from commentlens.sources.catalog import KEYWORD_SUMMARY
+from commentlens.sources.catalog import (
+    DAILY_KEYWORD_FREQUENCIES,
+    KEYWORD_FREQUENCIES,
+    LATEST_KEYWORD_WRITES,
+    SLIDING_SENTIMENT,
+    TRENDING_PHRASES,
+)
 from commentlens.sources.dataset import Dataset
-from commentlens.sources.schemas import INPUT_SCHEMAS
-from commentlens.sources.table import TableSpec
+from commentlens.sources.table import on_days_of
 from commentlens.sources.warehouse import Warehouse
 from commentlens.streaming.runner import StreamRun
 
-LATEST_KEYWORD_WRITES = TableSpec(
-    "latest_keyword_writes",
-    INPUT_SCHEMAS["keyword_summary_writes"],
-    KEYWORD_SUMMARY.key,
-    precedence=("-ingest_timestamp", "-write_id"),
-)
-KEYWORD_FREQUENCIES = TableSpec(
-    "keyword_frequencies",
-    "topic string, country string, matched_keyword string, frequency bigint, bucket_count bigint, last_time timestamp",
-    ("topic", "country", "matched_keyword"),
-)
-SLIDING_SENTIMENT = TableSpec(
-    "sliding_sentiment",
-    "country string, window_start timestamp, window_end timestamp, comment_count bigint, positive_count bigint, "
-    "negative_count bigint, neutral_count bigint, sentiment_score_avg double",
-    ("country", "window_start"),
-)
-TRENDING_PHRASES = TableSpec(
-    "trending_phrases",
-    "country string, event_date date, phrase_rank int, phrase string, comment_count bigint",
-    ("country", "event_date", "phrase_rank"),
-)
-
 
 def stream_rollup_upsert(
     spark: SparkSession,
@@ -50,24 +34,21 @@ def stream_rollup_upsert(
 ) -> DataFrame:
     """Keep ``keyword_frequencies`` current from roll-up writes, of which a newer one replaces an older one.
 
-    The frequencies that a batch touches are summed anew from the latest writes, never incremented, so the
-    order of arrival and repeated batches don't matter.
+    The frequencies that a batch touches are summed anew, never incremented, so the order of arrival and
+    repeated batches don't matter. Subtotals per day are kept, so a batch reads only the writes of its own days.
     """
     warehouse = Warehouse(spark, output_dir)
-    latest, frequencies = warehouse.table(LATEST_KEYWORD_WRITES), warehouse.table(KEYWORD_FREQUENCIES)
-    series = list(KEYWORD_FREQUENCIES.key)
+    latest, daily = warehouse.table(LATEST_KEYWORD_WRITES), warehouse.table(DAILY_KEYWORD_FREQUENCIES)
+    frequencies, series = warehouse.table(KEYWORD_FREQUENCIES), list(KEYWORD_FREQUENCIES.key)
+    totals = [*sums("frequency", "bucket_count"), F.max("last_time").alias("last_time")]
 
     def write(batch: DataFrame, _: int) -> None:
-        with cached(latest_per_key(batch, KEYWORD_SUMMARY.key, "ingest_timestamp", "write_id")) as writes:
-            latest.upsert(writes)
-            touched = latest.read().join(writes.select(*series).distinct(), series, "left_semi")
-            frequencies.upsert(
-                touched.groupBy(*series).agg(
-                    F.sum("comment_count").alias("frequency"),
-                    F.count("*").alias("bucket_count"),
-                    F.max("api_timestamp").alias("last_time"),
-                )
-            )
+        written = latest.upsert(latest_per_key(batch, latest.spec.key, "ingest_timestamp", "write_id"))
+        touched = written.select(*series).distinct()
+        writes = on_days_of(latest.read(), written).join(touched, series, "left_semi")
+        parts = writes.selectExpr("*", "comment_count AS frequency", "1 AS bucket_count", "api_timestamp AS last_time")
+        subtotals = daily.upsert(parts.groupBy(*series, "event_date").agg(*totals))
+        frequencies.upsert(daily.read().join(subtotals, series, "left_semi").groupBy(*series).agg(*totals))
 
     source = Dataset(spark, data_dir).stream("keyword_summary_writes", max_files)
     StreamRun(warehouse, continuous).on_new_rows(KEYWORD_FREQUENCIES.name, source, write).wait()
@@ -142,7 +123,7 @@ def distinct_rows(stream: DataFrame) -> DataFrame:
     That is done here, so that a flood of copies of one row doesn't land in one task.
     """
 
-    def thin_out(batches):
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = pa.Table.from_batches([batch])
             yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).cast(rows.schema).to_batches()

@@ -17,7 +17,7 @@ PHRASES = [
 ]
 COMMUNITIES = ["Ostrevia", "Ostrevia", "ostrevia", "AskOstrevia", " Ostrevia", "Velmira", "elsewhere"]
 COUNTRIES = ["Ostrevia", "Ostrevia", "São Velmira", "Unknown"]
-TOPICS = ["Transit", "Transit", "transit", "Transit,Transit", "Transit,Rain", "Transit,", "Rain", "other", "Buses, trams"]
+TOPICS = [*"Transit Transit transit Transit,Transit Transit,Rain Transit, Rain other".split(), "Buses, trams"]
 SCORES = [None, 0.0, 0.05, -0.05, 0.0499, -0.0499, 0.7, -0.7, 1.0]
 BROKEN_PAYLOADS = [None, b"", b"null", b"[]", b"42", b'{"id": "cut', b"\xff\xfe", b"{} {}", b"{'id': 'x'}", b"{}"]
 ODD_FIELDS = [
@@ -64,7 +64,8 @@ def fill_with_awkward_rows(tables: TableFolder, seed: int = 1) -> None:
 
     def write(write_id: int) -> dict:
         counts = ["positive_count", "negative_count", "neutral_count", "total_positive", "total_negative"]
-        return {column: pick([0, 0, 0, 1, 1, 1, 4, MAX_INT]) for column in [*counts, "total_neutral", "comment_count"]} | {
+        counts += ["total_neutral", "comment_count"]
+        return {column: pick([0, 0, 0, 1, 1, 1, 4, MAX_INT]) for column in counts} | {
             "write_id": write_id,
             "country": pick(COUNTRIES),
             "topic": pick(TOPICS),
