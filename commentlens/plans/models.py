@@ -44,12 +44,13 @@ def learned_topic_classifier(
 ) -> DataFrame:
     """Learn topics from older comments that the dictionary labels, and suggest one for every newer comment.
 
-    The model never sees a dictionary keyword, so it also works where none occurs. It is saved as
-    ``topic_model``, and the report ``topic_accuracy`` says how well it did.
+    The model sees only the words of phrases that match no keyword, so it also works where none does. It is
+    saved as ``topic_model``, and the report ``topic_accuracy`` says how well it did.
     """
     data = Dataset(spark, data_dir)
     matched = with_hits(data.current_comments(), data.active_dictionary())
-    examples = matched.withColumns({"label": sole_topic(), "terms": F.array_except("phrases", "hits.keyword")})
+    unmatched = F.array_join(F.array_except("phrases", "hits.keyword"), ",")
+    examples = matched.withColumns({"label": sole_topic(), "terms": words(unmatched)})
     predictions = _train_and_predict(examples, hold_out_from, Warehouse(spark, output_dir), "topic")
     return predictions.withColumnsRenamed({"label": "dictionary_topic", "predicted": "predicted_topic"})
 

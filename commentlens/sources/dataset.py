@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentlens.operators.dictionaries import active_dictionary, valid_dictionaries
+from commentlens.operators.frames import union_all
 from commentlens.operators.ranking import latest_per_key
 from commentlens.sources.catalog import COMMENTS, WRITE_LOGS
 from commentlens.sources.files import Files
@@ -21,8 +22,8 @@ ROW_GROUP_BYTES = 128 * 2**20
 class Dataset:
     """A folder in which each input table is a Parquet file or folder called ``NAME.parquet``.
 
-    Where it has no log of comment or roll-up writes, the tables that the stream processor keeps in the
-    same folder are read in their place.
+    Comments and roll-ups come from its logs of writes, from the tables that the stream processor keeps in
+    the same folder, or from both together.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -57,7 +58,7 @@ class Dataset:
 
     def comment_writes(self) -> DataFrame:
         """Every write to the comment store."""
-        return self.read("stored_comments") if self.has("stored_comments") else self._kept(COMMENTS, "msg_offset")
+        return union_all(self._writes_to(COMMENTS, "stored_comments")).drop("msg_offset", "event_date")
 
     def current_comments(self) -> DataFrame:
         """The latest stored row of each comment."""
@@ -65,9 +66,10 @@ class Dataset:
 
     def current_rollup(self, rollup: TableSpec) -> DataFrame:
         """The latest write of each group of a roll-up."""
+        writes = union_all(self._writes_to(rollup, WRITE_LOGS.get(rollup)))
         if not self.has_write_log(rollup):
-            return self._kept(rollup)
-        return latest_per_key(self.read(WRITE_LOGS[rollup]), rollup.key, "ingest_timestamp", "write_id")
+            return writes
+        return latest_per_key(writes.drop("event_date"), rollup.key, "ingest_timestamp", "write_id")
 
     def has_write_log(self, rollup: TableSpec) -> bool:
         """Whether the folder holds a log of earlier writes to the roll-up."""
@@ -81,11 +83,14 @@ class Dataset:
         """The newest valid dictionary version; no row if there is none."""
         return active_dictionary(self.dictionaries(path))
 
-    def _kept(self, spec: TableSpec, *without: str) -> DataFrame:
+    def _writes_to(self, spec: TableSpec, log: str | None) -> list[DataFrame]:
         table = Warehouse(self.spark, self.folder).table(spec)
-        if not table.exists():
+        writes = [self.read(log)] if log and self.has(log) else []
+        if table.exists():
+            writes.append(table.read())
+        if not writes:
             raise FileNotFoundError(f"{self.folder} holds neither the table {spec.name} nor a log of writes to it")
-        return table.read().drop(*without)
+        return writes
 
     def _spread(self, rows: DataFrame, source: str) -> DataFrame:
         """Repartition only a source with too few pieces for the cores; a large table is never shuffled."""

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from commentlens.session import build_session
+from tests.support.awkward import fill_with_awkward_rows
 from tests.support.tables import TableFolder
 
 
@@ -48,6 +49,18 @@ def large(sample_root) -> str:
     return str(sample_root / "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> str:
+    folder = TableFolder(tmp_path_factory.mktemp("awkward"))
+    fill_with_awkward_rows(folder)
+    return folder.path
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    return TableFolder(tmp_path_factory.mktemp("empty")).path
+
+
 @pytest.fixture
 def tables(tmp_path) -> TableFolder:
     return TableFolder(tmp_path / "data")

@@ -2,69 +2,12 @@
 
 import pytest
 
-from commentlens.plans import (
-    audits,
-    audits_sql,
-    collector,
-    collector_sql,
-    dashboard,
-    dashboard_sql,
-    discovery,
-    discovery_sql,
-    enrichment,
-    enrichment_sql,
-    insights,
-    insights_sql,
-    reclassify,
-    reclassify_sql,
-    store,
-    store_sql,
-    topics,
-    topics_sql,
-)
-from commentlens.streaming import (
-    handover,
-    handover_sql,
-    ingest,
-    ingest_sql,
-    late,
-    late_sql,
-    processor,
-    processor_sql,
-    rollups,
-    rollups_sql,
-    views,
-    views_sql,
-)
-from tests.support.awkward import fill_with_awkward_rows
+from commentlens.plans import collector, collector_sql, enrichment, enrichment_sql, topics, topics_sql
+from commentlens.streaming import ingest, ingest_sql
 from tests.support.compare import assert_matches_sql
-from tests.support.tables import TableFolder
+from tests.support.statements import STATED_JOBS
 
-MODULES = [
-    (audits, audits_sql),
-    (collector, collector_sql),
-    (dashboard, dashboard_sql),
-    (discovery, discovery_sql),
-    (enrichment, enrichment_sql),
-    (insights, insights_sql),
-    (reclassify, reclassify_sql),
-    (store, store_sql),
-    (topics, topics_sql),
-    (handover, handover_sql),
-    (ingest, ingest_sql),
-    (late, late_sql),
-    (processor, processor_sql),
-    (rollups, rollups_sql),
-    (views, views_sql),
-]
-
-# A job's SQL has the job's name in capitals.
-FULLY_STATED = [
-    (getattr(jobs, name.lower()), sql, [])
-    for jobs, statements in MODULES
-    for name, sql in vars(statements).items()
-    if name.isupper() and getattr(getattr(jobs, name.lower(), None), "__module__", None) == jobs.__name__
-]
+FULLY_STATED = [(job, sql, []) for job, sql in STATED_JOBS.values()]
 # Jobs with columns whose exact value is free. Other tests check those columns.
 PARTLY_STATED = [
     (collector.publish_comments, collector_sql.PUBLISHED_VALUES, ["message"]),
@@ -74,14 +17,9 @@ PARTLY_STATED = [
 ]
 
 
-@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def folder(request, medium, tmp_path_factory) -> str:
-    if request.param == "sample":
-        return medium
-    tables = TableFolder(tmp_path_factory.mktemp(request.param))
-    if request.param == "awkward":
-        fill_with_awkward_rows(tables)
-    return tables.path
+@pytest.fixture(params=["medium", "awkward", "empty"])
+def folder(request) -> str:
+    return request.getfixturevalue(request.param)
 
 
 @pytest.mark.parametrize(
