@@ -22,14 +22,9 @@ def is_blank(text: Column | str) -> Column:
     return F.coalesce(trimmed(text), F.lit("")) == ""
 
 
-def comma_items(text: Column | str) -> Column:
-    """The trimmed, non-empty items of a comma-separated text, in order; none for null."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[^,\s](?:[^,]*[^,\s])?"), 0)
-
-
 def phrase_list(text: Column | str) -> Column:
-    """Comma-joined phrases as a lower-case array, with order and repeats kept."""
-    return comma_items(F.lower(text))
+    """The trimmed, lower-cased, non-empty items of a comma-joined text, with order and repeats kept; none for null."""
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[^,\s][^,]*(?<!\s)"), 0)
 
 
 def words(text: Column | str) -> Column:

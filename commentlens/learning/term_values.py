@@ -67,7 +67,7 @@ class BroadcastValues:
         factors = self._spark.sparkContext.broadcast(np.array([self._values[name] for name in names]))
 
         def partial_product(blocks: Iterator[Row]) -> Iterator[np.ndarray]:
-            products = np.zeros_like(factors.value)
+            products = np.zeros(factors.value.shape)
             for block in blocks:
                 rows, codes = (np.frombuffer(indices, np.int32).astype(np.intp) for indices in block[:2])
                 weights = np.frombuffer(block.weights)

@@ -22,9 +22,10 @@ def surviving_writes(writes: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def overwritten_comments(writes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``surviving_writes``, with the number of other comments that the survivor replaced as ``comments_lost``."""
-    lost = writes.groupBy(*key).agg((F.count_distinct("id") - 1).alias("comments_lost"))
-    return surviving_writes(writes, key).join(lost, list(key))
+    """As ``surviving_writes``, with the number of other comments that the survivor replaced as ``comments_lost``."""
+    per_comment = writes.groupBy(*key, "id").agg(F.count_distinct("uuid").alias("write_count"))
+    counts = per_comment.groupBy(*key).agg(*sums("write_count"), (F.count("*") - 1).alias("comments_lost"))
+    return latest_per_key(writes, key, "ingest_timestamp", "uuid").join(counts, list(key))
 
 
 def overwritten_groups(rollup: DataFrame, key: Sequence[str], counts: Sequence[str]) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from commentlens.operators.frames import union_all
 from commentlens.scratch import materialize
 
-LINKS_PER_TASK = 200_000
+LINKS_PER_TASK = 100_000
 STEPS_PER_WRITE = 5
 
 

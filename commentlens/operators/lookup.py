@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, MapType, StringType
 
 from commentlens.functions.batches import TextFunction
 from commentlens.operators.frames import with_column_once
-from commentlens.operators.joins import MAX_BROADCAST_BYTES, fits_broadcast
+from commentlens.operators.joins import MAX_BROADCAST_BYTES, fits_broadcast, join_skewed
 
 MAX_INLINE_ENTRIES = 100_000
 SHORT_ENTRY_BYTES = MAX_BROADCAST_BYTES // MAX_INLINE_ENTRIES
@@ -67,14 +67,11 @@ class WordList:
         if rows.isStreaming:
             raise ValueError("this word list is too large to travel with a stream; apply it inside foreachBatch")
         tagged = rows.withColumn("_words", words).withColumn("_digest", F.sha2(F.to_json("_words"), 256))
-        found = (
-            tagged.select("_digest", "_words")
-            .distinct()
-            .select("_digest", F.posexplode("_words").alias("_at", self._key))
-            .join(self._table.select(self._key, F.struct("*").alias("_entry")), self._key)
-            .groupBy("_digest")
-            .agg(F.sort_array(F.collect_list(F.struct("_at", "_entry")))["_entry"].alias(into))
-        )
+        distinct = tagged.select("_digest", "_words").distinct()
+        wanted = distinct.select("_digest", F.posexplode("_words").alias("_at", self._key))
+        entries = self._table.select(self._key, F.struct("*").alias("_entry"))
+        in_order = F.sort_array(F.collect_list(F.struct("_at", "_entry")))["_entry"]
+        found = join_skewed(wanted, entries, self._key, "_digest").groupBy("_digest").agg(in_order.alias(into))
         return tagged.join(found, "_digest", "left").select(*rows.columns, F.coalesce(into, F.array()).alias(into))
 
 

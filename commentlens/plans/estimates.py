@@ -28,4 +28,5 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_phrases(spark: SparkSession, data_dir: str, *, min_share: float = 0.002) -> DataFrame:
     """Find the commonest key phrases of each week in fixed memory, however large the vocabulary grows."""
-    return sketches.weekly_frequent_phrases(Dataset(spark, data_dir).comment_writes(), min_share)
+    data = Dataset(spark, data_dir)
+    return sketches.weekly_frequent_phrases(data.spread(data.comment_writes(), "stored_comments"), min_share)

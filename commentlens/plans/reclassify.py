@@ -131,12 +131,14 @@ def watch_topic_changes(
 ) -> DataFrame:
     """Catch up with all versions of the dictionary, rebuilding country sentiment for each new first topic.
 
-    The changes are listed in the report ``topic_changes``. In the result, ``file_id`` names the version
-    whose rebuild wrote the row last.
+    The changes are logged, and listed in the report ``topic_changes``. In the result, ``file_id`` names the
+    version whose rebuild wrote the row last.
     """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
     versions = data.dictionaries(dictionary_path)
     changes = warehouse.publish("topic_changes", topic_changes(versions))
+    for file_id, previous_topic, new_topic, _ in sorted(changes.collect()):
+        log.info("version %d changes the topic from %r to %r", file_id, previous_topic, new_topic)
     rows = sentiment_after_changes(data.current_comments(), versions, changes)
     table = warehouse.table(COUNTRY_SENTIMENT.with_columns("file_id bigint"))
     table.upsert(rows.withColumn("ingest_timestamp", F.current_timestamp()))

@@ -1,11 +1,12 @@
 """Intermediate results on shared storage, where they outlive the loss of any executor."""
 
-import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from commentlens.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -29,7 +30,7 @@ def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every machine of the cluster can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="commentlens-"))
     return context.getCheckpointDir()

@@ -1,5 +1,7 @@
 """The Spark session that the command line uses. The jobs also run on any session of your own."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -11,8 +13,35 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For streaming state that may outgrow memory: it lives on disk, and each batch saves only what it changed.
+STATE_STORE = "spark.sql.streaming.stateStore"
+LARGE_STATE_SETTINGS = {
+    f"{STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """A session with the default settings and then ``settings``; the master defaults to that of spark-submit."""
+    """A session with the default settings and then ``settings``; the master defaults to that of spark-submit.
+
+    Unless told otherwise, one machine shuffles into one partition per core, and a cluster keeps state on disk.
+    """
     builder = SparkSession.builder.appName("commentlens").config(map=DEFAULT_SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    one_partition_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    fill_in_settings(spark, one_partition_per_core if is_local(spark) else LARGE_STATE_SETTINGS)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one JVM."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
+def fill_in_settings(spark: SparkSession, settings: dict[str, str]) -> list[str]:
+    """Apply those settings that the session doesn't have yet, and return their keys."""
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, settings[key])
+    return missing

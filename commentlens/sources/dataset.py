@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from commentlens.operators.dictionaries import active_dictionary, valid_dictionaries
 from commentlens.operators.frames import union_all
 from commentlens.operators.ranking import latest_per_key
-from commentlens.sources.catalog import COMMENTS, WRITE_LOGS
+from commentlens.sources.catalog import COMMENTS, CURRENT_COMMENTS, WRITE_LOGS
 from commentlens.sources.files import Files
 from commentlens.sources.schemas import INPUT_SCHEMAS
 from commentlens.sources.streams import BROKER_SCHEME, is_lines, message_stream, parquet_stream
@@ -45,7 +46,11 @@ class Dataset:
 
     def read_spread(self, name: str) -> DataFrame:
         """An input table that is about to get heavy work on every row, spread over all cores."""
-        return self._spread(self.read(name), self.path(name))
+        return self.spread(self.read(name), name)
+
+    def spread(self, rows: DataFrame, name: str) -> DataFrame:
+        """Rows that were read from an input table, spread over all cores if the table has too few pieces."""
+        return self._spread(rows, self.path(name)) if self.has(name) else rows
 
     def stream(self, name: str, max_files: int | None = None) -> DataFrame:
         """An input table as a stream."""
@@ -61,7 +66,12 @@ class Dataset:
         return union_all(self._writes_to(COMMENTS, "stored_comments")).drop("msg_offset", "event_date")
 
     def current_comments(self) -> DataFrame:
-        """The latest stored row of each comment."""
+        """The latest stored row of each comment.
+
+        If the folder keeps the table ``current_comments``, that is read as it stands, without a shuffle.
+        """
+        if (table := Warehouse(self.spark, self.folder).table(CURRENT_COMMENTS)).has_writes():
+            return table.read().drop("event_date")
         return latest_per_key(self.comment_writes(), ["id"], "ingest_timestamp", "uuid")
 
     def current_rollup(self, rollup: TableSpec) -> DataFrame:
@@ -103,5 +113,6 @@ class Dataset:
         at_most = max(files, size // MIN_SPLIT_BYTES)
         at_least = at_most if is_lines(source) else max(files, size // ROW_GROUP_BYTES)
         if at_least <= cores / 2 < at_most:
-            at_least = self.spark.read.parquet(source).select(F.spark_partition_id()).distinct().count()
+            bare_rows = self.spark.read.schema(StructType()).parquet(source)
+            at_least = bare_rows.select(F.spark_partition_id()).distinct().count()
         return at_least > cores / 2

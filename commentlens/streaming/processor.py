@@ -149,6 +149,7 @@ def collector_to_dashboard(
     """Take the collector's sightings through the whole live path, to the dashboard's headline figures.
 
     They are published as JSON lines and worked off by the processor, and the figures come from its tables.
+    Like a restart of the collector, a second run into the same folder sends all sightings again.
     """
     warehouse = Warehouse(spark, output_dir)
     folder = warehouse.folder

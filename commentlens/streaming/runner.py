@@ -1,25 +1,18 @@
 """Starting the streaming queries of a job, and waiting for them."""
 
 import logging
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from commentlens.operators.frames import cached
 from commentlens.operators.lateness import REFRESH_SECONDS
+from commentlens.session import LARGE_STATE_SETTINGS, fill_in_settings
 from commentlens.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# For state that no watermark ever clears: it lives on disk, and each batch saves only what it changed.
-STATE_STORE = "spark.sql.streaming.stateStore"
-GROWING_STATE_SETTINGS = {
-    f"{STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-}
 POLL_SECONDS = 1
 
 BatchWriter = Callable[[DataFrame, int], None]
@@ -63,9 +56,17 @@ class StreamRun:
         return self.on_new_rows(name, aggregates, write_if_any)
 
     def on_updates(self, name: str, aggregates: DataFrame, write: BatchWriter) -> "StreamRun":
-        """Start a query that passes the groups that each batch changed to ``write``. They are never closed."""
-        with _unless_set(self._spark, GROWING_STATE_SETTINGS):
+        """Start a query that passes the groups that each batch changed to ``write``.
+
+        No watermark ever closes these groups, so their state goes to disk unless the session chose a store.
+        """
+        filled_in = fill_in_settings(self._spark, LARGE_STATE_SETTINGS)
+        try:
             return self.start(name, aggregates.writeStream.outputMode("update").foreachBatch(write))
+        finally:
+            # A query copies the session's settings when it starts, so the caller's session can have its own back.
+            for key in filled_in:
+                self._spark.conf.unset(key)
 
     def wait(self) -> None:
         """Block until all queries have ended. The first failure stops the others and is raised."""
@@ -83,16 +84,3 @@ class StreamRun:
             operators = [operator for batch in query.recentProgress for operator in batch.stateOperators]
             if dropped := sum(operator.numRowsDroppedByWatermark for operator in operators):
                 log.warning("%s dropped late arrivals for %d groups that were already closed", name, dropped)
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in settings that the session lacks. A query copies them when it starts, so they are needed only then."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)

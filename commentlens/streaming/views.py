@@ -104,7 +104,8 @@ def stream_trending_phrases(
         contested = rivals.withColumn("changed", F.max("changed").over(Window.partitionBy(*day))).where("changed")
         table.upsert(leaders(latest_per_key(contested, [*day, "phrase"], "comment_count")))
 
-    writes = Dataset(spark, data_dir).stream("stored_comments", max_files)
+    data = Dataset(spark, data_dir)
+    writes = data.spread(data.stream("stored_comments", max_files), "stored_comments")
     mentions = writes.select(
         "country",
         utc_date("api_timestamp").alias("event_date"),

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commentlens.operators import joins, lookup, ranking
-from commentlens.plans import dashboard, enrichment, store
+from commentlens.plans import dashboard, enrichment, store, topics
 from commentlens.scratch import CHECKPOINT_SETTING, scratch_folder
 from commentlens.sources.catalog import COUNTRY_SENTIMENT
 from commentlens.sources.dataset import Dataset
 from commentlens.sources.warehouse import Warehouse
 from tests.support.compare import assert_matches_sql
 from tests.support.statements import STATED_JOBS
+from tests.support.tables import stored
 
 
 @pytest.fixture
@@ -53,6 +54,14 @@ def test_texts_of_a_table_with_enough_files_are_never_shuffled(spark, tables, pl
     assert "Exchange" not in explained and "ReadSchema: struct<fetch_id:bigint,body:string>" in explained
 
 
+def test_compacted_comments_are_read_without_a_shuffle(spark, tables, plan):
+    tables.add_dictionary()
+    tables.add("stored_comments", [stored(1, "bus"), stored(2, "derby", id="c1")])
+    store.compact_comment_store(spark, tables.path, output_dir=tables.path)
+    labelled = topics.match_distinct_topics(spark, tables.path)
+    assert "Exchange" not in plan(labelled) and labelled.collect() == [("c1", "Football", ["derby"], 1)]
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from commentlens.plans import dashboard, reclassify
+from commentlens.session import LARGE_STATE_SETTINGS
 from commentlens.sources import table as table_module
 from commentlens.sources.catalog import COMMENTS, COUNTRY_SENTIMENT, DISTINCT_COMMENTS, QUARANTINE, TOPIC_SUMMARY
 from commentlens.sources.dataset import Dataset
@@ -96,7 +97,7 @@ def test_a_comment_is_passed_on_only_once(spark, tables, output_dir):
     ingest.stream_dedupe_comments(spark, tables.path, output_dir=output_dir)
     ever_written = spark.read.parquet(f"{output_dir}/{DISTINCT_COMMENTS.name}").select("id", "body")
     assert sorted(ever_written.collect()) == [("a", "first"), ("b", "good")]
-    assert all(spark.conf.get(key, None) is None for key in runner.GROWING_STATE_SETTINGS)
+    assert all(spark.conf.get(key, None) is None for key in LARGE_STATE_SETTINGS)
 
 
 @pytest.mark.parametrize(
