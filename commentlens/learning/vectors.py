@@ -15,8 +15,10 @@ from commentlens.operators.ranking import top_per_group
 DIMENSIONS = tuple(f"dimension_{number}" for number in range(32))
 # One pass leaves the vectors noisy; a third starts to blur neighbouring topics.
 PASSES = 2
-# A phrase's mean is shrunk as if it also occurred in this many comments of no particular company.
-PRIOR_COMMENTS = 30
+# A phrase's mean is shrunk as if it also occurred in this share of all comments, in no particular company.
+# A fixed number would let the phrases of any much-copied comment pass for a theme in a large history.
+PRIOR_SHARE = 0.001
+MIN_PRIOR = 30
 
 
 def phrase_vectors(comments: DataFrame, min_comments: int) -> DataFrame:
@@ -28,16 +30,17 @@ def phrase_vectors(comments: DataFrame, min_comments: int) -> DataFrame:
         .agg(comment_count(), F.sum("weight").alias("own_weight"))
         .where(F.col("comment_count") >= min_comments)
     )
+    prior = max(round(PRIOR_SHARE * comments.count()), MIN_PRIOR)
     # A common phrase says little about its company, so its signs are scaled down.
     signs = [
-        f"(2 * getbit(xxhash64(term), {bit}) - 1) / sqrt(comment_count + {PRIOR_COMMENTS}) AS {name}"
+        f"(2 * getbit(xxhash64(term), {bit}) - 1) / sqrt(comment_count + {prior}) AS {name}"
         for bit, name in enumerate(DIMENSIONS)
     ]
     with term_values(weighted, common.selectExpr("*", *signs)) as phrases:
         [mentions] = phrases.totals(phrases["comment_count"])
         for _ in range(PASSES if mentions else 0):
             _centre(phrases, mentions)
-            _smooth(phrases)
+            _smooth(phrases, prior)
         vectors = phrases.to_frame()
     return vectors.select(F.col("term").alias("phrase"), "comment_count", F.array(*DIMENSIONS).alias("vector"))
 
@@ -72,8 +75,8 @@ def _centre(phrases: TermValues, mentions: float) -> None:
     phrases.update({name: phrases[name] - total / mentions for name, total in zip(DIMENSIONS, totals)})
 
 
-def _smooth(phrases: TermValues) -> None:
+def _smooth(phrases: TermValues, prior: int) -> None:
     """The product counts each phrase among its own company, so its own part is taken out again."""
-    own_weight, shrinkage = phrases["own_weight"], phrases["comment_count"] + PRIOR_COMMENTS
+    own_weight, shrinkage = phrases["own_weight"], phrases["comment_count"] + prior
     company = zip(DIMENSIONS, phrases.multiply(DIMENSIONS))
     phrases.update({name: (total - phrases[name] * own_weight) / shrinkage for name, total in company})

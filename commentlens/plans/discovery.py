@@ -1,11 +1,12 @@
 """Finding topics and their keywords."""
 
 from collections.abc import Callable
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from commentlens.functions.clock import instant
 from commentlens.functions.measures import CLASS_COUNTS, class_shares
 from commentlens.functions.text import is_blank, phrase_list
 from commentlens.operators import graph, phrase_stats
@@ -31,7 +32,9 @@ def hot_topics(
     spark: SparkSession, data_dir: str, *, recent_start: datetime = RECENT_START, days: int = 7, limit: int = HOT_TOPICS
 ) -> DataFrame:
     """Suggest one-word topics: those whose share of comments grew most in the recent week."""
-    return phrase_stats.rising_words(_phrased(Dataset(spark, data_dir)), recent_start, days, limit).drop("phrase")
+    is_compared = F.col("api_timestamp") >= instant(recent_start - timedelta(days=days))
+    comments = phrase_stats.with_phrase_set(Dataset(spark, data_dir).current_comments(is_compared))
+    return phrase_stats.rising_words(comments, recent_start, days, limit).drop("phrase")
 
 
 def expand_topic_keywords(

@@ -54,7 +54,7 @@ def sentiment_drivers(spark: SparkSession, data_dir: str, *, limit: int = 10) ->
 def extreme_comments(spark: SparkSession, data_dir: str, *, limit: int = 5) -> DataFrame:
     """List the most positive and the most negative comments of every topic and country."""
     data = Dataset(spark, data_dir)
-    polar = data.current_comments().withColumn("direction", sentiment_class()).where(F.col("direction") != "neutral")
+    polar = data.current_comments(sentiment_class() != "neutral").withColumn("direction", sentiment_class())
     group, strongest_first = ["topic", "country", "direction"], [F.abs("sentiment_score").desc(), "id"]
     best = top_per_group(match_distinct(polar, data.active_dictionary()), group, strongest_first, limit, "comment_rank")
     return best.select(*group, "comment_rank", "id", "sentiment_score", "body", "permalink")

@@ -47,6 +47,8 @@ COMMENTS = TableSpec(
     sort=NEWEST_FIRST,
     self_compacting=True,
 )
+# The stream processor's log of all its messages, enriched. It is no keyed table, but a Parquet stream sink.
+ENRICHED_MESSAGES = "enriched_messages"
 CURRENT_COMMENTS = TableSpec("current_comments", STORED_COMMENT, ("id",), daily=True, sort=NEWEST_FIRST)
 QUARANTINE = TableSpec(
     "quarantine", "msg_offset bigint, received_at timestamp, payload binary, status string", ("msg_offset", "payload")

@@ -1,13 +1,15 @@
 """The input folder of a job."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from commentlens.functions.identity import message_uuid
 from commentlens.operators.dictionaries import active_dictionary, valid_dictionaries
 from commentlens.operators.frames import union_all
+from commentlens.operators.messages import accepted
 from commentlens.operators.ranking import latest_per_key
-from commentlens.sources.catalog import COMMENTS, CURRENT_COMMENTS, WRITE_LOGS
+from commentlens.sources.catalog import COMMENTS, CURRENT_COMMENTS, ENRICHED_MESSAGES, WRITE_LOGS
 from commentlens.sources.files import Files
 from commentlens.sources.schemas import INPUT_SCHEMAS
 from commentlens.sources.streams import BROKER_SCHEME, is_lines, message_stream, parquet_stream
@@ -23,14 +25,15 @@ ROW_GROUP_BYTES = 128 * 2**20
 class Dataset:
     """A folder in which each input table is a Parquet file or folder called ``NAME.parquet``.
 
-    Comments and roll-ups come from its logs of writes, from the tables that the stream processor keeps in
-    the same folder, or from both together.
+    Comments and roll-ups come from its logs of writes, from what the stream processor keeps in the same
+    folder, or from both together.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._files = Files(spark)
+        self._kept = Warehouse(spark, self.folder)
 
     def path(self, name: str) -> str:
         """The location of an input table."""
@@ -63,20 +66,24 @@ class Dataset:
 
     def comment_writes(self) -> DataFrame:
         """Every write to the comment store."""
-        return union_all(self._writes_to(COMMENTS, "stored_comments")).drop("msg_offset", "event_date")
+        return self._with_log(COMMENTS, self._streamed_comments(), "stored_comments")
 
-    def current_comments(self) -> DataFrame:
-        """The latest stored row of each comment.
+    def current_comments(self, wanted: Column | None = None) -> DataFrame:
+        """The latest stored row of each comment; all of them, or only those for which ``wanted`` holds.
 
-        If the folder keeps the table ``current_comments``, that is read as it stands, without a shuffle.
+        An unwanted write can still replace a wanted one, so it is shuffled too, but without its texts. If the
+        folder keeps the table ``current_comments``, that is read as it stands, without any shuffle.
         """
-        if (table := Warehouse(self.spark, self.folder).table(CURRENT_COMMENTS)).has_writes():
-            return table.read().drop("event_date")
-        return latest_per_key(self.comment_writes(), ["id"], "ingest_timestamp", "uuid")
+        wanted = F.lit(True) if wanted is None else wanted
+        if (table := self._kept.table(CURRENT_COMMENTS)).has_writes():
+            return table.read().drop("event_date").where(wanted)
+        writes = self.comment_writes().withColumns({text: F.when(wanted, F.col(text)) for text in ("body", "keywords")})
+        return latest_per_key(writes, ["id"], "ingest_timestamp", "uuid").where(wanted)
 
     def current_rollup(self, rollup: TableSpec) -> DataFrame:
         """The latest write of each group of a roll-up."""
-        writes = union_all(self._writes_to(rollup, WRITE_LOGS.get(rollup)))
+        table = self._kept.table(rollup)
+        writes = self._with_log(rollup, table.read() if table.exists() else None, WRITE_LOGS.get(rollup))
         if not self.has_write_log(rollup):
             return writes
         return latest_per_key(writes.drop("event_date"), rollup.key, "ingest_timestamp", "write_id")
@@ -93,14 +100,21 @@ class Dataset:
         """The newest valid dictionary version; no row if there is none."""
         return active_dictionary(self.dictionaries(path))
 
-    def _writes_to(self, spec: TableSpec, log: str | None) -> list[DataFrame]:
-        table = Warehouse(self.spark, self.folder).table(spec)
-        writes = [self.read(log)] if log and self.has(log) else []
-        if table.exists():
-            writes.append(table.read())
-        if not writes:
+    def _streamed_comments(self) -> DataFrame | None:
+        """From the processor's log if there is one: the table ``comments`` keeps only one comment per time bucket."""
+        if self._files.exists(log := self._kept.path(ENRICHED_MESSAGES)):
+            messages = self.spark.read.schema(f"{COMMENTS.schema}, status string, received_at timestamp").parquet(log)
+            writes = accepted(messages).withColumns({"uuid": message_uuid(), "ingest_timestamp": F.col("received_at")})
+            return writes.drop("msg_offset", "received_at")
+        table = self._kept.table(COMMENTS)
+        return table.read().drop("msg_offset", "event_date") if table.exists() else None
+
+    def _with_log(self, spec: TableSpec, kept: DataFrame | None, log: str | None) -> DataFrame:
+        if log and self.has(log):
+            return self.read(log) if kept is None else union_all([self.read(log), kept])
+        if kept is None:
             raise FileNotFoundError(f"{self.folder} holds neither the table {spec.name} nor a log of writes to it")
-        return writes
+        return kept
 
     def _spread(self, rows: DataFrame, source: str) -> DataFrame:
         """Repartition only a source with too few pieces for the cores; a large table is never shuffled."""

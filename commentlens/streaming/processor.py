@@ -24,15 +24,13 @@ from commentlens.operators.matching import match_all
 from commentlens.operators.messages import accepted, decode_messages, rejected, without_accepted_payloads
 from commentlens.operators.ranking import latest_per_key
 from commentlens.plans import collector, dashboard
-from commentlens.sources.catalog import COMMENTS, QUARANTINE, ROLLUPS
+from commentlens.sources.catalog import COMMENTS, ENRICHED_MESSAGES, QUARANTINE, ROLLUPS
 from commentlens.sources.dataset import Dataset
 from commentlens.sources.warehouse import Warehouse
 from commentlens.streaming.ingest import stamped
 from commentlens.streaming.rollups import store_closed_groups, with_allowance
 from commentlens.streaming.runner import StreamRun
 
-ENRICHED_MESSAGES = "enriched_messages"
-
 
 class StreamProcessor:
     """The processor's queries over one source, dictionary, output folder and progress folder."""

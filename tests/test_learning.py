@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from commentlens.learning.vectors import phrase_vectors
 from commentlens.operators import joins
@@ -129,6 +130,18 @@ def test_themes_separate_the_dictionarys_topics_and_are_repeatable(spark, large,
     assert sorted(models.learned_topic_model(spark, large).collect()) == rows
 
 
+def test_themes_are_still_found_when_every_comment_has_many_copies(spark, large, tables, output_dir):
+    data = Dataset(spark, large)
+    copies = data.current_comments().drop("body").withColumn("copy", F.explode(F.lit(list(range(20)))))
+    copies = copies.withColumns({column: F.concat_ws("-", column, "copy") for column in ("id", "uuid")})
+    copies.write.mode("append").parquet(f"{tables.path}/stored_comments.parquet")
+    data.read("topic_files").write.mode("append").parquet(f"{tables.path}/topic_files.parquet")
+
+    themed = models.learned_topic_model(spark, tables.path, output_dir=output_dir)
+    sizes = [row["count"] for row in themed.groupBy("dictionary_topic").count().dropna().collect()]
+    assert Warehouse(spark, output_dir).report("theme_purity").first().purity > max(sizes) / sum(sizes) + 0.4
+
+
 def test_too_little_history_is_no_error(spark, tables):
     tables.add_dictionary()
     tables.add("stored_comments", [stored(1, "bus", api_timestamp=HELD_OUT), stored(2, " , ", None)])

@@ -165,6 +165,15 @@ def test_a_running_processor_feeds_the_dashboard_and_a_rebuild(spark, tables, tm
     assert dashboard.panel_sentiment_share(spark, tables.path, topic="Weather").collect() == [("Ostrevia", 50, 50, 0)]
 
 
+def test_a_rebuild_also_counts_the_comments_that_the_live_table_overwrote(spark, tables):
+    tables.add_dictionary()
+    tables.add("comment_messages", [message(1, "bus"), message(2, "bus"), message(3, "bus", received=5, id="c1")])
+    processor.run_stream_processor(spark, tables.path, output_dir=tables.path)
+    assert Warehouse(spark, tables.path).table(COMMENTS).read().count() == 1
+    [rebuilt] = reclassify.reclassify_topic_comment_summary(spark, tables.path).collect()
+    assert rebuilt.comment_count == 2
+
+
 def test_a_new_dictionary_is_picked_up_between_two_batches_of_one_run(spark, tables, monkeypatch):
     tables.add_dictionary({"Transit": ["bus"]})
     tables.add("comment_messages", [message(1, "bus", received=10)])
