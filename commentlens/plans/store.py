@@ -8,7 +8,7 @@ from commentlens.functions.identity import message_uuid
 from commentlens.functions.measures import CLASS_COUNTS, CLASS_TOTALS, comment_count, sentiment_class
 from commentlens.operators.consistency import surviving_writes, with_expired_flag
 from commentlens.operators.enrich import enrich, with_sentiment
-from commentlens.operators.frames import cached
+from commentlens.operators.frames import cached, union_all
 from commentlens.operators.messages import accepted, decode_messages, rejected, without_accepted_payloads
 from commentlens.operators.ranking import latest_per_key, top_per_group
 from commentlens.operators.rollups import as_summary
@@ -42,19 +42,20 @@ def merge_new_comments(spark: SparkSession, data_dir: str, *, output_dir: str |
     """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
     table, quarantine = warehouse.table(CURRENT_COMMENTS), warehouse.table(QUARANTINE)
-    is_new, is_newer = F.col("stored_at").isNull(), F.col("ingest_timestamp") > F.col("stored_at")
-
     with cached(without_accepted_payloads(decode_messages(data.read_spread("comment_messages")))) as decoded:
         preparations = [lambda: table.start_with(data.current_comments()), lambda: quarantine.upsert(rejected(decoded))]
         run_together(spark, preparations)
-        stored = table.read().select("id", F.col("ingest_timestamp").alias("stored_at"))
-        messages = accepted(decoded).withColumnRenamed("received_at", "ingest_timestamp")
-        changed = latest_per_key(messages, ["id"], "msg_offset").join(stored, "id", "left").where(is_new | is_newer)
-        table.upsert(enrich(changed, data.read).withColumn("uuid", message_uuid()))
-
-    action = F.when(is_new, "inserted").when(is_newer, "updated").otherwise("kept")
+        before = table.read()
+        stored = before.select("id", F.col("ingest_timestamp").alias("stored_at"))
+        latest = latest_per_key(accepted(decoded), ["id"], "msg_offset").join(stored, "id", "left")
+        changed = enrich(latest.where("stored_at IS NULL OR received_at > stored_at"), data.read)
+        written = table.upsert(changed.withColumns({"uuid": message_uuid(), "ingest_timestamp": F.col("received_at")}))
+
+    action = F.when(F.isnull("stored_at"), "inserted").otherwise("updated")
+    merged = written.join(stored, "id", "left").withColumn("merge_action", action)
+    kept = before.join(written, "id", "left_anti").withColumn("merge_action", F.lit("kept"))
     shown = ["subreddit", "body", "upvotes", "api_timestamp", "ingest_timestamp", "sentiment_score", "keywords"]
-    return table.read().join(stored, "id", "left").select("id", action.alias("merge_action"), *shown, "country")
+    return union_all([merged, kept]).select("id", "merge_action", *shown, "country")
 
 
 def rescore_history(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -18,6 +18,13 @@ def _rollup(name: str, dimensions: tuple[str, ...], figures: str, precedence: tu
     return TableSpec(name, schema, key, precedence, daily=True, sort=key, self_compacting=True)
 
 
+def _batch_log(name: str, dimensions: tuple[str, ...]) -> TableSpec:
+    """What each batch of a stream found for each day, whose start is the ``api_timestamp``."""
+    columns = ", ".join(f"{dimension} string" for dimension in dimensions)
+    schema = f"{columns}, api_timestamp timestamp, batch_id bigint"
+    return TableSpec(name, schema, (*dimensions, "api_timestamp", "batch_id"), daily=True, self_compacting=True)
+
+
 # The four roll-ups behind the dashboard.
 COUNTRY_SENTIMENT = _rollup("country_sentiment", ("country", "topic"), SENTIMENT_FIGURES)
 COUNTRY_SUMMARY = _rollup(
@@ -93,6 +100,8 @@ SLIDING_SENTIMENT = TableSpec(
     ("country", "window_start"),
     self_compacting=True,
 )
+SEEN_KEYWORDS = _batch_log("seen_keywords", ("country", "id", "keywords"))
+PHRASE_GAINS = _batch_log("phrase_gains", ("country", "phrase")).with_columns("comment_count bigint")
 TRENDING_PHRASES = TableSpec(
     "trending_phrases",
     "country string, event_date date, phrase_rank int, phrase string, comment_count bigint",

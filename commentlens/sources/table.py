@@ -111,7 +111,7 @@ class Table:
         self._files.make_folder(f"{self.path}/{name}")
         snapshots, upserts = self._live_writes(before=name)
         rows = self._resolved(snapshots, upserts)
-        self._write(name, on_days_of(rows, self._read_upserts(upserts)) if self.spec.has_separate_days else rows)
+        self._write(name, rows.where(on_days_of(self._read_upserts(upserts))) if self.spec.has_separate_days else rows)
         return len(upserts)
 
     def _resolved(self, snapshots: list[str], upserts: list[str]) -> DataFrame:
@@ -184,10 +184,9 @@ class Table:
         return rows.withColumn("event_date", utc_date("api_timestamp")) if self.spec.daily else rows
 
 
-def on_days_of(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """The rows whose ``event_date`` one of the others has too, by a filter that skips the remaining days' folders."""
-    days = [row.event_date for row in others.select("event_date").distinct().collect()]
-    return rows.where(F.col("event_date").isin(days))
+def on_days_of(rows: DataFrame) -> Column:
+    """A filter for the dates that the rows have as ``event_date``. It skips the folders of all other days."""
+    return F.col("event_date").isin([row.event_date for row in rows.select("event_date").distinct().collect()])
 
 
 def _ordering(columns: tuple[str, ...]) -> list[Column]:

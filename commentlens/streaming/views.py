@@ -3,18 +3,19 @@
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentlens.functions.clock import utc_date
+from commentlens.functions.clock import DAY, floor_time
 from commentlens.functions.measures import class_counts, comment_count, mean_score, sums
 from commentlens.functions.text import phrase_list
-from commentlens.operators.frames import union_all
 from commentlens.operators.ranking import latest_per_key, top_per_group
 from commentlens.sources.catalog import (
     DAILY_KEYWORD_FREQUENCIES,
     KEYWORD_FREQUENCIES,
     LATEST_KEYWORD_WRITES,
+    PHRASE_GAINS,
+    SEEN_KEYWORDS,
     SLIDING_SENTIMENT,
     TRENDING_PHRASES,
 )
@@ -45,7 +46,7 @@ def stream_rollup_upsert(
     def write(batch: DataFrame, _: int) -> None:
         written = latest.upsert(latest_per_key(batch, latest.spec.key, "ingest_timestamp", "write_id"))
         touched = written.select(*series).distinct()
-        writes = on_days_of(latest.read(), written).join(touched, series, "left_semi")
+        writes = latest.read().where(on_days_of(written)).join(touched, series, "left_semi")
         parts = writes.selectExpr("*", "comment_count AS frequency", "1 AS bucket_count", "api_timestamp AS last_time")
         subtotals = daily.upsert(parts.groupBy(*series, "event_date").agg(*totals))
         frequencies.upsert(daily.read().join(subtotals, series, "left_semi").groupBy(*series).agg(*totals))
@@ -70,7 +71,7 @@ def stream_sliding_sentiment(
     table = warehouse.table(SLIDING_SENTIMENT)
     writes = Dataset(spark, data_dir).stream("stored_comments", max_files)
     windows = (
-        distinct_rows(writes.select("uuid", "country", "api_timestamp", "sentiment_score"))
+        _distinct_rows(writes.select("uuid", "country", "api_timestamp", "sentiment_score"))
         .groupBy("country", F.window("api_timestamp", length, slide))
         .agg(comment_count(), *class_counts(), mean_score())
         .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
@@ -90,34 +91,42 @@ def stream_trending_phrases(
 ) -> DataFrame:
     """Keep ``trending_phrases`` current: the commonest key phrases of each country and day.
 
-    Counts only grow, so a day's new leaders are among its old leaders and the phrases that a batch changed.
+    Counts only grow, so a day's new leaders are among its old leaders and the phrases that a batch added to.
+    What has been counted is kept in tables by day, not in the stream's state, which would have to hold every
+    phrase of every comment for good. A batch filters only its own days, by its own ids and phrases.
     """
-    warehouse = Warehouse(spark, output_dir)
-    table = warehouse.table(TRENDING_PHRASES)
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
+    seen, gains, ranking = (warehouse.table(spec) for spec in (SEEN_KEYWORDS, PHRASE_GAINS, TRENDING_PHRASES))
     day = ["country", "event_date"]
+    comment, phrase = [*day, "id"], [*day, "phrase"]
 
-    def leaders(counts: DataFrame) -> DataFrame:
-        return top_per_group(counts, day, [F.desc("comment_count"), "phrase"], limit, "phrase_rank")
-
-    def write(changed: DataFrame, _: int) -> None:
-        rivals = union_all([leaders(changed).withColumn("changed", F.lit(True)), table.read()])
-        contested = rivals.withColumn("changed", F.max("changed").over(Window.partitionBy(*day))).where("changed")
-        table.upsert(leaders(latest_per_key(contested, [*day, "phrase"], "comment_count")))
-
-    data = Dataset(spark, data_dir)
-    writes = data.spread(data.stream("stored_comments", max_files), "stored_comments")
-    mentions = writes.select(
-        "country",
-        utc_date("api_timestamp").alias("event_date"),
-        F.explode(F.array_distinct(phrase_list("keywords"))).alias("phrase"),
-        "id",
-    )
-    counts = distinct_rows(mentions).groupBy(*day, "phrase").agg(comment_count())
-    StreamRun(warehouse, continuous).on_updates(TRENDING_PHRASES.name, counts, write).wait()
-    return table.read()
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = seen.upsert(batch.distinct().withColumn("batch_id", F.lit(batch_id)))
+        own_days = on_days_of(fresh)
+        earlier = seen.read().where(own_days & (F.col("batch_id") < batch_id))
+        returning = earlier.join(fresh.select(*comment).distinct(), comment, "left_semi")
+        gained = gains.upsert(_first_mentions(fresh.unionByName(returning)).where(F.col("batch_id") == batch_id))
+
+        rivals = gained.select(*phrase).union(ranking.read().where(own_days).select(*phrase))
+        counts = gains.read().where(own_days).join(rivals, phrase, "left_semi")
+        totals = counts.groupBy(*phrase).agg(*sums("comment_count"))
+        ranking.upsert(top_per_group(totals, day, [F.desc("comment_count"), "phrase"], limit, "phrase_rank"))
+
+    writes = data.stream("stored_comments", max_files)
+    by_day = writes.select("country", floor_time("api_timestamp", DAY).alias("api_timestamp"), "id", "keywords")
+    StreamRun(warehouse, continuous).on_new_rows(TRENDING_PHRASES.name, by_day, write).wait()
+    return ranking.read()
+
+
+def _first_mentions(seen: DataFrame) -> DataFrame:
+    """Per country, day, ``phrase`` and ``batch_id``, how many comments had the phrase for the first time."""
+    group = ["country", "api_timestamp", "phrase"]
+    mentions = seen.withColumn("phrase", F.explode(phrase_list("keywords")))
+    firsts = mentions.groupBy(*group, "id").agg(F.min("batch_id").alias("batch_id"))
+    return firsts.groupBy(*group, "batch_id").agg(comment_count())
 
 
-def distinct_rows(stream: DataFrame) -> DataFrame:
+def _distinct_rows(stream: DataFrame) -> DataFrame:
     """The rows that the stream has never delivered before.
 
     Unlike its batch form, ``dropDuplicates`` on a stream doesn't thin the rows out before it shuffles them.
