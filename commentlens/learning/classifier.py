@@ -43,7 +43,8 @@ def predict(model: DataFrame, rows: DataFrame) -> DataFrame:
         return (F.log(F.when(F.col("term") == CONSTANT_TERM, count).otherwise(smoothed)) * RESOLUTION).cast("long")
 
     evidence = {f"evidence_{number}": evidence_for(label) for number, label in enumerate(labels)}
-    weighed = join_skewed(_mentions(rows), model.withColumns(evidence).select("term", *evidence), "term", "id")
+    weights = model.withColumns(evidence).select("term", "examples", *evidence)
+    weighed = join_skewed(_mentions(rows), weights, "term", frequency="examples")
     totals = weighed.groupBy("id", "label").agg(F.array(*map(F.sum, evidence)).alias("totals"))
     best = F.array_max("totals")
     predicted = F.element_at(F.lit(labels), F.array_position("totals", best).cast("int"))

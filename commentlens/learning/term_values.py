@@ -107,7 +107,7 @@ class JoinedValues:
     def multiply(self, names: Sequence[str]) -> list[Column]:
         """The product of each named column with the co-occurrence matrix, for use until the next update."""
         mentions = self._comments.select("id", F.explode("terms").alias("term"))
-        valued = join_skewed(mentions, self._values.select("term", *names), "term", spread_by="id")
+        valued = join_skewed(mentions, self._values.select("term", "comment_count", *names), "term", "comment_count")
         summed = self._comments.join(valued.groupBy("id").agg(*sums(*names)), "id")
         credits = [F.sum(F.col(name) * F.col("weight")).alias(f"{name}_product") for name in names]
         products = summed.withColumn("term", F.explode("terms")).groupBy("term").agg(*credits)
@@ -124,7 +124,10 @@ TermValues = BroadcastValues | JoinedValues
 
 @contextmanager
 def term_values(comments: DataFrame, table: DataFrame) -> Iterator[TermValues]:
-    """Work on a table with one row per ``term``. The stored comments have ``id``, distinct ``terms`` and ``weight``."""
+    """Work on a table of ``term``, ``comment_count`` and further numbers.
+
+    The comments must be stored, and have an ``id``, distinct ``terms`` and a ``weight``.
+    """
     table = materialize(table, "term-values")
     if not fits_broadcast(table):
         yield JoinedValues(comments, table)

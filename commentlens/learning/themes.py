@@ -39,7 +39,7 @@ def comment_themes(comments: DataFrame, themes: DataFrame) -> DataFrame:
     sizes = dict(themes.groupBy("theme").sum("comment_count").collect()) or {0: 0}
     numbers = sorted(sizes)
     by_id = comments.repartition("id")
-    mentions = join_skewed(by_id.select("id", F.explode("phrases").alias("phrase")), themes, "phrase", spread_by="id")
+    mentions = join_skewed(by_id.select("id", F.explode("phrases").alias("phrase")), themes, "phrase", "comment_count")
     pulls = F.array(*(F.expr(f"sum(pull) FILTER (WHERE theme = {number})") for number in numbers))
     strongest = F.element_at(F.lit(numbers), F.array_position(pulls, F.array_max(pulls)).cast("int"))
     themed = by_id.join(mentions.groupBy("id").agg(strongest.alias("theme")), "id", "left")

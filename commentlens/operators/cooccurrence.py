@@ -43,7 +43,7 @@ def phrase_links(comments: DataFrame, rule: LinkRule, short_basket: int = SHORT_
     mentions = materialize(numbered, "baskets").withColumn("phrase", F.explode("phrases")).drop("phrases")
     profiled = _phrase_profiles(mentions, rule, short_basket)
     profiles = materialize(profiled.withColumn("node", F.monotonically_increasing_id()), "phrase-profiles")
-    members = join_skewed(mentions, profiles, "phrase", spread_by="basket").drop("phrase")
+    members = join_skewed(mentions, profiles, "phrase", frequency="comment_count").drop("phrase")
 
     is_long = F.col("length") > short_basket
     is_deferred = is_long & (F.col("length") > F.col("longest_paired"))

@@ -1,10 +1,11 @@
-"""Joining on a key, such as a phrase, of which one value may hold a large part of all rows."""
+"""Joining on a key, such as a phrase, of which a few values hold most of the rows."""
 
-from pyspark.sql import DataFrame, Window
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from commentlens.operators.frames import shuffle_partitions
 from commentlens.scratch import materialize
 
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -12,33 +13,33 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure the table, and say whether every machine can be given a copy."""
-    variable_size = [field.name for field in table.schema if not isinstance(field.dataType, NumericType)]
-    row_bytes = F.octet_length(F.to_json(F.struct(*variable_size))) + 8 * len(table.columns)
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+    return (table.agg(_total_bytes(table)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
-def join_skewed(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+def join_skewed(rows: DataFrame, table: DataFrame, key: str, frequency: str | None = None) -> DataFrame:
     """Inner join with a stored ``table`` that has few rows per key.
 
-    The table is broadcast if it fits. Otherwise the rows of the commonest keys are dealt out to several
-    tasks by their ``spread_by`` column, and only those keys' table rows are repeated.
+    The table is broadcast if it fits. Otherwise as many of its commonest keys are broadcast as do fit, and only
+    the rows of the other keys, all of them rare, are shuffled. ``frequency`` names a column of the table that
+    says how many rows a key has; without it they are counted.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key)
 
-    hot = F.broadcast(materialize(_slices_of_hot_keys(rows, key), "hot-keys"))
-    slices = F.coalesce("_slices", F.lit(1))
-    dealt = rows.join(hot, key, "left").select(*rows.columns, F.pmod(F.hash(spread_by), slices).alias("_slice"))
-    repeated = table.join(hot, key, "left").select(
-        *table.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_slice")
-    )
-    return dealt.join(repeated, [key, "_slice"]).drop("_slice")
-
-
-def _slices_of_hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    """At most one key per task. The n-th commonest holds at most 1/n of the rows, and gets 1/n of the tasks."""
-    tasks = shuffle_partitions(rows)
-    commonest_first = [F.desc("count"), key]
-    hottest = rows.groupBy(key).count().orderBy(*commonest_first).limit(tasks)
-    place = F.row_number().over(Window.orderBy(*commonest_first))
-    return hottest.select(key, F.ceil(tasks / place).cast("int").alias("_slices"))
+    counted = table if frequency else materialize(table.join(rows.groupBy(key).count(), key), "counted-keys")
+    common = _commonest_that_fit(counted, frequency or "count").select(*table.columns)
+    rare_rows = rows.join(F.broadcast(common.select(key)), key, "left_anti")
+    return rows.join(F.broadcast(common), key).unionByName(rare_rows.join(table, key))
+
+
+def _commonest_that_fit(table: DataFrame, frequency: str) -> DataFrame:
+    """The table is measured in classes of frequency, of which there are at most 64, so that it needs no sorting."""
+    frequency_class = F.floor(F.log2(frequency))
+    sizes = dict(sorted(table.groupBy(frequency_class).agg(_total_bytes(table)).collect(), reverse=True))
+    fitting = [number for number, total in zip(sizes, accumulate(sizes.values())) if total <= MAX_BROADCAST_BYTES]
+    return table.where(frequency_class.isin(fitting))
+
+
+def _total_bytes(table: DataFrame) -> Column:
+    variable_size = [field.name for field in table.schema if not isinstance(field.dataType, NumericType)]
+    return F.sum(F.octet_length(F.to_json(F.struct(*variable_size))) + 8 * len(table.columns))

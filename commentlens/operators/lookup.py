@@ -71,7 +71,7 @@ class WordList:
         wanted = distinct.select("_digest", F.posexplode("_words").alias("_at", self._key))
         entries = self._table.select(self._key, F.struct("*").alias("_entry"))
         in_order = F.sort_array(F.collect_list(F.struct("_at", "_entry")))["_entry"]
-        found = join_skewed(wanted, entries, self._key, "_digest").groupBy("_digest").agg(in_order.alias(into))
+        found = join_skewed(wanted, entries, self._key).groupBy("_digest").agg(in_order.alias(into))
         return tagged.join(found, "_digest", "left").select(*rows.columns, F.coalesce(into, F.array()).alias(into))
 
 

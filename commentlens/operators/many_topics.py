@@ -71,7 +71,7 @@ def sentiment_after_changes(comments: DataFrame, versions: DataFrame, changes: D
 def _with_combination(comments: DataFrame, keywords: DataFrame, *carried: str) -> DataFrame:
     """The comments that hold a listed keyword, with all those that they hold in the sorted ``combination``."""
     mentions = comments.select("id", *carried, F.explode_outer("phrases").alias("keyword"))
-    listed = join_skewed(mentions, keywords.select("keyword").distinct(), "keyword", spread_by="id")
+    listed = join_skewed(mentions, keywords.select("keyword").distinct(), "keyword")
     return listed.groupBy("id", *carried).agg(F.sort_array(F.collect_list("keyword")).alias("combination"))
 
 

@@ -1,9 +1,12 @@
 """Setting up a data folder, and looking after an output folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from commentlens.operators.frames import union_all
+from commentlens.plans.store import expire_topics
 from commentlens.sources import word_lists
-from commentlens.sources.catalog import all_tables
+from commentlens.sources.catalog import ROLLUPS, all_tables
 from commentlens.sources.dataset import Dataset
 from commentlens.sources.warehouse import Warehouse
 
@@ -29,6 +32,20 @@ def create_word_lists(
     return spark.createDataFrame([(name, name in missing) for name in defaults], "table_name string, created boolean")
 
 
+def expire_live_topics(spark: SparkSession, data_dir: str, *, dictionary_path: str | None = None) -> DataFrame:
+    """Remove the rows of earlier topics from the processor's four roll-ups, and say how many each topic lost.
+
+    Stop the processor first: this replaces its tables.
+    """
+    dictionary = Dataset(spark, data_dir).active_dictionary(dictionary_path)
+    if dictionary.isEmpty():
+        raise ValueError("there is no valid dictionary, so every topic would expire")
+    tables = map(Warehouse(spark, data_dir).table, ROLLUPS)
+    return union_all(
+        expire_topics(table, dictionary).select(F.lit(table.spec.name).alias("table_name"), "*") for table in tables
+    )
+
+
 def compact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the upserts of every keyed table in a job's output folder, so that reading it stays quick."""
     tables = map(Warehouse(spark, data_dir).table, all_tables())

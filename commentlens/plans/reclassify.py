@@ -79,7 +79,7 @@ def reclassify_history(
 
     processed = rebuild.warehouse.table(PROCESSED_TOPIC)
     active = rebuild.dictionary.agg(F.max("first_topic").alias("first_topic"), F.max("file_id").alias("file_id"))
-    if not processed.has_writes() or not active.dropna().join(processed.read(), "first_topic", "left_anti").isEmpty():
+    if _is_new_topic(active, processed):
         log.info("the first topic has changed; rebuilding the roll-ups")
         tallies = materialize(rollups.finest_tallies(rebuild.labelled), "tallies")
         rows = rollups.all_rollups(tallies, rebuild.data.read("country_codes"))
@@ -185,6 +185,13 @@ def sampled_sentiment_share(
     return comments.groupBy("country").agg(comment_count()).join(figures, "country")
 
 
+def _is_new_topic(active: DataFrame, processed: Table) -> bool:
+    """The first run always rebuilds. After that, a dictionary that has become invalid is no change."""
+    if not processed.has_writes():
+        return True
+    return not active.dropna().join(processed.read(), "first_topic", "left_anti").isEmpty()
+
+
 def _changes(before: list[DataFrame], after: list[DataFrame]) -> DataFrame:
     """Per roll-up and topic, what a rebuild did. No row is ever deleted, so the row counts tell it all."""
     both = union_all(

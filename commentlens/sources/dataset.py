@@ -14,7 +14,7 @@ from commentlens.sources.files import Files
 from commentlens.sources.schemas import INPUT_SCHEMAS
 from commentlens.sources.streams import BROKER_SCHEME, is_lines, message_stream, parquet_stream
 from commentlens.sources.table import TableSpec
-from commentlens.sources.topic_files import read_topic_files
+from commentlens.sources.topic_files import DICTIONARY_FILE, read_topic_files
 from commentlens.sources.warehouse import Warehouse
 
 # Spark gives a task at least this much of a file, and splits Parquet only at row groups, of up to this size.
@@ -93,8 +93,9 @@ class Dataset:
         return rollup in WRITE_LOGS and self.has(WRITE_LOGS[rollup])
 
     def dictionaries(self, path: str | None = None) -> DataFrame:
-        """The valid dictionary versions in ``topic_files``, or at another location."""
-        return valid_dictionaries(read_topic_files(self.spark, path or self.path("topic_files")))
+        """The valid dictionary versions at the path; by default in ``topic_files``, or else ``dictionary.json``."""
+        own = self.path("topic_files") if self.has("topic_files") else self._kept.path(DICTIONARY_FILE)
+        return valid_dictionaries(read_topic_files(self.spark, path or own))
 
     def active_dictionary(self, path: str | None = None) -> DataFrame:
         """The newest valid dictionary version; no row if there is none."""

@@ -1,5 +1,7 @@
 """Topic dictionaries as JSON files: ``{topic: [keyword, ...]}``."""
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,16 +17,19 @@ MAX_TOPICS_PER_FILE = 10_000
 def read_topic_files(spark: SparkSession, path: str) -> DataFrame:
     """Dictionary versions from a ``topic_files`` table, or from the JSON files that a ``.json`` path matches.
 
-    A JSON file's modification time stands in for its ``file_id`` and ``saved_at``.
+    A JSON file's modification time stands in for its ``file_id`` and ``saved_at``, and its ``topic_list`` is
+    the file ``topic_list.txt`` beside it, if there is one.
     """
     if not path.endswith(".json"):
         return spark.read.schema(INPUT_SCHEMAS["topic_files"]).parquet(path)
+    list_path = posixpath.join(posixpath.dirname(path), TOPIC_LIST_FILE)
+    topic_list = spark.read.text(list_path, wholetext=True).scalar() if Files(spark).exists(list_path) else F.lit(None)
     saved_at = F.col("_metadata.file_modification_time")
     return spark.read.text(path, wholetext=True).select(
         F.unix_millis(saved_at).alias("file_id"),
         saved_at.alias("saved_at"),
         F.col("value").alias("dictionary_json"),
-        F.lit(None).cast("string").alias("topic_list"),
+        topic_list.cast("string").alias("topic_list"),
     )
 
 

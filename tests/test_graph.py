@@ -19,7 +19,7 @@ def stored_links(spark, pairs):
 @pytest.mark.parametrize(("short_basket", "broadcast"), [(0, True), (4, False), (100, True)])
 def test_links_equal_those_of_all_pairs(spark, monkeypatch, short_basket, broadcast):
     if not broadcast:
-        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 2_000)
     rng = random.Random(short_basket)
     vocabulary, weights = [f"p{number}" for number in range(150)], [1 / rank for rank in range(1, 151)]
     comments = [sorted(set(rng.choices(vocabulary, weights, k=rng.choice([0, 1, 3, 5, 9, 60])))) for _ in range(300)]

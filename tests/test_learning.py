@@ -100,7 +100,7 @@ def test_vectors_are_the_same_by_broadcast_and_by_join(spark, monkeypatch):
     rows = [(f"c{number}", rng.sample(vocabulary, rng.randrange(6))) for number in range(120)]
     comments = materialize(spark.createDataFrame(rows, "id string, phrases array<string>"), "phrases")
     by_broadcast = sorted(phrase_vectors(comments, 5).collect())
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 7_000)
     by_join = sorted(phrase_vectors(comments, 5).collect())
     assert by_join == [(phrase, count, pytest.approx(vector)) for phrase, count, vector in by_broadcast]
 

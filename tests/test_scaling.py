@@ -83,12 +83,13 @@ def test_results_are_the_same_when_no_list_is_small_enough_to_copy(spark, awkwar
     assert_matches_sql(job(spark, awkward), awkward, sql)
 
 
-def test_a_salted_join_keeps_every_row_once(spark, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+@pytest.mark.parametrize("broadcast_bytes", [0, 100, 10_000], ids=["nothing fits", "the hot key fits", "all fits"])
+def test_a_skewed_join_keeps_every_row_once(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
     rows = spark.range(900).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id > 9 THEN string(id % 50) END key")
-    table = spark.createDataFrame([("hot", 1), ("hot", 2), ("7", 3), (None, 4)], "key string, value int")
-    salted = joins.join_skewed(rows, table, "key", spread_by="id")
-    assert sorted(salted.collect()) == sorted(rows.join(table, "key").collect())
+    entries = [("hot", 1), ("hot", 2), (None, 3), *((str(number), number) for number in range(30, 60))]
+    table = spark.createDataFrame(entries, "key string, value int")
+    assert sorted(joins.join_skewed(rows, table, "key").collect()) == sorted(rows.join(table, "key").collect())
 
 
 def test_a_salted_ranking_equals_a_plain_one(spark, monkeypatch):

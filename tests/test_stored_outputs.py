@@ -57,6 +57,17 @@ def test_expiry_reports_what_it_removed_and_then_finds_nothing(spark, awkward, o
     assert warehouse.report("expired_topics").isEmpty()
 
 
+def test_old_topics_expire_from_the_live_rollups_only_under_a_valid_dictionary(spark, tables):
+    with pytest.raises(ValueError, match="no valid dictionary"):
+        maintenance.expire_live_topics(spark, tables.path)
+    tables.add("stored_comments", [stored(1, "bus"), stored(2, "rain")])
+    tables.add_dictionary({"Transit": ["bus"]})
+    reclassify.reclassify_keyword_summary(spark, tables.path, output_dir=tables.path)
+    tables.add_dictionary({"Weather": ["rain"]}, file_id=2)
+    assert maintenance.expire_live_topics(spark, tables.path).collect() == [(KEYWORD_SUMMARY.name, "Transit", 1)]
+    assert [row.topic for row in Warehouse(spark, tables.path).table(KEYWORD_SUMMARY).read().collect()] == ["other"]
+
+
 def test_a_repaired_summary_needs_no_second_repair(spark, awkward, output_dir):
     assert not store.repair_country_summary(spark, awkward, output_dir=output_dir).isEmpty()
     assert store.repair_country_summary(spark, awkward, output_dir=output_dir).isEmpty()

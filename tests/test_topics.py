@@ -4,7 +4,7 @@ import json
 from pathlib import Path
 
 from commentlens.operators.keyword_model import ask_for_keywords
-from commentlens.plans import discovery, topics
+from commentlens.plans import dashboard, discovery, maintenance, topics
 from commentlens.sources.dataset import Dataset
 from commentlens.sources.warehouse import Warehouse
 from commentlens.streaming import rollups
@@ -35,6 +35,10 @@ def test_the_newest_usable_request_replaces_the_topic_files(spark, tables, outpu
     assert Path(output_dir, "topic_list.txt").read_text(encoding="utf-8") == f"{typed.strip()},other"
     assert Dataset(spark, tables.path).active_dictionary(str(file)).first().first_topic == typed
 
+    maintenance.create_word_lists(spark, output_dir)
+    choices = dashboard.dashboard_variables(spark, output_dir).where("variable_name = 'topic'")
+    assert [row.choice for row in sorted(choices.collect())] == [typed.strip(), "other"]
+
 
 def test_invalid_dictionaries_are_reported_with_their_problem(spark, tables, output_dir):
     problems = {
