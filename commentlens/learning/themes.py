@@ -1,6 +1,7 @@
 """Themes without a dictionary: phrases are clustered by their vectors, and comments follow their phrases."""
 
 import json
+import math
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -8,21 +9,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commentlens.learning.vectors import dot
-from commentlens.operators.frames import cached, shuffle_partitions
+from commentlens.operators.frames import cached
 from commentlens.operators.joins import join_skewed
 from commentlens.scratch import materialize
 
 K_MEANS_STEPS = 10
+PHRASES_PER_TASK = 10_000
 
 
 def phrase_themes(vectors: DataFrame, theme_count: int, seed: int) -> DataFrame:
     """Each ``phrase`` that keeps any company, with its ``theme`` and how strongly it points there, its ``pull``."""
     weighted = vectors.withColumn("weight", F.col("comment_count") * dot("vector", "vector")).where("weight > 0")
-    if weighted.isEmpty():
+    tasks = math.ceil(weighted.count() / PHRASES_PER_TASK)
+    if not tasks:
         return weighted.select("phrase", "comment_count", F.lit(0).alias("theme"), F.lit(0.0).alias("pull"))
 
     # K-means draws its first centres by row position, so a fixed layout is what makes a rerun repeatable.
-    ordered = weighted.repartition(shuffle_partitions(vectors), "phrase").sortWithinPartitions("phrase")
+    ordered = weighted.repartition(tasks, "phrase").sortWithinPartitions("phrase")
     k_means = KMeans(k=theme_count, seed=seed, distanceMeasure="cosine", weightCol="weight", maxIter=K_MEANS_STEPS)
     with cached(ordered.withColumn("features", array_to_vector(F.col("vector")))) as points:
         model = k_means.fit(points).setPredictionCol("theme")

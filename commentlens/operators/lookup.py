@@ -33,7 +33,8 @@ class WordList:
         """Add the array ``into``: the entries of those ``words`` that are listed, with order and repeats kept."""
         if self._entries is None:
             return self._join(rows, words, into)
-        return with_column_once(rows, into, F.array_compact(F.transform(words, lambda word: self._entry(word))))
+        entries = F.transform(self._listed("_words"), lambda word: self._entry(word))
+        return with_column_once(rows.withColumn("_words", words), into, entries).drop("_words")
 
     def apply(self, rows: DataFrame, function: TextFunction, text: str, into: str) -> DataFrame:
         """Set ``into`` to a function of the column ``text`` and this list. A null text counts as empty."""
@@ -54,6 +55,11 @@ class WordList:
         result = F.arrow_udf(with_joined_entries, function.result_type)(texts, "_found")
         return joined.withColumn(into, result).drop("_found")
 
+    def _listed(self, words: str) -> Column:
+        """Spark answers ``IN`` from a hash set. The keys are written in hexadecimal, so none needs escaping."""
+        keys = ", ".join(f"CAST(X'{key.encode().hex()}' AS string)" for key in self._entries[self._key].to_pylist())
+        return F.expr(f"filter({words}, _word -> _word IN ({keys or 'NULL'}))")
+
     def _entry(self, word: Column) -> Column:
         """Spark searches a map from end to end, so the entries are spread over many short maps by checksum."""
         maps = [{} for _ in range(len(self._entries) // ENTRIES_PER_MAP + 1)]

@@ -23,17 +23,20 @@ LARGE_STATE_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """A session with the default settings and then ``settings``; the master defaults to that of spark-submit.
-
-    Unless told otherwise, one machine shuffles into one partition per core, and a cluster keeps state on disk.
-    """
+    """A session with the default settings and then ``settings``; the master defaults to that of spark-submit."""
     builder = SparkSession.builder.appName("commentlens").config(map=DEFAULT_SETTINGS | (settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
-    one_partition_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    fill_in_settings(spark, one_partition_per_core if is_local(spark) else LARGE_STATE_SETTINGS)
+    fill_in_settings(spark, settings_for_master(spark))
     return spark
 
 
+def settings_for_master(spark: SparkSession) -> dict[str, str]:
+    """One machine shuffles into one partition per core, and a cluster keeps its streams' state on disk."""
+    if is_local(spark):
+        return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return LARGE_STATE_SETTINGS
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this one JVM."""
     return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from commentlens.operators.frames import cached
 from commentlens.operators.lateness import REFRESH_SECONDS
-from commentlens.session import LARGE_STATE_SETTINGS, fill_in_settings
+from commentlens.session import LARGE_STATE_SETTINGS, fill_in_settings, settings_for_master
 from commentlens.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -30,14 +30,19 @@ class StreamRun:
         self._trigger = {"processingTime": f"{REFRESH_SECONDS} seconds"} if continuous else {"availableNow": True}
         self.queries: dict[str, StreamingQuery] = {}
 
-    def start(self, name: str, writer: DataStreamWriter) -> "StreamRun":
-        """Start one query. If it can't start, the others are stopped too."""
+    def start(self, name: str, writer: DataStreamWriter, settings: dict[str, str] | None = None) -> "StreamRun":
+        """Start one query, with ``settings`` where the session has none. If it can't start, the others stop too."""
+        filled_in = fill_in_settings(self._spark, settings_for_master(self._spark) | (settings or {}))
         try:
             writer = writer.option("checkpointLocation", f"{self._progress_dir}/{name}").trigger(**self._trigger)
             self.queries[name] = writer.start()
         except BaseException:
             self.stop()
             raise
+        finally:
+            # A query copies the session's settings when it starts, so the caller's session can have its own back.
+            for key in filled_in:
+                self._spark.conf.unset(key)
         return self
 
     def on_new_rows(self, name: str, rows: DataFrame, write: BatchWriter) -> "StreamRun":
@@ -60,13 +65,7 @@ class StreamRun:
 
         No watermark ever closes these groups, so their state goes to disk unless the session chose a store.
         """
-        filled_in = fill_in_settings(self._spark, LARGE_STATE_SETTINGS)
-        try:
-            return self.start(name, aggregates.writeStream.outputMode("update").foreachBatch(write))
-        finally:
-            # A query copies the session's settings when it starts, so the caller's session can have its own back.
-            for key in filled_in:
-                self._spark.conf.unset(key)
+        return self.start(name, aggregates.writeStream.outputMode("update").foreachBatch(write), LARGE_STATE_SETTINGS)
 
     def wait(self) -> None:
         """Block until all queries have ended. The first failure stops the others and is raised."""

@@ -8,7 +8,7 @@ from commentlens.plans import dashboard, discovery, maintenance, topics
 from commentlens.sources.dataset import Dataset
 from commentlens.sources.warehouse import Warehouse
 from commentlens.streaming import rollups
-from tests.support.tables import at, message
+from tests.support.tables import at, message, stored
 
 
 def exported(spark, output_dir: str, name: str) -> dict[str, list[str]]:
@@ -58,6 +58,13 @@ def test_invalid_dictionaries_are_reported_with_their_problem(spark, tables, out
     assert [row.problem for row in reported] == list(problems.values())
 
 
+def test_keywords_may_hold_quotes_and_backslashes(spark, tables):
+    keywords = ["it's", 'say "bus"', "back\\slash", "${topic}", "') or ('"]
+    tables.add_dictionary({"Odd": keywords})
+    tables.add("stored_comments", [stored(1, ",".join([*keywords, "bus"]))])
+    assert topics.match_distinct_topics(spark, tables.path).first().matched_keywords == keywords
+
+
 def test_a_very_long_keyword_still_travels_with_a_stream(spark, tables):
     keyword = " ".join(["bus"] * 500)
     tables.add_dictionary({"Transit": [keyword]})
