@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from commentlens.scratch import materialize
+from commentlens.session import shuffle_partitions
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
@@ -16,20 +17,34 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (table.agg(_total_bytes(table)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
-def join_skewed(rows: DataFrame, table: DataFrame, key: str, frequency: str | None = None) -> DataFrame:
-    """Inner join with a stored ``table`` that has few rows per key.
+def join_skewed(
+    rows: DataFrame, table: DataFrame, key: str, frequency: str | None = None, how: str = "inner"
+) -> DataFrame:
+    """Inner or left join with a stored ``table`` that has few rows per key.
 
-    The table is broadcast if it fits. Otherwise as many of its commonest keys are broadcast as do fit, and only
+    The table is broadcast if it fits. Otherwise as many of the commonest keys are broadcast as do fit, and only
     the rows of the other keys, all of them rare, are shuffled. ``frequency`` names a column of the table that
-    says how many rows a key has; without it they are counted.
+    says how many rows a key has; without it they are counted, also for the keys that the table lacks.
     """
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), key)
+        return rows.join(F.broadcast(table), key, how)
 
-    counted = table if frequency else materialize(table.join(rows.groupBy(key).count(), key), "counted-keys")
-    common = _commonest_that_fit(counted, frequency or "count").select(*table.columns)
-    rare_rows = rows.join(F.broadcast(common.select(key)), key, "left_anti")
-    return rows.join(F.broadcast(common), key).unionByName(rare_rows.join(table, key))
+    counted = table if frequency else materialize(rows.groupBy(key).count().join(table, key, "left"), "counted-keys")
+    common_keys = F.broadcast(_commonest_that_fit(counted, frequency or "count").select(key))
+    common = F.broadcast(table.join(common_keys, key, "left_semi"))
+    common_rows, rare_rows = rows.join(common_keys, key, "left_semi"), rows.join(common_keys, key, "left_anti")
+    return common_rows.join(common, key, how).unionByName(rare_rows.join(table, key, how))
+
+
+def join_salted(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Inner or left join with a ``table`` that grows with the rows. Nothing is measured or broadcast.
+
+    A hash of the column ``spread_by`` deals each key's rows over all shuffle partitions, and the table's rows are
+    copied only to where their key has rows. The rows are read twice, so they should be narrow or stored.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession))))
+    copies = salted.select(key, "_salt").distinct().join(table, key)
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
 def _commonest_that_fit(table: DataFrame, frequency: str) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from commentlens.session import shuffle_partitions
+
 # In a salted ranking, each task merges the winners of at most this many tasks of the step before.
 FAN_IN = 32
 
@@ -29,7 +31,7 @@ def many_per_group(
     Each group is first ranked in as many slices as there are shuffle partitions, then in ever fewer. A row
     that loses in its slice can't win overall, so the result is exact.
     """
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = shuffle_partitions(rows.sparkSession)
     while slices > 1:
         sliced = rows.withColumn("_slice", F.pmod(F.hash(unique), F.lit(slices)))
         rows = top_per_group(sliced, [*group, "_slice"], order, limit, rank).drop("_slice", rank)

@@ -42,6 +42,16 @@ def is_local(spark: SparkSession) -> bool:
     return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def task_count(spark: SparkSession, work: int, work_per_task: int) -> int:
+    """How many tasks that much work needs, and at least one for every core."""
+    return max(-(-work // work_per_task), spark.sparkContext.defaultParallelism)
+
+
 def fill_in_settings(spark: SparkSession, settings: dict[str, str]) -> list[str]:
     """Apply those settings that the session doesn't have yet, and return their keys."""
     missing = [key for key in settings if spark.conf.get(key, None) is None]

@@ -18,6 +18,11 @@ class Files:
         system, path = self._resolve(location)
         return system.exists(path)
 
+    def uri(self, location: str) -> str:
+        """The location with its scheme and absolute path, as programs outside Hadoop need it."""
+        system, path = self._resolve(location)
+        return system.makeQualified(path).toUri().toASCIIString()
+
     def make_folder(self, location: str) -> None:
         """Create the folder and its parents if they are missing."""
         system, path = self._resolve(location)
