@@ -20,11 +20,10 @@ def negation_marked_words(text: Column | str) -> Column:
 
 
 def train(examples: DataFrame) -> DataFrame:
-    """Learn ``label`` from ``terms``: for each ``term`` seen more than once, its ``counts`` of examples by label."""
+    """Learn ``label`` from ``terms``: for each ``term``, its ``counts`` of examples by label."""
     counts = _mentions(examples).groupBy("term", "label").count()
     by_label = F.map_from_entries(F.collect_list(F.struct("label", "count")))
-    model = counts.groupBy("term").agg(by_label.alias("counts"), F.sum("count").alias("examples"))
-    return model.where((F.col("examples") > 1) | (F.col("term") == CONSTANT_TERM))
+    return counts.groupBy("term").agg(by_label.alias("counts"), F.sum("count").alias("examples"))
 
 
 def predict(model: DataFrame, rows: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ from commentlens.scratch import materialize
 
 K_MEANS_STEPS = 10
 PHRASES_PER_TASK = 10_000
+MIN_TASKS = 8
+BORROWED_PULL = 1e-6
 
 
 def phrase_themes(vectors: DataFrame, theme_count: int, seed: int) -> DataFrame:
@@ -25,7 +27,7 @@ def phrase_themes(vectors: DataFrame, theme_count: int, seed: int) -> DataFrame:
         return weighted.select("phrase", "comment_count", F.lit(0).alias("theme"), F.lit(0.0).alias("pull"))
 
     # K-means draws its first centres by row position, so a fixed layout is what makes a rerun repeatable.
-    ordered = weighted.repartition(tasks, "phrase").sortWithinPartitions("phrase")
+    ordered = weighted.repartition(max(tasks, MIN_TASKS), "phrase").sortWithinPartitions("phrase")
     k_means = KMeans(k=theme_count, seed=seed, distanceMeasure="cosine", weightCol="weight", maxIter=K_MEANS_STEPS)
     with cached(ordered.withColumn("features", array_to_vector(F.col("vector")))) as points:
         model = k_means.fit(points).setPredictionCol("theme")
@@ -34,16 +36,33 @@ def phrase_themes(vectors: DataFrame, theme_count: int, seed: int) -> DataFrame:
         return materialize(model.transform(points).select("phrase", "comment_count", "theme", pull), "themes")
 
 
+def with_rare_phrases(comments: DataFrame, themes: DataFrame) -> DataFrame:
+    """The themes, and for each phrase without one the theme of most comments that hold it.
+
+    Such a phrase pulls far less than one with a vector, so it decides only where a comment has no other.
+    """
+    mentions = _strongest_themes(comments, themes).select(F.explode("phrases").alias("phrase"), "theme")
+    votes = mentions.groupBy("phrase", "theme").count().join(themes, "phrase", "left_anti")
+    backing = F.when(F.isnotnull("theme"), F.struct("count", "theme"))
+    rare = votes.groupBy("phrase").agg(F.sum("count").alias("comment_count"), F.max(backing).alias("best"))
+    pull = (BORROWED_PULL * F.col("best.count")).alias("pull")
+    return themes.unionByName(rare.where(F.isnotnull("best")).select("phrase", "comment_count", "best.theme", pull))
+
+
 def comment_themes(comments: DataFrame, themes: DataFrame) -> DataFrame:
     """Add the ``theme`` that the comment's ``phrases`` pull towards most; null only if it has no phrase.
 
-    A comment whose phrases are all too rare to have a theme goes to the theme with the most mentions.
+    If nothing links any of a comment's phrases to a theme, it goes to the theme with the most mentions.
     """
-    sizes = dict(themes.groupBy("theme").sum("comment_count").collect()) or {0: 0}
-    numbers = sorted(sizes)
+    largest = themes.groupBy("theme").agg(F.sum("comment_count").alias("size")).orderBy(F.desc("size"), "theme").first()
+    fallback = F.when(F.size("phrases") > 0, largest.theme if largest else 0)
+    return _strongest_themes(comments, themes).withColumn("theme", F.coalesce("theme", fallback))
+
+
+def _strongest_themes(comments: DataFrame, themes: DataFrame) -> DataFrame:
+    numbers = sorted(row.theme for row in themes.select("theme").distinct().collect()) or [0]
     by_id = comments.repartition("id")
     mentions = join_skewed(by_id.select("id", F.explode("phrases").alias("phrase")), themes, "phrase", "comment_count")
     pulls = F.array(*(F.expr(f"sum(pull) FILTER (WHERE theme = {number})") for number in numbers))
     strongest = F.element_at(F.lit(numbers), F.array_position(pulls, F.array_max(pulls)).cast("int"))
-    themed = by_id.join(mentions.groupBy("id").agg(strongest.alias("theme")), "id", "left")
-    return themed.withColumn("theme", F.coalesce("theme", F.when(F.size("phrases") > 0, max(numbers, key=sizes.get))))
+    return by_id.join(mentions.groupBy("id").agg(strongest.alias("theme")), "id", "left")

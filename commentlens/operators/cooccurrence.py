@@ -9,6 +9,8 @@ that have either. Pairing all phrases of every comment would be quadratic in the
 * a phrase that needs t shared comments *defers* up to t - 1 of its longest ones, since every partner must
   also share a shorter one. Deferred comments make no pairs. They are only probed, for the candidates that
   could still reach a link.
+
+What must still be paired of a long basket is cut into blocks, and every two blocks meet in a task of their own.
 """
 
 from dataclasses import dataclass
@@ -17,11 +19,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from commentlens.operators.frames import union_all
-from commentlens.operators.joins import join_skewed
+from commentlens.operators.joins import join_salted, join_skewed
 from commentlens.scratch import materialize
+from commentlens.session import task_count
 
 # Probing a comment with at most this many phrases costs more than pairing them, so it is never deferred.
 SHORT_BASKET = 24
+PHRASES_PER_BLOCK = 256
+PAIRS_PER_TASK = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -47,16 +52,28 @@ def phrase_links(comments: DataFrame, rule: LinkRule, short_basket: int = SHORT_
 
     is_long = F.col("length") > short_basket
     is_deferred = is_long & (F.col("length") > F.col("longest_paired"))
-    candidates = _candidates(members.where(~is_deferred), rule)
+    candidates = materialize(_candidates(members.where(~is_deferred), rule), "link-candidates")
     deferred = union_all([members.where(is_deferred).select("node", "basket"), profiles.select("node")])
     links = _confirmed(candidates, deferred, members.where(is_long), rule)
 
     both_ways = links.selectExpr("stack(2, first, second, second, first) AS (node, other)", "weight")
     names = profiles.select("node", "phrase", "comment_count")
-    named = both_ways.join(names, "node").join(names.selectExpr("node AS other", "phrase AS neighbour"), "other")
+    half_named = join_skewed(both_ways, names, "node", frequency="comment_count")
+    named = join_skewed(half_named, names.toDF("other", "neighbour", "frequency"), "other", frequency="frequency")
     return materialize(named.select("phrase", "neighbour", "weight", "comment_count"), "links")
 
 
+def basket_pairs(members: DataFrame) -> DataFrame:
+    """Every two stored rows, ``a`` and ``b``, of one ``basket`` of that ``length``, with the smaller ``node`` first."""
+    blocks = F.ceil(F.col("length") / PHRASES_PER_BLOCK)
+    own, every = F.pmod(F.xxhash64("node"), blocks), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
+    tasks = task_count(members.sparkSession, members.agg(F.sum("length")).first()[0] or 0, PAIRS_PER_TASK)
+    tile = ["basket", "first_block", "second_block"]
+    first = members.withColumns({"first_block": own, "second_block": every}).repartition(tasks, *tile)
+    second = members.withColumns({"first_block": every, "second_block": own}).repartition(tasks, *tile)
+    return first.alias("a").join(second.alias("b").hint("merge"), tile).where("a.node < b.node")
+
+
 def _phrase_profiles(mentions: DataFrame, rule: LinkRule, short_basket: int) -> DataFrame:
     """Each frequent phrase's ``comment_count``, and the ``deferred`` comments longer than ``longest_paired``."""
     by_length = mentions.groupBy("phrase", F.greatest("length", F.lit(short_basket)).alias("length")).agg(
@@ -84,14 +101,12 @@ def _candidates(paired: DataFrame, rule: LinkRule) -> DataFrame:
     """
     frequencies = ("a.comment_count", "b.comment_count")
     close_enough = rule.holds(F.least(*frequencies), F.greatest(*frequencies))
-    pairs = paired.alias("a").join(paired.alias("b").hint("merge"), "basket").where("a.node < b.node")
-    ordered = pairs.where(close_enough).selectExpr(
+    ordered = basket_pairs(materialize(paired, "paired-members")).where(close_enough).selectExpr(
         "IF(a.longest_paired <= b.longest_paired, a.node, b.node) AS first",
         "IF(a.longest_paired <= b.longest_paired, b.node, a.node) AS second",
         "IF(a.longest_paired <= b.longest_paired, a.deferred, b.deferred) AS deferred",
         "a.comment_count + b.comment_count AS mentions",
-        # The two are equal. With the same columns read on both sides, the join shuffles its input only once.
-        "least(a.copies, b.copies) AS copies",
+        "a.copies",
     )
     counted = ordered.groupBy("first", "second", "deferred", "mentions").agg(F.sum("copies").alias("counted"))
     return counted.where(_is_link(rule, F.col("counted") + F.col("deferred")))
@@ -103,7 +118,8 @@ def _confirmed(candidates: DataFrame, deferred: DataFrame, long_members: DataFra
     ``deferred`` also has a row without a basket for every node, through which pairs pass that need no probe.
     """
     is_certain = _is_link(rule, F.col("counted"))
-    probes = candidates.join(deferred.toDF("first", "basket"), "first").where(F.isnotnull("basket") | is_certain)
+    with_baskets = join_salted(candidates, deferred.toDF("first", "basket"), "first", spread_by="second")
+    probes = with_baskets.where(F.isnotnull("basket") | is_certain)
     found = probes.join(long_members.selectExpr("basket", "node AS second", "copies"), ["basket", "second"], "left")
     weighed = (
         found.where(F.isnotnull("copies") | is_certain)

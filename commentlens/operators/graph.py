@@ -1,58 +1,37 @@
-"""Graph algorithms on stored phrase links, which list each link in both directions.
+"""Walks along stored phrase links, which list each link in both directions.
 
-Every few steps the state is written to the shared scratch folder, so that plans stay short and a lost
-executor costs only those steps. The number of tasks follows the number of links. A link needs a fixed share
-of both phrases' comments, so the graph has no hubs that would skew a join.
+Every few steps the state is written to the shared scratch folder, so that plans stay short and a lost executor costs
+only those steps. The state has a row per topic and reached phrase, and is then dealt out anew by its size.
+
+A phrase can be a hub, since a few long comments with the same phrases link all of them. So the links are broadcast if
+they fit, and are otherwise joined with a salt.
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commentlens.operators.frames import union_all
+from commentlens.operators.joins import fits_broadcast, join_salted
 from commentlens.scratch import materialize
+from commentlens.session import task_count
 
-LINKS_PER_TASK = 100_000
+STATE_ROWS_PER_TASK = 100_000
 STEPS_PER_WRITE = 5
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Each linked ``phrase`` with a ``component`` label that exactly the phrases connected to it share.
-
-    By randomised contraction (after Bögeholz, Brand and Todor, 2020): each task merges the nodes that its
-    links connect into the first of them in a fresh hash order, and only links between different merged
-    nodes go on. The graph shrinks by a constant factor or more per step, so even a long chain takes few.
-    """
-    edges, merges = links.select("phrase", "neighbour"), []
-    while True:
-        tasks = _task_count(edges)
-        merges.append(materialize(_representatives(edges, tasks, seed=len(merges)), "merges"))
-        if tasks == 1:
-            break
-        edges = materialize(_contracted(edges, merges[-1]), "contracted-links")
-
-    labels = merges.pop()
-    for merge in reversed(merges):
-        followed = merge.join(labels.toDF("component", "final"), "component", "left")
-        labels = materialize(followed.select("phrase", F.coalesce("final", "component").alias("component")), "labels")
-    return labels
-
-
 def hop_counts(links: DataFrame, starts: DataFrame) -> DataFrame:
     """For each ``topic``, every ``phrase`` that can be reached from its starts, with the least ``hops``."""
-    tasks = _task_count(links)
     stay = links.selectExpr("phrase", "phrase AS neighbour", "0 AS cost").distinct()
-    moves = materialize(links.selectExpr("phrase", "neighbour", "1 AS cost").union(stay), "moves").coalesce(tasks)
+    with_moves = _joiner(links.selectExpr("phrase", "neighbour", "1 AS cost").union(stay))
     frontier = materialize(starts.selectExpr("topic", "phrase", "0 AS hops"), "reached")
     reached = [frontier]
     while not frontier.isEmpty():
+        frontier = _dealt_out(frontier)
         for _ in range(STEPS_PER_WRITE):
-            stepped = frontier.join(moves, "phrase").selectExpr("topic", "neighbour AS phrase", "hops + cost AS hops")
-            frontier = stepped.coalesce(tasks).groupBy("topic", "phrase").agg(F.min("hops").alias("hops"))
+            stepped = with_moves(frontier).selectExpr("topic", "neighbour AS phrase", "hops + cost AS hops")
+            frontier = stepped.groupBy("topic", "phrase").agg(F.min("hops").alias("hops"))
         # A walk of a few steps can't get further back than the two latest layers.
         new = materialize(frontier.join(union_all(reached[-2:]), ["topic", "phrase"], "left_anti"), "reached")
         frontier = new.where(F.col("hops") == STEPS_PER_WRITE * len(reached))
@@ -62,57 +41,31 @@ def hop_counts(links: DataFrame, starts: DataFrame) -> DataFrame:
 
 def personalised_rank(links: DataFrame, starts: DataFrame, steps: int, restart: float) -> DataFrame:
     """Each topic's PageRank ``score`` after ``steps``, for a walk that restarts at its linked starts."""
-    tasks = _task_count(links)
-    shares = links.selectExpr("phrase", "neighbour", "weight / sum(weight) OVER (PARTITION BY phrase) AS share")
-    moves = materialize(shares.withColumn("share", (1 - restart) * F.col("share")), "moves")
-    anchors = starts.join(links, "phrase", "left_semi")
+    totals = links.groupBy("phrase").agg(F.sum("weight").alias("total"))
+    share = ((1 - restart) * (F.col("weight") / F.col("total"))).alias("share")
+    with_moves = _joiner(join_salted(links, totals, "phrase", "neighbour").select("phrase", "neighbour", share))
+    anchors = starts.join(totals, "phrase", "left_semi")
     base = materialize(anchors.selectExpr("topic", "phrase", "1 / count(*) OVER (PARTITION BY topic) AS score"), "base")
 
     restarted = base.withColumn("score", restart * F.col("score"))
-    scores = base
+    scores = _dealt_out(base)
     for step in range(1, steps + 1):
-        passed = scores.join(moves, "phrase").selectExpr("topic", "neighbour", "score * share")
-        scores = restarted.union(passed).coalesce(tasks).groupBy("topic", "phrase").agg(F.sum("score").alias("score"))
+        passed = with_moves(scores).selectExpr("topic", "neighbour", "score * share")
+        scores = restarted.union(passed).groupBy("topic", "phrase").agg(F.sum("score").alias("score"))
         if step % STEPS_PER_WRITE == 0 and step < steps:
-            scores = materialize(scores, "scores")
+            scores = _dealt_out(materialize(scores, "scores"))
 
     flags = base.select("topic", "phrase", F.lit(True).alias("is_keyword"))
     return scores.join(flags, ["topic", "phrase"], "left").fillna({"is_keyword": False})
 
 
-def _task_count(links: DataFrame) -> int:
-    return max(math.ceil(links.count() / LINKS_PER_TASK), 1)
-
-
-def _representatives(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
-    """Each ``phrase`` with the ``component`` that it merges into: the first that any task found for it."""
-    hashes = {f"{node}_hash": F.xxhash64(F.lit(seed), node) for node in ("phrase", "neighbour")}
-    shared_out = edges.repartition(tasks, "phrase").withColumns(hashes)
-    found = shared_out.mapInArrow(_merge_within_task, "phrase string, component string, hash bigint")
-    return found.groupBy("phrase").agg(F.min(F.struct("hash", "component"))["component"].alias("component"))
-
-
-def _merge_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every node of a task's links, with the node of least hash among those that the links connect it to."""
-    if not (batches := list(batches)):
-        return
-    edges = pa.concat_batches(batches)
-    nodes = pa.concat_arrays([edges["phrase"], edges["neighbour"]]).dictionary_encode()
-    hashes = np.empty(len(nodes.dictionary), np.int64)
-    hashes[nodes.indices] = np.concatenate([edges["phrase_hash"], edges["neighbour_hash"]])
-    in_hash_order = np.argsort(hashes)
-    ends = np.argsort(in_hash_order)[nodes.indices].reshape(2, -1)
-
-    roots = np.arange(len(hashes))
-    while (roots[ends[0]] != roots[ends[1]]).any():
-        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-
-    names = nodes.dictionary.take(in_hash_order)
-    yield pa.record_batch({"phrase": names, "component": names.take(roots), "hash": hashes[in_hash_order][roots]})
+def _joiner(moves: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that gives each row of a state the moves from its ``phrase``. They are stored and measured once."""
+    moves = materialize(moves, "moves")
+    if fits_broadcast(moves):
+        return lambda state: state.join(F.broadcast(moves), "phrase")
+    return lambda state: join_salted(moves, state, "phrase", spread_by="neighbour")
 
 
-def _contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
-    moved = edges.join(merges, "phrase").join(merges.toDF("neighbour", "other"), "neighbour")
-    return moved.where("component <> other").selectExpr("component AS phrase", "other AS neighbour").distinct()
+def _dealt_out(state: DataFrame) -> DataFrame:
+    return state.repartition(task_count(state.sparkSession, state.count(), STATE_ROWS_PER_TASK), "topic", "phrase")

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PROMPT = "Topic: %s\nList the topic and %d related keywords, in lower case, separated by commas. Write nothing else."
+# A sentence that apologises or declines, where a list of keywords was asked for.
+REFUSAL = r"(?is)\b(sorry|apologi[sz]e|unable|cannot|can['’]t|won['’]t|will not|as an AI)\b.*[.!?]\s*\z"
 
 
 def ask_for_keywords(

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from commentlens.functions.measures import comment_count, sums
 from commentlens.functions.text import phrase_list
 from commentlens.operators.dictionaries import OTHER_TOPIC, invert_dictionaries
-from commentlens.operators.joins import join_skewed
+from commentlens.operators.joins import join_salted, join_skewed
 from commentlens.operators.lookup import WordList
 from commentlens.operators.ranking import latest_per_key
 from commentlens.operators.rollups import SENTIMENT_TALLIES, sentiment_figures, sentiment_tallies
+from commentlens.scratch import materialize
 
 
 def sentiment_by_topic(comments: DataFrame, keywords: DataFrame) -> DataFrame:
@@ -77,5 +78,8 @@ def _with_combination(comments: DataFrame, keywords: DataFrame, *carried: str) -
 
 def _under_topics(groups: DataFrame, keywords: DataFrame) -> DataFrame:
     """Each group once per ``topic`` that lists a keyword of its combination; those are its ``own_keywords``."""
-    mentions = groups.withColumn("keyword", F.explode("combination")).join(keywords, "keyword")
-    return mentions.groupBy("topic", *groups.columns).agg(F.collect_list("keyword").alias("own_keywords"))
+    numbered = materialize(groups.withColumn("group_no", F.monotonically_increasing_id()), "combinations")
+    mentions = numbered.withColumn("keyword", F.explode("combination")).drop("combination")
+    listed = join_salted(mentions, keywords.select("topic", "keyword"), "keyword", spread_by="group_no")
+    by_topic = listed.groupBy("topic", *mentions.drop("keyword").columns)
+    return by_topic.agg(F.collect_list("keyword").alias("own_keywords"))

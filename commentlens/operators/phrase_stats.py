@@ -12,7 +12,7 @@ from commentlens.functions.clock import instant
 from commentlens.functions.measures import comment_count
 from commentlens.functions.text import capitalised, phrase_list
 from commentlens.operators.frames import union_all
-from commentlens.operators.lookup import WordList
+from commentlens.operators.joins import join_skewed
 from commentlens.operators.ranking import top_per_group
 from commentlens.scratch import materialize
 
@@ -78,15 +78,21 @@ def related_keywords(comments: DataFrame, topics: DataFrame, limit: int, min_sup
     """Each lower-case ``topic`` at rank 0, then the ``limit`` phrases that go with it most.
 
     Phrases are ranked by their lift times the logarithm of their support. Only the topics found in a
-    comment are paired with its phrases. The comments are read twice, so pass them from a stored table.
+    comment are paired with its phrases, and only with those that are frequent enough to have support. The
+    comments need an ``id`` and are read twice, so pass them from a stored table.
     """
     counts, totals = count_phrases(comments)
     topic_counts = topics.join(counts.toDF("topic", "topic_count"), "topic", "left").fillna({"topic_count": 0})
     topic_counts = materialize(topic_counts, "topic-counts")
-    seeds = WordList(topic_counts.where(F.col("topic_count") >= min_support).select("topic"))
+    asked = topics.select(F.col("topic").alias("phrase"), "topic")
+    frequent = counts.toDF("phrase", "comments").where(F.col("comments") >= min_support).join(asked, "phrase", "left")
 
-    found = seeds.find(comments.select("phrases"), F.col("phrases"), "found")
-    mentions = found.select(F.explode("found.topic").alias("topic"), "phrases")
+    listed = comments.select("id", F.explode("phrases").alias("phrase"))
+    usable = join_skewed(listed, materialize(frequent, "frequent-phrases"), "phrase", frequency="comments")
+    baskets = usable.groupBy("id").agg(
+        F.collect_list("topic").alias("topics"), F.collect_list("phrase").alias("phrases")
+    )
+    mentions = baskets.select(F.explode("topics").alias("topic"), "phrases")
     pairs = mentions.select("topic", F.explode("phrases").alias("keyword")).where(F.col("keyword") != F.col("topic"))
     supported = pairs.groupBy("topic", "keyword").agg(F.count("*").alias("support"))
     candidates = (

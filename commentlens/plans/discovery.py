@@ -10,9 +10,11 @@ from commentlens.functions.clock import instant
 from commentlens.functions.measures import CLASS_COUNTS, class_shares
 from commentlens.functions.text import is_blank, phrase_list
 from commentlens.operators import graph, phrase_stats
+from commentlens.operators.components import connected_components
 from commentlens.operators.cooccurrence import LinkRule, phrase_links
 from commentlens.operators.dictionaries import latest_replies, listed_keywords, requested_topics
-from commentlens.operators.keyword_model import ask_for_keywords
+from commentlens.operators.joins import join_salted
+from commentlens.operators.keyword_model import REFUSAL, ask_for_keywords
 from commentlens.operators.many_topics import sentiment_by_topic
 from commentlens.operators.matching import with_hits
 from commentlens.scratch import materialize
@@ -45,7 +47,7 @@ def expand_topic_keywords(
     Each topic's dictionary is exported as one JSON line of ``expanded_dictionaries``.
     """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
-    comments = materialize(_phrased(data).select("phrases"), "phrases")
+    comments = materialize(_phrased(data).select("id", "phrases"), "phrases")
     related = phrase_stats.related_keywords(comments, requested_topics(data.read("topic_requests")), limit)
     keywords = warehouse.publish("expanded_keywords", related)
     export_dictionaries(keywords, warehouse.new_edition("expanded_dictionaries"))
@@ -65,10 +67,11 @@ def language_model_keywords(
 
     A keyword list that was recorded with a request, or in ``model_replies`` by an earlier run, is reused;
     ``model`` is asked about the other topics. Without a model, or if it refuses, a topic gets only itself as
-    keyword and ``answered`` is false. The dictionaries are exported as JSON lines to ``model_dictionaries``.
+    keyword and ``answered`` is false. ``reply`` says which it was: ``recorded``, ``asked`` or ``absent``. The
+    dictionaries are exported as JSON lines to ``model_dictionaries``.
     """
     requests, warehouse = Dataset(spark, data_dir).read("topic_requests"), Warehouse(spark, output_dir)
-    is_list = F.size(phrase_list("keywords_csv")) > limit // 4
+    is_list = (F.size(phrase_list("keywords_csv")) > 0) & ~F.col("keywords_csv").rlike(REFUSAL)
     recorded = latest_replies(requests.where(is_list)).select("topic", "keywords_csv")
     replies = requested_topics(requests).join(recorded, "topic", "left")
 
@@ -80,8 +83,12 @@ def language_model_keywords(
 
     reply = F.coalesce("keywords_csv", "answer")
     keywords = F.slice(F.array_union(F.array("topic"), phrase_list(reply)), 1, limit + 1)
+    origin = F.when(F.isnotnull("keywords_csv"), "recorded").when(F.isnotnull("answer"), "asked").otherwise("absent")
     ranked = replies.join(answers, "topic", "left").select(
-        "topic", F.posexplode(keywords).alias("keyword_rank", "keyword"), reply.isNotNull().alias("answered")
+        "topic",
+        F.posexplode(keywords).alias("keyword_rank", "keyword"),
+        reply.isNotNull().alias("answered"),
+        origin.alias("reply"),
     )
     stored = warehouse.publish("model_keywords", ranked)
     export_dictionaries(stored, warehouse.new_edition("model_dictionaries"))
@@ -129,10 +136,11 @@ def phrase_clusters(spark: SparkSession, data_dir: str, *, min_support: int = 3,
     A cluster is named after its first phrase.
     """
     links = phrase_links(_phrased(Dataset(spark, data_dir)), LinkRule(min_support, min_percent))
-    members = graph.connected_components(links)
+    members = connected_components(links.where("phrase < neighbour").select("phrase", "neighbour"))
+    members = members.withColumnRenamed("node", "phrase")
     clusters = members.groupBy("component").agg(F.min("phrase").alias("cluster_id"), F.count("*").alias("cluster_size"))
     degrees = links.groupBy("phrase", "comment_count").agg(F.count("*").alias("link_count"))
-    described = members.join(degrees, "phrase").join(clusters, "component")
+    described = join_salted(members, clusters, "component", spread_by="phrase").join(degrees, "phrase")
     return described.select("phrase", "cluster_id", "cluster_size", "link_count", "comment_count")
 
 

@@ -10,7 +10,7 @@ from commentlens.functions.measures import CLASSES, sentiment_class
 from commentlens.functions.text import folded, words
 from commentlens.learning import classifier
 from commentlens.learning.ridge import fit_term_weights
-from commentlens.learning.themes import comment_themes, phrase_themes
+from commentlens.learning.themes import comment_themes, phrase_themes, with_rare_phrases
 from commentlens.learning.vectors import nearest_phrases, phrase_vectors
 from commentlens.operators.matching import sole_topic, with_hits
 from commentlens.operators.phrase_stats import with_phrase_set
@@ -96,6 +96,7 @@ def learned_topic_model(
 ) -> DataFrame:
     """Group the comments into themes without a dictionary, and draft the dictionary ``themes.json`` from them.
 
+    Common phrases are clustered by their vectors, and rare ones take the theme of the company that they keep.
     The report ``theme_purity`` says how well the themes separate the topics of the active dictionary.
     """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
@@ -109,7 +110,8 @@ def learned_topic_model(
     names = {"topic": F.format_string("Theme %02d", "theme"), "keyword": F.col("phrase")}
     write_dictionary(draft.withColumns(names), warehouse.path("themes.json"))
 
-    assigned = comment_themes(comments, themes).select("id", "theme", "dictionary_topic")
+    all_themes = materialize(with_rare_phrases(comments, themes), "all-themes")
+    assigned = comment_themes(comments, all_themes).select("id", "theme", "dictionary_topic")
     themed = warehouse.publish("comment_themes", assigned)
     cells = themed.where(F.col("dictionary_topic").isNotNull()).groupBy("theme", "dictionary_topic").count()
     sizes = cells.groupBy("theme").agg(F.max("count").alias("commonest"), F.sum("count").alias("labelled"))
@@ -119,6 +121,7 @@ def learned_topic_model(
 
 def _train_and_predict(comments: DataFrame, hold_out_from: datetime, warehouse: Warehouse, name: str) -> DataFrame:
     """Train on the labelled older comments, save the model, and predict the newer ones with the saved copy."""
+    comments = materialize(comments.select("id", "api_timestamp", "label", "terms"), "examples")
     is_held_out = F.col("api_timestamp") >= instant(hold_out_from)
     training = comments.where(~is_held_out & F.col("label").isNotNull())
     model = warehouse.publish(f"{name}_model", classifier.train(training))

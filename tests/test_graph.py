@@ -5,9 +5,11 @@ from collections import Counter
 from itertools import pairwise, permutations
 
 import pytest
+from pyspark.sql import functions as F
 
 from commentlens.operators import graph, joins
-from commentlens.operators.cooccurrence import LinkRule, phrase_links
+from commentlens.operators.components import connected_components
+from commentlens.operators.cooccurrence import LinkRule, basket_pairs, phrase_links
 from commentlens.scratch import materialize
 
 
@@ -36,18 +38,25 @@ def test_links_equal_those_of_all_pairs(spark, monkeypatch, short_basket, broadc
     assert sorted(phrase_links(frame, LinkRule(), short_basket).collect()) == sorted(expected)
 
 
+def test_one_long_comment_is_paired_in_many_tasks(spark):
+    members = materialize(spark.range(3_000).selectExpr("0 AS basket", "3000 AS length", "id AS node"), "members")
+    per_task = [row["count"] for row in basket_pairs(members).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 3_000 * 2_999 // 2
+    assert max(per_task) < 2 * sum(per_task) / spark.sparkContext.defaultParallelism
+
+
 def test_components_that_span_many_tasks(spark, monkeypatch):
-    monkeypatch.setattr(graph, "LINKS_PER_TASK", 150)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10_000)
     chain, ring, star = range(400), range(400, 450), range(450, 500)
     pairs = [*pairwise(chain), *pairwise([*ring, ring[0]]), *((star[0], leaf) for leaf in star[1:]), (500, 501)]
     members = {}
-    for row in graph.connected_components(stored_links(spark, pairs)).collect():
-        members.setdefault(row.component, []).append(int(row.phrase))
+    for row in connected_components(stored_links(spark, pairs).drop("weight")).collect():
+        members.setdefault(row.component, []).append(int(row.node))
     assert sorted(map(sorted, members.values())) == [list(chain), list(ring), list(star), [500, 501]]
 
 
 def test_hops_have_no_limit(spark, monkeypatch):
-    monkeypatch.setattr(graph, "LINKS_PER_TASK", 20)
+    monkeypatch.setattr(graph, "STATE_ROWS_PER_TASK", 1)
     starts = spark.createDataFrame([("A", "0"), ("A", "lone"), ("B", "3"), ("B", "5")], "topic string, phrase string")
     reached = graph.hop_counts(stored_links(spark, [*pairwise(range(18)), (30, 31)]), starts)
     expected = [("A", "lone", 0), *(("A", str(node), node) for node in range(18))]
@@ -56,7 +65,7 @@ def test_hops_have_no_limit(spark, monkeypatch):
 
 
 def test_rank_over_several_tasks_equals_that_by_hand(spark, monkeypatch):
-    monkeypatch.setattr(graph, "LINKS_PER_TASK", 8)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     size, steps = 10, 7
     scores = base = [1.0] + [0.0] * (size - 1)
     for _ in range(steps):

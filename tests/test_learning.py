@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from commentlens.learning.vectors import phrase_vectors
 from commentlens.operators import joins
 from commentlens.operators.dictionaries import listed_keywords
+from commentlens.operators.phrase_stats import with_phrase_set
 from commentlens.plans import models, models_sql
 from commentlens.scratch import materialize
 from commentlens.sources.dataset import Dataset
@@ -105,6 +106,15 @@ def test_vectors_are_the_same_by_broadcast_and_by_join(spark, monkeypatch):
     assert by_join == [(phrase, count, pytest.approx(vector)) for phrase, count, vector in by_broadcast]
 
 
+def test_vectors_of_the_sample_comments_are_the_same_by_join(spark, medium, monkeypatch):
+    phrased = with_phrase_set(Dataset(spark, medium).current_comments())
+    comments = materialize(phrased.select("id", "phrases"), "phrases")
+    by_broadcast = {row.phrase: pytest.approx(row.vector, abs=1e-9) for row in phrase_vectors(comments, 2).collect()}
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 50_000)
+    assert len(by_broadcast) > 500
+    assert {row.phrase: row.vector for row in phrase_vectors(comments, 2).collect()} == by_broadcast
+
+
 def test_a_topics_nearest_phrases_are_often_its_keywords(spark, large, output_dir):
     rows = sorted(models.learned_related_keywords(spark, large, output_dir=output_dir).collect())
     listed = set(listed_keywords(Dataset(spark, large).active_dictionary()).collect())
