@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentlens.llm import pieces, warc
+from commentlens.llm import chat, pieces, warc
 from commentlens.llm.columns import let, or_empty
 from commentlens.llm.corpus import TOXIC_FROM, corpus_lexicon, is_held_out, read_spread, read_table
 from commentlens.llm.decontamination import with_contamination
@@ -92,6 +92,12 @@ def document_shards(spark: SparkSession, data_dir: str, *, output_dir: str | Non
     )
 
 
+def chat_examples(spark: SparkSession, data_dir: str, *, learn_turn_end: bool = False) -> DataFrame:
+    """Format every conversation as ChatML, with its segments and their loss flags, and judge its order of turns."""
+    template = chat.ChatTemplate(learn_turn_end=learn_turn_end)
+    return chat.join_parts(chat.format_parts(read_table(spark, data_dir, "conversations"), template))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str, *, max_bad_rate: float = 0.3) -> DataFrame:
     """Allow or block every page's URL, by the standing rules or else by how many of its host's pages are junk.
 

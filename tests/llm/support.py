@@ -9,7 +9,7 @@ DOCUMENT = "doc_id long, text string"
 # Names that the operators use on the way, and some that need quoting.
 CLASHING = "row version line dropped words window first part order keeper site pages judgement _salt a.b c`d".split()
 
-VOCABULARY = [f"{head}{tail}" for head in "ba de fi go ku lé mo nü pa ri".split() for tail in "l m n ra s to ve".split()]
+VOCABULARY = [head + tail for head in "ba de fi go ku lé mo nü pa ri".split() for tail in "l m n ra s to ve".split()]
 
 
 def prose(seed: int, words: int) -> str:

@@ -71,8 +71,8 @@ def test_hostile_roles_and_texts_come_back_exactly(spark, template):
 
 
 def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, -5, None, None)]
-    rows += [(None, 1, "assistant", "y"), (None, 0, "user", "x")]
+    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a")]
+    rows += [(1, -5, None, None), (None, 1, "assistant", "y"), (None, 0, "user", "x")]
     whole = chat.join_parts(chat.format_parts(turns_of(spark, rows)))
     assert in_order(whole.select("conv_id", "status", chat.parse_turns("text")).collect()) == [
         (1, "invalid", [("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "last")]),

@@ -40,7 +40,8 @@ def test_hits_equal_those_of_every_window(spark, monkeypatch, window, gram, broa
         return "".join(rng.choice(["a", "A", "b", "É", "é"]) + rng.choice([" ", ", ", "_"]) for _ in range(words))
 
     items = [(number, text(length)) for number, length in enumerate([3, 4, 5, 7, 8, 9, 10, 11, 30, 60])]
-    items += [(20, None), (21, "?!"), (22, "lone"), (23, "two words"), (None, "nameless item"), (24, "b " * 12), items[8]]
+    items += [(20, None), (21, "?!"), (22, "lone"), (23, "two words"), (None, "nameless item")]
+    items += [(24, "b " * 12), items[8]]
     texts = [text(rng.randrange(40)) + item[rng.randrange(5) :][:45] + text(3) for _, item in items[:10] * 6]
     texts += [None, "", "Lone", "two-words", "words two", "a nameless item", "b " * 40, "b " * (window - 1)]
     rows = [*enumerate(texts), (None, "lone"), (None, "clean"), (0, "lone"), (1, texts[1])]

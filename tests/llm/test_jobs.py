@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from commentlens.llm import chat, jobs, jobs_sql
+from commentlens.jobs import jobs_of
+from commentlens.llm import jobs, jobs_sql
 from commentlens.scratch import materialize
 from tests.llm.support import collected, in_order, prose, with_clashing_columns
 from tests.support.compare import assert_matches_sql
@@ -22,7 +23,9 @@ def no_rows(spark, small, tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("job", [jobs.line_dedup, jobs.warc_round_trip, jobs.benchmark_overlap, jobs.nearest_embeddings])
+@pytest.mark.parametrize(
+    "job", [jobs.line_dedup, jobs.warc_round_trip, jobs.benchmark_overlap, jobs.nearest_embeddings]
+)
 def test_job_matches_its_sql(spark, medium, job):
     assert_matches_sql(job(spark, medium), medium, getattr(jobs_sql, job.__name__.upper()))
 
@@ -41,7 +44,8 @@ def test_shards_hold_the_documents_and_grow_only_into_the_new_one(spark, small):
 
 
 def test_toxicity_is_predicted_for_held_out_documents(spark, large):
-    labelled = jobs.toxicity_scores(spark, large).join(spark.read.parquet(f"{large}/labels.parquet"), "doc_id").collect()
+    labels = spark.read.parquet(f"{large}/labels.parquet")
+    labelled = jobs.toxicity_scores(spark, large).join(labels, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in labelled)
     held_out = [row for row in labelled if row.held_out]
     caught = sum(row.toxic & row.predicted for row in held_out)
@@ -49,29 +53,11 @@ def test_toxicity_is_predicted_for_held_out_documents(spark, large):
     assert caught >= 0.95 * sum(row.predicted for row in held_out)
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        jobs.line_dedup,
-        jobs.warc_round_trip,
-        jobs.piece_round_trip,
-        jobs.benchmark_overlap,
-        jobs.simhash_groups,
-        jobs.document_shards,
-        jobs.url_verdicts,
-        jobs.toxicity_scores,
-        jobs.nearest_embeddings,
-        corpus_pipeline.run,
-    ],
-)
+@pytest.mark.parametrize("job", [*jobs_of(jobs).values(), corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, no_rows, job):
     assert job(spark, no_rows).collect() == []
 
 
-def test_no_turns_give_no_conversations(spark, no_rows):
-    assert chat.round_trip(spark.read.parquet(f"{no_rows}/conversations.parquet")).collect() == []
-
-
 def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     # The rude word, the footer and the exam question are made up for the test.
     question, footer = " ".join(f"q{number}" for number in range(10)), "All rights reserved here"
@@ -95,7 +81,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
         (None, prose(9, 40)),
     ]
     docs = with_clashing_columns(spark.createDataFrame(rows, "doc_id long, text string"))
-    docs = docs.selectExpr("*", "bigint(length(text)) AS n_chars", "9 AS toxicity", "9 AS n_dropped", "9 AS contaminated")
+    named_like_results = [f"9 AS {name}" for name in ("toxicity", "n_dropped", "fingerprint", "contaminated")]
+    docs = docs.selectExpr("*", "bigint(length(text)) AS n_chars", *named_like_results)
     columns, ids, results = docs.dtypes, [doc_id for doc_id, _ in rows], {}
     for (name, stage), lost in zip(corpus_pipeline.STAGES, [[0], [], [4, 7, 8], [5], []], strict=True):
         assert docs.dtypes == columns
