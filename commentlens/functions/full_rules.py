@@ -2,6 +2,7 @@
 
 import re
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,14 @@ SOFTENERS = ("just enough", "kind of", "sort of")
 INTENSIFIERS = ("never so", "never this")
 FALSE_NEGATIONS = ("at least", "no doubt", "very least", "without a doubt", "without doubt")
 EXTRA_NEGATORS = ("least", "n't")
+SOFTENER_WEIGHT = -0.293
+
+BUILT_IN_EXPRESSIONS = (
+    *((text, "idiom", weight) for text, weight in IDIOMS.items()),
+    *((text, "emoticon", weight) for text, weight in EMOTICONS.items()),
+    *((text, "emoji", weight) for text, weight in EMOJI.items()),
+    *((text, "booster", SOFTENER_WEIGHT) for text in SOFTENERS),
+)
 
 NEGATED_CONTRACTION = r"(?i)\b[a-z]+n['’]t\b"
 UNUSUAL_SPACE = r"[^\PZ ]"
@@ -57,37 +66,41 @@ TIE = "\N{NO-BREAK SPACE}"
 class FullSentimentRules(SentimentRules):
     """The core rules, with each fixed expression read as a single token that has an entry of its own.
 
-    An entry of the lexicon takes precedence over the built-in one for the same token.
+    ``expressions`` lists (text, kind, weight), with the kinds ``idiom``, ``emoticon``, ``emoji`` and ``booster``.
+    Of overlapping ones the first and then the longest counts, and an entry of the lexicon takes precedence.
     """
 
-    softener_weight: float = -0.293
+    expressions: tuple[tuple[str, str, float], ...] = BUILT_IN_EXPRESSIONS
     intensifier_factor: float = 1.25
     question_boost: float = 0.18
     max_counted_questions: int = 3
     many_questions_boost: float = 0.96
 
     def vocabulary(self, lexicon: DataFrame) -> DataFrame:
-        """The lexicon together with the built-in expressions."""
+        """The lexicon together with the expressions."""
         entries = [
-            *((word, "valence", weight) for word, weight in (IDIOMS | EMOTICONS | EMOJI).items()),
-            *((word, "booster", self.softener_weight) for word in SOFTENERS),
-            *((word, "intensifier", self.intensifier_factor) for word in INTENSIFIERS),
-            *((word, "negator", None) for word in EXTRA_NEGATORS),
+            *((text, "booster" if kind == "booster" else "valence", weight) for text, kind, weight in self.expressions),
+            *((text, "intensifier", self.intensifier_factor) for text in INTENSIFIERS),
+            *((text, "negator", None) for text in EXTRA_NEGATORS),
         ]
-        rows = [{"word": word.replace(" ", TIE), "kind": kind, "weight": weight} for word, kind, weight in entries]
-        built_in = lexicon.sparkSession.createDataFrame(pa.Table.from_pylist(rows))
-        return super().vocabulary(lexicon.unionByName(built_in.join(lexicon, "word", "left_anti")))
+        by_token = {text.lower().replace(" ", TIE): (kind, weight) for text, kind, weight in entries}
+        rows = [{"word": word, "kind": kind, "weight": weight} for word, (kind, weight) in by_token.items()]
+        listed = lexicon.sparkSession.createDataFrame(pa.Table.from_pylist(rows))
+        return super().vocabulary(lexicon.unionByName(listed.join(lexicon, "word", "left_anti")))
 
     def tokens(self, texts: pa.Array) -> Tokens:
         """Emoji and fixed expressions are tokens of their own, and every contraction in n't reads as n't."""
-        spacing = {UNUSUAL_SPACE: " ", NEGATED_CONTRACTION: "n't", "|".join(EMOJI): r" \0 "}
-        tying = dict(_tying(expression) for expression in (*IDIOMS, *SOFTENERS, *INTENSIFIERS, *FALSE_NEGATIONS))
-        return super().tokens(_replaced(_replaced(texts, spacing), tying))
+        spacing = {UNUSUAL_SPACE: " ", NEGATED_CONTRACTION: "n't"}
+        if emoji := self._listed("emoji"):
+            spacing["|".join(map(re.escape, emoji))] = r" \0 "
+        phrases = [*self._listed("idiom"), *self._listed("booster"), *INTENSIFIERS, *FALSE_NEGATIONS]
+        return super().tokens(_tied(_replaced(texts, spacing), phrases))
 
     def stripped(self, pieces: pa.Array) -> pa.Array:
         """An emoticon keeps its punctuation."""
         faces = pc.ascii_lower(pc.ascii_rtrim(pieces, ".,!?"))
-        return pc.if_else(pc.is_in(faces, pa.array(list(EMOTICONS))), faces, super().stripped(pieces))
+        is_listed = pc.is_in(faces, pa.array(self._listed("emoticon"), faces.type))
+        return pc.if_else(is_listed, faces, super().stripped(pieces))
 
     def is_shouted(self, tokens: pa.Array) -> np.ndarray:
         """An emoticon has no lower-case letter either, so shouting also needs a capital."""
@@ -100,6 +113,9 @@ class FullSentimentRules(SentimentRules):
         boosts = [self.many_questions_boost, questions * self.question_boost]
         return super().punctuation_boost(texts) + np.select(cases, boosts)
 
+    def _listed(self, wanted_kind: str) -> list[str]:
+        return [text.lower() for text, kind, _ in self.expressions if kind == wanted_kind]
+
 
 def _replaced(texts: pa.Array, replacements: dict[str, str]) -> pa.Array:
     def replace_each(chosen: pa.Array) -> pa.Array:
@@ -110,8 +126,11 @@ def _replaced(texts: pa.Array, replacements: dict[str, str]) -> pa.Array:
     return rewrite_matching(texts, "|".join(f"(?:{pattern})" for pattern in replacements), replace_each)
 
 
-def _tying(expression: str) -> tuple[str, str]:
-    """The pattern and replacement that tie an expression's words together and keep their capitals."""
-    words = expression.split()
-    pattern = r"\s+".join(f"({re.escape(word)})" for word in words)
-    return rf"(?i)\b{pattern}\b", TIE.join(rf"\{group}" for group in range(1, len(words) + 1))
+def _tied(texts: pa.Array, phrases: list[str]) -> pa.Array:
+    """The texts with the words of each phrase tied together, in one pass however many phrases there are."""
+    longest_first = sorted(phrases, key=len, reverse=True)
+    any_phrase = "(?i:" + "|".join(r"\s+".join(map(re.escape, phrase.split())) for phrase in longest_first) + ")"
+    parts = pc.split_pattern(pc.replace_substring_regex(texts, rf"\b{any_phrase}\b", rf"{TIE}\0{TIE}"), TIE)
+    tie = partial(pc.replace_substring_regex, pattern=r"\s+", replacement=TIE)
+    tied = rewrite_matching(parts.flatten(), f"^{any_phrase}$", tie)
+    return pc.binary_join(pa.ListArray.from_arrays(parts.offsets, tied), pa.scalar("", tied.type))

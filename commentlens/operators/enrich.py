@@ -30,7 +30,13 @@ def with_iso_code(rows: DataFrame, country_codes: DataFrame) -> DataFrame:
 
 def with_sentiment(comments: DataFrame, lexicon: DataFrame, rules: SentimentRules = CORE_RULES) -> DataFrame:
     """Set ``sentiment_score``, from -1 to 1, from ``body``; it is null if there is no text."""
-    return WordList(rules.vocabulary(lexicon)).apply(comments, rules.score(), "body", "sentiment_score")
+    return scorer(lexicon, rules)(comments)
+
+
+def scorer(lexicon: DataFrame, rules: SentimentRules = CORE_RULES) -> Callable[[DataFrame], DataFrame]:
+    """``with_sentiment`` for any number of batches, with the lexicon loaded once."""
+    words = WordList(rules.vocabulary(lexicon))
+    return lambda comments: words.apply(comments, rules.score(), "body", "sentiment_score")
 
 
 def sentiment_words(comments: DataFrame, lexicon: DataFrame, rules: SentimentRules = CORE_RULES) -> DataFrame:
@@ -41,8 +47,7 @@ def sentiment_words(comments: DataFrame, lexicon: DataFrame, rules: SentimentRul
 
 def with_phrase_summary(comments: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Set ``keywords``, the comma-joined key phrases of ``body``, with their ``phrase_count`` and ``top_score``."""
-    summarised = WordList(stop_words).apply(comments.drop("keywords"), phrase_summary(), "body", "_summary")
-    return summarised.select("*", "_summary.*").drop("_summary")
+    return _summarised(comments, WordList(stop_words))
 
 
 def with_keywords(comments: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -58,8 +63,22 @@ def top_phrases(documents: DataFrame, stop_words: DataFrame, limit: int) -> Data
 
 def enrich(comments: DataFrame, read: Callable[[str], DataFrame]) -> DataFrame:
     """Add ``sentiment_score``, ``keywords`` and ``country``; ``read`` gives the word lists by table name."""
-    scored = with_sentiment(comments, read("lexicon"))
-    return with_country(with_keywords(scored, read("stop_words")), read("subreddit_countries"))
+    return enricher(read)(comments)
+
+
+def enricher(read: Callable[[str], DataFrame]) -> Callable[[DataFrame], DataFrame]:
+    """``enrich`` for any number of batches, with the word lists loaded once."""
+    scored, stop_words, countries = scorer(read("lexicon")), WordList(read("stop_words")), read("subreddit_countries")
+
+    def enriched(comments: DataFrame) -> DataFrame:
+        return with_country(_summarised(scored(comments), stop_words).drop("phrase_count", "top_score"), countries)
+
+    return enriched
+
+
+def _summarised(comments: DataFrame, stop_words: WordList) -> DataFrame:
+    summarised = stop_words.apply(comments.drop("keywords"), phrase_summary(), "body", "_summary")
+    return summarised.select("*", "_summary.*").drop("_summary")
 
 
 def _one_row_per_item(rows: DataFrame, items: str) -> DataFrame:

@@ -2,26 +2,33 @@
 
 import json
 import zlib
+from collections.abc import Callable
 
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.dataset as ds
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
 
-from commentlens.functions.batches import TextFunction
+from commentlens.functions.batches import TextFunction, regroup
 from commentlens.operators.frames import with_column_once
 from commentlens.operators.joins import MAX_BROADCAST_BYTES, fits_broadcast, join_skewed
+from commentlens.scratch import scratch_folder
+from commentlens.sources.files import Files
 
+MAX_LITERAL_ENTRIES = 1_000
 MAX_INLINE_ENTRIES = 100_000
 SHORT_ENTRY_BYTES = MAX_BROADCAST_BYTES // MAX_INLINE_ENTRIES
 ENTRIES_PER_MAP = 4
 
 
 class WordList:
-    """A table whose first column holds unique words or phrases.
+    """A table of any size whose first column holds unique words or phrases.
 
-    A list of ordinary size travels with the query, so that the texts are never shuffled and the query also
-    runs on a stream. Of a larger list, each row gets the entries that it needs through a join.
+    A list that fits a broadcast travels with the query, so that the texts are never shuffled: a short one as a
+    Spark expression, any other as an Arrow table. Of a larger list, each row gets the entries that it needs through
+    a join. A stream can't regroup joined rows, so there each task picks its entries from a stored copy.
     """
 
     def __init__(self, table: DataFrame):
@@ -31,17 +38,30 @@ class WordList:
 
     def find(self, rows: DataFrame, words: Column, into: str) -> DataFrame:
         """Add the array ``into``: the entries of those ``words`` that are listed, with order and repeats kept."""
-        if self._entries is None:
+        if self._entries is None and not rows.isStreaming:
             return self._join(rows, words, into)
-        entries = F.transform(self._listed("_words"), lambda word: self._entry(word))
-        return with_column_once(rows.withColumn("_words", words), into, entries).drop("_words")
+        if self._entries is not None and len(self._entries) <= MAX_LITERAL_ENTRIES:
+            entries = F.transform(self._listed("_words"), lambda word: self._entry(word))
+            return with_column_once(rows.withColumn("_words", words), into, entries).drop("_words")
+
+        entries_for = self._source(lambda lists: lists)
+
+        def look_up(lists: pa.Array) -> pa.Array:
+            table = entries_for(lists)
+            positions = pc.index_in(lists.flatten(), table.column(0))
+            found = [column.take(positions.drop_null()).combine_chunks() for column in table.columns]
+            owners = pc.list_parent_indices(lists).filter(positions.is_valid()).to_numpy()
+            return regroup(owners, pa.StructArray.from_arrays(found, table.column_names), len(lists))
+
+        result = F.arrow_udf(look_up, ArrayType(self._table.schema.toNullable()))("_words")
+        return with_column_once(rows, "_words", words).withColumn(into, result).drop("_words")
 
     def apply(self, rows: DataFrame, function: TextFunction, text: str, into: str) -> DataFrame:
         """Set ``into`` to a function of the column ``text`` and this list. A null text counts as empty."""
-        texts, entries = F.make_valid_utf8(F.coalesce(text, F.lit(""))), self._entries
+        texts = F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
-        def with_whole_list(batch: pa.Array) -> pa.Array:
-            return function(batch, entries)
+        def with_own_entries(batch: pa.Array) -> pa.Array:
+            return function(batch, entries_for(batch))
 
         def words(batch: pa.Array) -> pa.Array:
             return function.words(batch)
@@ -49,12 +69,23 @@ class WordList:
         def with_joined_entries(batch: pa.Array, found: pa.Array) -> pa.Array:
             return function(batch, pa.Table.from_struct_array(found.flatten()))
 
-        if entries is not None:
-            return rows.withColumn(into, F.arrow_udf(with_whole_list, function.result_type)(texts))
+        if self._entries is not None or rows.isStreaming:
+            entries_for = self._source(words)
+            return rows.withColumn(into, F.arrow_udf(with_own_entries, function.result_type)(texts))
         joined = self._join(rows, F.array_distinct(F.arrow_udf(words, "array<string>")(texts)), "_found")
         result = F.arrow_udf(with_joined_entries, function.result_type)(texts, "_found")
         return joined.withColumn(into, result).drop("_found")
 
+    def _source(self, words: Callable[[pa.Array], pa.ListArray]) -> Callable[[pa.Array], pa.Table]:
+        """A function for the tasks, which gives at least the entries of a batch's ``words``."""
+        entries, key, spark = self._entries, self._key, self._table.sparkSession
+        if entries is not None:
+            return lambda _: entries
+        folder = scratch_folder(spark, "word-list")
+        self._table.write.parquet(folder)
+        uri = Files(spark).uri(folder)
+        return lambda batch: ds.dataset(uri).to_table(filter=pc.field(key).isin(words(batch).flatten().unique()))
+
     def _listed(self, words: str) -> Column:
         """Spark answers ``IN`` from a hash set. The keys are written in hexadecimal, so none needs escaping."""
         keys = ", ".join(f"CAST(X'{key.encode().hex()}' AS string)" for key in self._entries[self._key].to_pylist())
@@ -70,8 +101,6 @@ class WordList:
 
     def _join(self, rows: DataFrame, words: Column, into: str) -> DataFrame:
         """Each distinct array of words is resolved once, so copies of one text never pile up in a group."""
-        if rows.isStreaming:
-            raise ValueError("this word list is too large to travel with a stream; apply it inside foreachBatch")
         tagged = rows.withColumn("_words", words).withColumn("_digest", F.sha2(F.to_json("_words"), 256))
         distinct = tagged.select("_digest", "_words").distinct()
         wanted = distinct.select("_digest", F.posexplode("_words").alias("_at", self._key))
@@ -86,8 +115,6 @@ def _collect_if_small(table: DataFrame) -> pa.Table | None:
     entry = F.struct(*table.columns)
     if_short = F.when(F.octet_length(F.to_json(entry)) <= SHORT_ENTRY_BYTES, entry)
     entries = table.select(if_short).limit(MAX_INLINE_ENTRIES + 1).toArrow().column(0).combine_chunks()
-    if len(entries) > MAX_INLINE_ENTRIES:
-        return None
-    if entries.null_count:
+    if len(entries) > MAX_INLINE_ENTRIES or entries.null_count:
         return table.toArrow() if fits_broadcast(table) else None
     return pa.Table.from_struct_array(entries)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from commentlens.functions.text import phrase_list
 from commentlens.operators.dictionaries import OTHER_TOPIC, invert_dictionaries, with_version_in_force
 from commentlens.operators.frames import with_column_once
+from commentlens.operators.joins import join_skewed
 from commentlens.operators.lookup import WordList
 
 
@@ -22,20 +23,17 @@ def match_all(comments: DataFrame, dictionary: DataFrame) -> DataFrame:
 def match_all_in_force(messages: DataFrame, versions: DataFrame) -> DataFrame:
     """The live labels under the version, ``file_id``, that was in force at each message's ``received_at``."""
     dated = with_version_in_force(messages, versions)
-
-    def versioned(keyword: Column | str) -> Column:
-        return F.concat(F.col("file_id").cast("string"), F.lit(":"), keyword)
-
-    keywords = WordList(invert_dictionaries(versions).select(versioned("keyword").alias("key"), "keyword", "topic"))
-    return _joined_labels(keywords.find(dated, F.transform(phrase_list("keywords"), versioned), "hits"), dated.columns)
+    return _joined_labels(_with_hits_by_version(dated, invert_dictionaries(versions)), dated.columns)
 
 
 def match_first(comments: DataFrame, dictionary: DataFrame) -> DataFrame:
     """The labels of a rebuild: the first match as ``matched_keyword``, under the dictionary's first ``topic``."""
-    matched = _with_hits(comments, invert_dictionaries(dictionary).withColumn("topic", F.col("first_topic")))
-    first = F.get("hits", 0)
-    topic = F.coalesce(first["topic"], F.lit(OTHER_TOPIC))
-    return matched.select(*comments.columns, topic.alias("topic"), first["keyword"].alias("matched_keyword"))
+    return _first_label(_with_hits(comments, _under_first_topic(dictionary)), comments.columns)
+
+
+def match_first_by_version(comments: DataFrame, versions: DataFrame) -> DataFrame:
+    """The labels of a rebuild, each row under the version that its ``file_id`` names."""
+    return _first_label(_with_hits_by_version(comments, _under_first_topic(versions)), comments.columns)
 
 
 def match_distinct(comments: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -66,7 +64,7 @@ def match_inside(comments: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
     phrased = with_column_once(comments, "_phrases", F.array_distinct(phrase_list("keywords")))
     own_words = F.array_distinct(F.split(F.array_join("_phrases", " "), r"\s+"))
-    candidates = phrased.withColumn("_word", F.explode(own_words)).join(entries, "_word")
+    candidates = join_skewed(phrased.withColumn("_word", F.explode(own_words)), entries, "_word")
     holders = F.size(F.filter("_phrases", lambda phrase: _spaced(phrase).contains(F.col("_needle"))))
     found = with_column_once(candidates, "phrase_count", holders).where(F.col("phrase_count") > 0)
     whole_match = F.array_contains("_phrases", F.col("keyword"))
@@ -83,6 +81,24 @@ def _with_hits(comments: DataFrame, keywords: DataFrame) -> DataFrame:
     return WordList(keywords.select("keyword", "topic")).find(phrased, F.col("phrases"), "hits")
 
 
+def _with_hits_by_version(comments: DataFrame, keywords: DataFrame) -> DataFrame:
+    def versioned(keyword: Column | str) -> Column:
+        return F.concat(F.col("file_id").cast("string"), F.lit(":"), keyword)
+
+    listed = WordList(keywords.select(versioned("keyword").alias("key"), "keyword", "topic"))
+    return listed.find(comments, F.transform(phrase_list("keywords"), versioned), "hits")
+
+
+def _under_first_topic(versions: DataFrame) -> DataFrame:
+    return invert_dictionaries(versions).withColumn("topic", F.col("first_topic"))
+
+
+def _first_label(matched: DataFrame, columns: list[str]) -> DataFrame:
+    first = F.get("hits", 0)
+    topic = F.coalesce(first["topic"], F.lit(OTHER_TOPIC))
+    return matched.select(*columns, topic.alias("topic"), first["keyword"].alias("matched_keyword"))
+
+
 def _joined_labels(matched: DataFrame, columns: list[str]) -> DataFrame:
     any_hit = F.size("hits") > 0
     topic = F.when(any_hit, F.array_join("hits.topic", ",")).otherwise(OTHER_TOPIC)

@@ -14,14 +14,10 @@ MESSAGE_SCHEMA = (
     "struct<id string, name string, author string, body string, subreddit string, "
     "upvotes {integer}, downvotes {integer}, over_18 {boolean}, permalink string, timestamp {number}>"
 )
+SCALAR_FIELDS = "upvotes int, downvotes int, over_18 boolean, timestamp double"
 WITHOUT_WRONG_TYPES = """IF(_loose IS NULL, NULL, struct(
     _loose.id, _loose.name, _loose.author, _loose.body, _loose.subreddit,
-    IF(schema_of_variant(_loose.upvotes) = 'BIGINT', try_cast(_loose.upvotes AS int), NULL) AS upvotes,
-    IF(schema_of_variant(_loose.downvotes) = 'BIGINT', try_cast(_loose.downvotes AS int), NULL) AS downvotes,
-    IF(schema_of_variant(_loose.over_18) = 'BOOLEAN', try_cast(_loose.over_18 AS boolean), NULL) AS over_18,
-    _loose.permalink,
-    IF(schema_of_variant(_loose.timestamp) IN ('STRING', 'BOOLEAN'), NULL, try_cast(_loose.timestamp AS double))
-        AS timestamp))"""
+    _scalars.upvotes, _scalars.downvotes, _scalars.over_18, _loose.permalink, _scalars.timestamp))"""
 STATUS = f"""CASE
     WHEN _malformed THEN 'malformed'
     WHEN coalesce(id, '') = '' THEN 'no_id'
@@ -42,12 +38,14 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
     The status is ``ok``, or the first fault found: ``malformed``, ``no_id``, ``no_subreddit``, ``bad_time``.
     Spark's parser doesn't tell a wrongly typed field from broken JSON, so the few payloads that it refuses
-    are parsed once more, with variants for their numbers and booleans.
+    are parsed again: all as text, to see whether they are whole, and leniently for their numbers and booleans.
     """
     text = F.expr("try_validate_utf8(CAST(payload AS string))")
     typed = MESSAGE_SCHEMA.format(integer="int", boolean="boolean", number="double")
-    loose = MESSAGE_SCHEMA.format(integer="variant", boolean="variant", number="variant")
+    loose = MESSAGE_SCHEMA.format(integer="string", boolean="string", number="string")
     parsed = with_json(with_json(messages, "_typed", text, typed), "_loose", F.when(F.isnull("_typed"), text), loose)
+    scalars = F.from_json(F.when(F.isnotnull("_loose"), text), SCALAR_FIELDS, {"allowNonNumericNumbers": "false"})
+    parsed = with_column_once(parsed, "_scalars", scalars)
     comments = with_column_once(parsed, "_comment", F.coalesce("_typed", F.expr(WITHOUT_WRONG_TYPES)))
     fields = comments.select(*messages.columns, "_comment.*", F.isnull("_comment").alias("_malformed"))
     return _with_time_and_status(fields.withColumnRenamed("timestamp", "created_utc"))

@@ -3,14 +3,15 @@
 Every filter is on a key column, so it passes through the last-write-wins step and reaches the scan.
 """
 
-from dataclasses import dataclass
-from datetime import datetime
+from dataclasses import dataclass, replace
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from commentlens.functions.clock import instant, utc_date
+from commentlens.functions.clock import instant, utc_date, utc_text
 from commentlens.functions.measures import CLASS_COUNTS, CLASSES, class_shares, sums
+from commentlens.operators.frames import union_all
 from commentlens.operators.ranking import first_per_key
 
 
@@ -23,6 +24,11 @@ class Selection:
     topic: str | None = None
     country: str | None = None
 
+    def rolling(self, last_days: int | None) -> "Selection":
+        """The selection for that many days up to now; without a number, for its own range."""
+        now = datetime.now(UTC)
+        return self if last_days is None else replace(self, start=now - timedelta(days=last_days), end=now)
+
     def in_range(self) -> Column:
         """Whether a row's ``api_timestamp`` lies in the time range."""
         return (F.col("api_timestamp") > instant(self.start)) & (F.col("api_timestamp") < instant(self.end))
@@ -39,19 +45,25 @@ class Selection:
         return rows.where(chosen)
 
 
-def keyword_frequency(keyword_summary: DataFrame) -> DataFrame:
+def keyword_frequency(keyword_summary: DataFrame, *also_by: str) -> DataFrame:
     """How many comments matched each keyword."""
-    return keyword_summary.groupBy("matched_keyword").agg(F.sum("comment_count").alias("frequency"))
+    return keyword_summary.groupBy(*also_by, "matched_keyword").agg(F.sum("comment_count").alias("frequency"))
 
 
-def sentiment_share(country_sentiment: DataFrame) -> DataFrame:
+def sentiment_share(country_sentiment: DataFrame, *also_by: str) -> DataFrame:
     """The percentages of positive, negative and neutral comments in each country."""
-    return country_sentiment.groupBy("country").agg(*sums(*CLASS_COUNTS)).select("country", *class_shares())
+    counts = country_sentiment.groupBy(*also_by, "country").agg(*sums(*CLASS_COUNTS))
+    return counts.select(*also_by, "country", *class_shares())
+
+
+def positive_intensity(country_summary: DataFrame, *also_by: str) -> DataFrame:
+    """Each country as ``label``, with its positive comments as a 32-bit ``size`` that is null if it doesn't fit."""
+    return _intensity(country_summary, "total_positive", *also_by).withColumn("size", F.col("size").try_cast("int"))
 
 
-def intensity(country_summary: DataFrame, total: str) -> DataFrame:
-    """Each country as ``label``, with the sum of one of its totals as ``size``."""
-    return country_summary.groupBy(F.col("country").alias("label")).agg(F.sum(total).alias("size"))
+def negative_intensity(country_summary: DataFrame, *also_by: str) -> DataFrame:
+    """Each country as ``label``, with its negative comments as ``size``."""
+    return _intensity(country_summary, "total_negative", *also_by)
 
 
 def status_series(country_sentiment: DataFrame) -> DataFrame:
@@ -66,6 +78,23 @@ def score_series(country_sentiment: DataFrame) -> DataFrame:
     return country_sentiment.select("country", "topic", F.col("api_timestamp").alias("time"), mean)
 
 
+def all_figures(country_sentiment: DataFrame, country_summary: DataFrame, keyword_summary: DataFrame) -> DataFrame:
+    """One row for each figure that a ``panel`` shows for a topic and country.
+
+    ``item`` is the keyword or UTC time that it belongs to, or else empty; ``measure`` names it, and ``value`` holds it.
+    """
+    whole, time = F.lit(""), utc_text("time")
+    shown = [
+        ("panel_keyword_frequency", keyword_frequency(keyword_summary, "topic", "country"), F.col("matched_keyword")),
+        ("panel_sentiment_share", sentiment_share(country_sentiment, "topic"), whole),
+        ("panel_positive_intensity", positive_intensity(country_summary, "topic"), whole),
+        ("panel_negative_intensity", negative_intensity(country_summary, "topic"), whole),
+        ("panel_status_series", status_series(country_sentiment), time),
+        ("panel_score_series", score_series(country_sentiment), time),
+    ]
+    return union_all(_one_row_per_figure(*panel) for panel in shown)
+
+
 def headline_figures(country_sentiment: DataFrame, keyword_summary: DataFrame) -> DataFrame:
     """Counts, shares, rank among the topic's countries and top keyword, for every topic and country."""
     pair = ["topic", "country"]
@@ -84,3 +113,14 @@ def headline_figures(country_sentiment: DataFrame, keyword_summary: DataFrame) -
         F.sum("comment_count").alias("top_frequency")
     )
     return figures.join(first_per_key(frequencies, pair, [F.desc("top_frequency"), "top_keyword"]), pair, "left")
+
+
+def _intensity(country_summary: DataFrame, total: str, *also_by: str) -> DataFrame:
+    return country_summary.groupBy(*also_by, F.col("country").alias("label")).agg(F.sum(total).alias("size"))
+
+
+def _one_row_per_figure(panel: str, rows: DataFrame, item: Column) -> DataFrame:
+    rows = rows.withColumnRenamed("label", "country")
+    measures = [F.col(name).cast("double") for name in rows.drop("topic", "country", "matched_keyword", "time").columns]
+    described = rows.select(F.lit(panel).alias("panel"), "topic", "country", item.alias("item"), *measures)
+    return described.unpivot(["panel", "topic", "country", "item"], None, "measure", "value")

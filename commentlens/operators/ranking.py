@@ -1,6 +1,6 @@
 """The first rows of each group, safe for groups of any size."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,3 +47,13 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
 def latest_per_key(rows: DataFrame, key: Sequence[str], *version: str) -> DataFrame:
     """Last write wins: the row of each key with the greatest ``version`` columns."""
     return first_per_key(rows, key, [F.desc(column) for column in version])
+
+
+def overlay(
+    bulk: DataFrame, changes: DataFrame, key: Sequence[str], winners: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The ``winners`` of both tables, of which ``bulk`` has one row per key. Only the changed keys are ranked."""
+    changed = changes.select(F.struct(*key).alias("_changed")).distinct()
+    is_changed = F.struct(*key) == F.col("_changed")
+    contested = bulk.join(changed, is_changed, "left_semi").unionByName(changes)
+    return bulk.join(changed, is_changed, "left_anti").unionByName(winners(contested))

@@ -41,46 +41,46 @@ def sentiment_figures() -> list[Column]:
     return [*sums(*CLASS_COUNTS), F.try_divide(F.sum("score_sum"), F.sum(added())).alias("sentiment_score_avg")]
 
 
-def finest_tallies(labelled: DataFrame) -> DataFrame:
+def finest_tallies(labelled: DataFrame, *also_by: str) -> DataFrame:
     """The tallies per topic, country, keyword and time: the one pass over comments that all roll-ups share."""
     tallies = sentiment_tallies(keyword_tallies(labelled))
-    return tallies.groupBy(*KEYWORD_SUMMARY.key).agg(*sums("comment_count", *SENTIMENT_TALLIES))
+    return tallies.groupBy(*KEYWORD_SUMMARY.key, *also_by).agg(*sums("comment_count", *SENTIMENT_TALLIES))
 
 
-def country_sentiment(tallies: DataFrame) -> DataFrame:
+def country_sentiment(tallies: DataFrame, *also_by: str) -> DataFrame:
     """Class counts and mean score per country, topic and time."""
-    return tallies.groupBy(*COUNTRY_SENTIMENT.key).agg(*sentiment_figures())
+    return tallies.groupBy(*COUNTRY_SENTIMENT.key, *also_by).agg(*sentiment_figures())
 
 
-def country_summary(tallies: DataFrame, country_codes: DataFrame) -> DataFrame:
+def country_summary(tallies: DataFrame, country_codes: DataFrame, *also_by: str) -> DataFrame:
     """The country sentiment with ISO codes. A country has one code, so attaching it merges no groups."""
-    return as_summary(country_sentiment(tallies), country_codes)
+    return as_summary(country_sentiment(tallies, *also_by), country_codes, *also_by)
 
 
-def as_summary(sentiment: DataFrame, country_codes: DataFrame) -> DataFrame:
-    """Rows of the country sentiment as rows of the country summary."""
+def as_summary(sentiment: DataFrame, country_codes: DataFrame, *carried: str) -> DataFrame:
+    """Rows of the country sentiment as rows of the country summary, with the ``carried`` columns."""
     totals = [F.col(count).cast("long").alias(total) for count, total in zip(CLASS_COUNTS, CLASS_TOTALS)]
     coded = with_iso_code(sentiment, country_codes)
-    return coded.select(*COUNTRY_SUMMARY.key, "iso_code", *totals, "sentiment_score_avg")
+    return coded.select(*COUNTRY_SUMMARY.key, "iso_code", *totals, "sentiment_score_avg", *carried)
 
 
-def topic_summary(tallies: DataFrame) -> DataFrame:
+def topic_summary(tallies: DataFrame, *also_by: str) -> DataFrame:
     """Comments per topic, matched keyword and time."""
-    return tallies.groupBy(*TOPIC_SUMMARY.key).agg(*sums("comment_count"))
+    return tallies.groupBy(*TOPIC_SUMMARY.key, *also_by).agg(*sums("comment_count"))
 
 
-def keyword_summary(tallies: DataFrame) -> DataFrame:
+def keyword_summary(tallies: DataFrame, *also_by: str) -> DataFrame:
     """Comments per topic, country, matched keyword and time."""
-    return tallies.groupBy(*KEYWORD_SUMMARY.key).agg(*sums("comment_count"))
+    return tallies.groupBy(*KEYWORD_SUMMARY.key, *also_by).agg(*sums("comment_count"))
 
 
-def all_rollups(tallies: DataFrame, country_codes: DataFrame) -> dict[TableSpec, DataFrame]:
-    """The rows of each roll-up table."""
+def all_rollups(tallies: DataFrame, country_codes: DataFrame, *also_by: str) -> dict[TableSpec, DataFrame]:
+    """The rows of each roll-up table, kept apart by any further columns."""
     return {
-        COUNTRY_SENTIMENT: country_sentiment(tallies),
-        COUNTRY_SUMMARY: country_summary(tallies, country_codes),
-        TOPIC_SUMMARY: topic_summary(tallies),
-        KEYWORD_SUMMARY: keyword_summary(tallies),
+        COUNTRY_SENTIMENT: country_sentiment(tallies, *also_by),
+        COUNTRY_SUMMARY: country_summary(tallies, country_codes, *also_by),
+        TOPIC_SUMMARY: topic_summary(tallies, *also_by),
+        KEYWORD_SUMMARY: keyword_summary(tallies, *also_by),
     }
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from commentlens.concurrency import run_together
 from commentlens.operators import feeds
 from commentlens.operators.messages import accepted, decode_messages, mend, message_json, rejected
+from commentlens.sources.catalog import RECOVERED_MESSAGES
 from commentlens.sources.dataset import Dataset
 from commentlens.sources.streams import LINES_SUFFIX
 from commentlens.sources.warehouse import Warehouse
@@ -39,12 +40,15 @@ def recover_rejected_messages(spark: SparkSession, data_dir: str, *, output_dir:
 
     A missing id or community is taken from the permalink, and a time in milliseconds is converted. The report
     ``mended_messages`` lists every rejected message with its ``fault`` and its new ``status``; those that are
-    now ``ok`` are appended to ``messages.jsonl``.
+    now ``ok`` are appended to ``messages.jsonl``, unless ``recovered_messages`` says that an earlier run has.
     """
     warehouse = Warehouse(spark, output_dir)
     faulty = rejected(decode_messages(Dataset(spark, data_dir).read_spread("comment_messages")))
     mended = warehouse.publish("mended_messages", mend(faulty.withColumn("fault", F.col("status"))))
-    accepted(mended).select(message_json()).write.mode("append").text(warehouse.path(MESSAGE_FOLDER))
+    recovered = warehouse.table(RECOVERED_MESSAGES)
+    new = accepted(mended).join(recovered.read(), "msg_offset", "left_anti")
+    new.select(message_json()).write.mode("append").text(warehouse.path(MESSAGE_FOLDER))
+    recovered.upsert_if_any(new)
     return mended.select("msg_offset", "fault", "status", "id", "subreddit", "api_timestamp")
 
 

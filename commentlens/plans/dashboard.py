@@ -1,4 +1,7 @@
-"""The dashboard's queries. Topics and countries match as exact text, and a time range excludes both ends."""
+"""The dashboard's queries. Topics and countries match as exact text, and a time range excludes both ends.
+
+With ``last_days``, the range is that many days up to now, in place of ``start`` and ``end``.
+"""
 
 from datetime import UTC, datetime
 
@@ -33,10 +36,11 @@ def panel_keyword_frequency(
     country: str = COUNTRY,
     start: datetime = START,
     end: datetime = END,
+    last_days: int | None = None,
 ) -> DataFrame:
     """Count how often each keyword matched, for one topic, country and time range."""
     rollup = Dataset(spark, data_dir).current_rollup(KEYWORD_SUMMARY)
-    return panels.keyword_frequency(Selection(start, end, topic, country).of(rollup))
+    return panels.keyword_frequency(Selection(start, end, topic, country).rolling(last_days).of(rollup))
 
 
 def panel_sentiment_share(
@@ -47,27 +51,39 @@ def panel_sentiment_share(
     country: str = COUNTRY,
     start: datetime = START,
     end: datetime = END,
+    last_days: int | None = None,
 ) -> DataFrame:
     """Give the percentages of positive, negative and neutral comments, for one topic, country and time range."""
     rollup = Dataset(spark, data_dir).current_rollup(COUNTRY_SENTIMENT)
-    return panels.sentiment_share(Selection(start, end, topic, country).of(rollup))
+    return panels.sentiment_share(Selection(start, end, topic, country).rolling(last_days).of(rollup))
 
 
 def panel_positive_intensity(
-    spark: SparkSession, data_dir: str, *, topic: str = TOPIC, start: datetime = START, end: datetime = END
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    topic: str = TOPIC,
+    start: datetime = START,
+    end: datetime = END,
+    last_days: int | None = None,
 ) -> DataFrame:
     """Count the positive comments of every country, as a 32-bit size that is null if it doesn't fit."""
     rollup = Dataset(spark, data_dir).current_rollup(COUNTRY_SUMMARY)
-    sizes = panels.intensity(Selection(start, end, topic).of(rollup), "total_positive")
-    return sizes.withColumn("size", F.col("size").try_cast("int"))
+    return panels.positive_intensity(Selection(start, end, topic).rolling(last_days).of(rollup))
 
 
 def panel_negative_intensity(
-    spark: SparkSession, data_dir: str, *, topic: str = TOPIC, start: datetime = START, end: datetime = END
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    topic: str = TOPIC,
+    start: datetime = START,
+    end: datetime = END,
+    last_days: int | None = None,
 ) -> DataFrame:
     """Count the negative comments of every country, for one topic and time range."""
     rollup = Dataset(spark, data_dir).current_rollup(COUNTRY_SUMMARY)
-    return panels.intensity(Selection(start, end, topic).of(rollup), "total_negative")
+    return panels.negative_intensity(Selection(start, end, topic).rolling(last_days).of(rollup))
 
 
 def panel_status_series(
@@ -78,10 +94,11 @@ def panel_status_series(
     country: str = COUNTRY,
     start: datetime = START,
     end: datetime = END,
+    last_days: int | None = None,
 ) -> DataFrame:
     """List the three class counts over time, for one topic, country and time range."""
     rollup = Dataset(spark, data_dir).current_rollup(COUNTRY_SENTIMENT)
-    return panels.status_series(Selection(start, end, topic, country).of(rollup))
+    return panels.status_series(Selection(start, end, topic, country).rolling(last_days).of(rollup))
 
 
 def panel_score_series(
@@ -92,10 +109,11 @@ def panel_score_series(
     country: str = COUNTRY,
     start: datetime = START,
     end: datetime = END,
+    last_days: int | None = None,
 ) -> DataFrame:
     """List the mean score over time, for one topic, country and time range."""
     rollup = Dataset(spark, data_dir).current_rollup(COUNTRY_SENTIMENT)
-    return panels.score_series(Selection(start, end, topic, country).of(rollup))
+    return panels.score_series(Selection(start, end, topic, country).rolling(last_days).of(rollup))
 
 
 def dashboard_variables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,10 +126,16 @@ def dashboard_variables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_all_selections(
-    spark: SparkSession, data_dir: str, *, start: datetime = START, end: datetime = END, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: datetime = START,
+    end: datetime = END,
+    last_days: int | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Precompute the headline figures of every topic and country, as the report ``dashboard_selections``."""
-    data, period = Dataset(spark, data_dir), Selection(start, end)
+    data, period = Dataset(spark, data_dir), Selection(start, end).rolling(last_days)
     figures = panels.headline_figures(
         period.of(data.current_rollup(COUNTRY_SENTIMENT)), period.of(data.current_rollup(KEYWORD_SUMMARY))
     )

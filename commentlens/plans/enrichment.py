@@ -9,7 +9,9 @@ from commentlens.functions.identity import record_uuid, stable_comment_id
 from commentlens.functions.measures import sentiment_class
 from commentlens.functions.sentiment import SentimentRules
 from commentlens.operators import enrich
-from commentlens.operators.messages import decode_messages, rejected
+from commentlens.operators.joins import fits_broadcast
+from commentlens.operators.messages import decode_messages, rejected, without_accepted_payloads
+from commentlens.scratch import materialize
 from commentlens.sources.catalog import QUARANTINE
 from commentlens.sources.dataset import Dataset
 from commentlens.sources.warehouse import Warehouse
@@ -17,7 +19,8 @@ from commentlens.sources.warehouse import Warehouse
 
 def parse_comment_messages(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Decode every message, give it an event time and a status, and put the bad ones into ``quarantine``."""
-    decoded = decode_messages(Dataset(spark, data_dir).read_spread("comment_messages"))
+    messages = Dataset(spark, data_dir).read_spread("comment_messages")
+    decoded = materialize(without_accepted_payloads(decode_messages(messages)), "decoded-messages")
     Warehouse(spark, output_dir).table(QUARANTINE).upsert(rejected(decoded))
     fields = ["id", "name", "author", "body", "subreddit", "upvotes", "downvotes", "over_18", "permalink"]
     return decoded.select("msg_offset", "status", *fields, "api_timestamp")
@@ -66,6 +69,15 @@ def sentiment_scores_all_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scores(Dataset(spark, data_dir), FullSentimentRules())
 
 
+def informal_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score ``informal_comments`` by all rules, with the idioms, emoticons and emoji of ``sentiment_expressions``."""
+    data = Dataset(spark, data_dir)
+    expressions = data.read("sentiment_expressions")
+    if not fits_broadcast(expressions):
+        raise ValueError("sentiment_expressions is too large to be compiled into one pattern")
+    return _scores(data, FullSentimentRules(expressions=tuple(sorted(expressions.collect()))), "informal_comments")
+
+
 def key_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract each sighting's key phrases, best first, in the comma-joined form that is stored."""
     data = Dataset(spark, data_dir)
@@ -80,6 +92,6 @@ def document_key_phrases(spark: SparkSession, data_dir: str, *, limit: int = 10)
     return best.select("doc_id", "phrase_rank", "phrase", "score", "word_count", "occurrences")
 
 
-def _scores(data: Dataset, rules: SentimentRules) -> DataFrame:
-    scored = enrich.with_sentiment(data.read_spread("fetched_comments"), data.read("lexicon"), rules)
+def _scores(data: Dataset, rules: SentimentRules, table: str = "fetched_comments") -> DataFrame:
+    scored = enrich.with_sentiment(data.read_spread(table), data.read("lexicon"), rules)
     return scored.select("fetch_id", "sentiment_score", sentiment_class().alias("sentiment_class"))

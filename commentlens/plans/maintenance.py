@@ -8,6 +8,7 @@ from commentlens.plans.store import expire_topics
 from commentlens.sources import word_lists
 from commentlens.sources.catalog import ROLLUPS, all_tables
 from commentlens.sources.dataset import Dataset
+from commentlens.sources.table import RETENTION_SECONDS
 from commentlens.sources.warehouse import Warehouse
 
 
@@ -51,3 +52,17 @@ def compact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = map(Warehouse(spark, data_dir).table, all_tables())
     folded = [(table.spec.name, table.compact()) for table in tables if table.exists()]
     return spark.createDataFrame(folded, "table_name string, upserts_folded int")
+
+
+def superseded_writes(spark: SparkSession, data_dir: str, *, retention_seconds: float = RETENTION_SECONDS) -> DataFrame:
+    """List the folders of the keyed tables that no read has needed for the retention time, for storage clean-up.
+
+    A job removes only what it has written itself, so what earlier runs left is reported and not removed.
+    """
+    tables = map(Warehouse(spark, data_dir).table, all_tables())
+    folders = [
+        (table.spec.name, f"{table.path}/{name}")
+        for table in tables
+        for name in table.superseded_writes(retention_seconds)
+    ]
+    return spark.createDataFrame(folders, "table_name string, folder string")

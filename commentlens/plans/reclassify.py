@@ -33,7 +33,7 @@ class Rebuild:
     def __init__(self, spark: SparkSession, data_dir: str, dictionary_path: str | None, output_dir: str | None):
         self.data = Dataset(spark, data_dir)
         self.warehouse = Warehouse(spark, output_dir)
-        self.dictionary = self.data.active_dictionary(dictionary_path)
+        self.dictionary = materialize(self.data.active_dictionary(dictionary_path), "dictionary")
         self.started_at = instant(datetime.now(UTC))
 
     @cached_property
@@ -42,15 +42,38 @@ class Rebuild:
         return match_first(self.data.current_comments(), self.dictionary)
 
     def open(self, rollup: TableSpec) -> Table:
-        """The roll-up's table. A new one starts with the current rows of the log of earlier writes."""
+        """The roll-up's table, once it has taken in what is new in the log of earlier writes."""
         table = self.warehouse.table(rollup)
         if self.data.has_write_log(rollup):
-            table.start_with(self.data.current_rollup(rollup))
+            self.data.feed(table, lambda new: new.latest_writes(rollup), "ingest_timestamp")
         return table
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Write rebuilt rows over those of the same keys, stamped with this run's processing time."""
+        """Write rebuilt rows over those of the same keys, stamped with this run's processing time.
+
+        They are folded in at once, so that the panels read one sorted copy of only their own days.
+        """
         table.upsert(rows.withColumn("ingest_timestamp", self.started_at))
+        table.compact()
+
+    def open_all(self) -> list[Table]:
+        """The tables of the four roll-ups."""
+        return run_together(self.data.spark, [partial(self.open, rollup) for rollup in ROLLUPS])
+
+    def is_due(self) -> bool:
+        """The first run always rebuilds. After that, a dictionary that has become invalid is no change."""
+        processed = self.warehouse.table(PROCESSED_TOPIC)
+        if not processed.has_writes():
+            return True
+        return not self.dictionary.join(processed.read(), "first_topic", "left_anti").isEmpty()
+
+    def upsert_all(self, tables: list[Table]) -> None:
+        """Rebuild all roll-ups from one pass over the comments, and only then record the topic as processed."""
+        tallies = materialize(rollups.finest_tallies(self.labelled), "tallies")
+        rows = rollups.all_rollups(tallies, self.data.read("country_codes"))
+        run_together(self.data.spark, [partial(self.upsert, table, rows[table.spec]) for table in tables])
+        active = self.dictionary.agg(F.max("first_topic").alias("first_topic"), F.max("file_id").alias("file_id"))
+        self.warehouse.table(PROCESSED_TOPIC).replace(active.withColumn("processed_at", self.started_at))
 
     def read_back(self, table: Table) -> DataFrame:
         """The table's figures, with ``rebuilt`` true for the rows that this run wrote."""
@@ -73,23 +96,14 @@ def reclassify_history(
     simply run again. Returns how many rows of each table and topic were inserted, replaced and kept.
     """
     rebuild = Rebuild(spark, data_dir, dictionary_path, output_dir)
-    rebuild.dictionary = materialize(rebuild.dictionary, "dictionary")
-    tables = run_together(spark, [partial(rebuild.open, rollup) for rollup in ROLLUPS])
-    before = [table.read() for table in tables]
-
-    processed = rebuild.warehouse.table(PROCESSED_TOPIC)
-    active = rebuild.dictionary.agg(F.max("first_topic").alias("first_topic"), F.max("file_id").alias("file_id"))
-    if _is_new_topic(active, processed):
+    tables, before = rebuild.open_all(), None
+    if rebuild.is_due():
         log.info("the first topic has changed; rebuilding the roll-ups")
-        tallies = materialize(rollups.finest_tallies(rebuild.labelled), "tallies")
-        rows = rollups.all_rollups(tallies, rebuild.data.read("country_codes"))
-        run_together(spark, [partial(rebuild.upsert, table, rows[table.spec]) for table in tables])
-        processed.replace(active.withColumn("processed_at", rebuild.started_at))
+        before = [table.read().select(F.lit(table.spec.name).alias("table_name"), "topic") for table in tables]
+        rebuild.upsert_all(tables)
     else:
         log.info("there is no new first topic; the roll-ups stay as they are")
-
-    after = [rebuild.read_back(table).withColumn("size", rollups.comments_counted(table.spec)) for table in tables]
-    return _changes(before, after)
+    return _changes(rebuild, tables, before)
 
 
 def reclassify_country_sentiment(
@@ -169,7 +183,8 @@ def sampled_sentiment_share(
     is stored with its topics in the report ``sampled_comments``.
     """
     data = Dataset(spark, data_dir)
-    comments = data.current_comments().select("id", "country", "keywords", "sentiment_score", "permalink")
+    needed = ["id", "country", "keywords", "sentiment_score", "permalink"]
+    comments = materialize(data.current_comments().select(needed), "comments")
     sample = many_per_group(comments, ["country"], [F.xxhash64("id", F.lit(seed)), "id"], sample_size, "draw_no", "id")
     labelled = match_first(sample, data.active_dictionary(dictionary_path))
     stored = Warehouse(spark, output_dir).publish("sampled_comments", labelled)
@@ -185,21 +200,18 @@ def sampled_sentiment_share(
     return comments.groupBy("country").agg(comment_count()).join(figures, "country")
 
 
-def _is_new_topic(active: DataFrame, processed: Table) -> bool:
-    """The first run always rebuilds. After that, a dictionary that has become invalid is no change."""
-    if not processed.has_writes():
-        return True
-    return not active.dropna().join(processed.read(), "first_topic", "left_anti").isEmpty()
-
-
-def _changes(before: list[DataFrame], after: list[DataFrame]) -> DataFrame:
-    """Per roll-up and topic, what a rebuild did. No row is ever deleted, so the row counts tell it all."""
-    both = union_all(
-        union_all([old.select("topic"), new.select("topic", "rebuilt", "size")]).withColumn("table", F.lit(rollup.name))
-        for rollup, old, new in zip(ROLLUPS, before, after)
-    )
-    rows_before, rows_kept = F.count_if(F.col("rebuilt").isNull()), F.count_if(~F.col("rebuilt"))
-    return both.groupBy(F.col("table").alias("table_name"), "topic").agg(
+def _changes(rebuild: Rebuild, tables: list[Table], before: list[DataFrame] | None) -> DataFrame:
+    """Per roll-up and topic, what a rebuild did, if one ran. No row is ever deleted, so the row counts tell it all."""
+    after = [
+        rebuild.read_back(table)
+        .withColumns({"table_name": F.lit(table.spec.name), "size": rollups.comments_counted(table.spec)})
+        .select("table_name", "topic", "rebuilt", "size")
+        for table in tables
+    ]
+    rows_kept = F.count_if(~F.col("rebuilt"))
+    rows_before = F.count_if(F.isnull("rebuilt")) if before else rows_kept
+    both = union_all([*after, *(before or [])])
+    return both.groupBy("table_name", "topic").agg(
         (F.count("rebuilt") - rows_before).alias("rows_inserted"),
         (rows_before - rows_kept).alias("rows_replaced"),
         rows_kept.alias("rows_kept"),

@@ -23,7 +23,7 @@ def _upserted(name: str, new: str, old: str, key: str) -> str:
     FROM {old} ANTI JOIN {new} USING ({key}))"""
 
 
-_TABLES = f"""{_LABELLED}, {SENTIMENT_ROWS}, {SUMMARY_ROWS}, {KEYWORD_ROWS},
+REBUILT_TABLES = f"""{_LABELLED}, {SENTIMENT_ROWS}, {SUMMARY_ROWS}, {KEYWORD_ROWS},
 new_sentiment AS (SELECT country, topic, api_timestamp, {CLASS_COUNTS}, {MEAN_SCORE} FROM labelled GROUP BY ALL),
 new_summary AS (
     SELECT country, topic, api_timestamp, iso_code, positive_count AS total_positive, negative_count AS total_negative,
@@ -40,13 +40,13 @@ final_topics AS (
 {_upserted("final_summary", "new_summary", "summary_rows", "country, topic, api_timestamp")},
 {_upserted("final_keywords", "new_keywords", "keyword_rows", "topic, country, matched_keyword, api_timestamp")}"""
 
-RECLASSIFY_COUNTRY_SENTIMENT = f"WITH {_TABLES} SELECT * EXCLUDE (existed) FROM final_sentiment"
-RECLASSIFY_COUNTRY_SUMMARY = f"WITH {_TABLES} SELECT * EXCLUDE (existed) FROM final_summary"
-RECLASSIFY_TOPIC_COMMENT_SUMMARY = f"WITH {_TABLES} SELECT * FROM final_topics"
-RECLASSIFY_KEYWORD_SUMMARY = f"WITH {_TABLES} SELECT * EXCLUDE (existed) FROM final_keywords"
+RECLASSIFY_COUNTRY_SENTIMENT = f"WITH {REBUILT_TABLES} SELECT * EXCLUDE (existed) FROM final_sentiment"
+RECLASSIFY_COUNTRY_SUMMARY = f"WITH {REBUILT_TABLES} SELECT * EXCLUDE (existed) FROM final_summary"
+RECLASSIFY_TOPIC_COMMENT_SUMMARY = f"WITH {REBUILT_TABLES} SELECT * FROM final_topics"
+RECLASSIFY_KEYWORD_SUMMARY = f"WITH {REBUILT_TABLES} SELECT * EXCLUDE (existed) FROM final_keywords"
 
 RECLASSIFY_HISTORY = f"""
-WITH {_TABLES}
+WITH {REBUILT_TABLES}
 SELECT table_name, topic, count(*) FILTER (NOT existed) AS rows_inserted,
     count(*) FILTER (rebuilt AND existed) AS rows_replaced, count(*) FILTER (NOT rebuilt) AS rows_kept,
     sum(size)::BIGINT AS comment_total

@@ -1,5 +1,7 @@
 """Keeping and reading the stored comments and roll-ups."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from commentlens.operators.frames import cached, union_all
 from commentlens.operators.messages import accepted, decode_messages, rejected, without_accepted_payloads
 from commentlens.operators.ranking import latest_per_key, top_per_group
 from commentlens.operators.rollups import as_summary
+from commentlens.scratch import materialize
 from commentlens.sources.catalog import (
     COMPACTED_SENTIMENT,
     COUNTRY_SENTIMENT,
@@ -21,7 +24,7 @@ from commentlens.sources.catalog import (
     KEYWORD_SUMMARY,
     QUARANTINE,
 )
-from commentlens.sources.dataset import Dataset
+from commentlens.sources.dataset import Dataset, Intake, latest_comments
 from commentlens.sources.table import Table
 from commentlens.sources.warehouse import Warehouse
 
@@ -29,22 +32,23 @@ from commentlens.sources.warehouse import Warehouse
 def compact_comment_store(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Fold the comment writes into ``current_comments``: one row per comment, in one folder per day."""
     table = Warehouse(spark, output_dir).table(CURRENT_COMMENTS.with_columns("version_count bigint"))
-    current = surviving_writes(Dataset(spark, data_dir).comment_writes(), ["id"])
-    table.replace(current.withColumnRenamed("write_count", "version_count"))
+    intake = Intake(Dataset(spark, data_dir), table, from_scratch=True)
+    table.replace(surviving_writes(intake.comment_writes(), ["id"]).withColumnRenamed("write_count", "version_count"))
+    intake.record()
     return table.read().select(*table.columns[:-1], "event_date", "version_count")
 
 
 def merge_new_comments(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Merge newly arrived messages into ``current_comments`` by id, and say what happened to each comment.
 
-    A new table starts from the stored comments. Only a message that arrived after its comment's stored row
-    is enriched and written, so merging the same messages again changes nothing.
+    The table first takes in the stored comments that it lacks. Only a message that arrived after its comment's
+    stored row is enriched and written, so merging the same messages again changes nothing.
     """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
     table, quarantine = warehouse.table(CURRENT_COMMENTS), warehouse.table(QUARANTINE)
+    take_in = partial(data.feed, table, lambda new: latest_comments(new.comment_writes()), "ingest_timestamp", "uuid")
     with cached(without_accepted_payloads(decode_messages(data.read_spread("comment_messages")))) as decoded:
-        preparations = [lambda: table.start_with(data.current_comments()), lambda: quarantine.upsert(rejected(decoded))]
-        run_together(spark, preparations)
+        run_together(spark, [take_in, lambda: quarantine.upsert(rejected(decoded))])
         before = table.read()
         stored = before.select("id", F.col("ingest_timestamp").alias("stored_at"))
         latest = latest_per_key(accepted(decoded), ["id"], "msg_offset").join(stored, "id", "left")
@@ -88,18 +92,24 @@ def compact_rollup_writes(spark: SparkSession, data_dir: str, *, output_dir: str
 def repair_country_summary(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Make good the writes that ``country_sentiment_summary`` lost, from the country sentiment that it repeats.
 
-    Returns the rows that were ``added`` or ``corrected``, which are also the report ``summary_repairs``.
+    Returns the rows that were ``added`` or ``corrected``, which are also the report ``summary_repairs``. Each is
+    stored with the time of the write that it comes from. Where the two differ and the summary's write is the newer
+    one, the sentiment has lost a write: those rows stay, and their keys are the report ``newer_summary_rows``.
     """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
     table, key = warehouse.table(COUNTRY_SUMMARY), list(COUNTRY_SUMMARY.key)
-    table.start_with(data.current_rollup(COUNTRY_SUMMARY))
-    totals, stored_totals = F.array(*CLASS_TOTALS), F.col("stored_totals")
-    expected = as_summary(data.current_rollup(COUNTRY_SENTIMENT), data.read("country_codes"))
-    compared = expected.join(table.read().select(*key, totals.alias("stored_totals")), key, "left")
-    repair = F.when(stored_totals.isNull(), "added").when(stored_totals != totals, "corrected")
-    faulty = compared.where(repair.isNotNull()).select(*expected.columns, repair.alias("repair"))
-    repairs = warehouse.publish("summary_repairs", faulty)
-    table.upsert(repairs.withColumn("ingest_timestamp", F.current_timestamp()))
+    data.feed(table, lambda new: new.latest_writes(COUNTRY_SUMMARY), "ingest_timestamp")
+    expected = as_summary(data.current_rollup(COUNTRY_SENTIMENT), data.read("country_codes"), "ingest_timestamp")
+    figures = F.struct(*CLASS_TOTALS, F.round("sentiment_score_avg", 9).alias("mean"))
+    stored = table.read().select(*key, figures.alias("stored"), F.col("ingest_timestamp").alias("stored_at"))
+    differing = materialize(expected.join(stored, key, "left").where(~figures.eqNullSafe(F.col("stored"))), "differing")
+
+    is_newer = F.coalesce(F.col("stored_at") > F.col("ingest_timestamp"), F.lit(False))
+    warehouse.publish("newer_summary_rows", differing.where(is_newer).select(*key))
+    faulty = differing.where(~is_newer).withColumn("repair", F.when(F.isnull("stored"), "added").otherwise("corrected"))
+    repairs = warehouse.publish("summary_repairs", faulty.drop("ingest_timestamp", "stored", "stored_at"))
+    table.upsert_if_any(faulty)
+    table.compact()
     return repairs
 
 
@@ -108,11 +118,11 @@ def expire_old_topics(
 ) -> DataFrame:
     """Remove the rows that earlier topics left behind from ``current_keyword_summary``.
 
-    The report ``expired_topics`` says how many rows each topic lost.
+    The table first takes in the log's new writes. The report ``expired_topics`` says how many rows each topic lost.
     """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
     table = warehouse.table(CURRENT_KEYWORDS)
-    table.start_with(data.current_rollup(KEYWORD_SUMMARY))
+    data.feed(table, lambda new: new.latest_writes(KEYWORD_SUMMARY), "ingest_timestamp", "write_id")
     warehouse.publish("expired_topics", expire_topics(table, data.active_dictionary(dictionary_path)))
     return table.read().select(*table.spec.key, "write_id", "comment_count")
 

@@ -58,8 +58,10 @@ SELECT country, topic, api_timestamp, codes.iso_code, positive_count::BIGINT AS
     if(found.write_id IS NULL, 'added', 'corrected') AS repair
 FROM sentiment_rows wanted LEFT JOIN summary_rows found USING (country, topic, api_timestamp)
 LEFT JOIN country_codes codes USING (country)
-WHERE found.write_id IS NULL OR positive_count <> found.total_positive OR negative_count <> found.total_negative
+WHERE found.write_id IS NULL OR found.ingest_timestamp <= wanted.ingest_timestamp AND (
+    positive_count <> found.total_positive OR negative_count <> found.total_negative
     OR neutral_count <> found.total_neutral
+    OR round(wanted.sentiment_score_avg, 9) IS DISTINCT FROM round(found.sentiment_score_avg, 9))
 """
 
 EXPIRE_OLD_TOPICS = f"""

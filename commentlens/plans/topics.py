@@ -1,12 +1,11 @@
 """Topic dictionaries: submitting, loading and inverting them, and labelling comments with them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from commentlens.operators import dictionaries, matching
 from commentlens.sources.dataset import Dataset
-from commentlens.sources.files import Files
-from commentlens.sources.topic_files import DICTIONARY_FILE, TOPIC_LIST_FILE
+from commentlens.sources.topic_files import replace_dictionary
 from commentlens.sources.warehouse import Warehouse
 
 
@@ -16,17 +15,21 @@ def submit_topics(spark: SparkSession, data_dir: str, *, output_dir: str | None
     Those of the newest usable request become the content of ``dictionary.json`` and ``topic_list.txt``.
     """
     requests = dictionaries.check_requests(Dataset(spark, data_dir).read("topic_requests"))
-    current = requests.where(F.col("status") == "ok").orderBy(F.desc("requested_at"), F.desc("request_id")).first()
-    if current:
-        warehouse, files = Warehouse(spark, output_dir), Files(spark)
-        files.write_text(warehouse.path(DICTIONARY_FILE), current.dictionary_json)
-        files.write_text(warehouse.path(TOPIC_LIST_FILE), current.topic_list)
+    current = submit_newest(requests, Warehouse(spark, output_dir))
     is_current = F.col("request_id") == current.request_id if current else F.lit(False)
     return requests.select(
         "request_id", "status", "keywords", "dictionary_json", "topic_list", is_current.alias("is_current")
     )
 
 
+def submit_newest(checked_requests: DataFrame, warehouse: Warehouse) -> Row | None:
+    """Write the dictionary of the newest usable request, and return that request with its ``requested_micros``."""
+    usable = checked_requests.where("status = 'ok'").withColumn("requested_micros", F.unix_micros("requested_at"))
+    if current := usable.orderBy(F.desc("requested_at"), F.desc("request_id")).first():
+        replace_dictionary(warehouse, current.dictionary_json, current.topic_list)
+    return current
+
+
 def load_topic_dictionaries(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Flatten the valid dictionary versions to ordered rows of topic and keyword.
 

@@ -18,8 +18,13 @@ def _rollup(name: str, dimensions: tuple[str, ...], figures: str, precedence: tu
     return TableSpec(name, schema, key, precedence, daily=True, sort=key, self_compacting=True)
 
 
+def _stream_table(name: str, schema: str, key: tuple[str, ...], precedence: tuple[str, ...] = ()) -> TableSpec:
+    """A table that is laid out by the day of its last key column, so that compacting it rewrites only recent days."""
+    return TableSpec(name, schema, key, precedence, daily=True, self_compacting=True, time=key[-1])
+
+
 def _batch_log(name: str, dimensions: tuple[str, ...]) -> TableSpec:
-    """What each batch of a stream found for each day, whose start is the ``api_timestamp``."""
+    """What each batch of a stream found for each ``api_timestamp``."""
     columns = ", ".join(f"{dimension} string" for dimension in dimensions)
     schema = f"{columns}, api_timestamp timestamp, batch_id bigint"
     return TableSpec(name, schema, (*dimensions, "api_timestamp", "batch_id"), daily=True, self_compacting=True)
@@ -57,21 +62,28 @@ COMMENTS = TableSpec(
 # The stream processor's log of all its messages, enriched. It is no keyed table, but a Parquet stream sink.
 ENRICHED_MESSAGES = "enriched_messages"
 CURRENT_COMMENTS = TableSpec("current_comments", STORED_COMMENT, ("id",), daily=True, sort=NEWEST_FIRST)
-QUARANTINE = TableSpec(
-    "quarantine", "msg_offset bigint, received_at timestamp, payload binary, status string", ("msg_offset", "payload")
+QUARANTINE = _stream_table(
+    "quarantine",
+    "msg_offset bigint, received_at timestamp, payload binary, status string",
+    ("msg_offset", "payload", "received_at"),
 )
+RECOVERED_MESSAGES = TableSpec("recovered_messages", "msg_offset bigint", ("msg_offset",), self_compacting=True)
 DISTINCT_COMMENTS = TableSpec(
     "distinct_comments",
     "id string, msg_offset bigint, subreddit string, author string, body string, upvotes int, api_timestamp timestamp",
     ("id",),
     precedence=("msg_offset",),
+    self_compacting=True,
 )
-LABELLED_MESSAGES = TableSpec(
+LABELLED_MESSAGES = _stream_table(
     "labelled_messages",
-    "msg_offset bigint, id string, file_id bigint, topic string, matched_keyword string",
-    ("msg_offset",),
+    "msg_offset bigint, id string, file_id bigint, topic string, matched_keyword string, received_at timestamp",
+    ("msg_offset", "received_at"),
 )
 
+# The contents that a dictionary file has had.
+DICTIONARY_VERSIONS = TableSpec("dictionary_versions", INPUT_SCHEMAS["topic_files"], ("file_id",), self_compacting=True)
+
 # The logs of roll-up writes, resolved.
 COMPACTED_SENTIMENT = _rollup(
     "compacted_country_sentiment",
@@ -94,11 +106,10 @@ DAILY_KEYWORD_FREQUENCIES = TableSpec(
 KEYWORD_FREQUENCIES = TableSpec(
     "keyword_frequencies", f"{KEYWORD_SERIES_COLUMNS}, {FREQUENCY_FIGURES}", KEYWORD_SERIES, self_compacting=True
 )
-SLIDING_SENTIMENT = TableSpec(
+SLIDING_SENTIMENT = _stream_table(
     "sliding_sentiment",
     f"country string, window_start timestamp, window_end timestamp, comment_count bigint, {SENTIMENT_FIGURES}",
     ("country", "window_start"),
-    self_compacting=True,
 )
 SEEN_KEYWORDS = _batch_log("seen_keywords", ("country", "id", "keywords"))
 PHRASE_GAINS = _batch_log("phrase_gains", ("country", "phrase")).with_columns("comment_count bigint")
@@ -109,35 +120,39 @@ TRENDING_PHRASES = TableSpec(
     self_compacting=True,
 )
 
-# The hand-over from a backfill to a stream.
-COUNTED_COMMENTS = TableSpec(
+# The hand-over from a backfill to a stream. A comment that has left a window has no fetch_id there.
+COUNTED_COMMENTS = _stream_table(
     "counted_comments",
     "id string, fetch_id bigint, country string, window_start timestamp, sentiment_score float",
-    ("id",),
-    self_compacting=True,
+    ("id", "window_start"),
 )
-COUNTRY_WINDOWS = TableSpec(
+COUNTRY_WINDOWS = _stream_table(
     "country_windows",
     "country string, window_start timestamp, loaded_by string, positive_count bigint, negative_count bigint, "
     "neutral_count bigint, unscored_count bigint, sentiment_score_avg double",
     ("country", "window_start"),
-    self_compacting=True,
 )
 
 # The keyword roll-up with a side output for late messages.
-ARRIVAL_SLOTS = TableSpec(
-    "arrival_slots", "slot timestamp, newest timestamp", ("slot",), precedence=("-newest",), self_compacting=True
-)
-ON_TIME_COUNTS = TableSpec(
-    "on_time_keyword_counts",
-    f"{KEYWORD_SERIES_COLUMNS}, api_timestamp timestamp, batch_id bigint, comment_count bigint",
-    (*KEYWORD_SUMMARY.key, "batch_id"),
-)
-LATE_MESSAGES = TableSpec(
+ARRIVAL_SLOTS = _stream_table("arrival_slots", "slot timestamp, newest timestamp", ("slot",), precedence=("-newest",))
+ON_TIME_COUNTS = _batch_log("on_time_keyword_counts", KEYWORD_SERIES).with_columns("comment_count bigint")
+LATE_MESSAGES = _stream_table(
     "late_messages",
     f"msg_offset bigint, id string, received_at timestamp, {KEYWORD_SERIES_COLUMNS}, api_timestamp timestamp, "
     "behind_seconds bigint",
-    ("msg_offset",),
+    ("msg_offset", "api_timestamp"),
+)
+
+# The processor that rebuilds by itself. Live tallies have the rebuild_id 0, and rebuilt ones the batch_id 0.
+PROCESSOR_TALLIES = _stream_table(
+    "processor_tallies",
+    f"rebuild_id bigint, batch_id bigint, {KEYWORD_SERIES_COLUMNS}, api_timestamp timestamp, comment_count bigint, "
+    "positive_count bigint, negative_count bigint, neutral_count bigint, score_sum double",
+    ("rebuild_id", "batch_id", *KEYWORD_SUMMARY.key),
+)
+TOPIC_REBUILDS = TableSpec(
+    "topic_rebuilds",
+    "file_id bigint, saved_micros bigint, previous_topic string, new_topic string, rebuild_id bigint, is_final boolean",
 )
 
 

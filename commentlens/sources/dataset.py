@@ -1,5 +1,8 @@
 """The input folder of a job."""
 
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -8,12 +11,12 @@ from commentlens.functions.identity import message_uuid
 from commentlens.operators.dictionaries import active_dictionary, valid_dictionaries
 from commentlens.operators.frames import union_all
 from commentlens.operators.messages import accepted
-from commentlens.operators.ranking import latest_per_key
+from commentlens.operators.ranking import latest_per_key, overlay
 from commentlens.sources.catalog import COMMENTS, CURRENT_COMMENTS, ENRICHED_MESSAGES, WRITE_LOGS
 from commentlens.sources.files import Files
 from commentlens.sources.schemas import INPUT_SCHEMAS
 from commentlens.sources.streams import BROKER_SCHEME, is_lines, message_stream, parquet_stream
-from commentlens.sources.table import TableSpec
+from commentlens.sources.table import Table, TableSpec
 from commentlens.sources.topic_files import DICTIONARY_FILE, read_topic_files
 from commentlens.sources.warehouse import Warehouse
 
@@ -21,6 +24,11 @@ from commentlens.sources.warehouse import Warehouse
 MIN_SPLIT_BYTES = 4 * 2**20
 ROW_GROUP_BYTES = 128 * 2**20
 
+FILE_VERSION = ["path", "length", "modificationTime"]
+TAKEN_FILES = TableSpec(
+    "taken_files", "path string, length bigint, modificationTime timestamp", ("path",), self_compacting=True
+)
+
 
 class Dataset:
     """A folder in which each input table is a Parquet file or folder called ``NAME.parquet``.
@@ -45,7 +53,7 @@ class Dataset:
 
     def read(self, name: str) -> DataFrame:
         """An input table, with its declared schema."""
-        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.path(name))
+        return self._parquet(self.path(name), INPUT_SCHEMAS[name])
 
     def read_spread(self, name: str) -> DataFrame:
         """An input table that is about to get heavy work on every row, spread over all cores."""
@@ -72,30 +80,58 @@ class Dataset:
         """The latest stored row of each comment; all of them, or only those for which ``wanted`` holds.
 
         An unwanted write can still replace a wanted one, so it is shuffled too, but without its texts. If the
-        folder keeps the table ``current_comments``, that is read as it stands, without any shuffle.
+        folder keeps the table ``current_comments``, only the writes that it hasn't taken in are shuffled.
         """
         wanted = F.lit(True) if wanted is None else wanted
         if (table := self._kept.table(CURRENT_COMMENTS)).has_writes():
-            return table.read().drop("event_date").where(wanted)
+            intake, compacted = Intake(self, table), table.read().drop("event_date")
+            later = intake.comment_writes()
+            return (overlay(compacted, later, ["id"], latest_comments) if intake.found_any else compacted).where(wanted)
         writes = self.comment_writes().withColumns({text: F.when(wanted, F.col(text)) for text in ("body", "keywords")})
-        return latest_per_key(writes, ["id"], "ingest_timestamp", "uuid").where(wanted)
+        return latest_comments(writes).where(wanted)
+
+    def latest_writes(self, rollup: TableSpec) -> DataFrame:
+        """The latest of all writes of each group of a roll-up, in the folder's log and table."""
+        writes = self._with_log(rollup, self._table_rows(rollup), WRITE_LOGS.get(rollup))
+        if not self.has_write_log(rollup):
+            return writes
+        return latest_per_key(writes.drop("event_date"), rollup.key, "ingest_timestamp", "write_id")
 
     def current_rollup(self, rollup: TableSpec) -> DataFrame:
-        """The latest write of each group of a roll-up."""
+        """The current row of each group of a roll-up. What its table has taken in of the log isn't read again."""
         table = self._kept.table(rollup)
-        writes = self._with_log(rollup, table.read() if table.exists() else None, WRITE_LOGS.get(rollup))
-        if not self.has_write_log(rollup):
+        if not (self.has_write_log(rollup) and table.has_writes()):
+            return self.latest_writes(rollup)
+        intake = Intake(self, table)
+        writes = union_all([intake.read(WRITE_LOGS[rollup]), table.read()])
+        if not intake.found_any:
             return writes
         return latest_per_key(writes.drop("event_date"), rollup.key, "ingest_timestamp", "write_id")
 
+    def feed(self, table: Table, latest: Callable[["Dataset"], DataFrame], *version: str) -> None:
+        """Upsert the ``latest`` rows of what the table hasn't taken in, except where it has a greater ``version``."""
+        intake = Intake(self, table)
+        rows = latest(intake)
+        if not intake.found_any:
+            return
+        if table.has_writes():
+            stored = table.read().select(*table.spec.key, F.struct(*version).alias("_stored"))
+            is_current = F.isnull("_stored") | (F.struct(*version) >= F.col("_stored"))
+            rows = rows.join(stored, list(table.spec.key), "left").where(is_current)
+        table.upsert(rows)
+        intake.record()
+
     def has_write_log(self, rollup: TableSpec) -> bool:
         """Whether the folder holds a log of earlier writes to the roll-up."""
         return rollup in WRITE_LOGS and self.has(WRITE_LOGS[rollup])
 
+    def dictionary_source(self, path: str | None = None) -> str:
+        """The path; by default that of ``topic_files``, or else of ``dictionary.json``."""
+        return path or (self.path("topic_files") if self.has("topic_files") else self._kept.path(DICTIONARY_FILE))
+
     def dictionaries(self, path: str | None = None) -> DataFrame:
-        """The valid dictionary versions at the path; by default in ``topic_files``, or else ``dictionary.json``."""
-        own = self.path("topic_files") if self.has("topic_files") else self._kept.path(DICTIONARY_FILE)
-        return valid_dictionaries(read_topic_files(self.spark, path or own))
+        """The valid dictionary versions."""
+        return valid_dictionaries(read_topic_files(self.spark, self.dictionary_source(path)))
 
     def active_dictionary(self, path: str | None = None) -> DataFrame:
         """The newest valid dictionary version; no row if there is none."""
@@ -104,11 +140,18 @@ class Dataset:
     def _streamed_comments(self) -> DataFrame | None:
         """From the processor's log if there is one: the table ``comments`` keeps only one comment per time bucket."""
         if self._files.exists(log := self._kept.path(ENRICHED_MESSAGES)):
-            messages = self.spark.read.schema(f"{COMMENTS.schema}, status string, received_at timestamp").parquet(log)
+            messages = self._parquet(log, f"{COMMENTS.schema}, status string, received_at timestamp")
             writes = accepted(messages).withColumns({"uuid": message_uuid(), "ingest_timestamp": F.col("received_at")})
             return writes.drop("msg_offset", "received_at")
-        table = self._kept.table(COMMENTS)
-        return table.read().drop("msg_offset", "event_date") if table.exists() else None
+        kept = self._table_rows(COMMENTS)
+        return None if kept is None else kept.drop("msg_offset", "event_date")
+
+    def _parquet(self, path: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(path)
+
+    def _table_rows(self, spec: TableSpec) -> DataFrame | None:
+        table = self._kept.table(spec)
+        return table.read() if table.exists() else None
 
     def _with_log(self, spec: TableSpec, kept: DataFrame | None, log: str | None) -> DataFrame:
         if log and self.has(log):
@@ -131,3 +174,52 @@ class Dataset:
             bare_rows = self.spark.read.schema(StructType()).parquet(source)
             at_least = bare_rows.select(F.spark_partition_id()).distinct().count()
         return at_least > cores / 2
+
+
+class Intake(Dataset):
+    """A data folder without the files that a table has already taken in, unless it is read ``from_scratch``.
+
+    Those files are listed beside the table with their sizes and times, so a replaced file counts as new. Other
+    keyed tables have no lasting files, and are read whole. ``found_any`` says whether a read found anything new.
+    """
+
+    def __init__(self, data: Dataset, table: Table, from_scratch: bool = False):
+        super().__init__(data.spark, data.folder)
+        self.found_any = False
+        self._target = table
+        self._taken = Table(data.spark, f"{table.path}.{TAKEN_FILES.name}", TAKEN_FILES)
+        self._resumes = not from_scratch and table.has_writes()
+        self._new_files: list[pa.Table] = []
+
+    def record(self) -> None:
+        """Note that the table now holds all that was read. Call this only after the table's write."""
+        if self._new_files:
+            files = self.spark.createDataFrame(pa.concat_tables(self._new_files)).coalesce(1)
+            (self._taken.upsert if self._resumes else self._taken.replace)(files)
+
+    def _parquet(self, path: str, schema: str) -> DataFrame:
+        listing = self.spark.read.format("binaryFile").load(path).select(FILE_VERSION)
+        new = (listing.join(self._taken.read(), FILE_VERSION, "left_anti") if self._resumes else listing).toArrow()
+        if not len(new):
+            return self.spark.createDataFrame([], schema).limit(0)
+        self.found_any = True
+        self._new_files.append(new)
+        reader = self.spark.read.schema(schema)
+        if self._files.is_folder(path):
+            reader = reader.option("basePath", path)
+        return reader.parquet(*new["path"].to_pylist())
+
+    def _table_rows(self, spec: TableSpec) -> DataFrame | None:
+        rows = None if self._kept.path(spec.name) == self._target.path else super()._table_rows(spec)
+        self.found_any |= rows is not None
+        return rows
+
+    def _with_log(self, spec: TableSpec, kept: DataFrame | None, log: str | None) -> DataFrame:
+        if self._resumes and kept is None and not (log and self.has(log)):
+            return self._target.read().limit(0)
+        return super()._with_log(spec, kept, log)
+
+
+def latest_comments(writes: DataFrame) -> DataFrame:
+    """The latest write of each comment."""
+    return latest_per_key(writes, ["id"], "ingest_timestamp", "uuid")

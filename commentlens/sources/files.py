@@ -1,12 +1,14 @@
 """The few file operations that Spark has no API for, on any file system that Hadoop can reach."""
 
 import re
+import time
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
 
 class Files:
-    """Lists folders and writes small configuration files. It never deletes anything."""
+    """Lists folders, hands files over and writes small configuration files."""
 
     def __init__(self, spark: SparkSession):
         self._jvm = spark._jvm
@@ -18,6 +20,11 @@ class Files:
         system, path = self._resolve(location)
         return system.exists(path)
 
+    def is_folder(self, location: str) -> bool:
+        """Whether what exists at the location is a folder."""
+        system, path = self._resolve(location)
+        return system.getFileStatus(path).isDirectory()
+
     def uri(self, location: str) -> str:
         """The location with its scheme and absolute path, as programs outside Hadoop need it."""
         system, path = self._resolve(location)
@@ -44,15 +51,33 @@ class Files:
         summary = system.getContentSummary(path)
         return summary.getFileCount(), summary.getLength()
 
-    def write_text(self, location: str, text: str) -> None:
-        """Make the text the content of one file, in UTF-8."""
+    def hand_over(self, source: str, target: str) -> None:
+        """Move a folder's Parquet files into another one by one, so that a stream there reads them in name order."""
+        system, origin = self._resolve(source)
+        _, folder = self._resolve(target)
+        paths = {status.getPath().getName(): status.getPath() for status in system.listStatus(origin)}
+        for name in sorted(name for name in paths if name.endswith(".parquet")):
+            # A stream orders files by their times, which are in milliseconds.
+            time.sleep(0.001)
+            system.setTimes(paths[name], time.time_ns() // 10**6, -1)
+            if not system.rename(paths[name], self._path_class(folder, name)):
+                raise OSError(f"can't move {name} from {source} to {target}")
+
+    def remove_folder(self, location: str) -> None:
+        """Remove a folder that this run has made."""
+        system, path = self._resolve(location)
+        system.delete(path, True)
+
+    def write_text(self, location: str, pieces: Iterable[str]) -> None:
+        """Make the pieces of text the content of one file, in UTF-8."""
         system, path = self._resolve(location)
         if system.getScheme() == "file":
             # Hadoop's local checksum file would make the text unreadable after an edit by hand.
             system = system.getRawFileSystem()
         stream = system.create(path, True)
         try:
-            stream.write(text.encode())
+            for piece in pieces:
+                stream.write(piece.encode())
         finally:
             stream.close()
 

@@ -36,5 +36,7 @@ INPUT_SCHEMAS = {
     "country_codes": "country string, iso_code string",
     "lexicon": "word string, kind string, weight double",
     "stop_words": "word string",
+    "informal_comments": "fetch_id bigint, body string",
+    "sentiment_expressions": "expression string, kind string, weight double",
     "documents": "doc_id bigint, text string",
 }

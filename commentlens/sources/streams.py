@@ -1,7 +1,10 @@
 """Streaming sources: Parquet tables, and comment messages from a Parquet log, JSON lines or a broker."""
 
+from collections.abc import Iterator
+from itertools import groupby
 from urllib.parse import urlsplit
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from commentlens.sources.schemas import INPUT_SCHEMAS
 BROKER_SCHEME = "kafka://"
 LINES_SUFFIX = ".jsonl"
 MAX_BROKER_PARTITIONS = 2**16
+MESSAGES_PER_TASK = 200_000
 
 
 def parquet_stream(spark: SparkSession, path: str, schema: str, max_files: int | None = None) -> DataFrame:
@@ -25,8 +29,9 @@ def message_stream(spark: SparkSession, source: str, max_files: int | None = Non
     ``.jsonl``, or else a Parquet table with those three columns.
     """
     if source.startswith(BROKER_SCHEME):
-        reader = spark.readStream.format("kafka").option("minPartitions", spark.sparkContext.defaultParallelism)
-        return from_broker_records(reader.options(**broker_options(source)).load())
+        cores = spark.sparkContext.defaultParallelism
+        sizes = {"minPartitions": cores, "maxOffsetsPerTrigger": cores * MESSAGES_PER_TASK}
+        return from_broker_records(spark.readStream.format("kafka").options(**sizes, **broker_options(source)).load())
     if is_lines(source):
         return _from_lines(_file_reader(spark, max_files).text(_as_pattern(source)))
     return parquet_stream(spark, source, INPUT_SCHEMAS["comment_messages"], max_files)
@@ -56,10 +61,25 @@ def from_broker_records(records: DataFrame) -> DataFrame:
 
 
 def _from_lines(lines: DataFrame) -> DataFrame:
-    """Lines have no position, so the offset orders them by their file's time and then by a checksum."""
-    written_at = F.col("_metadata.file_modification_time")
+    """The offset orders lines by their file's time in seconds, then by a hash of its path, then as in the file."""
+
+    def line_numbers(splits: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        """A task reads one split of a file after the other, each in order."""
+        current, seen = None, 0
+        for batch in splits:
+            numbers = []
+            for split, own_lines in groupby(batch.to_pylist()):
+                first = seen if split == current else 0
+                current, seen = split, first + len(list(own_lines))
+                numbers += range(first, seen)
+            yield pa.array(numbers, pa.int64())
+
+    written_at, path = F.col("_metadata.file_modification_time"), F.col("_metadata.file_path")
+    split_start = F.col("_metadata.file_block_start")
+    file_offset = F.shiftleft(F.unix_seconds(written_at) - EARLIEST_EPOCH, 32) + F.pmod(F.xxhash64(path), F.lit(2**31))
+    line_number = F.arrow_udf(line_numbers, "long").asNondeterministic()(F.xxhash64(path, split_start))
+    offset = file_offset + split_start + line_number
     payload = F.col("value").cast("binary")
-    offset = F.shiftleft(F.unix_seconds(written_at) - EARLIEST_EPOCH, 32) + F.crc32(payload)
     return lines.select(offset.alias("msg_offset"), written_at.alias("received_at"), payload.alias("payload"))
 
 

@@ -2,13 +2,14 @@
 
 import time
 from dataclasses import dataclass, replace
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from commentlens.functions.clock import utc_date
-from commentlens.operators.ranking import first_per_key
+from commentlens.operators.ranking import first_per_key, overlay
 from commentlens.sources.files import Files
 
 WRITE = "write"
@@ -16,6 +17,8 @@ WRITE = "write"
 SNAPSHOT, DAYS, UPSERT = "snapshot", "days", "upsert"
 COMPLETE = "_SUCCESS"
 MAX_UPSERTS = 32
+# For this long after a write was superseded, a job that began to read it earlier can still finish.
+RETENTION_SECONDS = 3600
 
 
 @dataclass(frozen=True)
@@ -23,7 +26,7 @@ class TableSpec:
     """The shape of a table. In ``precedence`` and ``sort``, a leading minus means descending.
 
     Of several rows with one ``key``, the first by ``precedence`` counts, and after that the one written
-    last. A ``daily`` table also has ``event_date``, the UTC date of ``api_timestamp``, and is compacted into
+    last. A ``daily`` table also has ``event_date``, the UTC date of its ``time`` column, and is compacted into
     one folder per date, with rows in ``sort`` order. A ``self_compacting`` table never piles up many upserts.
     """
 
@@ -34,11 +37,12 @@ class TableSpec:
     daily: bool = False
     sort: tuple[str, ...] = ()
     self_compacting: bool = False
+    time: str = "api_timestamp"
 
     @property
     def has_separate_days(self) -> bool:
         """Whether a row can only ever replace one of its own day."""
-        return self.daily and "api_timestamp" in self.key
+        return self.daily and self.time in self.key
 
     def with_columns(self, schema: str) -> "TableSpec":
         """The same table with more columns, which are null in rows written without them."""
@@ -49,8 +53,10 @@ class Table:
     """A folder of immutable writes, each named ``write=TIME-KIND``.
 
     A write counts only once it is complete, so a job that stops halfway changes nothing, and repeating an
-    upsert is harmless. No file is ever removed or rewritten: a DataFrame from ``read`` keeps showing the
-    table as it was. Any number of jobs may upsert and compact at once; ``replace`` needs the table to itself.
+    upsert is harmless. Any number of jobs may upsert and compact at once; ``replace`` needs the table to itself.
+
+    A DataFrame from ``read`` keeps showing the table as it was, for the retention time at least. After that, a
+    compaction removes the superseded writes that this very object made, so a long stream doesn't pile them up.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
@@ -59,6 +65,7 @@ class Table:
         self._spark = spark
         self._files = Files(spark)
         self._schema = StructType.fromDDL(spec.schema)
+        self._own_writes: set[str] = set()
 
     @property
     def columns(self) -> list[str]:
@@ -81,23 +88,24 @@ class Table:
         """The current row of every key."""
         return self._resolved(*self._live_writes())
 
-    def start_with(self, rows: DataFrame) -> None:
-        """Give a table that was never written its first rows; leave any other as it is."""
-        if not self.has_writes():
-            self.upsert(rows)
-
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert the rows, one per key, or replace the stored rows of their keys. Returns them as read back."""
         name = self._new_name(UPSERT)
         self._write(name, rows)
         written = self._read_upserts([name]).drop(WRITE)
-        if any(other > name and not other.endswith(UPSERT) for other in self._all_writes()):
+        unfolded = list(takewhile(lambda other: other.endswith(UPSERT), reversed(self._all_writes())))
+        if name not in unfolded:
             # A compaction began meanwhile. It supersedes this write, perhaps without having seen it.
             return self.upsert(written)
-        if self.spec.self_compacting and len(self._live_writes()[1]) >= MAX_UPSERTS:
+        if self.spec.self_compacting and len(unfolded) >= MAX_UPSERTS:
             self.compact()
         return written
 
+    def upsert_if_any(self, rows: DataFrame) -> None:
+        """Upsert cached or stored rows, unless there are none."""
+        if not rows.isEmpty():
+            self.upsert(rows)
+
     def replace(self, rows: DataFrame) -> None:
         """Make the rows, one per key, the table's whole content."""
         self._write(self._new_name(SNAPSHOT), rows)
@@ -106,6 +114,9 @@ class Table:
         """Fold the upserts in, and return how many there were. Of separate days, only changed ones are written."""
         if not self._live_writes()[1]:
             return 0
+        for own in self._own_writes.intersection(self.superseded_writes(RETENTION_SECONDS)):
+            self._files.remove_folder(f"{self.path}/{own}")
+            self._own_writes.remove(own)
         name = self._new_name(DAYS if self.spec.has_separate_days else SNAPSHOT)
         # The folder is made before the writes are listed, so that an upsert which ends after that notices it.
         self._files.make_folder(f"{self.path}/{name}")
@@ -114,6 +125,16 @@ class Table:
         self._write(name, rows.where(on_days_of(self._read_upserts(upserts))) if self.spec.has_separate_days else rows)
         return len(upserts)
 
+    def superseded_writes(self, retention_seconds: float) -> list[str]:
+        """The complete writes that no read has used for that long, and that none will use again."""
+        cutoff = f"{WRITE}={time.time_ns() - int(retention_seconds * 1e9)}"
+        snapshots, _ = self._live_writes(before=cutoff)
+        if not snapshots:
+            return []
+        used = {name for name in snapshots if name.endswith(SNAPSHOT)} | set(self._newest_by_day(snapshots).values())
+        older = [name for name in self._all_writes() if name < snapshots[-1]]
+        return [name for name in older if name not in used and self._is_done(name)]
+
     def _resolved(self, snapshots: list[str], upserts: list[str]) -> DataFrame:
         """The bulk of the table with the later changes applied. Few changes are applied without a shuffle."""
         if snapshots:
@@ -124,7 +145,7 @@ class Table:
             return bulk.drop(WRITE)
         changes = self._read_upserts(later)
         if self.spec.precedence:
-            return self._winners(bulk.unionByName(changes)).drop(WRITE)
+            return overlay(bulk, changes, self.spec.key, self._winners).drop(WRITE)
         untouched = bulk.join(changes, [bulk[key].eqNullSafe(changes[key]) for key in self.spec.key], "left_anti")
         return untouched.unionByName(self._winners(changes) if len(later) > 1 else changes).drop(WRITE)
 
@@ -139,8 +160,11 @@ class Table:
     def _read_snapshots(self, snapshots: list[str]) -> DataFrame:
         if not self.spec.daily:
             return self._read_folders(snapshots, f"{WRITE} string")
-        newest = {day: name for name in snapshots for day in self._files.names(f"{self.path}/{name}", "event_date=")}
-        return self._read_folders([f"{name}/{day}" for day, name in newest.items()], f"{WRITE} string, event_date date")
+        days = [f"{name}/{day}" for day, name in self._newest_by_day(snapshots).items()]
+        return self._read_folders(days, f"{WRITE} string, event_date date")
+
+    def _newest_by_day(self, snapshots: list[str]) -> dict[str, str]:
+        return {day: name for name in snapshots for day in self._files.names(f"{self.path}/{name}", "event_date=")}
 
     def _read_folders(self, folders: list[str], folder_columns: str) -> DataFrame:
         schema = f"{self.spec.schema}, {folder_columns}"
@@ -159,6 +183,10 @@ class Table:
             writer = in_order.write.partitionBy("event_date")
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.mode("append").parquet(f"{self.path}/{name}")
+        self._own_writes.add(name)
+
+    def _is_done(self, name: str) -> bool:
+        return self._files.exists(f"{self.path}/{name}/{COMPLETE}")
 
     def _all_writes(self) -> list[str]:
         return self._files.names(self.path, f"{WRITE}=")
@@ -168,7 +196,7 @@ class Table:
         snapshots, upserts = [], []
         for name in reversed([name for name in self._all_writes() if before is None or name < before]):
             is_upsert = name.endswith(UPSERT)
-            if (is_upsert and snapshots) or not self._files.exists(f"{self.path}/{name}/{COMPLETE}"):
+            if (is_upsert and snapshots) or not self._is_done(name):
                 continue
             (upserts if is_upsert else snapshots).insert(0, name)
             if name.endswith(SNAPSHOT):
@@ -181,7 +209,7 @@ class Table:
         return f"{WRITE}={max([time.time_ns(), *taken]) + 1}-{kind}"
 
     def _dated(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("event_date", utc_date("api_timestamp")) if self.spec.daily else rows
+        return rows.withColumn("event_date", utc_date(self.spec.time)) if self.spec.daily else rows
 
 
 def on_days_of(rows: DataFrame) -> Column:

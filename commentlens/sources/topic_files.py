@@ -1,45 +1,67 @@
 """Topic dictionaries as JSON files: ``{topic: [keyword, ...]}``."""
 
 import posixpath
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentlens.operators.dictionaries import dictionary_json
+from commentlens.scratch import materialize
+from commentlens.sources.catalog import DICTIONARY_VERSIONS
 from commentlens.sources.files import Files
 from commentlens.sources.schemas import INPUT_SCHEMAS
+from commentlens.sources.warehouse import Warehouse
 
 DICTIONARY_FILE = "dictionary.json"
 TOPIC_LIST_FILE = "topic_list.txt"
-MAX_TOPICS_PER_FILE = 10_000
 
 
 def read_topic_files(spark: SparkSession, path: str) -> DataFrame:
     """Dictionary versions from a ``topic_files`` table, or from the JSON files that a ``.json`` path matches.
 
     A JSON file's modification time stands in for its ``file_id`` and ``saved_at``, and its ``topic_list`` is
-    the file ``topic_list.txt`` beside it, if there is one.
+    the file ``topic_list.txt`` beside it, if there is one. Its earlier versions come from the table beside it.
     """
     if not path.endswith(".json"):
         return spark.read.schema(INPUT_SCHEMAS["topic_files"]).parquet(path)
-    list_path = posixpath.join(posixpath.dirname(path), TOPIC_LIST_FILE)
+    folder = Warehouse(spark, posixpath.dirname(path) or ".")
+    list_path, earlier = folder.path(TOPIC_LIST_FILE), folder.table(DICTIONARY_VERSIONS)
     topic_list = spark.read.text(list_path, wholetext=True).scalar() if Files(spark).exists(list_path) else F.lit(None)
     saved_at = F.col("_metadata.file_modification_time")
-    return spark.read.text(path, wholetext=True).select(
+    current = spark.read.text(path, wholetext=True).select(
         F.unix_millis(saved_at).alias("file_id"),
         saved_at.alias("saved_at"),
         F.col("value").alias("dictionary_json"),
         topic_list.cast("string").alias("topic_list"),
     )
+    return current.unionByName(earlier.read().join(current, "file_id", "left_anti")) if earlier.exists() else current
+
+
+def remember_versions(path: str, warehouse: Warehouse) -> DataFrame:
+    """All versions that this warehouse has ever seen at the path. A JSON file forgets them, so they are stored."""
+    versions = read_topic_files(warehouse.spark, path)
+    if not path.endswith(".json"):
+        return versions
+    table = warehouse.table(DICTIONARY_VERSIONS)
+    table.upsert_if_any(versions.join(table.read(), ["file_id", "dictionary_json"], "left_anti"))
+    return table.read()
+
+
+def replace_dictionary(warehouse: Warehouse, dictionary: str, topic_list: str) -> None:
+    """Write ``dictionary.json`` and ``topic_list.txt``, once the version that they replace has been stored."""
+    files, path = Files(warehouse.spark), warehouse.path(DICTIONARY_FILE)
+    if files.exists(path):
+        remember_versions(path, warehouse)
+    files.write_text(path, [dictionary])
+    files.write_text(warehouse.path(TOPIC_LIST_FILE), [topic_list])
 
 
 def write_dictionary(ranked_keywords: DataFrame, path: str) -> None:
-    """Write rows of ``topic``, ``keyword_rank`` and ``keyword`` as one dictionary file with all their topics."""
-    members = _one_topic_dictionaries(ranked_keywords).orderBy("value").take(MAX_TOPICS_PER_FILE + 1)
-    if len(members) > MAX_TOPICS_PER_FILE:
-        raise ValueError(f"one file holds at most {MAX_TOPICS_PER_FILE} topics; use export_dictionaries")
-    text = "{" + ",\n ".join(member.value[1:-1] for member in members) + "}\n"
-    Files(ranked_keywords.sparkSession).write_text(path, text)
+    """Write rows of ``topic``, ``keyword_rank`` and ``keyword`` as one dictionary file, a partition at a time."""
+    rows = materialize(_one_topic_dictionaries(ranked_keywords), "dictionaries").orderBy("value").toLocalIterator()
+    members = ((",\n " if number else "") + row.value[1:-1] for number, row in enumerate(rows))
+    Files(ranked_keywords.sparkSession).write_text(path, chain(["{"], members, ["}\n"]))
 
 
 def export_dictionaries(ranked_keywords: DataFrame, folder: str) -> None:

@@ -5,13 +5,14 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentlens.functions.clock import BUCKET_SECONDS, as_utc, floor_time, instant
+from commentlens.functions.clock import BUCKET_SECONDS, as_utc, floor_time, instant, utc_date
 from commentlens.functions.measures import CLASS_COUNTS, added, class_counts, mean_score
-from commentlens.operators.enrich import with_country, with_sentiment
+from commentlens.operators.enrich import scorer, with_country
 from commentlens.operators.frames import cached, union_all
-from commentlens.operators.ranking import first_per_key
+from commentlens.operators.ranking import first_per_key, latest_per_key
 from commentlens.sources.catalog import COUNTED_COMMENTS, COUNTRY_WINDOWS
 from commentlens.sources.dataset import Dataset
+from commentlens.sources.table import on_days_of
 from commentlens.sources.warehouse import Warehouse
 from commentlens.streaming.runner import StreamRun
 
@@ -27,43 +28,47 @@ class Handover:
             raise ValueError(f"the cut-off {cutoff} doesn't lie on the boundary of a {BUCKET_SECONDS}-second window")
         self._data = data
         self._cutoff = instant(cutoff)
+        self._with_sentiment = scorer(data.read("lexicon"))
         self._counted = warehouse.table(COUNTED_COMMENTS)
         self._windows = warehouse.table(COUNTRY_WINDOWS)
 
     def load_backfill(self) -> None:
         """Count the comments from before the cut-off, unless an earlier run has."""
         if not self._windows.has_writes():
-            firsts = first_per_key(self._data.read("fetched_comments"), ["id"], ["fetch_id"])
-            self._counted.start_with(self._scored(firsts.where(F.timestamp_seconds("created_utc") < self._cutoff)))
-            self._windows.start_with(self._figures(self._counted.read()))
+            sightings = self._data.read("fetched_comments")
+            is_old = F.timestamp_seconds("created_utc") < self._cutoff
+            scored = self._scored(sightings.withColumn("body", F.when(is_old, F.col("body"))))
+            counted = self._counted.upsert(first_per_key(scored, ["id"], ["fetch_id"]).where(is_old))
+            self._windows.upsert(self._figures(counted))
 
     def add_sightings(self, batch: DataFrame, _: int) -> None:
         """Count the comments that are new, or now have an earlier sighting, and recompute their windows.
 
         The windows are written first. If the job stops between the two writes, the batch is still new when
-        it is repeated. The history is only filtered by the batch's ids and windows, so a small batch
-        doesn't shuffle it.
+        it is repeated. The winners are chosen by their ids alone, and only their texts are scored. Of the history,
+        the ids are scanned once, and the scores only on the days that change.
         """
-        counted = self._counted.read()
-        seen_again = counted.join(batch.select("id").distinct(), "id", "left_semi")
-        earlier = seen_again.select("id", F.struct("fetch_id", *WINDOW).alias("replaced"))
-        firsts = first_per_key(batch, ["id"], ["fetch_id"]).join(earlier, "id", "left")
-        wins = F.col("replaced").isNull() | (F.col("fetch_id") < F.col("replaced.fetch_id"))
-        with cached(self._scored(firsts.where(wins)).select(*self._counted.columns, "replaced")) as fresh:
-            vacated = fresh.where(F.col("replaced").isNotNull()).select("replaced.*").select(*WINDOW)
-            touched = fresh.select(*WINDOW).union(vacated).distinct()
-            staying = counted.join(touched, WINDOW, "left_semi").join(fresh, "id", "left_anti")
-            self._windows.upsert(self._figures(union_all([staying, fresh, vacated])))
-            self._counted.upsert(fresh)
+        counted = self._counted.read().where(F.isnotnull("fetch_id"))
+        firsts = batch.groupBy("id").agg(F.min("fetch_id").alias("fetch_id"))
+        earlier = counted.select("id", F.struct("fetch_id", *WINDOW).alias("replaced")).join(firsts, "id", "left_semi")
+        winners = firsts.join(earlier, "id", "left").where("replaced IS NULL OR fetch_id < replaced.fetch_id")
+        scored = self._scored(batch.join(winners.drop("id"), "fetch_id"))
+        with cached(scored.select(*self._counted.columns, "replaced")) as fresh:
+            vacated = fresh.where(F.isnotnull("replaced")).select("id", "replaced.*").drop("fetch_id")
+            touched = fresh.select(*WINDOW).union(vacated.select(*WINDOW)).distinct()
+            own_days = on_days_of(touched.withColumn("event_date", utc_date("window_start")))
+            staying = counted.where(own_days).join(touched, WINDOW, "left_semi").join(fresh, "id", "left_anti")
+            self._windows.upsert(self._figures(union_all([staying, fresh, vacated.drop("id")])))
+            self._counted.upsert(latest_per_key(union_all([fresh, vacated]), COUNTED_COMMENTS.key, "fetch_id"))
 
     def windows(self) -> DataFrame:
         """The windows that hold a comment."""
-        return self._windows.read().where(added([*CLASS_COUNTS, "unscored_count"]) > 0)
+        return self._windows.read().drop("event_date").where(added([*CLASS_COUNTS, "unscored_count"]) > 0)
 
     def _scored(self, sightings: DataFrame) -> DataFrame:
         located = with_country(sightings, self._data.read("subreddit_countries"))
         window_start = floor_time(F.timestamp_seconds("created_utc"), BUCKET_SECONDS)
-        return with_sentiment(located, self._data.read("lexicon")).withColumn("window_start", window_start)
+        return self._with_sentiment(located).withColumn("window_start", window_start)
 
     def _figures(self, comments: DataFrame) -> DataFrame:
         """A row without an ``id`` counts for nothing, but makes sure that its window is written."""

@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from commentlens.concurrency import run_together
 from commentlens.functions.identity import message_uuid
-from commentlens.operators.enrich import enrich, with_keywords
+from commentlens.operators.dictionaries import valid_dictionaries
+from commentlens.operators.enrich import enricher, with_keywords
 from commentlens.operators.frames import cached, union_all
 from commentlens.operators.matching import match_all_in_force
 from commentlens.operators.messages import accepted, decode_messages, rejected, without_accepted_payloads
 from commentlens.operators.ranking import first_per_key, latest_per_key
 from commentlens.sources.catalog import COMMENTS, DISTINCT_COMMENTS, LABELLED_MESSAGES, QUARANTINE
 from commentlens.sources.dataset import Dataset
+from commentlens.sources.topic_files import remember_versions
 from commentlens.sources.warehouse import Warehouse
 from commentlens.streaming.runner import StreamRun
 
@@ -31,6 +33,7 @@ def ingest_comments_stream(
     """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
     comments, quarantine = warehouse.table(COMMENTS), warehouse.table(QUARANTINE)
+    enriched = enricher(data.read)
 
     def write(batch: DataFrame, _: int) -> None:
         with cached(batch):
@@ -38,8 +41,8 @@ def ingest_comments_stream(
             run_together(
                 spark,
                 [
-                    lambda: quarantine.upsert(rejected(batch)),
-                    lambda: comments.upsert(stamped(enrich(winners, data.read))),
+                    lambda: quarantine.upsert_if_any(rejected(batch)),
+                    lambda: comments.upsert(stamped(enriched(winners))),
                 ],
             )
 
@@ -97,9 +100,10 @@ def stream_topic_switch(
     table = warehouse.table(LABELLED_MESSAGES)
 
     def write(batch: DataFrame, _: int) -> None:
-        table.upsert(match_all_in_force(batch, data.dictionaries(dictionary_path)))
+        versions = remember_versions(data.dictionary_source(dictionary_path), warehouse)
+        table.upsert(match_all_in_force(batch, valid_dictionaries(versions)))
 
     messages = accepted(decode_messages(data.message_stream(max_files=max_files)))
     phrased = with_keywords(messages, data.read("stop_words")).select("msg_offset", "id", "received_at", "keywords")
     StreamRun(warehouse, continuous).on_new_rows(LABELLED_MESSAGES.name, phrased, write).wait()
-    return table.read()
+    return table.read().drop("received_at", "event_date")

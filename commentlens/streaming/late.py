@@ -11,6 +11,7 @@ from commentlens.operators.frames import cached, union_all
 from commentlens.sources.catalog import ARRIVAL_SLOTS, KEYWORD_SUMMARY, LATE_MESSAGES, ON_TIME_COUNTS
 from commentlens.sources.dataset import Dataset
 from commentlens.sources.warehouse import Warehouse
+from commentlens.streaming.arrivals import BACKLOG_BATCHES, Arrivals
 from commentlens.streaming.rollups import labelled_messages
 from commentlens.streaming.runner import StreamRun
 
@@ -22,14 +23,14 @@ def stream_late_side_output(
     data_dir: str,
     *,
     allowance_seconds: int = lateness.ALLOWANCE_SECONDS,
-    max_files: int = 1_000,
+    backlog_batches: int = BACKLOG_BATCHES,
     output_dir: str | None = None,
     continuous: bool = False,
 ) -> DataFrame:
     """Run the keyword roll-up on a rate-limited stream, and put what is late into ``late_messages``.
 
-    Lateness goes by the messages' own arrival times, as in the lateness audit. As long as the log's files
-    are read in the order of arrival, the rate limit and restarts therefore don't change who is late.
+    Lateness goes by the messages' own arrival times, as in the lateness audit. They are read in that order,
+    and a backlog in at least ``backlog_batches`` batches, so the rate limit and restarts don't change who is late.
     Returns each group's on-time ``comment_count``, its ``late_count``, and both as ``repaired_count``.
     """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
@@ -43,9 +44,12 @@ def stream_late_side_output(
             counts = rollups.keyword_summary(judged.where(~is_late)).withColumn("batch_id", F.lit(batch_id))
             run_together(spark, [lambda: on_time.upsert(counts), lambda: late.upsert(judged.where(is_late))])
 
-    located = with_country(labelled_messages(data, max_files), data.read("subreddit_countries"))
-    tallies = rollups.keyword_tallies(located).select("msg_offset", "id", "received_at", *GROUP, "comment_count")
-    StreamRun(warehouse, continuous).on_new_rows(LATE_MESSAGES.name, lateness.with_slot(tallies), write).wait()
+    def follow(run: StreamRun, messages: DataFrame) -> StreamRun:
+        located = with_country(labelled_messages(data, messages), data.read("subreddit_countries"))
+        tallies = rollups.keyword_tallies(located).select("msg_offset", "id", "received_at", *GROUP, "comment_count")
+        return run.on_new_rows(LATE_MESSAGES.name, lateness.with_slot(tallies), write)
+
+    Arrivals(warehouse, LATE_MESSAGES.name, backlog_batches).run(data.stream("comment_messages"), follow, continuous)
 
     both = union_all([on_time.read(), late.read().withColumn("late_count", F.lit(1))])
     totals = both.groupBy(*GROUP).agg(*sums("comment_count", "late_count")).fillna(0)

@@ -100,7 +100,7 @@ class StreamProcessor:
         return run.on_new_rows("processor-store", messages, self._store_comments)
 
     def _store_comments(self, batch: DataFrame, _: int) -> None:
-        self._tables[QUARANTINE].upsert(rejected(batch))
+        self._tables[QUARANTINE].upsert_if_any(rejected(batch))
         self._tables[COMMENTS].upsert(stamped(latest_per_key(accepted(batch), COMMENTS.key, "msg_offset")))
 
     def _store_rollups(self, closed: DataFrame) -> None:

@@ -57,9 +57,9 @@ def stream_keyword_summary(
     return _maintain(KEYWORD_SUMMARY, groups, Warehouse(spark, output_dir), continuous)
 
 
-def labelled_messages(data: Dataset, max_files: int | None = None) -> DataFrame:
-    """The stream of accepted messages, with their live ``topic`` and ``matched_keyword``."""
-    messages = accepted(decode_messages(data.message_stream(max_files=max_files)))
+def labelled_messages(data: Dataset, stream: DataFrame | None = None) -> DataFrame:
+    """The accepted messages of a stream, by default the folder's, with their live ``topic`` and ``matched_keyword``."""
+    messages = accepted(decode_messages(data.message_stream() if stream is None else stream))
     return match_all(with_keywords(messages, data.read("stop_words")), data.active_dictionary())
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commentlens.operators import joins, lookup, ranking
-from commentlens.plans import dashboard, enrichment, store, topics
+from commentlens.plans import dashboard, enrichment, reclassify, store, topics
 from commentlens.scratch import CHECKPOINT_SETTING, scratch_folder
 from commentlens.sources.catalog import COUNTRY_SENTIMENT
 from commentlens.sources.dataset import Dataset
@@ -41,6 +41,13 @@ def test_a_panel_skips_the_folders_of_other_days(spark, small, output_dir, plan)
     assert re.search("PartitionFilters: .*event_date >= 2024-11-01", explained)
 
 
+def test_a_panel_reads_one_copy_of_its_own_days_after_a_rebuild(spark, small, output_dir, plan):
+    reclassify.reclassify_history(spark, small, output_dir=output_dir)
+    explained = plan(dashboard.panel_sentiment_share(spark, output_dir))
+    assert re.search("PartitionFilters: .*event_date >= 2024-11-01", explained)
+    assert "Join" not in explained and "Window" not in explained
+
+
 def test_hot_keys_are_cut_down_before_every_shuffle(spark, small, plan):
     explained = plan(store.recent_comments(spark, small))
     assert len(re.findall(r"row_number\(\), \d+, Partial", explained)) == explained.count("hashpartitioning") == 2

@@ -8,7 +8,7 @@ import pytest
 
 from commentlens.plans import maintenance, reclassify, reclassify_sql, store, store_sql
 from commentlens.sources.catalog import CURRENT_COMMENTS, KEYWORD_SUMMARY, QUARANTINE
-from commentlens.sources.dataset import Dataset
+from commentlens.sources.dataset import TAKEN_FILES, Dataset
 from commentlens.sources.warehouse import Warehouse
 from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.support.tables import at, stored
@@ -26,7 +26,7 @@ def test_compacted_tables_are_sorted_by_day_and_replaced_by_a_rerun(spark, awkwa
     job(spark, awkward, output_dir=output_dir)
     assert_matches_sql(job(spark, awkward, output_dir=output_dir), awkward, sql)
     keys = [(key.lstrip("-"), "descending" if key.startswith("-") else "ascending") for key in order]
-    files = list(Path(output_dir).rglob("*.parquet"))
+    files = [file for file in Path(output_dir).rglob("*.parquet") if TAKEN_FILES.name not in str(file)]
     assert files
     for file in files:
         rows = pq.ParquetFile(file).read()

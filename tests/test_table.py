@@ -95,3 +95,19 @@ def test_a_self_compacting_table_keeps_few_upserts(spark, output_dir, rows, monk
     for value in range(3):
         table.upsert(rows(("a", value, value)))
     assert table.compact() == 1 and values(table) == [0, 1, 2]
+
+
+def test_a_long_run_releases_its_own_superseded_writes_and_only_lists_the_others(spark, output_dir, rows, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_UPSERTS", 3)
+    monkeypatch.setattr(table_module, "RETENTION_SECONDS", 0)
+    spec = replace(SPEC, self_compacting=True)
+    Table(spark, output_dir, spec).upsert(rows(("earlier run", 9, 100)))
+    [foreign] = [folder.name for folder in Path(output_dir).iterdir()]
+
+    table = Table(spark, output_dir, spec)
+    for value in range(20):
+        table.upsert(rows(("a", value // 10, value)))
+        assert len(list(Path(output_dir).iterdir())) <= 10
+    assert values(table) == [9, 19, 100]
+    assert spark.read.option("recursiveFileLookup", True).parquet(output_dir).count() < 12
+    assert foreign in table.superseded_writes(0) and not table.superseded_writes(3600)
