@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from types import UnionType
 from typing import get_args, get_origin
@@ -17,13 +17,13 @@ from commentlens.session import build_session
 CONVERTERS = {datetime: datetime.fromisoformat, Callable: pkgutil.resolve_name}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run one job, and print the start of its result or store all of it."""
-    options = build_parser().parse_args(arguments)
+    options = build_parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(commentlens.__name__).setLevel(logging.INFO)
 
-    job = JOBS[options.job]
+    job = jobs[options.job]
     spark = build_session(options.master, dict(options.conf))
     result = job(spark, options.data_dir, **{own.name: getattr(options, own.name) for own in _own_parameters(job)})
     if options.result:
@@ -32,7 +32,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(options.show, truncate=60)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """A parser with one subcommand per job, described by the job's docstring."""
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("data_dir", help="the folder that holds the input tables")
@@ -43,7 +43,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog=commentlens.__name__, description=commentlens.__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, parents=[common], help=description.splitlines()[0], description=description)
         for parameter in _own_parameters(job):

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -16,17 +17,26 @@ from commentlens.plans import (
     maintenance,
     models,
     reclassify,
+    requests,
     store,
     topics,
 )
-from commentlens.streaming import handover, ingest, late, processor, rollups, views
+from commentlens.streaming import handover, ingest, late, processor, rebuilding, rollups, views
 
 BATCH_MODULES = (collector, enrichment, topics, reclassify, store, dashboard, insights, discovery, audits, estimates)
-STREAMING_MODULES = (processor, ingest, rollups, views, handover, late)
-
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in (*BATCH_MODULES, *STREAMING_MODULES, models, maintenance)
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-}
+STREAMING_MODULES = (processor, rebuilding, ingest, rollups, views, handover, late)
+
+
+def jobs_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs of the modules."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+JOBS = jobs_of(*BATCH_MODULES, *STREAMING_MODULES, requests, models, maintenance)
