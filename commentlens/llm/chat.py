@@ -82,8 +82,8 @@ def format_parts(turns: DataFrame, template: ChatTemplate = CHATML, turns_per_pa
     ``complete``, ``unfinished`` or ``invalid``. All conversations are formatted; filter by status to leave some out.
 
     Null roles and texts count as empty. Rows without a turn come last, rows with the same turn are ordered by role
-    and text, and a repeated row is a turn each time. The rows without an id form one conversation. Other columns
-    are ignored.
+    and text, and a repeated row is a turn each time. The rows without an id form one conversation. Texts of any
+    length are kept whole, other columns are ignored, and an empty table gives no rows.
     """
     number = F.coalesce(F.col("turn").cast("long"), F.lit(LAST_TURN))
     by_part = turns.select(

@@ -31,7 +31,9 @@ def with_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     * ``item_ids``: the items that occur, each once, sorted. An item without an id marks words but isn't listed;
     * ``contaminated``: whether any word is marked.
 
-    Each row is judged by its own text, whether its ``doc_id`` is unique, shared or null.
+    Each row is judged by its own text, whether its ``doc_id`` is unique, shared or null, and gives one
+    result row, in which other columns stay unless a result has their name. A null text has no words, a long one is
+    searched whole, and an empty benchmark marks nothing.
     """
     windows = materialize(_item_windows(benchmark, window), "benchmark-windows")
     occurrences = materialize(_occurrences(docs, windows, window, gram), "benchmark-occurrences")

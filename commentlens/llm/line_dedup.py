@@ -21,7 +21,8 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = 10, min_documents: in
     ``doc_id``, however often it stands there.
 
     A null or empty text is one empty line and stays as it is; a text that loses all its lines becomes empty. Rows
-    that share an id count as one document. A row without an id is in no count and keeps its lines.
+    that share an id count as one document. A row without an id is in no count and keeps its lines. Every row, repeated
+    or not and of any length, gives one result row, in which other columns stay unless a result has their name.
     """
     occurrences = materialize(_line_hashes(docs.where(F.isnotnull("doc_id")), min_length), "line-hashes")
     holders = occurrences.groupBy("line").agg(

@@ -79,6 +79,8 @@ def with_shards(rows: DataFrame, layout: Sequence[Shard], key: str = "doc_id", r
     Rows with equal keys share a shard, so ``key="text"`` keeps copies together. Slots follow a hash of ``row_id``,
     which shuffles a shard in a repeatable way; rows with equal or null ids get neighbouring slots. No task sees a
     whole shard: it is numbered in ranges of that hash, to which the sizes of the earlier ranges are added.
+
+    Every row gives one result row, whatever its size, and other columns stay unless a result has their name.
     """
     ranges = RANGES_PER_TASK * shuffle_partitions(rows.sparkSession)
     if key == row_id:

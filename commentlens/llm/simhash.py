@@ -40,7 +40,8 @@ def with_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     A group is all that can be reached through fingerprints that differ in at most ``max_distance`` bits. Texts
     without words have the fingerprint 0, and are linked like any other. A row without an id links others too; the
-    ``component_id`` is null only if no row of the group has an id.
+    ``component_id`` is null only if no row of the group has an id. Every row, repeated or not and of any length,
+    gives one result row, in which other columns stay unless a result has their name. A null text has no words.
     """
     groups = _groups(docs, shingle_words, max_distance)
     joined = pack(docs, version=document_version()).join(groups, "version")

@@ -45,7 +45,7 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 10) -> D
     Both tables have ``vec_id`` and a ``vector`` of whole numbers; other columns are ignored. Ties go to the smaller
     id, and a query with fewer candidates gets them all. A row takes no part if its id, its vector or a component is
     null, and of rows that share an id only the least vector does. A shorter vector ends in zeros. A winning score
-    beyond 64 bits is an error.
+    beyond 64 bits is an error. If either table is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

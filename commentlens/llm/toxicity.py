@@ -84,6 +84,8 @@ def with_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 
     The score is the logistic function of the bias plus the weights of all matches times the length factor. A text
     without matches, such as an empty one, gets that of the bias alone. Equally weighty terms are in text order.
+    A null text counts as empty, and a long one is read whole. Every row, repeated or not, gives one result row, in
+    which other columns stay unless a result has their name.
     """
 
     def judge_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

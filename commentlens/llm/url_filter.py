@@ -43,7 +43,8 @@ def with_url_verdicts(
     The longest rule that fits decides; of two equally long ones, one that blocks. Without a rule, a URL is blocked if
     the lower bound of its host's share of bad pages, at that ``confidence``, exceeds ``max_bad_rate``. So a host is
     not blocked for one bad page, unless its domain is known for them. A null or malformed URL has the empty host and
-    path, and is judged like any other.
+    path, and is judged like any other. Every row, repeated or not and with a URL of any length, gives one result
+    row, in which other columns stay unless a result has their name.
     """
     if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
         raise ValueError(f"a rule's verdict must be {ALLOW} or {BLOCK}")

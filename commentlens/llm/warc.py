@@ -44,8 +44,9 @@ def write_archive(
 
     The payload is the html in UTF-8, and empty for null. Of equal payloads with at least ``min_revisit_bytes``, that
     with the largest id is a response and the others revisit it. Rows without an id, and all rows that share the
-    largest one, are responses. Other columns are ignored. The index is written last, so an archive that can be
-    searched is complete.
+    largest one, are responses. A repeated row gets a record each time, a payload of any length is stored whole, other
+    columns are ignored, and an empty table gives an archive in which nothing is found. The index is written last,
+    so an archive that can be searched is complete.
     """
     payloads = pages.select(
         F.col("page_id").cast("long"),
