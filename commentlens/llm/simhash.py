@@ -79,8 +79,9 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame
 
     labels = connected_components(materialize(spanning_links(classes, max_distance), "fingerprint-links"))
     linked = labels.withColumnRenamed("node", "fingerprint")
-    firsts = linked.join(classes, "fingerprint").groupBy("component").agg(F.min("first").alias("first_linked"))
-    keepers = classes.join(join_salted(linked, firsts, "component", spread_by="fingerprint"), "fingerprint", "left")
+    components = linked.join(classes, "fingerprint").groupBy("component")
+    firsts = materialize(components.agg(F.min("first").alias("first_linked"), F.count("*").alias("size")), "keepers")
+    keepers = classes.join(join_skewed(linked, firsts, "component", frequency="size"), "fingerprint", "left")
     keeper = F.coalesce("first_linked", "first")["version"].alias("keeper")
     return join_salted(versions, keepers.select("fingerprint", keeper), "fingerprint", spread_by="version")
 
