@@ -27,7 +27,7 @@ from commentlens.session import shuffle_partitions
 
 LEVELS = ("region", "rack", "number")
 CLOSED = -1
-RANGES_PER_TASK = 4
+RANGES_PER_TASK = 32
 
 
 @dataclass(frozen=True)
