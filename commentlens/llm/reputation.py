@@ -51,9 +51,10 @@ class Reputation:
         """Add the posterior mean ``bad_rate`` of each row's ``host``, and its lower ``bad_rate_bound``.
 
         The bound is that of a normal distribution with the posterior's mean and variance. An unknown host gets the
-        prior from its domain, or else from its suffix, or else from the overall share.
+        prior from its domain, or else from its suffix, or else from the overall share. Each host is rated once.
         """
-        rated = _with_lineage(rows, self.suffixes).withColumn("bad_rate", F.lit(self.overall_rate))
+        hosts = materialize(rows.groupBy("host").agg(F.count("*").alias("urls")), "hosts")
+        rated = _with_lineage(hosts, self.suffixes).withColumn("bad_rate", F.lit(self.overall_rate))
         for name in reversed(LEVELS):
             counts, strength = self.levels[name]
             evidence = strength + F.zeroifnull("pages")
@@ -61,7 +62,9 @@ class Reputation:
             rated = join_skewed(rated, counts, name, how="left").withColumns(posterior).drop("pages", "bad")
         mean = F.col("bad_rate")
         margin = NormalDist().inv_cdf(confidence) * F.sqrt(mean * (1 - mean) / (F.col("evidence") + 1))
-        return rated.select(*rows.columns, "bad_rate", F.greatest(mean - margin, F.lit(0.0)).alias("bad_rate_bound"))
+        bound = F.greatest(mean - margin, F.lit(0.0)).alias("bad_rate_bound")
+        ratings = materialize(rated.select("host", "urls", "bad_rate", bound), "host-ratings")
+        return join_skewed(rows, ratings, "host", frequency="urls", how="left").drop("urls")
 
 
 def fit_reputation(outcomes: DataFrame, suffixes: Sequence[str] = PUBLIC_SUFFIXES) -> Reputation:
