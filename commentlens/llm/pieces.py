@@ -8,6 +8,7 @@ Texts are encoded where they lie, without a shuffle. Within a slice of a batch e
 and all words advance together.
 """
 
+from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -21,7 +22,6 @@ from commentlens.llm.columns import or_empty
 from commentlens.llm.double_array import NOTHING
 from commentlens.llm.slices import in_slices
 from commentlens.llm.vocabulary import Vocabulary
-from commentlens.operators.frames import with_column_once
 
 BYTES_AT_ONCE = 2**20
 SPACE = ord(" ")
@@ -43,11 +43,9 @@ def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     """
 
     def encode_texts(texts: pa.Array) -> pa.Array:
-        parts = in_slices(texts, pc.binary_length(texts), BYTES_AT_ONCE)
-        return pa.concat_arrays([_encode(part, vocabulary) for part in parts])
+        return pa.concat_arrays([_encode(part, vocabulary) for part in _text_slices(texts)])
 
-    spaced = F.when(F.octet_length(text) > 0, F.concat(F.lit(" "), F.make_valid_utf8(text))).otherwise("")
-    return F.arrow_udf(encode_texts, "array<int>")(spaced.cast("binary"))
+    return F.arrow_udf(encode_texts, "array<int>")(_valid_bytes(text))
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -65,18 +63,39 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
 
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each row's ``doc_id``, ``token_ids`` and ``n_tokens``, and whether decoding gives its text: ``round_trip``."""
-    encoded = with_column_once(docs.select("doc_id", "text"), "token_ids", encode("text", vocabulary))
-    return encoded.select(
+    """Each row's ``doc_id``, ``token_ids`` and ``n_tokens``, and whether decoding gives its text: ``round_trip``.
+
+    Every row, repeated or not and of any length, gives one result row. A null text counts as empty, and other
+    columns are ignored. One function does both ways, so that a task needs only one Python worker.
+    """
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = _encode(texts, vocabulary)
+        return pa.StructArray.from_arrays([ids, pc.equal(_decode(ids, vocabulary), texts)], ["ids", "is_restored"])
+
+    def in_turn(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([there_and_back(part) for part in _text_slices(texts)])
+
+    trip = F.arrow_udf(in_turn, "ids array<int>, is_restored boolean")(_valid_bytes("text"))
+    return docs.select("doc_id", "text", trip.alias("trip")).select(
         "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (decode("token_ids", vocabulary) == or_empty("text")).alias("round_trip"),
+        F.col("trip.ids").alias("token_ids"),
+        F.size("trip.ids").cast("long").alias("n_tokens"),
+        (F.col("trip.is_restored") & F.is_valid_utf8(or_empty("text"))).alias("round_trip"),
     )
 
 
+def _valid_bytes(text: Column | str) -> Column:
+    return F.make_valid_utf8(or_empty(text)).cast("binary")
+
+
+def _text_slices(texts: pa.Array) -> Iterator[pa.Array]:
+    return in_slices(texts, pc.binary_length(texts), BYTES_AT_ONCE)
+
+
 def _encode(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
-    data, text_bounds = _bytes_and_bounds(texts)
+    spaced = pc.if_else(pc.equal(texts, b""), texts, pc.binary_replace_slice(texts, 0, 0, b" "))
+    data, text_bounds = _bytes_and_bounds(spaced)
     is_bound = np.zeros(len(data) + 1, bool)
     if vocabulary.stays_in_words:
         is_bound[1:-1] = (data[1:] == SPACE) & (data[:-1] != SPACE)
