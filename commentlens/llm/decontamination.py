@@ -71,7 +71,7 @@ def _occurrences(docs: DataFrame, windows: DataFrame, window: int, gram: int) ->
     marked = windows.withColumn("words", F.split("window", " ")).withColumn("fingerprint", F.coalesce(*first_minima))
     fingerprints = materialize(marked.select("fingerprint", "length").distinct(), "benchmark-fingerprints")
 
-    hits = join_skewed(_runs(docs, longest_of, gram), fingerprints, "fingerprint")
+    hits = materialize(join_skewed(_runs(docs, longest_of, gram), fingerprints, "fingerprint"), "benchmark-hits")
     candidates = _with_windows(hits).selectExpr("version", "first + offset AS start", "length", "window")
     return join_skewed(candidates, windows.select("window").distinct(), "window")
 
