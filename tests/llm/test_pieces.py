@@ -47,7 +47,7 @@ def test_the_trie_finds_every_key_at_every_position():
     data = bytes(rng.choices([*alphabet, 2], k=3000))
     found = DoubleArrayTrie(values).matches(np.frombuffer(data, np.uint8), np.arange(3000), np.full(3000, 3000))
     assert {(start, size, value) for size, *hits in found for start, value in zip(*hits)} == {
-        (start, len(key), value) for key, value in values.items() for start in range(3000) if data.startswith(key, start)
+        (at, len(key), value) for key, value in values.items() for at in range(3000) if data.startswith(key, at)
     }
 
 
