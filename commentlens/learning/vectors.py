@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from commentlens.functions.measures import comment_count
 from commentlens.learning.term_values import TermValues, term_values
+from commentlens.operators.frames import union_all
 from commentlens.operators.ranking import top_per_group
 
 DIMENSIONS = tuple(f"dimension_{number}" for number in range(32))
@@ -19,6 +20,7 @@ PASSES = 2
 # A fixed number would let the phrases of any much-copied comment pass for a theme in a large history.
 PRIOR_SHARE = 0.001
 MIN_PRIOR = 30
+SEEDS_PER_BLOCK = 1_000
 
 
 def phrase_vectors(comments: DataFrame, min_comments: int) -> DataFrame:
@@ -48,10 +50,14 @@ def phrase_vectors(comments: DataFrame, min_comments: int) -> DataFrame:
 def nearest_phrases(vectors: DataFrame, seeds: DataFrame, limit: int) -> DataFrame:
     """For the ``phrase`` of each ``topic`` of one dictionary, the nearest other phrases by cosine.
 
-    The few seed vectors are compared with each phrase as it is scanned, and each task keeps only its best.
+    The seeds are counted and dealt into blocks of bounded size. A block is compared with each phrase as it is
+    scanned, and each task keeps only its best.
     """
-    targets = seeds.join(vectors, "phrase").agg(F.collect_list(F.struct("topic", "phrase", "vector"))).scalar()
-    compared = vectors.withColumn("targets", targets).withColumn("target", F.explode("targets"))
+    seeded, count = seeds.join(vectors, "phrase"), seeds.count() // SEEDS_PER_BLOCK + 1
+    blocks = (seeded.where(F.pmod(F.hash("topic"), F.lit(count)) == number) for number in range(count))
+    targets = (block.agg(F.collect_list(F.struct("topic", "phrase", "vector"))).scalar() for block in blocks)
+    scans = union_all(vectors.withColumn("targets", block) for block in targets)
+    compared = scans.withColumn("target", F.explode("targets"))
     scored = compared.where(F.col("phrase") != F.col("target.phrase")).select(
         "target.topic", F.col("phrase").alias("keyword"), cosine("vector", "target.vector").alias("similarity")
     )

@@ -13,7 +13,7 @@ from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentlens.concurrency import run_together
@@ -75,12 +75,13 @@ class RebuildingProcessor:
         return run.on_new_rows(QUERY, lateness.with_slot(enriched), self._process)
 
     def finish(self) -> None:
-        """Run the rebuilds for the topic changes after the last message."""
+        """Run the rebuilds for the topic changes after the last message, and lay the roll-ups out by day."""
         versions, done = self._versions(), self._recorded()
         if due := _due_changes(versions, done, until_micros=None):
             self._tally_rebuilds(self._tables[COMMENTS].read(), versions, due)
             self._publish(_is_of(due))
             self._record(done, due)
+        run_together(self._data.spark, [self._tables[rollup].compact for rollup in ROLLUPS])
 
     def summary(self) -> DataFrame:
         """The rows, rebuilt rows and comments of each roll-up, topic and day."""

@@ -127,7 +127,7 @@ def _first_mentions(seen: DataFrame) -> DataFrame:
 
 
 def _distinct_rows(stream: DataFrame) -> DataFrame:
-    """The rows that the stream has never delivered before.
+    """The writes that the stream has never delivered before. The state holds only their ``uuid``.
 
     Unlike its batch form, ``dropDuplicates`` on a stream doesn't thin the rows out before it shuffles them.
     That is done here, so that a flood of copies of one row doesn't land in one task.
@@ -138,4 +138,4 @@ def _distinct_rows(stream: DataFrame) -> DataFrame:
             rows = pa.Table.from_batches([batch])
             yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).cast(rows.schema).to_batches()
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(["uuid"])

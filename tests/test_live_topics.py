@@ -2,18 +2,21 @@
 
 import json
 import logging
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from commentlens.operators import joins, lookup
-from commentlens.plans import requests, topics
-from commentlens.sources.catalog import COMMENTS, LATE_MESSAGES, QUARANTINE, TOPIC_SUMMARY
+from commentlens.plans import collector, dashboard, requests, topics
+from commentlens.sources.catalog import COMMENTS, COUNTRY_SENTIMENT, LATE_MESSAGES, QUARANTINE, TOPIC_SUMMARY
 from commentlens.sources.table import Table
 from commentlens.sources.warehouse import Warehouse
-from commentlens.streaming import ingest, late, processor, rebuilding, rollups
-from tests.support.tables import at, message, stored
+from commentlens.streaming import ingest, late, processor, rebuilding, rollups, runner
+from tests.support.tables import at, message, sighting, stored
 from tests.test_streams import run_until_failure
 
 # The topic changes 1,000 seconds after the origin. The third message is late, and the fifth replaces it in the store.
@@ -57,6 +60,37 @@ def test_the_topic_changes_under_a_running_processor(spark, tables, output_dir,
     assert [row.status for row in Warehouse(spark, output_dir).table(QUARANTINE).read().collect()] == ["malformed"]
 
 
+def test_a_continuous_run_follows_submitted_topics_to_the_panels(spark, tables, output_dir, monkeypatch):
+    def submit_and_publish(number: int, topic: str) -> None:
+        tables.add("topic_requests", [(number, at(number), topic, "bus")])
+        topics.submit_topics(spark, tables.path, output_dir=output_dir)
+        collector.publish_comments(spark, tables.path, output_dir=output_dir)
+
+    def shares_once_shown(topic: str) -> list:
+        deadline, table = time.monotonic() + 120, Warehouse(spark, output_dir).table(COUNTRY_SENTIMENT)
+        while table.read().where(F.col("topic") == topic).isEmpty():
+            assert time.monotonic() < deadline and not (running.done() and running.result())
+            time.sleep(0.5)
+        return dashboard.panel_sentiment_share(spark, output_dir, topic=topic).collect()
+
+    monkeypatch.setattr(runner, "REFRESH_SECONDS", 1)
+    tables.add("fetched_comments", [sighting(1, "bus, good"), sighting(2, time=128)])
+    submit_and_publish(1, "Transit")
+    inputs = {"source": f"{output_dir}/messages.jsonl", "dictionary_path": f"{output_dir}/dictionary.json"}
+    with ThreadPoolExecutor() as pool:
+        job = rebuilding.run_processor_with_rebuilds
+        running = pool.submit(job, spark, tables.path, output_dir=output_dir, continuous=True, **inputs)
+        try:
+            assert shares_once_shown("Transit") == [("Ostrevia", 100, 0, 0)]
+            submit_and_publish(2, "Travel")
+            assert shares_once_shown("Travel") == [("Ostrevia", 100, 0, 0)]
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    running.result()
+
+
 def test_stops_and_failures_lose_no_rebuild(spark, tables, output_dir):
     def run():
         return rebuilding.run_processor_with_rebuilds(spark, tables.path, backlog_batches=1, output_dir=output_dir)
@@ -112,7 +146,7 @@ def test_a_request_reaches_all_six_panels(spark, tables, output_dir):
     inside = [stored(n, "wet", score, api_timestamp=at(128)) for n, score in enumerate([0.5, -0.25, None], start=2)]
     tables.add("stored_comments", [on_the_edge, *inside])
     tables.add("country_sentiment_writes", [(1, "Ostrevia", "Transit", at(128), at(), 1, 0, 0, 0.5)])
-    time = "2024-11-10 00:02:08"
+    moment = "2024-11-10 00:02:08"
     expected = {
         ("panel_keyword_frequency", "wet", "frequency"): 3,
         ("panel_sentiment_share", "", "popularity"): 50,
@@ -120,10 +154,10 @@ def test_a_request_reaches_all_six_panels(spark, tables, output_dir):
         ("panel_sentiment_share", "", "neutral"): 0,
         ("panel_positive_intensity", "", "size"): 1,
         ("panel_negative_intensity", "", "size"): 1,
-        ("panel_status_series", time, "positive"): 1,
-        ("panel_status_series", time, "negative"): 1,
-        ("panel_status_series", time, "neutral"): 0,
-        ("panel_score_series", time, "avg_score"): 0.125,
+        ("panel_status_series", moment, "positive"): 1,
+        ("panel_status_series", moment, "negative"): 1,
+        ("panel_status_series", moment, "neutral"): 0,
+        ("panel_score_series", moment, "avg_score"): 0.125,
     }
     for _ in range(2):
         rows = requests.request_to_dashboard(spark, tables.path, output_dir=output_dir).collect()
