@@ -8,8 +8,10 @@ import unicodedata
 HOMOGLYPHS = """
 aАаΑα bВвΒβ cСс dԀԁ eЕеΕε hНнΗη iІіΙιı jЈј kКкΚκ mМмΜμ nΝν oОоΟο pРрΡρ sЅѕ tТтΤτ xХхΧχ yУуΥυ zΖζ
 """.split()
+# The digit 1 is written for both i and l. It becomes the only capital that a folded text can hold.
+I_OR_L = "I"
 # The digits and signs that are written for letters.
-SUBSTITUTES = str.maketrans("01345789@$!", "oieastbgasi")
+SUBSTITUTES = str.maketrans("01345789@$!", f"o{I_OR_L}eastbgasi")
 COMBINING_ACCENTS = range(0x300, 0x370)
 
 LATIN_FOR = {glyph: letter for letter, *glyphs in HOMOGLYPHS for glyph in glyphs}

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from commentlens.llm.folding import TextFolder
+from commentlens.llm.folding import I_OR_L, TextFolder
 from commentlens.llm.toxicity import STEM, Lexicon, Match, Matcher, length_factor, readable
 from commentlens.scratch import materialize
 
@@ -64,7 +64,8 @@ def _telling_terms(examples: DataFrame, toxic: int, clean: int, limit: int) -> l
         long_enough = F.filter("words", lambda word: F.length(word) >= length)
         return F.array_distinct(F.transform(long_enough, lambda word: F.concat(word.substr(1, length), F.lit(STEM))))
 
-    worded = examples.select("is_toxic", F.array_distinct(F.split(F.trim("folded"), " ")).alias("words"))
+    words = F.split(F.replace(F.trim("folded"), F.lit(I_OR_L), F.lit("i")), " ")
+    worded = examples.select("is_toxic", F.array_distinct(words).alias("words"))
     terms = F.concat(F.array_remove("words", ""), *map(stems, STEM_LENGTHS))
     lift = (F.col("toxic") / toxic) / ((F.col("clean") + 0.5) / clean)
     telling = _examples_per_item(worded, terms).where((F.col("toxic") >= MIN_TOXIC_EXAMPLES) & (lift >= MIN_LIFT))

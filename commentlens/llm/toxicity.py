@@ -4,7 +4,7 @@ Texts are scored where they lie, in one pass each however large the lexicon is,
 """
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commentlens.llm.columns import or_empty, pack, unpack
-from commentlens.llm.folding import TextFolder
+from commentlens.llm.folding import I_OR_L, TextFolder
 
 STEM = "*"
 # A text is judged as if it were this many words longer, so that one word doesn't condemn a very short one.
@@ -44,29 +44,41 @@ class Match(NamedTuple):
 
 
 class Matcher:
-    """Finds terms outside the exception phrases, with one automaton for both."""
+    """Finds terms outside the exception phrases, with one automaton for both.
+
+    The automaton takes i, l and the digit 1 for the same letter. What it finds is then checked, so that ``ma11`` and
+    ``mal1`` are both ``mall``, and ``mail`` isn't.
+    """
 
     def __init__(self, terms: Sequence[str], exceptions: Sequence[str] = ()):
         self.fold = TextFolder().fold
         entries = [*((term, term) for term in terms), *((phrase, "") for phrase in exceptions)]
         patterns = {self.fold(text).removesuffix(" " if text.endswith(STEM) else ""): term for text, term in entries}
-        # The digit 1 is folded to i, but is also written for l.
-        variants = {pattern.replace("l", "i"): term for pattern, term in patterns.items()}
-        self._automaton = ahocorasick.Automaton()
-        for pattern, term in (variants | patterns).items():
+        by_outline = defaultdict(list)
+        for pattern, term in patterns.items():
             if pattern.strip():
-                self._automaton.add_word(pattern, (len(pattern), term))
+                by_outline[_outline(pattern)].append((pattern, term))
+        self._automaton = ahocorasick.Automaton()
+        for outline, alike in by_outline.items():
+            self._automaton.add_word(outline, alike)
         self._automaton.make_automaton()
 
     def matches(self, folded: str) -> Iterator[Match]:
         """Every occurrence of a term that no exception phrase contains, overlapping ones too."""
-        found = self._automaton.iter(folded) if len(self._automaton) else ()
         excused_until = 0
-        for start, negated_end, term in sorted((last + 1 - length, -last - 1, term) for last, (length, term) in found):
-            if not term:
-                excused_until = max(excused_until, -negated_end)
-            elif -negated_end > excused_until:
-                yield Match(start, -negated_end, term)
+        for match in sorted(self._occurrences(folded), key=lambda match: (match.start, -match.end, match.term)):
+            if not match.term:
+                excused_until = max(excused_until, match.end)
+            elif match.end > excused_until:
+                yield match
+
+    def _occurrences(self, folded: str) -> Iterator[Match]:
+        """An exception phrase has the empty term."""
+        for last, alike in self._automaton.iter(_outline(folded)) if len(self._automaton) else ():
+            for pattern, term in alike:
+                match = Match(last + 1 - len(pattern), last + 1, term)
+                if _reads_as(folded[match.start : match.end], pattern):
+                    yield match
 
 
 def length_factor(folded: str) -> float:
@@ -97,6 +109,14 @@ def with_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     return unpack(judged, toxicity=F.col("judgement.score"), toxic_terms=F.col("judgement.terms"))
 
 
+def _outline(folded: str) -> str:
+    return folded.replace(I_OR_L, "i").replace("l", "i")
+
+
+def _reads_as(written: str, pattern: str) -> bool:
+    return written == pattern or all(own == other or I_OR_L in (own, other) for own, other in zip(written, pattern))
+
+
 def _judged(folded: str, matcher: Matcher, lexicon: Lexicon) -> dict:
     counts = Counter(match.term for match in matcher.matches(folded))
     weights = {term: count * lexicon.weights[term] for term, count in counts.items()}

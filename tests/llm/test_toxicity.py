@@ -20,7 +20,7 @@ LABEL = "doc_id long, toxic int"
     [
         ("", " "),
         ("You,\n\tNITWIT!!!", " you nitwit "),
-        ("n1tw17 n!twit $lob cr@nk dunc3", " nitwit nitwit slob crank dunce "),
+        ("n1tw17 n!twit $lob cr@nk dunc3", " nItwIt nitwit slob crank dunce "),
         ("nіtwιt СRANK ｄｕｎｃｅ 𝐬𝐥𝐨𝐛", " nitwit crank dunce slob "),
         ("nit​wit du­nce s̶lob", " nitwit dunce slob "),
         ("pay $510 in 2024 @ann dunce$$$", " pay 510 in 2024 ann dunce "),
@@ -50,6 +50,18 @@ def test_matches_equal_those_of_trying_every_position():
         )
 
 
+def test_each_digit_one_can_be_either_letter_but_the_letters_stay_apart():
+    matcher = Matcher(["silly", "mall", "mail", "lout*"], ["silly billy"])
+    cases = {
+        "si1ly sil1y s111y": ["silly"] * 3,
+        "siiiy slily iouts": [],
+        "mail mal1": ["mail", "mall"],
+        "ma1l": ["mail", "mall"],
+        "1outs, s1lly bi1ly": ["lout*"],
+    }
+    assert {text: [match.term for match in matcher.matches(matcher.fold(text))] for text in cases} == cases
+
+
 def test_scores_by_hand(spark):
     lexicon = Lexicon({"crank": 3.0, "slob*": 5.0}, exceptions=["crank shaft", "slobber"], bias=-4.0)
     cases = [
