@@ -5,6 +5,8 @@ Tasks reach the storage through Arrow's file systems: a mounted folder, HDFS, S3
 
 import gzip
 import uuid
+import zlib
+from collections.abc import Iterator
 from typing import NamedTuple, Self
 
 import pyarrow as pa
@@ -13,6 +15,8 @@ from pyarrow import fs
 FILE_BYTES = 2**30
 COMPRESSION_LEVEL = 4
 MAX_OPEN_FILES = 64
+SCAN_BYTES = 2**16
+GZIP_WINDOW = 16 + zlib.MAX_WBITS
 LOCATION = "struct<file: string, offset: long, length: long>"
 ARROW_LOCATION = pa.struct({"file": pa.string(), "offset": pa.int64(), "length": pa.int64()})
 
@@ -85,6 +89,30 @@ class MemberReader:
         return gzip.decompress(self._open[file].read_at(length, offset))
 
 
+def scan_members(folder_uri: str, file: str, head_bytes: int) -> Iterator[tuple[Location, bytes]]:
+    """Where each member of a file lies, with the first ``head_bytes`` of its content. Nothing more is kept in memory.
+
+    A file that is damaged or cut off is an error.
+    """
+    system, folder = _resolved(folder_uri)
+    with system.open_input_stream(f"{folder}/{file}", None, buffer_size=2**20) as stream:
+        start, fetched, pending = 0, 0, b""
+        inflater, head = zlib.decompressobj(GZIP_WINDOW), b""
+        while chunk := pending or stream.read(SCAN_BYTES):
+            fetched += 0 if pending else len(chunk)
+            try:
+                head += inflater.decompress(chunk, SCAN_BYTES)[: head_bytes - len(head)]
+            except zlib.error as error:
+                raise ValueError(f"{file} has a damaged member at byte {start}") from error
+            pending = inflater.unused_data if inflater.eof else inflater.unconsumed_tail
+            if inflater.eof:
+                end = fetched - len(pending)
+                yield Location(file, start, end - start), head
+                start, inflater, head = end, zlib.decompressobj(GZIP_WINDOW), b""
+    if start < fetched:
+        raise ValueError(f"{file} is cut off in the member at byte {start}")
+
+
 def _resolved(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow has another name than Hadoop for the scheme of S3."""
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))

@@ -1,7 +1,8 @@
 """Web pages in WARC 1.1 files, with repeated payloads stored once, and read back by URL through a capture index.
 
 An archive is a folder with ``records``, the WARC files with a gzip member per record, and ``index``. Digests decide
-which pages are revisits, so the pages themselves are shuffled once, by id, however many share a payload.
+which pages are revisits, so the pages themselves are shuffled once, by id, however many share a payload. The files
+of a crawler become an archive by being indexed where they lie.
 """
 
 import re
@@ -9,17 +10,18 @@ import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
+from itertools import batched
 from string import punctuation
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from commentlens.llm.capture_index import domain_prefixes, search_index, url_prefixes, write_index
 from commentlens.llm.columns import or_empty
-from commentlens.llm.members import ARROW_LOCATION, LOCATION, MemberReader, MemberWriter
+from commentlens.llm.members import ARROW_LOCATION, LOCATION, MemberReader, MemberWriter, scan_members
 from commentlens.operators.joins import join_salted
 from commentlens.scratch import materialize
 from commentlens.session import shuffle_partitions
@@ -31,10 +33,13 @@ CAPTURE = f"url string, record {LOCATION}, original {LOCATION}"
 # Neighbouring records are read by the same task, in stretches of this many bytes of a file.
 STRETCH_BYTES = 2**20
 BATCH_BYTES = 8 * 2**20
+MAX_HEADER_BYTES = 8 * 2**20
+CAPTURES_PER_BATCH = 10_000
 
 RECORD = pa.schema(
     {"page_id": "int64", "url": "string", "record_type": "string", "refers_to": "int64", "payload": "binary"}
 )
+PLACED = pa.schema({"url": pa.string(), "digest": pa.string(), "is_revisit": pa.bool_(), "record": ARROW_LOCATION})
 
 
 def write_archive(
@@ -57,9 +62,20 @@ def write_archive(
 
     date = f"{(captured_at or datetime.now()).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     write = partial(_write_records, folder_uri=Files(pages.sparkSession).uri(f"{folder}/records"), date=date)
-    located = f"page_id long, url string, digest string, refers_to long, record {LOCATION}"
-    written = materialize(records.mapInArrow(write, located), "written-records")
-    write_index(materialize(_with_originals(written), "captures"), f"{folder}/index")
+    _index(records.mapInArrow(write, from_arrow_schema(PLACED)), folder)
+
+
+def index_archive(spark: SparkSession, folder: str) -> None:
+    """Index the files ``records/*.warc.gz`` that another program has written, with a gzip member per record.
+
+    Each file is streamed once, by a task of its own. Responses and revisits are indexed, and all other records left
+    out. A revisit gets the payload of a response with its digest, from any file, or null if there is none. A file that
+    is damaged or cut off is an error that names it.
+    """
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(f"{folder}/records")
+    files = listed.select(F.substring_index("path", "/", -1).alias("file")).repartition(max(listed.count(), 1))
+    scan = partial(_scan_records, folder_uri=Files(spark).uri(f"{folder}/records"))
+    _index(files.mapInArrow(scan, from_arrow_schema(PLACED)), folder)
 
 
 def read_urls(urls: DataFrame, folder: str) -> DataFrame:
@@ -86,13 +102,14 @@ def _revisits(payloads: DataFrame, min_bytes: int) -> DataFrame:
     return copies.where("page_id <> refers_to").distinct()
 
 
-def _with_originals(written: DataFrame) -> DataFrame:
+def _index(placed: DataFrame, folder: str) -> None:
     """A revisit's capture also says where its response lies, so that one search finds the payload."""
-    keyed = written.withColumn("response", F.struct(F.coalesce("refers_to", "page_id").alias("page_id"), "digest"))
-    responses, revisits = keyed.where(F.isnull("refers_to")), keyed.where(F.isnotnull("refers_to"))
-    originals = responses.groupBy("response").agg(F.min("record").alias("original"))
-    resolved = join_salted(revisits, originals, "response", spread_by="record")
-    return responses.unionByName(resolved, allowMissingColumns=True).select("url", "record", "original")
+    placed = materialize(placed, "placed-records")
+    responses, revisits = placed.where("NOT is_revisit"), placed.where("is_revisit")
+    originals = responses.groupBy("digest").agg(F.min("record").alias("original"))
+    resolved = join_salted(revisits, originals, "digest", spread_by="record", how="left")
+    captures = responses.unionByName(resolved, allowMissingColumns=True).select("url", "record", "original")
+    write_index(materialize(captures, "captures"), f"{folder}/index")
 
 
 def _read_captures(captures: DataFrame, folder: str) -> DataFrame:
@@ -109,10 +126,25 @@ def _write_records(batches: Iterator[pa.RecordBatch], folder_uri: str, date: str
     with MemberWriter(folder_uri, ".warc.gz", preamble) as writer:
         for batch in batches:
             locations = [writer.append(_page_record(page, date)) for page in batch.to_pylist()]
-            described = batch.select(["page_id", "url", "digest", "refers_to"])
+            described = batch.select(["url", "digest"]).append_column("is_revisit", batch["refers_to"].is_valid())
             yield described.append_column("record", pa.array(locations, ARROW_LOCATION))
 
 
+def _scan_records(batches: Iterator[pa.RecordBatch], folder_uri: str) -> Iterator[pa.RecordBatch]:
+    for file in (file for batch in batches for file in batch["file"].to_pylist()):
+        for rows in batched(_placed_records(folder_uri, file), CAPTURES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(rows, PLACED)
+
+
+def _placed_records(folder_uri: str, file: str) -> Iterator[dict]:
+    """WARC 1.0 puts a URL between angle brackets."""
+    for location, head in scan_members(folder_uri, file, MAX_HEADER_BYTES):
+        fields = _fields(head)
+        if (record_type := fields.get("warc-type")) in ("response", "revisit"):
+            url, digest = fields.get("warc-target-uri", "").strip("<>"), fields.get("warc-payload-digest")
+            yield {"url": url, "digest": digest, "is_revisit": record_type == "revisit", "record": location}
+
+
 def _page_record(page: dict, date: str) -> bytes:
     """A revisit keeps the HTTP header and leaves out the payload."""
     http_header = HTTP_HEADER % len(page["payload"])
@@ -151,12 +183,12 @@ def _read_records(batches: Iterator[pa.RecordBatch], folder_uri: str) -> Iterato
         for capture in (capture for batch in batches for capture in batch.to_pylist()):
             content = reader.read(**capture["record"])
             fields, payload = _parsed(content)
-            if capture["original"]:
-                payload = _parsed(reader.read(**capture["original"]))[1]
-            ids = {"page_id": fields.get("WARC-Page-ID"), "refers_to": fields.get("WARC-Refers-To-Page-ID")}
-            described = {"url": capture["url"], "record_type": fields["WARC-Type"], "payload": payload}
+            if fields["warc-type"] == "revisit":
+                payload = _parsed(reader.read(**capture["original"]))[1] if capture["original"] else None
+            ids = {"page_id": fields.get("warc-page-id"), "refers_to": fields.get("warc-refers-to-page-id")}
+            described = {"url": capture["url"], "record_type": fields["warc-type"], "payload": payload}
             rows.append(described | {name: int(value) for name, value in ids.items() if value})
-            if (size := size + max(len(content), len(payload))) >= BATCH_BYTES:
+            if (size := size + max(len(content), len(payload or b""))) >= BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, RECORD)
                 rows, size = [], 0
     yield pa.RecordBatch.from_pylist(rows, RECORD)
@@ -164,6 +196,11 @@ def _read_records(batches: Iterator[pa.RecordBatch], folder_uri: str) -> Iterato
 
 def _parsed(record: bytes) -> tuple[dict[str, str], bytes]:
     """A record's header fields, and what follows the HTTP header in its block."""
-    header, _, rest = record.partition(b"\r\n\r\n")
-    fields = dict(re.findall(r"\r\n([^:]+): ([^\r]*)", header.decode()))
-    return fields, rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")[2]
+    fields, rest = _fields(record), record.partition(b"\r\n\r\n")[2]
+    return fields, rest[: int(fields["content-length"])].partition(b"\r\n\r\n")[2]
+
+
+def _fields(record: bytes) -> dict[str, str]:
+    """The header fields, by their names in lower case."""
+    header = record[: record.find(b"\r\n\r\n")].decode(errors="replace")
+    return {name.lower(): value.strip() for name, value in re.findall(r"\r\n([\w-]+):([^\r]*)", header)}

@@ -2,11 +2,13 @@
 
 import gzip
 import re
+import shutil
 from hashlib import sha1
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from commentlens.llm import capture_index, members, warc
 from tests.llm.support import in_order, prose, with_clashing_columns
@@ -88,3 +90,59 @@ def test_the_directory_points_to_small_sorted_blocks(archive):
             lines += block
     assert lines == sorted(lines) and len(lines) == len(PAGES)
     assert any(line.startswith(b"test,a,blog)/101 ") for line in lines)
+
+
+def crawled(record_type: str, url: str, digest: str, payload: bytes = b"") -> bytes:
+    """A record in the older format, with header names in another case, as a gzip member."""
+    block = b"HTTP/1.1 200 OK\r\n\r\n" + payload
+    fields = f"warc-type: {record_type}\r\nWARC-TARGET-URI:<{url}>\r\nWARC-Payload-Digest: sha1:{digest}"
+    return gzip.compress(f"WARC/1.0\r\n{fields}\r\ncontent-length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n")
+
+
+def crawl_in(folder: Path, *files: bytes) -> str:
+    folder.joinpath("records").mkdir()
+    for number, content in enumerate(files):
+        folder.joinpath("records", f"crawl {number}.warc.gz").write_bytes(content)
+    return str(folder)
+
+
+def test_files_indexed_afterwards_give_the_same_records(spark, archive, tmp_path):
+    shutil.copytree(archive / "records", tmp_path / "records")
+    warc.index_archive(spark, str(tmp_path))
+    urls = [url for _, url, _ in PAGES if url and url.startswith("https")]
+    assert in_order(by_urls(spark, tmp_path, urls)) == in_order(by_urls(spark, archive, urls))
+
+
+def test_a_crawlers_revisit_finds_its_payload_in_another_file_or_has_none(spark, tmp_path):
+    urls, payload = [f"http://a.test/{number}" for number in range(3)], b"x" * 1_000_000
+    first = crawled("request", urls[0], "A") + crawled("response", urls[0], "A", payload)
+    second = crawled("revisit", urls[1], "A") + crawled("revisit", urls[2], "B")
+    warc.index_archive(spark, crawl_in(tmp_path, first, second, b""))
+    assert in_order(by_urls(spark, tmp_path, urls)) == [
+        (None, urls[0], "response", None, payload),
+        (None, urls[1], "revisit", None, payload),
+        (None, urls[2], "revisit", None, None),
+    ]
+
+
+def test_a_crawl_without_files_has_no_records(spark, tmp_path):
+    warc.index_archive(spark, crawl_in(tmp_path))
+    assert by_urls(spark, tmp_path, ["http://a.test/"]) == []
+
+
+@pytest.mark.parametrize(("ending", "fault"), [(b"", "is cut off"), (bytes(8), "has a damaged member")])
+def test_a_broken_file_is_named_and_leaves_no_index(spark, tmp_path, ending, fault):
+    # The second member's checksum is deliberately missing or wrong.
+    member = crawled("response", "http://a.test/", "A", b"text")
+    with pytest.raises(PySparkException, match=f"crawl 0.warc.gz {fault}.* at byte {len(member)}"):
+        warc.index_archive(spark, crawl_in(tmp_path, member + member[:-8] + ending))
+    assert not tmp_path.joinpath("index").exists()
+
+
+@pytest.mark.parametrize("scan_bytes", [1, 20, 64, 2**16])
+def test_members_are_found_wherever_a_read_ends(tmp_path, monkeypatch, scan_bytes):
+    monkeypatch.setattr(members, "SCAN_BYTES", scan_bytes)
+    contents = [b"", b"x" * 5000, prose(0, 500).encode(), b"", b"y" * 64]
+    with members.MemberWriter(tmp_path.as_uri(), ".gz") as writer:
+        expected = [(writer.append(content), content[:100]) for content in contents]
+    assert list(members.scan_members(tmp_path.as_uri(), expected[0][0].file, 100)) == expected
