@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from commentlens.functions.clock import END_EPOCH, nearest_bucket
 from commentlens.operators.frames import with_column_once
-from commentlens.operators.strict_json import with_json
+from commentlens.operators.strict_json import with_json, with_numbers_as_written
 
 ACCEPTED = "ok"
 # What the collector sends. In the message, created_utc is called timestamp.
@@ -14,6 +14,7 @@ MESSAGE_SCHEMA = (
     "struct<id string, name string, author string, body string, subreddit string, "
     "upvotes {integer}, downvotes {integer}, over_18 {boolean}, permalink string, timestamp {number}>"
 )
+TEXT_FIELDS = ("id", "name", "author", "body", "subreddit", "permalink")
 SCALAR_FIELDS = "upvotes int, downvotes int, over_18 boolean, timestamp double"
 WITHOUT_WRONG_TYPES = """IF(_loose IS NULL, NULL, struct(
     _loose.id, _loose.name, _loose.author, _loose.body, _loose.subreddit,
@@ -48,6 +49,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     parsed = with_column_once(parsed, "_scalars", scalars)
     comments = with_column_once(parsed, "_comment", F.coalesce("_typed", F.expr(WITHOUT_WRONG_TYPES)))
     fields = comments.select(*messages.columns, "_comment.*", F.isnull("_comment").alias("_malformed"))
+    fields = with_numbers_as_written(fields, F.when(~F.col("_malformed"), text), TEXT_FIELDS)
     return _with_time_and_status(fields.withColumnRenamed("timestamp", "created_utc"))
 
 

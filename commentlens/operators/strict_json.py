@@ -1,6 +1,7 @@
 """JSON parsing that accepts only one complete, standard value of the declared shape."""
 
 import secrets
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from commentlens.operators.frames import with_column_once
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "bad"}
 # Drawn at random, so that no text can imitate it.
 SEAL = secrets.randbits(63)
+# All that lies before the next number outside a string, and that number.
+NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-])*+)([0-9.eE+-]++)'
 
 
 def with_json(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
@@ -22,3 +25,16 @@ def with_json(rows: DataFrame, name: str, text: Column, schema: str) -> DataFram
     parsed = F.from_json(wrapped, f"items array<{schema}>, seal bigint, bad string", STANDARD_JSON)
     only_item = f"IF(_json.bad IS NULL AND _json.seal = {SEAL} AND size(_json.items) = 1, get(_json.items, 0), NULL)"
     return with_column_once(rows, "_json", parsed).withColumn(name, F.expr(only_item)).drop("_json")
+
+
+def with_numbers_as_written(rows: DataFrame, text: Column, fields: Sequence[str]) -> DataFrame:
+    """Restore the digits of numbers in the columns ``fields``, which were parsed as text from that valid object.
+
+    Spark's parser turns ``1e3`` into ``1000.0`` and rounds long decimals. So the rare objects with a number, array or
+    object in such a field are parsed again, with each number wrapped in a sealed string.
+    """
+    is_affected = text.rlike(rf'"(?:{"|".join(fields)})"\s*:\s*[-0-9\[{{]')
+    sealed = F.when(is_affected, F.regexp_replace(text, NEXT_NUMBER, f'$1"{SEAL}<$2>"'))
+    parsed = with_column_once(rows, "_sealed", F.from_json(sealed, ", ".join(f"{name} string" for name in fields)))
+    unsealed = {name: F.regexp_replace(f"_sealed.{name}", f'"?{SEAL}<([^>]*)>"?', "$1") for name in fields}
+    return parsed.withColumns({name: F.coalesce(unsealed[name], name) for name in fields}).drop("_sealed")

@@ -1,5 +1,6 @@
 """Matchers, panels, rebuilds and audits on a few rows, with the results worked out by hand."""
 
+import json
 from datetime import UTC, date, datetime, timedelta
 
 import pytest
@@ -116,6 +117,17 @@ def test_any_value_of_the_wrong_type_only_empties_its_field(spark, tables):
     assert parsed == [("ok", 7, 2), *[("ok", None, 2)] * 7]
 
 
+def test_a_number_in_a_text_field_keeps_its_digits(spark, tables):
+    # The payloads are deliberately faulty, and the last is no JSON.
+    values = ["1e3", "12345678901234567890.5", "-0", "1.50", "1E999", '[1e3,"2e3",{"id":-1.0e-2}]', "true", "01"]
+    body = 'a "quoted" 1e3, "id":2.0 \\' * 20_000
+    texts = [f'{{"body":{json.dumps(body)},"upvotes":1.5,"downvotes":2,"id" : {value}}}' for value in values]
+    tables.add("comment_messages", [(offset, at(), text.encode()) for offset, text in enumerate(texts)])
+    parsed = rows_of(enrichment.parse_comment_messages(spark, tables.path), "msg_offset", "id", "downvotes", "body")
+    kept = [(value, 2, True) for value in values[:-1]]
+    assert [(*row[1:3], row[3] == body) for row in parsed] == [*kept, (None, None, False)]
+
+
 def test_a_short_reply_is_kept_and_a_refusal_is_not(spark, tables):
     replies = [("bus", "a,b,c,d,e,f,g"), ("bus", "stop,fare"), ("bus", "No list, sorry."), ("rain", "I cannot say.")]
     tables.add("topic_requests", [(number, at(number), *reply) for number, reply in enumerate(replies)])
