@@ -6,7 +6,6 @@ from commentlens.sources.table import TableSpec
 SENTIMENT_FIGURES = "positive_count bigint, negative_count bigint, neutral_count bigint, sentiment_score_avg double"
 KEYWORD_SERIES = ("topic", "country", "matched_keyword")
 KEYWORD_SERIES_COLUMNS = "topic string, country string, matched_keyword string"
-FREQUENCY_FIGURES = "frequency bigint, bucket_count bigint, last_time timestamp"
 NEWEST_FIRST = ("subreddit", "-api_timestamp")
 
 
@@ -97,14 +96,11 @@ LATEST_KEYWORD_WRITES = _rollup(
 )
 
 # The live views.
-DAILY_KEYWORD_FREQUENCIES = TableSpec(
-    "daily_keyword_frequencies",
-    f"{KEYWORD_SERIES_COLUMNS}, event_date date, {FREQUENCY_FIGURES}",
-    (*KEYWORD_SERIES, "event_date"),
-    self_compacting=True,
-)
 KEYWORD_FREQUENCIES = TableSpec(
-    "keyword_frequencies", f"{KEYWORD_SERIES_COLUMNS}, {FREQUENCY_FIGURES}", KEYWORD_SERIES, self_compacting=True
+    "keyword_frequencies",
+    f"{KEYWORD_SERIES_COLUMNS}, frequency bigint, bucket_count bigint, last_time timestamp, batch_id bigint",
+    KEYWORD_SERIES,
+    self_compacting=True,
 )
 SLIDING_SENTIMENT = _stream_table(
     "sliding_sentiment",

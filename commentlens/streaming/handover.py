@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from commentlens.functions.clock import BUCKET_SECONDS, as_utc, floor_time, instant, utc_date
@@ -44,27 +44,34 @@ class Handover:
     def add_sightings(self, batch: DataFrame, _: int) -> None:
         """Count the comments that are new, or now have an earlier sighting, and recompute their windows.
 
-        The windows are written first. If the job stops between the two writes, the batch is still new when
-        it is repeated. The winners are chosen by their ids alone, and only their texts are scored. Of the history,
-        the ids are scanned once, and the scores only on the days that change.
+        The batch is one of ``with_creation_dates``, so the history is searched only on the days of its comments. The
+        winners are chosen by their ids alone, and only their texts are scored.
         """
         counted = self._counted.read().where(F.isnotnull("fetch_id"))
-        firsts = batch.groupBy("id").agg(F.min("fetch_id").alias("fetch_id"))
-        earlier = counted.select("id", F.struct("fetch_id", *WINDOW).alias("replaced")).join(firsts, "id", "left_semi")
-        winners = firsts.join(earlier, "id", "left").where("replaced IS NULL OR fetch_id < replaced.fetch_id")
-        scored = self._scored(batch.join(winners.drop("id"), "fetch_id"))
-        with cached(scored.select(*self._counted.columns, "replaced")) as fresh:
-            vacated = fresh.where(F.isnotnull("replaced")).select("id", "replaced.*").drop("fetch_id")
-            touched = fresh.select(*WINDOW).union(vacated.select(*WINDOW)).distinct()
-            own_days = on_days_of(touched.withColumn("event_date", utc_date("window_start")))
-            staying = counted.where(own_days).join(touched, WINDOW, "left_semi").join(fresh, "id", "left_anti")
-            self._windows.upsert(self._figures(union_all([staying, fresh, vacated.drop("id")])))
-            self._counted.upsert(latest_per_key(union_all([fresh, vacated]), COUNTED_COMMENTS.key, "fetch_id"))
+        with cached(batch):
+            spans = batch.where(F.isnull("fetch_id")).select("first_date", "last_date").distinct()
+            own_days = on_days_of(spans.select(F.explode(F.sequence("first_date", "last_date")).alias("event_date")))
+            firsts = batch.groupBy("id").agg(F.min("fetch_id").alias("fetch_id"))
+            earlier = counted.where(own_days).select("id", "fetch_id", *WINDOW).join(firsts, "id", "left_semi")
+            with cached(_changes(earlier, firsts)) as changes:
+                winners = batch.join(changes.where("wins").select("fetch_id"), "fetch_id")
+                vacated = changes.where("NOT wins").select("id", *WINDOW)
+                self._recount(counted, self._scored(winners).select(*self._counted.columns), vacated)
 
     def windows(self) -> DataFrame:
         """The windows that hold a comment."""
         return self._windows.read().drop("event_date").where(added([*CLASS_COUNTS, "unscored_count"]) > 0)
 
+    def _recount(self, counted: DataFrame, fresh: DataFrame, vacated: DataFrame) -> None:
+        """The windows are written first. If the job stops between the two writes, the repeated batch is still new."""
+        with cached(fresh):
+            touched = fresh.select(*WINDOW).union(vacated.select(*WINDOW)).distinct()
+            own_days = on_days_of(touched.withColumn("event_date", utc_date("window_start")))
+            in_touched = counted.where(own_days).join(touched, WINDOW, "left_semi")
+            staying = in_touched.join(vacated, list(COUNTED_COMMENTS.key), "left_anti")
+            self._windows.upsert(self._figures(union_all([staying, fresh, vacated.drop("id")])))
+            self._counted.upsert(latest_per_key(union_all([fresh, vacated]), COUNTED_COMMENTS.key, "fetch_id"))
+
     def _scored(self, sightings: DataFrame) -> DataFrame:
         located = with_country(sightings, self._data.read("subreddit_countries"))
         window_start = floor_time(F.timestamp_seconds("created_utc"), BUCKET_SECONDS)
@@ -77,6 +84,16 @@ class Handover:
         return comments.groupBy(*WINDOW).agg(*class_counts(), unscored, mean_score()).withColumn("loaded_by", loaded_by)
 
 
+def with_creation_dates(sightings: DataFrame) -> DataFrame:
+    """The stream, and in each batch one more row per ``id``: the ``first_date`` and ``last_date`` it has ever had.
+
+    Those two dates are all that the state holds of a comment.
+    """
+    created = utc_date(F.timestamp_seconds("created_utc"))
+    dates = sightings.groupBy("id").agg(F.min(created).alias("first_date"), F.max(created).alias("last_date"))
+    return union_all([sightings, dates])
+
+
 def backfill_then_stream(
     spark: SparkSession,
     data_dir: str,
@@ -89,11 +106,20 @@ def backfill_then_stream(
     """Load old comments as a batch and hand over to a stream, without loss or double counts.
 
     Each comment counts once, by its first sighting. The stream counts whatever the batch didn't, so an old
-    comment that is only found after the hand-over isn't lost.
+    comment that is only found after the hand-over isn't lost. If sightings disagree on a comment's day, it can count
+    on both until the stream has come to the sighting that the batch counted.
     """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
     handover = Handover(data, warehouse, cutoff)
     handover.load_backfill()
     sightings = data.stream("fetched_comments", max_files).select("id", "fetch_id", "subreddit", "body", "created_utc")
-    StreamRun(warehouse, continuous).on_new_rows(COUNTRY_WINDOWS.name, sightings, handover.add_sightings).wait()
+    run = StreamRun(warehouse, continuous)
+    run.on_updates(COUNTED_COMMENTS.name, with_creation_dates(sightings), handover.add_sightings).wait()
     return handover.windows()
+
+
+def _changes(earlier: DataFrame, offered: DataFrame) -> DataFrame:
+    """Each offered sighting that ``wins`` over all earlier ones of its comment, and each earlier one that loses."""
+    is_offered = F.isnull("window_start")
+    place = F.row_number().over(Window.partitionBy("id").orderBy("fetch_id", is_offered))
+    return union_all([earlier, offered]).withColumn("wins", place == 1).where(F.col("wins") == is_offered)

@@ -6,12 +6,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentlens.functions.clock import DAY, floor_time
+from commentlens.functions.clock import DAY, floor_time, utc_date
 from commentlens.functions.measures import class_counts, comment_count, mean_score, sums
 from commentlens.functions.text import phrase_list
+from commentlens.operators.frames import cached, union_all
 from commentlens.operators.ranking import latest_per_key, top_per_group
 from commentlens.sources.catalog import (
-    DAILY_KEYWORD_FREQUENCIES,
     KEYWORD_FREQUENCIES,
     LATEST_KEYWORD_WRITES,
     PHRASE_GAINS,
@@ -35,25 +35,28 @@ def stream_rollup_upsert(
 ) -> DataFrame:
     """Keep ``keyword_frequencies`` current from roll-up writes, of which a newer one replaces an older one.
 
-    The frequencies that a batch touches are summed anew, never incremented, so the order of arrival and
-    repeated batches don't matter. Subtotals per day are kept, so a batch reads only the writes of its own days.
+    A batch adds the difference between its winning writes and those they replace, so it reads only the writes of its
+    own days, and the order of arrival doesn't matter. The frequencies are written first, with the batch's id, so a
+    batch that is repeated adds nothing twice.
     """
     warehouse = Warehouse(spark, output_dir)
-    latest, daily = warehouse.table(LATEST_KEYWORD_WRITES), warehouse.table(DAILY_KEYWORD_FREQUENCIES)
-    frequencies, series = warehouse.table(KEYWORD_FREQUENCIES), list(KEYWORD_FREQUENCIES.key)
-    totals = [*sums("frequency", "bucket_count"), F.max("last_time").alias("last_time")]
-
-    def write(batch: DataFrame, _: int) -> None:
-        written = latest.upsert(latest_per_key(batch, latest.spec.key, "ingest_timestamp", "write_id"))
-        touched = written.select(*series).distinct()
-        writes = latest.read().where(on_days_of(written)).join(touched, series, "left_semi")
-        parts = writes.selectExpr("*", "comment_count AS frequency", "1 AS bucket_count", "api_timestamp AS last_time")
-        subtotals = daily.upsert(parts.groupBy(*series, "event_date").agg(*totals))
-        frequencies.upsert(daily.read().join(subtotals, series, "left_semi").groupBy(*series).agg(*totals))
+    latest, frequencies = warehouse.table(LATEST_KEYWORD_WRITES), warehouse.table(KEYWORD_FREQUENCIES)
+    bucket, series = list(latest.spec.key), list(frequencies.spec.key)
+    totals = [*sums("frequency", "bucket_count"), *(F.max(name).alias(name) for name in ("last_time", "batch_id"))]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        dated = batch.withColumn("event_date", utc_date("api_timestamp"))
+        with cached(latest_per_key(dated, bucket, "ingest_timestamp", "write_id")) as offered:
+            held = latest.read().where(on_days_of(offered)).join(offered, bucket, "left_semi")
+            before = frequencies.read().join(offered.select(*series).distinct(), series, "left_semi")
+            after = union_all([before, _bucket_changes(held, offered)]).groupBy(*series).agg(*totals)
+            is_repeated = F.col("batch_id").eqNullSafe(batch_id)
+            frequencies.upsert(after.where(~is_repeated).withColumn("batch_id", F.lit(batch_id)))
+            latest.upsert(offered)
 
     source = Dataset(spark, data_dir).stream("keyword_summary_writes", max_files)
     StreamRun(warehouse, continuous).on_new_rows(KEYWORD_FREQUENCIES.name, source, write).wait()
-    return frequencies.read()
+    return frequencies.read().drop("batch_id")
 
 
 def stream_sliding_sentiment(
@@ -118,6 +121,17 @@ def stream_trending_phrases(
     return ranking.read()
 
 
+def _bucket_changes(held: DataFrame, offered: DataFrame) -> DataFrame:
+    """What the offered write of each time bucket adds to its keyword's figures, beside the write held so far."""
+    rivals = union_all([held.withColumn("held_count", F.col("comment_count")), offered])
+    winning_count = F.max_by("comment_count", F.struct("ingest_timestamp", "write_id")).cast("long")
+    return rivals.groupBy(*LATEST_KEYWORD_WRITES.key).agg(
+        (winning_count - F.zeroifnull(F.max("held_count"))).alias("frequency"),
+        (1 - F.count("held_count")).alias("bucket_count"),
+        F.col("api_timestamp").alias("last_time"),
+    )
+
+
 def _first_mentions(seen: DataFrame) -> DataFrame:
     """Per country, day, ``phrase`` and ``batch_id``, how many comments had the phrase for the first time."""
     group = ["country", "api_timestamp", "phrase"]

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from commentlens.plans import dashboard, reclassify
+from commentlens.plans import dashboard, maintenance, reclassify
 from commentlens.session import LARGE_STATE_SETTINGS
 from commentlens.sources import table as table_module
 from commentlens.sources.catalog import COMMENTS, COUNTRY_SENTIMENT, DISTINCT_COMMENTS, QUARANTINE, TOPIC_SUMMARY
@@ -194,3 +194,41 @@ def test_the_cut_off_must_lie_on_a_window_boundary(spark, tables):
     tables.add("fetched_comments", [sighting(1)])
     with pytest.raises(ValueError, match="boundary"):
         handover.backfill_then_stream(spark, tables.path, cutoff=at(60))
+
+
+def spoil_day(spark, output_dir: str, table_name: str, day: str) -> None:
+    """Compact the tables, and deliberately corrupt one day of one, so that any read of that day fails."""
+    maintenance.compact_tables(spark, output_dir)
+    [file] = Path(output_dir, table_name).glob(f"*/event_date={day}/*.parquet")
+    file.write_bytes(bytes(file.stat().st_size))
+
+
+def test_new_sightings_read_only_the_days_of_their_comments(spark, tables, output_dir):
+    day = 86400
+    tables.add("fetched_comments", [sighting(1), sighting(5, time=10 * day), sighting(6, time=11 * day)])
+    handover.backfill_then_stream(spark, tables.path, output_dir=output_dir)
+    spoil_day(spark, output_dir, "counted_comments", "2024-11-10")
+    moved, repeated = sighting(2, "bad", time=12 * day, id="c5"), sighting(7, "bad", time=12 * day, id="c6")
+    tables.add("fetched_comments", [moved, repeated])
+    windows = handover.backfill_then_stream(spark, tables.path, output_dir=output_dir).orderBy("window_start")
+    assert windows.select("positive_count", "negative_count").collect() == [(1, 0), (1, 0), (0, 1)]
+
+
+def test_a_backfilled_comment_that_the_stream_first_sees_on_another_day_ends_up_counted_once(spark, tables):
+    tables.add("fetched_comments", [sighting(2, "bad", time=10 * 86400, id="c1")])
+    tables.add("fetched_comments", [sighting(1)])
+    windows = handover.backfill_then_stream(spark, tables.path, max_files=2)
+    assert windows.select("loaded_by", "positive_count", "negative_count").collect() == [("batch", 1, 0)]
+
+
+def test_new_keyword_writes_read_only_their_own_days(spark, tables, output_dir):
+    def add(*writes: tuple[int, int, int]) -> None:
+        rows = [(n, "Transit", "Ostrevia", "bus", count, at(days=day), at(n)) for n, day, count in writes]
+        tables.add("keyword_summary_writes", rows)
+
+    add((1, 0, 100), (3, 1, 20), (5, 2, 3))
+    views.stream_rollup_upsert(spark, tables.path, output_dir=output_dir)
+    spoil_day(spark, output_dir, "latest_keyword_writes", "2024-11-10")
+    add((2, 1, 90), (6, 2, 1), (7, 3, 4000))
+    frequencies = views.stream_rollup_upsert(spark, tables.path, output_dir=output_dir)
+    assert frequencies.select("frequency", "bucket_count").collect() == [(4121, 4)]
