@@ -98,14 +98,16 @@ def chat_examples(spark: SparkSession, data_dir: str, *, learn_turn_end: bool =
     return chat.join_parts(chat.format_parts(read_table(spark, data_dir, "conversations"), template))
 
 
-def url_verdicts(spark: SparkSession, data_dir: str, *, max_bad_rate: float = 0.3) -> DataFrame:
+def url_verdicts(
+    spark: SparkSession, data_dir: str, *, max_bad_rate: float = 0.3, exact_bound: bool = False
+) -> DataFrame:
     """Allow or block every page's URL, by the standing rules or else by how many of its host's pages are junk.
 
     Pages come without labels, so each is labelled by its content: junk has little text, or much that isn't prose.
     """
     pages = read_table(spark, data_dir, "pages")
     reputation = fit_reputation(pages.select(url_host("url").alias("host"), _is_junk("html").alias("is_bad")))
-    judged = with_url_verdicts(pages, reputation, URL_RULES, max_bad_rate)
+    judged = with_url_verdicts(pages, reputation, URL_RULES, max_bad_rate, exact_bound=exact_bound)
     return judged.select("page_id", "host", "path", "rule", "verdict", "bad_rate", "bad_rate_bound")
 
 

@@ -17,6 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from commentlens.llm.beta import beta_quantile
 from commentlens.llm.columns import or_empty
 from commentlens.operators.joins import join_skewed
 from commentlens.scratch import materialize
@@ -47,11 +48,13 @@ class Reputation:
     levels: dict[str, Level]
     suffixes: Sequence[str]
 
-    def rate(self, rows: DataFrame, confidence: float) -> DataFrame:
+    def rate(self, rows: DataFrame, confidence: float, exact_bound: bool = False) -> DataFrame:
         """Add the posterior mean ``bad_rate`` of each row's ``host``, and its lower ``bad_rate_bound``.
 
-        The bound is that of a normal distribution with the posterior's mean and variance. An unknown host gets the
-        prior from its domain, or else from its suffix, or else from the overall share. Each host is rated once.
+        The bound is that of a normal distribution with the posterior's mean and variance, which needs no Python. The
+        ``exact_bound`` is the quantile of the beta posterior itself, and differs where there is little evidence. An
+        unknown host gets the prior from its domain, or else from its suffix, or else from the overall share. Each
+        host is rated once.
         """
         hosts = materialize(rows.groupBy("host").agg(F.count("*").alias("urls")), "hosts")
         rated = _with_lineage(hosts, self.suffixes).withColumn("bad_rate", F.lit(self.overall_rate))
@@ -60,9 +63,7 @@ class Reputation:
             evidence = strength + F.zeroifnull("pages")
             posterior = {"evidence": evidence, "bad_rate": (strength * rated.bad_rate + F.zeroifnull("bad")) / evidence}
             rated = join_skewed(rated, counts, name, how="left").withColumns(posterior).drop("pages", "bad")
-        mean = F.col("bad_rate")
-        margin = NormalDist().inv_cdf(confidence) * F.sqrt(mean * (1 - mean) / (F.col("evidence") + 1))
-        bound = F.greatest(mean - margin, F.lit(0.0)).alias("bad_rate_bound")
+        bound = _lower_bound(F.col("bad_rate"), F.col("evidence"), confidence, exact_bound).alias("bad_rate_bound")
         ratings = materialize(rated.select("host", "urls", "bad_rate", bound), "host-ratings")
         return join_skewed(rows, ratings, "host", frequency="urls", how="left").drop("urls")
 
@@ -71,7 +72,7 @@ def fit_reputation(outcomes: DataFrame, suffixes: Sequence[str] = PUBLIC_SUFFIXE
     """Learn from one row per labelled page, with its ``host`` and whether it ``is_bad``.
 
     A row whose outcome is null is left out, and a repeated row counts each time. Without outcomes, every host has
-    the share one half, with a bound of zero.
+    the share one half under the weakest prior, and so a bound of about zero.
     """
     by_host = outcomes.groupBy("host").agg(F.count("is_bad").alias("pages"), F.count_if("is_bad").alias("bad"))
     passed_up, levels = _with_lineage(by_host.where("pages > 0"), suffixes), {}
@@ -86,6 +87,13 @@ def fit_reputation(outcomes: DataFrame, suffixes: Sequence[str] = PUBLIC_SUFFIXE
     return Reputation((bad + 0.5) / (pages + 1), levels, suffixes)
 
 
+def _lower_bound(mean: Column, evidence: Column, confidence: float, is_exact: bool) -> Column:
+    if is_exact:
+        return beta_quantile(mean * evidence, (1 - mean) * evidence, 1 - confidence)
+    margin = NormalDist().inv_cdf(confidence) * F.sqrt(mean * (1 - mean) / (evidence + 1))
+    return F.greatest(mean - margin, F.lit(0.0))
+
+
 def _prior_strength(counts: DataFrame, parent: Sequence[str]) -> float:
     """By the method of moments, pooled over all parents. If no siblings can be compared, it is the weakest.
 

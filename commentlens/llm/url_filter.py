@@ -37,6 +37,7 @@ def with_url_verdicts(
     rules: Sequence[Rule] = (),
     max_bad_rate: float = 0.3,
     confidence: float = 0.95,
+    exact_bound: bool = False,
 ) -> DataFrame:
     """Judge each row's ``url``, adding ``host``, ``path``, ``rule``, ``verdict``, ``bad_rate`` and ``bad_rate_bound``.
 
@@ -44,11 +45,11 @@ def with_url_verdicts(
     the lower bound of its host's share of bad pages, at that ``confidence``, exceeds ``max_bad_rate``. So a host is
     not blocked for one bad page, unless its domain is known for them. A null or malformed URL has the empty host and
     path, and is judged like any other. Every row, repeated or not and with a URL of any length, gives one result
-    row, in which other columns stay unless a result has their name.
+    row, in which other columns stay unless a result has their name. For ``exact_bound``, see ``Reputation.rate``.
     """
     if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
         raise ValueError(f"a rule's verdict must be {ALLOW} or {BLOCK}")
-    rated = reputation.rate(pack(pages, host=url_host("url"), path=url_path("url")), confidence)
+    rated = reputation.rate(pack(pages, host=url_host("url"), path=url_path("url")), confidence, exact_bound)
     ruled = rated.withColumn("ruling", _longest_fitting(rules, F.col("host"), F.col("path")))
     by_reputation = F.when(F.col("bad_rate_bound") > max_bad_rate, BLOCK).otherwise(ALLOW)
     return unpack(

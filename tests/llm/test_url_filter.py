@@ -4,7 +4,9 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from commentlens.llm.beta import beta_quantile
 from commentlens.llm.jobs import URL_RULES
 from commentlens.llm.reputation import fit_reputation
 from commentlens.llm.url_filter import Rule, with_url_verdicts
@@ -80,3 +82,35 @@ def test_simulated_priors_are_recovered_and_beat_raw_shares(spark):
     raw_shares = [counts[row.host][1] / counts[row.host][0] for row in rows]
     assert math.dist([row.bad_rate for row in rows], truth) < 0.5 * math.dist(raw_shares, truth)
     assert sum(row.bad_rate_bound <= true_rates[row.host] for row in rows) > 0.9 * len(rows)
+
+
+def lower_bounds(spark, shapes) -> list[float]:
+    rows = spark.createDataFrame([(float(a), float(b)) for a, b in shapes], "a double, b double").coalesce(1)
+    return [bound for (bound,) in rows.select(beta_quantile(F.col("a"), F.col("b"), 0.05)).collect()]
+
+
+def test_the_bound_of_whole_counts_leaves_a_binomial_tail_of_five_percent(spark):
+    shapes = [(a, b) for a in (1, 2, 2, 7, 300) for b in (1, 3, 40, 500)]
+    for (a, b), x in zip(shapes, lower_bounds(spark, shapes), strict=True):
+        tail = sum(math.comb(a + b - 1, k) * x**k * (1 - x) ** (a + b - 1 - k) for k in range(a, a + b))
+        assert tail == pytest.approx(0.05, abs=1e-6)
+
+
+def test_the_bound_of_tiny_lopsided_and_huge_counts_equals_its_closed_form(spark):
+    known = {
+        (0.5, 0.5): math.sin(0.05 * math.pi / 2) ** 2,
+        (0.3, 1): 0.05 ** (1 / 0.3),
+        (1, 0.01): 1 - 0.95**100,
+        (1e7, 1): 0.05**1e-7,
+        (1e9, 1e9): 0.5 - 1.6448536 * math.sqrt(0.25 / 2e9),
+        (0, 5): 0,
+        (5, 0): 1,
+    }
+    assert lower_bounds(spark, known) == pytest.approx(list(known.values()), abs=1e-9)
+
+
+def test_without_outcomes_the_exact_bound_is_that_of_the_arcsine_distribution(spark):
+    pages, reputation = spark.createDataFrame([("http://a.test/",), (None,)], "url string"), reputation_of(spark, {})
+    bounds = [row.bad_rate_bound for row in with_url_verdicts(pages, reputation, exact_bound=True).collect()]
+    assert bounds == pytest.approx([math.sin(0.05 * math.pi / 2) ** 2] * 2)
+    assert with_url_verdicts(pages.limit(0), reputation, exact_bound=True).isEmpty()
