@@ -53,3 +53,8 @@ def _equal(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
     return got == wanted
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """Those columns, or else all, of every row, sorted although they may hold nulls."""
+    return sorted(map(tuple, (result.select(*columns) if columns else result).collect()), key=repr)

@@ -7,13 +7,10 @@ import pytest
 
 from commentlens.operators import lookup
 from commentlens.plans import audits, dashboard, discovery, enrichment, insights, reclassify, topics
+from tests.support.compare import rows_of
 from tests.support.tables import at, message, sighting, stored
 
 
-def rows_of(result, *columns) -> list[tuple]:
-    return sorted(map(tuple, (result.select(*columns) if columns else result).collect()), key=repr)
-
-
 @pytest.mark.parametrize("literal_entries", [1_000, 0], ids=["as an expression", "as an Arrow table"])
 def test_the_three_ways_to_match(spark, tables, monkeypatch, literal_entries):
     monkeypatch.setattr(lookup, "MAX_LITERAL_ENTRIES", literal_entries)
