@@ -1,6 +1,7 @@
 """Undoing the spellings that hide a word from a lexicon: look-alike letters, digits for letters, invisible marks."""
 
 import re
+import string
 import unicodedata
 
 # Each Latin letter, followed by the Cyrillic and Greek letters that look like it. Accented letters are left alone,
@@ -12,19 +13,32 @@ aАаΑα bВвΒβ cСс dԀԁ eЕеΕε hНнΗη iІіΙιı jЈј kКкΚκ
 I_OR_L = "I"
 # The digits and signs that are written for letters.
 SUBSTITUTES = str.maketrans("01345789@$!", f"o{I_OR_L}eastbgasi")
+SIGNS_AS_SPACES = str.maketrans("@$!", "   ")
 COMBINING_ACCENTS = range(0x300, 0x370)
 
 LATIN_FOR = {glyph: letter for letter, *glyphs in HOMOGLYPHS for glyph in glyphs}
 DIGITS_AND_SIGNS = re.compile(r"[0-9@$!][0-9@$!]*")
+# A stretch that begins beyond ASCII, and not with a small letter of Latin-1, which folding never changes.
+OTHER_CHARACTERS = re.compile(r"[^\x00-\x7Fß-öø-ÿ][^a-z]*")
 
 
 class TextFolder(dict):
     """Folds texts, and remembers what each character becomes."""
 
+    def __init__(self):
+        self._bytes = bytes(ord(self[code]) if code < 128 else code for code in range(256))
+
     def fold(self, text: str) -> str:
-        """The text's words in plain lower-case letters, each between single spaces."""
-        words = DIGITS_AND_SIGNS.sub(_as_letters, unicodedata.normalize("NFKC", text).translate(self)).split()
-        return " ".join(["", *words, ""])
+        """The text's words in plain lower-case letters, each between single spaces.
+
+        ASCII is folded as bytes, which is many times faster than looking up each character.
+        """
+        text = unicodedata.normalize("NFKC", text).encode().translate(self._bytes).decode()
+        text = OTHER_CHARACTERS.sub(lambda stretch: stretch[0].translate(self), text)
+        spaced = f" {DIGITS_AND_SIGNS.sub(_as_letters, text)} "
+        while "  " in spaced:
+            spaced = spaced.replace("  ", " ")
+        return spaced
 
     def __missing__(self, code: int) -> str:
         self[code] = "".join(map(_plain, chr(code).lower()))
@@ -44,5 +58,6 @@ def _as_letters(run: re.Match) -> str:
     follows_letter = start > 0 and text[start - 1].isalpha()
     if text[end : end + 1].isalpha():
         return (run[0] if follows_letter else run[0].lstrip("@")).translate(SUBSTITUTES)
-    digits, rest = re.match(r"([0-9]*)(.*)", run[0]).groups()
-    return (digits.translate(SUBSTITUTES) if follows_letter else digits) + re.sub("[@$!]", " ", rest)
+    rest = run[0].lstrip(string.digits)
+    digits = run[0].removesuffix(rest)
+    return (digits.translate(SUBSTITUTES) if follows_letter else digits) + rest.translate(SIGNS_AS_SPACES)

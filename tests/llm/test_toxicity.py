@@ -3,6 +3,8 @@
 import math
 import random
 import re
+import string
+import unicodedata
 from collections import Counter
 
 import pytest
@@ -97,3 +99,12 @@ def test_labels_of_one_kind_teach_nothing(spark):
     docs = documents(spark, [(1, "crank"), (2, "crank crank"), (3, None)])
     lexicon = learn_lexicon(docs, spark.createDataFrame([(1, 1), (2, 1), (3, 1)], LABEL))
     assert Counter(row.toxicity < 0.5 for row in with_toxicity(docs, lexicon).collect()) == {True: 3}
+
+
+def test_folding_by_bytes_and_stretches_equals_folding_each_character():
+    folder, rng = TextFolder(), random.Random(0)
+    alphabet = [*map(chr, range(0x500)), *string.ascii_letters * 10, *"\u200b\u2028\u3000語😀"]
+    for _ in range(2000):
+        text = re.sub("[0-9@$!]", "", unicodedata.normalize("NFKC", "".join(rng.choices(alphabet, k=30))))
+        words = unicodedata.normalize("NFKC", text).translate(folder).split()
+        assert folder.fold(text) == " ".join(["", *words, ""])
