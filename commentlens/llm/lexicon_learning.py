@@ -14,7 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from commentlens.functions.measures import sums
 from commentlens.llm.folding import I_OR_L, TextFolder
+from commentlens.llm.slices import in_slices
 from commentlens.llm.toxicity import STEM, Lexicon, Match, Matcher, length_factor, readable
 from commentlens.scratch import materialize
 
@@ -24,6 +26,7 @@ STEM_LENGTHS = range(3, 9)
 MIN_TOXIC_EXAMPLES, MIN_LIFT = 2, 5
 MIN_HARMLESS_USES = 3
 SPARSITY, RIDGE, STEPS = 0.1, 0.003, 500
+BYTES_AT_ONCE = 2**22
 
 
 def learn_lexicon(
@@ -59,19 +62,33 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
 
 def _telling_terms(examples: DataFrame, toxic: int, clean: int, limit: int) -> list[str]:
     """The words and stems with the greatest evidence: their toxic examples times the logarithm of their lift."""
-
-    def stems(length: int) -> Column:
-        long_enough = F.filter("words", lambda word: F.length(word) >= length)
-        return F.array_distinct(F.transform(long_enough, lambda word: F.concat(word.substr(1, length), F.lit(STEM))))
-
-    words = F.split(F.replace(F.trim("folded"), F.lit(I_OR_L), F.lit("i")), " ")
-    worded = examples.select("is_toxic", F.array_distinct(words).alias("words"))
-    terms = F.concat(F.array_remove("words", ""), *map(stems, STEM_LENGTHS))
+    partial_counts = examples.mapInArrow(_count_terms, "item string, toxic long, clean long")
+    counted = partial_counts.where("item <> ''").groupBy("item").agg(*sums("toxic", "clean"))
     lift = (F.col("toxic") / toxic) / ((F.col("clean") + 0.5) / clean)
-    telling = _examples_per_item(worded, terms).where((F.col("toxic") >= MIN_TOXIC_EXAMPLES) & (lift >= MIN_LIFT))
+    telling = counted.where((F.col("toxic") >= MIN_TOXIC_EXAMPLES) & (lift >= MIN_LIFT))
     return _narrowest(_first_items(telling, F.col("toxic") * F.log(lift), limit))
 
 
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many toxic and clean examples of a slice have each word and stem. A distinct word is cut only once."""
+    for part in (part for own in batches for part in in_slices(own, pc.binary_length(own["folded"]), BYTES_AT_ONCE)):
+        split = pc.split_pattern(pc.replace_substring(part["folded"], I_OR_L, "i"), " ")
+        words, holders = split.flatten().dictionary_encode(), pc.list_parent_indices(split).to_numpy()
+        for form in (words.dictionary, *(_stems(words.dictionary, length) for length in STEM_LENGTHS)):
+            terms = form.dictionary_encode()
+            mentions = terms.indices.take(words.indices).to_numpy().astype(np.int64) * len(part) + holders
+            term, example = np.divmod(pc.unique(mentions).to_numpy(), len(part))
+            is_toxic = np.asarray(part["is_toxic"])[example]
+            counts = (np.bincount(term[side], minlength=len(terms.dictionary)) for side in (is_toxic, ~is_toxic))
+            yield pa.record_batch([terms.dictionary, *counts], ["item", "toxic", "clean"])
+
+
+def _stems(words: pa.Array, length: int) -> pa.Array:
+    """Empty for a word that is too short."""
+    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), STEM, "")
+    return pc.if_else(pc.greater_equal(pc.utf8_length(words), length), stems, "")
+
+
 def _narrowest(counted: list[Row]) -> list[str]:
     """The terms, except for stems that catch no more toxic examples than one of the terms that they cover."""
     needless = {(row.item[:length] + STEM, row.toxic) for row in counted for length in _covering_lengths(row.item)}
