@@ -5,7 +5,8 @@ fingerprints, so no shared window can be missed, and neighbouring windows mostly
 one fingerprint per *run* of windows. Those are joined with the benchmark's. Each hit is then extended to the windows
 of its run, which are compared word for word, so a collision of hashes can't flag a document.
 
-Everything here is a Spark expression. While the benchmark fits a broadcast, only confirmed hits are shuffled.
+Everything here is a Spark expression. The runs first pass a *sieve* of fixed size where they lie, so the texts are
+winnowed once, and only likely hits are stored or shuffled, even if the benchmark is too large to broadcast.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +19,8 @@ from commentlens.scratch import materialize
 
 # ASCII letters and digits, and everything beyond ASCII.
 WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
+# The sieve is broadcast as at most this many rows of two longs. It is sharp up to some ten million fingerprints.
+SIEVE_CELLS = 2**21
 
 
 def with_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
@@ -52,6 +55,19 @@ def with_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     )
 
 
+def sifted(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All rows whose ``fingerprint`` is also in ``wanted``, and few others, by a blocked Bloom filter.
+
+    A fingerprint is a minimum, so only its low bits are evenly spread. They choose a cell, and five bits in it.
+    """
+    fields = range(0, 30, 6)
+    cell = F.pmod(F.shiftright("fingerprint", fields.stop), F.lit(SIEVE_CELLS)).alias("cell")
+    own_bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(fingerprint, {at}) & 63))" for at in fields))
+    sieve = wanted.groupBy(cell).agg(F.bit_or(own_bits).alias("bits"))
+    in_cells = rows.select("*", cell).join(F.broadcast(sieve), "cell")
+    return in_cells.where(own_bits.bitwiseAND(F.col("bits")) == own_bits).select(*rows.columns)
+
+
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """Each item's distinct windows, with their words joined by spaces, and their ``length`` in words."""
     items = with_column_once(benchmark.select("item_id", "text"), "words", lower_words("text", WORD))
@@ -71,7 +87,8 @@ def _occurrences(docs: DataFrame, windows: DataFrame, window: int, gram: int) ->
     marked = windows.withColumn("words", F.split("window", " ")).withColumn("fingerprint", F.coalesce(*first_minima))
     fingerprints = materialize(marked.select("fingerprint", "length").distinct(), "benchmark-fingerprints")
 
-    hits = materialize(join_skewed(_runs(docs, longest_of, gram), fingerprints, "fingerprint"), "benchmark-hits")
+    likely = materialize(sifted(_runs(docs, longest_of, gram), fingerprints), "likely-hits")
+    hits = materialize(join_skewed(likely, fingerprints, "fingerprint"), "benchmark-hits")
     candidates = _with_windows(hits).selectExpr("version", "first + offset AS start", "length", "window")
     return join_skewed(candidates, windows.select("window").distinct(), "window")
 

@@ -67,3 +67,13 @@ def test_spans_are_found_natively_in_very_long_texts(spark, monkeypatch):
 def test_an_empty_benchmark_marks_nothing(spark):
     result = with_contamination(documents(spark, [(1, "some words")]), spark.createDataFrame([], ITEM))
     assert collected(result, "n_words", "spans", "contaminated") == [(2, [], False)]
+
+
+@pytest.mark.parametrize(("cells", "most_strangers"), [(2**10, 1_000), (1, 95_000)], ids=["roomy", "overfull"])
+def test_the_sieve_loses_no_wanted_fingerprint(spark, monkeypatch, cells, most_strangers):
+    monkeypatch.setattr(decontamination, "SIEVE_CELLS", cells)
+    least_of_six = "array_min(transform(sequence(1, 6), n -> xxhash64(n, id)))"
+    rows = spark.range(100_000).selectExpr("id", f"{least_of_six} AS fingerprint")
+    passed = decontamination.sifted(rows, rows.where("id < 5000"))
+    assert passed.where("id < 5000").count() == 5000
+    assert passed.where("id >= 5000").count() <= most_strangers
