@@ -6,7 +6,7 @@ Tasks reach the storage through Arrow's file systems: a mounted folder, HDFS, S3
 import gzip
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple, Self
 
 import pyarrow as pa
@@ -89,6 +89,15 @@ class MemberReader:
         return gzip.decompress(self._open[file].read_at(length, offset))
 
 
+def move_files(files: Iterable[str], source_uri: str, target_uri: str) -> None:
+    """Move files to another folder of the same storage. Those that an earlier attempt has moved are skipped."""
+    (system, source), (_, target) = _resolved(source_uri), _resolved(target_uri)
+    system.create_dir(target)
+    for file in files:
+        if not system.get_file_info(f"{target}/{file}").is_file:
+            system.move(f"{source}/{file}", f"{target}/{file}")
+
+
 def scan_members(folder_uri: str, file: str, head_bytes: int) -> Iterator[tuple[Location, bytes]]:
     """Where each member of a file lies, with the first ``head_bytes`` of its content. Nothing more is kept in memory.
 

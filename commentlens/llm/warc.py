@@ -3,6 +3,9 @@
 An archive is a folder with ``records``, the WARC files with a gzip member per record, and ``index``. Digests decide
 which pages are revisits, so the pages themselves are shuffled once, by id, however many share a payload. The files
 of a crawler become an archive by being indexed where they lie.
+
+Tasks write into ``_attempts``, and only the files of those that Spark has committed move on to ``records``. So any
+WARC reader finds each page there once, however many tasks were lost or repeated.
 """
 
 import re
@@ -15,13 +18,13 @@ from string import punctuation
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from commentlens.llm.capture_index import domain_prefixes, search_index, url_prefixes, write_index
 from commentlens.llm.columns import or_empty
-from commentlens.llm.members import ARROW_LOCATION, LOCATION, MemberReader, MemberWriter, scan_members
+from commentlens.llm.members import ARROW_LOCATION, LOCATION, MemberReader, MemberWriter, move_files, scan_members
 from commentlens.operators.joins import join_salted
 from commentlens.scratch import materialize
 from commentlens.session import shuffle_partitions
@@ -51,8 +54,11 @@ def write_archive(
     with the largest id is a response and the others revisit it. Rows without an id, and all rows that share the
     largest one, are responses. A repeated row gets a record each time, a payload of any length is stored whole, other
     columns are ignored, and an empty table gives an archive in which nothing is found. The index is written last,
-    so an archive that can be searched is complete.
+    so an archive that can be searched is complete. A folder that already has records is refused.
     """
+    files = Files(pages.sparkSession)
+    if files.exists(f"{folder}/records"):
+        raise FileExistsError(f"{folder} already holds an archive")
     payloads = pages.select(
         F.col("page_id").cast("long"),
         F.make_valid_utf8("url").alias("url"),
@@ -61,8 +67,11 @@ def write_archive(
     records = payloads.join(_revisits(payloads, min_revisit_bytes), ["page_id", "digest"], "left")
 
     date = f"{(captured_at or datetime.now()).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
-    write = partial(_write_records, folder_uri=Files(pages.sparkSession).uri(f"{folder}/records"), date=date)
-    _index(records.mapInArrow(write, from_arrow_schema(PLACED)), folder)
+    attempts_uri = files.uri(f"{folder}/_attempts")
+    write = partial(_write_records, folder_uri=attempts_uri, date=date)
+    placed = materialize(records.mapInArrow(write, from_arrow_schema(PLACED)), "placed-records")
+    _publish(placed, attempts_uri, files.uri(f"{folder}/records"))
+    _index(placed, folder)
 
 
 def index_archive(spark: SparkSession, folder: str) -> None:
@@ -75,7 +84,7 @@ def index_archive(spark: SparkSession, folder: str) -> None:
     listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(f"{folder}/records")
     files = listed.select(F.substring_index("path", "/", -1).alias("file")).repartition(max(listed.count(), 1))
     scan = partial(_scan_records, folder_uri=Files(spark).uri(f"{folder}/records"))
-    _index(files.mapInArrow(scan, from_arrow_schema(PLACED)), folder)
+    _index(materialize(files.mapInArrow(scan, from_arrow_schema(PLACED)), "placed-records"), folder)
 
 
 def read_urls(urls: DataFrame, folder: str) -> DataFrame:
@@ -102,9 +111,18 @@ def _revisits(payloads: DataFrame, min_bytes: int) -> DataFrame:
     return copies.where("page_id <> refers_to").distinct()
 
 
+def _publish(placed: DataFrame, attempts_uri: str, records_uri: str) -> None:
+    """Many tasks move the files, since an object store has to copy them."""
+
+    def move(rows: Iterator[Row]) -> None:
+        move_files((row.file for row in rows), attempts_uri, records_uri)
+
+    tasks = placed.sparkSession.sparkContext.defaultParallelism
+    placed.select("record.file").distinct().repartition(tasks, "file").foreachPartition(move)
+
+
 def _index(placed: DataFrame, folder: str) -> None:
     """A revisit's capture also says where its response lies, so that one search finds the payload."""
-    placed = materialize(placed, "placed-records")
     responses, revisits = placed.where("NOT is_revisit"), placed.where("is_revisit")
     originals = responses.groupBy("digest").agg(F.min("record").alias("original"))
     resolved = join_salted(revisits, originals, "digest", spread_by="record", how="left")
