@@ -1,7 +1,7 @@
 """Turning conversations into training text with a loss mask, from a declarative template.
 
 A finite-state machine over the roles judges the order of turns. So that no task has to hold an endless conversation,
-one is cut into *parts* by turn number. Each part works out where the machine ends from every state that it could
+a long one is cut into *parts*. Each part works out where the machine ends from every state that it could
 start in, and only those small tables meet to be chained. Everything here is a Spark expression.
 """
 
@@ -9,10 +9,13 @@ import re
 from dataclasses import dataclass
 from itertools import permutations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from commentlens.llm.columns import or_empty
+from commentlens.operators.frames import union_all
+from commentlens.operators.joins import join_skewed
+from commentlens.scratch import materialize
 
 START, REJECTED = "start", "rejected"
 LAST_TURN = 2**63 - 1
@@ -77,6 +80,7 @@ CHATML = ChatTemplate()
 def format_parts(turns: DataFrame, template: ChatTemplate = CHATML, turns_per_part: int = 1024) -> DataFrame:
     """One row per ``conv_id`` and ``part``, from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
+    Parts count from 0, and all but a conversation's last have ``turns_per_part`` turns, however those are numbered.
     ``segments`` holds the part's output in order, as structs of ``text`` and ``loss``. The other columns describe the
     whole conversation: ``n_parts``, the ``valid_turns`` before the machine rejects one, and the ``status``, which is
     ``complete``, ``unfinished`` or ``invalid``. All conversations are formatted; filter by status to leave some out.
@@ -85,13 +89,13 @@ def format_parts(turns: DataFrame, template: ChatTemplate = CHATML, turns_per_pa
     and text, and a repeated row is a turn each time. The rows without an id form one conversation. Texts of any
     length are kept whole, other columns are ignored, and an empty table gives no rows.
     """
-    number = F.coalesce(F.col("turn").cast("long"), F.lit(LAST_TURN))
-    by_part = turns.select(
-        F.struct("conv_id", F.call_function("div", number, F.lit(turns_per_part)).alias("part")).alias("key"),
-        number.alias("turn"),
+    filled = turns.select(
+        F.struct("conv_id").alias("conversation"),
+        F.coalesce(F.col("turn").cast("long"), F.lit(LAST_TURN)).alias("turn"),
         or_empty("role").alias("role"),
         or_empty("text").alias("text"),
-    ).groupBy("key")
+    )
+    by_part = _with_part(filled, turns_per_part).groupBy(F.struct("conversation.conv_id", "part").alias("key"))
     verdicts = _verdicts(by_part.agg(_in_order("turn", "role")["role"].alias("roles")), template)
     parts = by_part.agg(_in_order("turn", "role", "text").alias("turns")).join(verdicts, "key")
     segments = F.flatten(F.transform("turns", lambda turn: _segments(turn, template)))
@@ -107,7 +111,7 @@ def join_parts(parts: DataFrame) -> DataFrame:
     all_segments = F.flatten(_in_order("part", "segments")["segments"]).alias("segments")
     rejoined = parts.where("n_parts > 1").groupBy(*described).agg(all_segments)
     whole = parts.where("n_parts = 1").select(*described, "segments").unionByName(rejoined)
-    return whole.withColumn("text", F.array_join(F.col("segments")["text"], ""))
+    return whole.withColumn("text", full_text("segments"))
 
 
 def round_trip(turns: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:
@@ -140,6 +144,11 @@ def parse_turns(text: Column | str, template: ChatTemplate = CHATML) -> Column:
     return F.transform(F.filter(F.split(text, re.escape(template.turn_start)), lambda _, at: at > 0), parsed)
 
 
+def full_text(segments: str) -> Column:
+    """The text of all segments, in order."""
+    return F.array_join(F.col(segments)["text"], "")
+
+
 def learned_text(segments: Column | str) -> Column:
     """All text under the loss mask, in order and still escaped."""
     return F.array_join(F.filter(segments, lambda segment: segment["loss"])["text"], "")
@@ -158,6 +167,32 @@ def _escaped(text: Column, controls: tuple[str, ...], escape: str) -> Column:
     return text
 
 
+def _with_part(turns: DataFrame, limit: int) -> DataFrame:
+    """Add each turn's ``part``. Only the conversations of more than ``limit`` turns are sorted to find it."""
+    lengths = materialize(turns.groupBy("conversation").count().where(F.col("count") > limit), "long-conversations")
+    in_one_part = turns.withColumn("part", F.lit(0).cast("long"))
+    if lengths.isEmpty():
+        return in_one_part
+    sized = join_skewed(in_one_part, lengths, "conversation", frequency="count", how="left")
+    placed = _with_position(sized.where(F.isnotnull("count")))
+    return union_all([sized.where(F.isnull("count")), placed.withColumn("part", F.expr(f"position div {limit}"))])
+
+
+def _with_position(turns: DataFrame) -> DataFrame:
+    """Add each turn's ``position`` in its conversation, which can span any number of tasks, even with equal rows.
+
+    Each task numbers its own stretch of the sorted turns, and the sizes of the earlier stretches are added. Both
+    numberings are stored at once, since a repeated task could draw them differently.
+    """
+    copies = materialize(turns.withColumn("copy", F.monotonically_increasing_id()), "long-turns")
+    in_order = copies.orderBy("conversation", "turn", "role", "text", "copy")
+    numbers = {"task": F.spark_partition_id(), "number": F.monotonically_increasing_id()}
+    numbered = materialize(in_order.withColumns(numbers), "numbered-turns")
+    turns_before = F.sum(F.count("*")).over(Window.partitionBy("conversation").orderBy("task")) - F.count("*")
+    shifts = numbered.groupBy("conversation", "task").agg((turns_before - F.min("number")).alias("shift"))
+    return numbered.join(shifts, ["conversation", "task"]).withColumn("position", F.col("number") + F.col("shift"))
+
+
 def _segments(turn: Column, template: ChatTemplate) -> Column:
     is_learned = turn["role"].isin(list(template.learned_roles))
     role = _escaped(turn["role"], template.role_controls, template.escape)

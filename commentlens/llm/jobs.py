@@ -92,10 +92,16 @@ def document_shards(spark: SparkSession, data_dir: str, *, output_dir: str | Non
     )
 
 
-def chat_examples(spark: SparkSession, data_dir: str, *, learn_turn_end: bool = False) -> DataFrame:
-    """Format every conversation as ChatML, with its segments and their loss flags, and judge its order of turns."""
+def chat_examples(
+    spark: SparkSession, data_dir: str, *, learn_turn_end: bool = False, turns_per_part: int = 1024
+) -> DataFrame:
+    """Format every conversation as ChatML, with its segments and their loss flags, and judge its order of turns.
+
+    A conversation is one row, or several if it has more than ``turns_per_part`` turns.
+    """
     template = chat.ChatTemplate(learn_turn_end=learn_turn_end)
-    return chat.join_parts(chat.format_parts(read_table(spark, data_dir, "conversations"), template))
+    parts = chat.format_parts(read_table(spark, data_dir, "conversations"), template, turns_per_part)
+    return parts.withColumn("text", chat.full_text("segments"))
 
 
 def url_verdicts(

@@ -2,11 +2,13 @@
 
 import random
 from hashlib import sha256
+from itertools import batched
 
 import pytest
 
 from commentlens.llm import chat
 from commentlens.llm.chat import CHATML, ChatTemplate
+from commentlens.scratch import materialize
 from tests.llm.support import in_order, prose, runs_python, with_clashing_columns
 
 ROLES = {"s": "system", "u": "user", "a": "assistant", "t": "tool", "0": None}
@@ -80,6 +82,39 @@ def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
     ]
 
 
+@pytest.fixture
+def unmerged_tasks(spark):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.unset(setting)
+
+
+def test_parts_are_full_and_bounded_however_the_turns_are_numbered(spark, monkeypatch, unmerged_tasks):
+    stored = {}
+
+    def native_only(rows, purpose):
+        assert not runs_python(rows)
+        return stored.setdefault(purpose, materialize(rows, purpose))
+
+    monkeypatch.setattr(chat, "materialize", native_only)
+    talks = {
+        None: [(None, f"{number:03}") for number in range(130)],
+        1: [(0, "the same row")] * 2000,
+        2: [(number * 10**9, str(number)) for number in range(50)],
+        3: [(number // 40, f"{number:03}") for number in range(51)],
+    }
+    rows = [(conv_id, turn, "user", text) for conv_id, talk in talks.items() for turn, text in talk]
+    parts = chat.format_parts(turns_of(spark, random.Random(0).sample(rows, len(rows))), turns_per_part=50)
+    said = parts.select("conv_id", "part", chat.parse_turns(chat.full_text("segments"))["text"])
+    assert in_order(said.collect()) == in_order(
+        (conv_id, number, [text for _, text in part])
+        for conv_id, talk in talks.items()
+        for number, part in enumerate(batched(talk, 50))
+    )
+    assert stored["numbered-turns"].where("conversation.conv_id = 1").select("task").distinct().count() > 4
+
+
 @pytest.mark.parametrize(
     "fault",
     [
