@@ -129,8 +129,11 @@ COUNTRY_WINDOWS = _stream_table(
     ("country", "window_start"),
 )
 
-# The keyword roll-up with a side output for late messages.
+# The keyword roll-up with a side output for late messages. Among the days, a whole day counts as one slot.
 ARRIVAL_SLOTS = _stream_table("arrival_slots", "slot timestamp, newest timestamp", ("slot",), precedence=("-newest",))
+ARRIVAL_DAYS = TableSpec(
+    "arrival_days", "slot timestamp, newest timestamp", ("slot",), precedence=("-newest",), self_compacting=True
+)
 ON_TIME_COUNTS = _batch_log("on_time_keyword_counts", KEYWORD_SERIES).with_columns("comment_count bigint")
 LATE_MESSAGES = _stream_table(
     "late_messages",

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentlens.concurrency import run_together
+from commentlens.functions.clock import DAY, floor_time, utc_date
 from commentlens.functions.measures import sums
 from commentlens.operators import lateness, rollups
 from commentlens.operators.enrich import with_country
 from commentlens.operators.frames import cached, union_all
-from commentlens.sources.catalog import ARRIVAL_SLOTS, KEYWORD_SUMMARY, LATE_MESSAGES, ON_TIME_COUNTS
+from commentlens.sources.catalog import ARRIVAL_DAYS, ARRIVAL_SLOTS, KEYWORD_SUMMARY, LATE_MESSAGES, ON_TIME_COUNTS
 from commentlens.sources.dataset import Dataset
+from commentlens.sources.table import Table, on_days_of
 from commentlens.sources.warehouse import Warehouse
 from commentlens.streaming.arrivals import BACKLOG_BATCHES, Arrivals
 from commentlens.streaming.rollups import labelled_messages
@@ -34,12 +36,13 @@ def stream_late_side_output(
     Returns each group's on-time ``comment_count``, its ``late_count``, and both as ``repaired_count``.
     """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
-    slots, on_time, late = (warehouse.table(spec) for spec in (ARRIVAL_SLOTS, ON_TIME_COUNTS, LATE_MESSAGES))
+    slots, days, on_time, late = map(warehouse.table, (ARRIVAL_SLOTS, ARRIVAL_DAYS, ON_TIME_COUNTS, LATE_MESSAGES))
+    if slots.has_writes() and not days.has_writes():
+        days.replace(_by_day(slots.read()))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            slots.upsert(lateness.newest_per_slot(batch))
-            judged = lateness.with_seconds_behind(batch, slots.read(), allowance_seconds)
+            judged = lateness.with_seconds_behind(batch, _record_arrivals(batch, slots, days), allowance_seconds)
             is_late = F.col("behind_seconds").isNotNull()
             counts = rollups.keyword_summary(judged.where(~is_late)).withColumn("batch_id", F.lit(batch_id))
             run_together(spark, [lambda: on_time.upsert(counts), lambda: late.upsert(judged.where(is_late))])
@@ -54,3 +57,15 @@ def stream_late_side_output(
     both = union_all([on_time.read(), late.read().withColumn("late_count", F.lit(1))])
     totals = both.groupBy(*GROUP).agg(*sums("comment_count", "late_count")).fillna(0)
     return totals.withColumn("repaired_count", F.col("comment_count") + F.col("late_count"))
+
+
+def _record_arrivals(batch: DataFrame, slots: Table, days: Table) -> DataFrame:
+    """Store the batch's slots, and return what decides its watermarks: its own days' slots, and one per other day."""
+    touched = days.upsert(_by_day(slots.upsert(lateness.newest_per_slot(batch))))
+    own_days = on_days_of(touched.withColumn("event_date", utc_date("slot")))
+    other_days = days.read().withColumn("event_date", utc_date("slot")).where(~own_days)
+    return slots.read().where(own_days).unionByName(other_days)
+
+
+def _by_day(slots: DataFrame) -> DataFrame:
+    return slots.groupBy(floor_time("slot", DAY).alias("slot")).agg(F.max("newest").alias("newest"))

@@ -232,3 +232,13 @@ def test_new_keyword_writes_read_only_their_own_days(spark, tables, output_dir):
     add((2, 1, 90), (6, 2, 1), (7, 3, 4000))
     frequencies = views.stream_rollup_upsert(spark, tables.path, output_dir=output_dir)
     assert frequencies.select("frequency", "bucket_count").collect() == [(4121, 4)]
+
+
+def test_lateness_needs_only_one_row_of_each_earlier_day(spark, tables, output_dir):
+    day = 86400
+    tables.add("comment_messages", [message(1, time=3 * day, received=0)])
+    late.stream_late_side_output(spark, tables.path, output_dir=output_dir)
+    spoil_day(spark, output_dir, "arrival_slots", "2024-11-10")
+    tables.add("comment_messages", [message(n, time=n * day, received=2 * day) for n in (2, 4)])
+    groups = late.stream_late_side_output(spark, tables.path, output_dir=output_dir).orderBy("api_timestamp")
+    assert groups.select("comment_count", "late_count").collect() == [(0, 1), (1, 0), (1, 0)]
