@@ -6,6 +6,7 @@ from pathlib import Path
 from commentlens.operators.keyword_model import ask_for_keywords
 from commentlens.plans import dashboard, discovery, maintenance, topics
 from commentlens.sources.dataset import Dataset
+from commentlens.sources.topic_files import write_dictionary
 from commentlens.sources.warehouse import Warehouse
 from commentlens.streaming import rollups
 from tests.support.tables import at, message, stored
@@ -114,3 +115,10 @@ def test_a_failing_call_is_retried_and_spares_the_other_topics(spark):
     frame = spark.createDataFrame([("bus",), ("hopeless",)], "topic string")
     replies = ask_for_keywords(frame, unreliable, count=2, connections=1, pause_seconds=0)
     assert sorted(replies.collect()) == [("bus", "a,b", None), ("hopeless", None, "TimeoutError()")]
+
+
+def test_a_dictionary_file_takes_any_number_of_topics(spark, tmp_path):
+    ranked = spark.range(24_000).selectExpr("string(id div 2) AS topic", "-id AS keyword_rank", "string(id) AS keyword")
+    write_dictionary(ranked, f"{tmp_path}/many.json")
+    expected = {str(number): [str(2 * number + 1), str(2 * number)] for number in range(12_000)}
+    assert json.loads((tmp_path / "many.json").read_text()) == expected
