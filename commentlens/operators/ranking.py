@@ -50,10 +50,18 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], *version: str) -> DataFr
 
 
 def overlay(
-    bulk: DataFrame, changes: DataFrame, key: Sequence[str], winners: Callable[[DataFrame], DataFrame]
+    bulk: DataFrame,
+    changes: DataFrame,
+    key: Sequence[str],
+    winners: Callable[[DataFrame], DataFrame],
+    are_many: bool = False,
 ) -> DataFrame:
-    """The ``winners`` of both tables, of which ``bulk`` has one row per key. Only the changed keys are ranked."""
-    changed = changes.select(F.struct(*key).alias("_changed")).distinct()
+    """The ``winners`` of both tables, of which ``bulk`` has one row per key. Only the changed keys are ranked.
+
+    If the changes ``are_many``, their keys are never broadcast.
+    """
+    keys = changes.select(F.struct(*key).alias("_changed")).distinct()
+    changed = keys.hint("merge") if are_many else keys
     is_changed = F.struct(*key) == F.col("_changed")
     contested = bulk.join(changed, is_changed, "left_semi").unionByName(changes)
     return bulk.join(changed, is_changed, "left_anti").unionByName(winners(contested))

@@ -19,6 +19,10 @@ COMPLETE = "_SUCCESS"
 MAX_UPSERTS = 32
 # For this long after a write was superseded, a job that began to read it earlier can still finish.
 RETENTION_SECONDS = 3600
+# A broadcast key takes some 250 bytes, however well its file is compressed.
+MAX_BROADCAST_KEYS = 200_000
+# Upserts whose files are this small together aren't worth counting.
+UNCOUNTED_BYTES = 128 * 2**10
 
 
 @dataclass(frozen=True)
@@ -144,11 +148,18 @@ class Table:
         if not later:
             return bulk.drop(WRITE)
         changes = self._read_upserts(later)
+        are_many = self._hold_many_rows(later)
         if self.spec.precedence:
-            return overlay(bulk, changes, self.spec.key, self._winners).drop(WRITE)
-        untouched = bulk.join(changes, [bulk[key].eqNullSafe(changes[key]) for key in self.spec.key], "left_anti")
+            return overlay(bulk, changes, self.spec.key, self._winners, are_many).drop(WRITE)
+        changed = changes.hint("merge") if are_many else changes
+        untouched = bulk.join(changed, [bulk[key].eqNullSafe(changed[key]) for key in self.spec.key], "left_anti")
         return untouched.unionByName(self._winners(changes) if len(later) > 1 else changes).drop(WRITE)
 
+    def _hold_many_rows(self, upserts: list[str]) -> bool:
+        """Whether their keys are too many to broadcast. Spark goes by the size of files, which can hide millions."""
+        size = sum(self._files.count_and_size(f"{self.path}/{name}")[1] for name in upserts)
+        return size > UNCOUNTED_BYTES and self._read_upserts(upserts).count() > MAX_BROADCAST_KEYS
+
     def _winners(self, rows: DataFrame) -> DataFrame:
         """With the date among the keys, a filter on it still skips the other days' folders."""
         key = [*self.spec.key, "event_date"] if self.spec.has_separate_days else self.spec.key

@@ -79,7 +79,7 @@ class RebuildingProcessor:
         versions, done = self._versions(), self._recorded()
         if due := _due_changes(versions, done, until_micros=None):
             self._tally_rebuilds(self._tables[COMMENTS].read(), versions, due)
-            self._publish(_is_of(due))
+            self._publish(self._tallies_of_history(_is_of(due)))
             self._record(done, due)
         run_together(self._data.spark, [self._tables[rollup].compact for rollup in ROLLUPS])
 
@@ -126,10 +126,12 @@ class RebuildingProcessor:
             )
 
             standing = _is_of(done) | (F.col("rebuild_id") == LIVE) & is_closed
-            if done == recorded:
-                self._publish(is_recent & standing | _is_of(due))
+            if done != recorded:
+                self._publish(self._tallies_of_history(standing | _is_of(due)), replace=True)
+            elif due:
+                self._publish(self._tallies_of_history(is_recent & standing | _is_of(due)))
             else:
-                self._publish(standing | _is_of(due), replace=True)
+                self._publish(self._tables[PROCESSOR_TALLIES].read().where(is_recent & standing))
             if due or done != recorded:
                 self._record(done, due)
             self._tables[COMMENTS].upsert(stamped(latest_per_key(comments, COMMENTS.key, "msg_offset")))
@@ -166,9 +168,13 @@ class RebuildingProcessor:
         closed = tallies.join(F.broadcast(newest.limit(len(due))), "rebuild_id").where(is_closed)
         self._tables[PROCESSOR_TALLIES].upsert(closed.withColumn("batch_id", F.lit(0)))
 
-    def _publish(self, wanted: Column, replace: bool = False) -> None:
-        """Sum the wanted tallies into the roll-ups, for each key those of the last rebuild among them."""
-        tallies = self._tables[PROCESSOR_TALLIES].read().where(wanted)
+    def _tallies_of_history(self, wanted: Column) -> DataFrame:
+        """Tallies that span all days are resolved once for all roll-ups, and each roll-up shuffles them once."""
+        resolved = materialize(self._tables[PROCESSOR_TALLIES].read().where(wanted), "tallies")
+        return resolved.repartition("topic", "api_timestamp")
+
+    def _publish(self, tallies: DataFrame, replace: bool = False) -> None:
+        """Sum the tallies into the roll-ups, for each key those of the last rebuild among them."""
         by_origin = rollups.all_rollups(tallies, self._data.read("country_codes"), "rebuild_id")
 
         def write(rollup: TableSpec) -> None:

@@ -47,6 +47,21 @@ def test_precedence_beats_the_order_of_writing(spark, output_dir, rows):
     assert values(table) == [2, 5]
 
 
+@pytest.mark.parametrize("precedence", [(), ("-value",)])
+@pytest.mark.parametrize(("changes", "is_broadcast"), [(1_000, True), (300_000, False)])
+def test_many_changes_in_small_files_are_not_broadcast(
+    spark, output_dir, rows, capsys, precedence, changes, is_broadcast
+):
+    table = Table(spark, output_dir, replace(SPEC, precedence=precedence))
+    table.upsert(rows((None, 0, 1), ("7", 0, 1), ("untouched", 0, 1)))
+    names = spark.range(changes).selectExpr("string(nullif(id, 0)) AS name", "2 AS value")
+    table.upsert(names.withColumn("api_timestamp", F.lit(at())))
+    counts = table.read().groupBy("value").count()
+    assert dict(counts.collect()) == {1: 1, 2: changes}
+    counts.explain()
+    assert ("BroadcastExchange" in capsys.readouterr().out) == is_broadcast
+
+
 def test_compaction_writes_only_the_changed_days(spark, output_dir, rows):
     table = Table(spark, output_dir, SPEC)
     table.replace(rows(("a", 0, 1), ("a", 1, 2), ("b", 1, 3)))
