@@ -10,6 +10,7 @@ have the same arithmetic.
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,8 @@ from commentlens.scratch import materialize
 
 # Partial products are added up in a tree, in which no machine receives many more than this.
 FAN_IN = 8
+# A task holds about a dozen copies of the numbers that it multiplies, of 8 bytes each.
+NUMBERS_PER_PASS = 2**20
 
 
 class BroadcastValues:
@@ -63,7 +66,14 @@ class BroadcastValues:
         return [float(column.sum()) for column in columns]
 
     def multiply(self, names: Sequence[str]) -> list[pd.Series]:
-        """The product of each named column with the co-occurrence matrix."""
+        """The product of each named column with the co-occurrence matrix.
+
+        The more terms there are, the fewer columns share a pass, so a task's memory doesn't grow with the table.
+        """
+        width = max(NUMBERS_PER_PASS // max(len(self._values), 1), 1)
+        return [product for group in batched(names, width) for product in self._multiply_in_one_pass(group)]
+
+    def _multiply_in_one_pass(self, names: Sequence[str]) -> list[pd.Series]:
         factors = self._spark.sparkContext.broadcast(np.array([self._values[name] for name in names]))
 
         def partial_product(blocks: Iterator[Row]) -> Iterator[np.ndarray]:

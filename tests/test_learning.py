@@ -7,8 +7,10 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
+from commentlens.learning import term_values
 from commentlens.learning.vectors import phrase_vectors
 from commentlens.operators import joins
 from commentlens.operators.dictionaries import listed_keywords
@@ -23,6 +25,20 @@ from tests.support.tables import at, stored
 HELD_OUT = at(days=20)
 
 
+@pytest.fixture
+def product_bytes(monkeypatch) -> list[int]:
+    """The size of every dense result that tasks hold and add up."""
+    sizes, tree_reduce = [], RDD.treeReduce
+
+    def measured(*arguments):
+        total = tree_reduce(*arguments)
+        sizes.append(total.nbytes)
+        return total
+
+    monkeypatch.setattr(RDD, "treeReduce", measured)
+    return sizes
+
+
 @pytest.mark.parametrize(
     ("job", "name", "sql"),
     [
@@ -115,6 +131,15 @@ def test_vectors_of_the_sample_comments_are_the_same_by_join(spark, medium, monk
     assert {row.phrase: row.vector for row in phrase_vectors(comments, 2).collect()} == by_broadcast
 
 
+def test_vectors_of_many_phrases_are_learned_a_few_columns_at_a_time(spark, monkeypatch, product_bytes):
+    phrases = "transform(array(0, 1, 7), step -> string((id + step) % 40000)) AS phrases"
+    comments = materialize(spark.range(40_000, numPartitions=2).selectExpr("id", phrases), "phrases")
+    in_passes = sorted(phrase_vectors(comments, 3).collect())
+    assert len(in_passes) == 40_000 and max(product_bytes) <= 8 * 2**20
+    monkeypatch.setattr(term_values, "NUMBERS_PER_PASS", 2**30)
+    assert sorted(phrase_vectors(comments, 3).collect()) == in_passes
+
+
 def test_a_topics_nearest_phrases_are_often_its_keywords(spark, large, output_dir):
     rows = sorted(models.learned_related_keywords(spark, large, output_dir=output_dir).collect())
     listed = set(listed_keywords(Dataset(spark, large).active_dictionary()).collect())
