@@ -152,6 +152,16 @@ def test_a_topics_nearest_phrases_are_often_its_keywords(spark, large, output_di
     assert [row[2:] for row in rows[:20]] == [(phrase, pytest.approx(unit[phrase] @ seed)) for phrase in nearest]
 
 
+def test_related_keywords_among_many_phrases_take_little_memory(spark, tables, output_dir, product_bytes):
+    groups = ["transit,bus,tram", *(",".join(f"p{group}x{place}" for place in range(50)) for group in range(800))]
+    tables.add_dictionary({"Transit": ["bus"]})
+    tables.add("stored_comments", [stored(number, keywords) for number, keywords in enumerate(groups * 5)])
+    rows = models.learned_related_keywords(spark, tables.path, output_dir=output_dir).collect()
+    assert sorted(row[:2] for row in rows) == [("Transit", rank) for rank in range(1, 21)]
+    assert Warehouse(spark, output_dir).report("phrase_vectors").where("size(vector) = 32").count() == 40_003
+    assert max(product_bytes) <= 8 * 2**20
+
+
 def test_themes_separate_the_dictionarys_topics_and_are_repeatable(spark, large, output_dir):
     rows = sorted(models.learned_topic_model(spark, large, output_dir=output_dir).collect())
     topics = Counter(row.dictionary_topic for row in rows if row.dictionary_topic)
