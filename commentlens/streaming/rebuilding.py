@@ -8,12 +8,13 @@ nothing, and an ordinary batch reads and writes only the last few minutes of eve
 
 import logging
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from commentlens.concurrency import run_together
@@ -26,7 +27,15 @@ from commentlens.operators.matching import match_all_in_force, match_first_by_ve
 from commentlens.operators.messages import accepted, decode_messages, rejected, without_accepted_payloads
 from commentlens.operators.ranking import latest_per_key
 from commentlens.scratch import materialize
-from commentlens.sources.catalog import ARRIVAL_SLOTS, COMMENTS, PROCESSOR_TALLIES, QUARANTINE, ROLLUPS, TOPIC_REBUILDS
+from commentlens.sources.catalog import (
+    ARRIVAL_SLOTS,
+    COMMENTS,
+    KEYWORD_SUMMARY,
+    PROCESSOR_TALLIES,
+    QUARANTINE,
+    ROLLUPS,
+    TOPIC_REBUILDS,
+)
 from commentlens.sources.dataset import Dataset
 from commentlens.sources.table import TableSpec
 from commentlens.sources.topic_files import remember_versions
@@ -76,11 +85,11 @@ class RebuildingProcessor:
 
     def finish(self) -> None:
         """Run the rebuilds for the topic changes after the last message, and lay the roll-ups out by day."""
-        versions, done = self._versions(), self._recorded()
-        if due := _due_changes(versions, done, until_micros=None):
-            self._tally_rebuilds(self._tables[COMMENTS].read(), versions, due)
-            self._publish(self._tallies_of_history(_is_of(due)))
-            self._record(done, due)
+        done = self._recorded()
+        with self._versions() as versions:
+            if due := _due_changes(versions, done, until_micros=None):
+                self._publish(_by_topic_and_time(self._tally_rebuilds(versions, due)))
+                self._record(done, due)
         run_together(self._data.spark, [self._tables[rollup].compact for rollup in ROLLUPS])
 
     def summary(self) -> DataFrame:
@@ -104,74 +113,77 @@ class RebuildingProcessor:
             first, last = batch.agg(F.min(received), F.max(received)).first()
             if first is None:
                 return
-            versions, recorded, *_ = run_together(
+            recorded, *_ = run_together(
                 self._data.spark,
                 [
-                    self._versions,
                     self._recorded,
                     lambda: self._tables[QUARANTINE].upsert_if_any(rejected(batch)),
                     lambda: self._tables[ARRIVAL_SLOTS].upsert(lateness.newest_per_slot(comments)),
                 ],
             )
             done = [change for change in recorded if change.is_final or change.saved_micros <= first]
-            due = _due_changes(versions, done, until_micros=last)
-            candidates = union_all([self._tables[COMMENTS].read(), comments])
-            (is_recent, is_closed), *_ = run_together(
-                self._data.spark,
-                [
-                    partial(self._time_filters, first),
-                    partial(self._tally_live, comments, versions, batch_id),
-                    partial(self._tally_rebuilds, candidates, versions, due),
-                ],
-            )
+            first_slot = first // 10**6 // lateness.REFRESH_SECONDS * lateness.REFRESH_SECONDS
+            with self._versions() as versions, cached(self._slots_from(first_slot)) as slots:
+                due = _due_changes(versions, done, until_micros=last)
+                is_recent, is_closed = self._time_filters(slots, first_slot)
+                self._tally_live(comments, slots, versions, batch_id)
+                is_standing = _is_of(done) | (F.col("rebuild_id") == LIVE) & is_closed
+                standing = self._tables[PROCESSOR_TALLIES].read().where(is_standing)
+                rebuilt = [self._tally_rebuilds(versions, due, comments)] if due else []
 
-            standing = _is_of(done) | (F.col("rebuild_id") == LIVE) & is_closed
             if done != recorded:
-                self._publish(self._tallies_of_history(standing | _is_of(due)), replace=True)
+                self._publish(self._tallies_of_history(standing, *rebuilt), replace=True)
             elif due:
-                self._publish(self._tallies_of_history(is_recent & standing | _is_of(due)))
+                self._publish(self._tallies_of_history(standing.where(is_recent), *rebuilt))
             else:
-                self._publish(self._tables[PROCESSOR_TALLIES].read().where(is_recent & standing))
+                self._publish(standing.where(is_recent))
             if due or done != recorded:
                 self._record(done, due)
             self._tables[COMMENTS].upsert(stamped(latest_per_key(comments, COMMENTS.key, "msg_offset")))
 
-    def _time_filters(self, first_micros: int) -> tuple[Column, Column]:
-        """Which event times a batch that begins then can have changed or closed, and which are closed now."""
-        slot_seconds = first_micros // 10**6 // lateness.REFRESH_SECONDS * lateness.REFRESH_SECONDS
+    def _slots_from(self, slot_seconds: int) -> DataFrame:
+        """The arrival slots from that one on. Of all earlier ones only the newest time matters, so they become one."""
+        previous = F.timestamp_seconds(F.lit(slot_seconds - lateness.REFRESH_SECONDS))
+        slot = F.when(F.col("slot") < previous, previous).otherwise(F.col("slot"))
+        slots = self._tables[ARRIVAL_SLOTS].read().groupBy(slot.alias("slot")).agg(F.max("newest").alias("newest"))
+        # A batch has one file per core, and no more slots than messages.
+        return slots.coalesce(self._data.spark.sparkContext.defaultParallelism)
+
+    def _time_filters(self, slots: DataFrame, slot_seconds: int) -> tuple[Column, Column]:
+        """Which event times a batch that begins in that slot can have changed or closed, and which are closed now."""
         watermark = F.unix_seconds("newest") - lateness.ALLOWANCE_SECONDS
         at_start = F.when(F.unix_seconds("slot") < slot_seconds, watermark)
-        seconds = self._tables[ARRIVAL_SLOTS].read().agg(F.max(at_start), F.max(watermark)).first()
+        seconds = slots.agg(F.max(at_start), F.max(watermark)).first()
         before, now = (F.timestamp_seconds(F.lit(value or 0)) for value in seconds)
         event_time = F.col("api_timestamp")
         return (F.col("event_date") >= utc_date(before)) & (event_time > before), event_time <= now
 
-    def _tally_live(self, comments: DataFrame, versions: DataFrame, batch_id: int) -> None:
-        judged = lateness.with_seconds_behind(comments, self._tables[ARRIVAL_SLOTS].read())
+    def _tally_live(self, comments: DataFrame, slots: DataFrame, versions: DataFrame, batch_id: int) -> None:
+        judged = lateness.with_seconds_behind(comments, slots)
         tallies = rollups.finest_tallies(match_all_in_force(judged.where(F.isnull("behind_seconds")), versions))
         self._tables[PROCESSOR_TALLIES].upsert(tallies.selectExpr("*", f"{LIVE} rebuild_id", f"{batch_id} batch_id"))
 
-    def _tally_rebuilds(self, comments: DataFrame, versions: DataFrame, due: Sequence[TopicChange]) -> None:
-        """All due rebuilds share one pass. A stored comment has no arrival time, and takes part in each."""
-        if not due:
-            return
-        fields = ("file_id", "saved_micros", "rebuild_id")
-        changes = F.array(*(F.struct(*(F.lit(getattr(own, name)).alias(name) for name in fields)) for own in due))
-        copies = comments.select("*", F.inline(changes))
-        if "received_at" in comments.columns:
-            copies = copies.where(F.isnull("received_at") | (F.unix_micros("received_at") < F.col("saved_micros")))
-        as_left = latest_per_key(copies, ["rebuild_id", *COMMENTS.key], "msg_offset")
-        labelled = match_first_by_version(as_left, versions)
-        tallies = materialize(rollups.finest_tallies(labelled, "rebuild_id"), "tallies")
-        newest = tallies.groupBy("rebuild_id").agg(F.max(F.unix_seconds("api_timestamp")).alias("newest"))
+    def _tally_rebuilds(self, versions: DataFrame, due: Sequence[TopicChange], *arrived: DataFrame) -> DataFrame:
+        """Store the tallies of the due rebuilds, from one pass, and return them as read back.
+
+        A stored comment has no arrival time, and takes part in each rebuild. Rebuilds that may be taken back keep
+        all their tallies, since those of an earlier one would then show again.
+        """
+        stored = self._tables[COMMENTS].read().withColumn("received_at", F.lit(None).cast("timestamp"))
+        comments = union_all([stored, *arrived])
+        copies = comments.select("*", F.inline(_with_newest_times(due, comments)))
         is_closed = F.unix_seconds("api_timestamp") <= F.col("newest") - lateness.ALLOWANCE_SECONDS
-        closed = tallies.join(F.broadcast(newest.limit(len(due))), "rebuild_id").where(is_closed)
-        self._tables[PROCESSOR_TALLIES].upsert(closed.withColumn("batch_id", F.lit(0)))
+        closed = copies.where(_arrived_before(F.col("saved_micros")) & is_closed)
+        as_left = latest_per_key(closed, ["rebuild_id", *COMMENTS.key], "msg_offset")
+        labelled = match_first_by_version(as_left, versions)
+        if len(due) > 1 and all(own.is_final for own in due):
+            labelled = _of_last_rebuilds(labelled)
+        tallies = rollups.finest_tallies(labelled, "rebuild_id")
+        return self._tables[PROCESSOR_TALLIES].upsert(tallies.withColumn("batch_id", F.lit(0)))
 
-    def _tallies_of_history(self, wanted: Column) -> DataFrame:
-        """Tallies that span all days are resolved once for all roll-ups, and each roll-up shuffles them once."""
-        resolved = materialize(self._tables[PROCESSOR_TALLIES].read().where(wanted), "tallies")
-        return resolved.repartition("topic", "api_timestamp")
+    def _tallies_of_history(self, standing: DataFrame, *rebuilt: DataFrame) -> DataFrame:
+        """The standing tallies, resolved once for all roll-ups, and those just rebuilt, whose keys are all new."""
+        return _by_topic_and_time(union_all([materialize(standing, "tallies"), *rebuilt]))
 
     def _publish(self, tallies: DataFrame, replace: bool = False) -> None:
         """Sum the tallies into the roll-ups, for each key those of the last rebuild among them."""
@@ -184,10 +196,11 @@ class RebuildingProcessor:
 
         run_together(self._data.spark, [partial(write, rollup) for rollup in ROLLUPS])
 
-    def _versions(self) -> DataFrame:
-        """The valid versions as they are now, fixed for one batch."""
-        versions = valid_dictionaries(remember_versions(self._dictionary_path, self._warehouse))
-        return versions.where(F.col("file_id").isin([row.file_id for row in versions.select("file_id").collect()]))
+    @contextmanager
+    def _versions(self) -> Iterator[DataFrame]:
+        """The valid versions as they are now, parsed once and fixed for one batch."""
+        with cached(valid_dictionaries(remember_versions(self._dictionary_path, self._warehouse))) as versions:
+            yield versions.where(F.col("file_id").isin([row.file_id for row in versions.select("file_id").collect()]))
 
     def _recorded(self) -> list[TopicChange]:
         return [TopicChange(*row) for row in self._tables[TOPIC_REBUILDS].read().collect()]
@@ -240,5 +253,33 @@ def _due_changes(versions: DataFrame, done: Sequence[TopicChange], until_micros:
     ]
 
 
+def _arrived_before(saved_micros: Column | int) -> Column:
+    return F.isnull("received_at") | (F.unix_micros("received_at") < saved_micros)
+
+
+def _with_newest_times(due: Sequence[TopicChange], comments: DataFrame) -> Column:
+    """The changes as an array, each with the ``newest`` event time, in seconds, of the comments that it rebuilds."""
+    seen = [F.when(_arrived_before(own.saved_micros), F.unix_seconds("api_timestamp")) for own in due]
+    newest = [F.lit(seconds).cast("long").alias("newest") for seconds in comments.agg(*map(F.max, seen)).first()]
+    fields = ("file_id", "saved_micros", "rebuild_id")
+    changes = [[F.lit(getattr(own, name)).alias(name) for name in fields] for own in due]
+    return F.array(*(F.struct(*change, seconds) for change, seconds in zip(changes, newest)))
+
+
+def _of_last_rebuilds(labelled: DataFrame) -> DataFrame:
+    """Per topic, country, keyword and time, the comments of the last rebuild that has any.
+
+    That rebuild hides the earlier ones under the wider keys of the other roll-ups as well. However busy a time was,
+    a rebuild has only one comment per community in it, so the groups stay small.
+    """
+    is_last = F.col("rebuild_id") == F.max("rebuild_id").over(Window.partitionBy(*KEYWORD_SUMMARY.key))
+    return rollups.keyword_tallies(labelled).withColumn("is_last", is_last).where("is_last")
+
+
+def _by_topic_and_time(tallies: DataFrame) -> DataFrame:
+    """The key of every roll-up holds both, so each shuffles the tallies only once."""
+    return tallies.repartition("topic", "api_timestamp")
+
+
 def _is_of(changes: Sequence[TopicChange]) -> Column:
     return F.col("rebuild_id").isin([change.rebuild_id for change in changes]) if changes else F.lit(False)

@@ -12,10 +12,19 @@ from pyspark.sql import functions as F
 
 from commentlens.operators import joins, lookup
 from commentlens.plans import collector, dashboard, requests, topics
-from commentlens.sources.catalog import COMMENTS, COUNTRY_SENTIMENT, LATE_MESSAGES, QUARANTINE, TOPIC_SUMMARY
+from commentlens.sources.catalog import (
+    COMMENTS,
+    COUNTRY_SENTIMENT,
+    KEYWORD_SUMMARY,
+    LATE_MESSAGES,
+    PROCESSOR_TALLIES,
+    QUARANTINE,
+    TOPIC_SUMMARY,
+)
 from commentlens.sources.table import Table
 from commentlens.sources.warehouse import Warehouse
-from commentlens.streaming import ingest, late, processor, rebuilding, rollups, runner
+from commentlens.streaming import ingest, late, processor, rebuilding, rebuilding_sql, rollups, runner
+from tests.support.compare import assert_matches_sql
 from tests.support.tables import at, message, sighting, stored
 from tests.test_streams import run_until_failure
 
@@ -104,6 +113,30 @@ def test_stops_and_failures_lose_no_rebuild(spark, tables, output_dir):
     assert topic_rows(run()) == AFTER_ALL
 
 
+def test_the_rebuilds_of_one_batch_store_each_tally_once(spark, tables, output_dir):
+    dictionaries = [{"Transit": ["bus", "rain"]}, {"Weather": ["rain"]}, {"Transit": ["bus"]}, {"other": ["unknown"]}]
+    for number, dictionary in enumerate(dictionaries):
+        tables.add_dictionary(dictionary, file_id=number, saved_at=at(1000 + 100 * number))
+    same_country = [message(1, "bus, good"), message(2, "rain", subreddit="AskOstrevia")]
+    odd = [message(3, None, time=128), message(4, "unknown", time=128, subreddit="AskOstrevia", id="c3")]
+    between_changes = [message(5, "", time=256), message(6, "rain", time=256, received=1050), message(7, time=1152)]
+    tables.add("comment_messages", [*same_country, *odd, *between_changes, message(8, "bus", time=2048)])
+    summary = rebuilding.run_processor_with_rebuilds(spark, tables.path, backlog_batches=1, output_dir=output_dir)
+    assert_matches_sql(summary, tables.path, rebuilding_sql.RUN_PROCESSOR_WITH_REBUILDS)
+    tallies = Warehouse(spark, output_dir).table(PROCESSOR_TALLIES).read()
+    keys = tallies.where(F.col("rebuild_id") != rebuilding.LIVE).select(*KEYWORD_SUMMARY.key).collect()
+    assert len(keys) == len(set(keys)) > 0
+
+
+def test_a_rebuild_that_is_taken_back_uncovers_the_one_before(spark, tables, output_dir):
+    tables.add_dictionary({"Transit": ["bus"]}, saved_at=at(1000))
+    tables.add_dictionary({"Weather": ["rain"]}, file_id=2, saved_at=at(2000))
+    for messages in ([message(1, "good"), message(2, time=128)], [message(3, "rain", received=1500)]):
+        tables.add("comment_messages", messages)
+        summary = rebuilding.run_processor_with_rebuilds(spark, tables.path, backlog_batches=1, output_dir=output_dir)
+    assert topic_rows(summary) == {"other": (1, 1, 1), "Weather": (1, 1, 1)}
+
+
 def test_a_backlog_in_one_file_is_judged_over_several_batches(spark, tables, output_dir):
     every_tenth_late = [message(n, time=128 * n * (n % 10 > 0), received=128 * n) for n in range(199, 0, -1)]
     tables.add("comment_messages", every_tenth_late)
