stream_trending_phrases: shuffle a new day's phrases only once

Symptom: The job shuffled more than four times the bytes that it read, since a batch's phrases crossed the network four times.
Evidence: 400,000 stored rows (0.04 GB) caused 206 MB of shuffle written and 200 MB read: 63 MB to find repeats per phrase and id, 45 MB to count, and 67 MB to join the gains with themselves. It read 3,957,698 rows, and the largest task took 103 MB.
Fix: A comment's texts meet in ranges of country, day and id before they are split into phrases, and a day without a ranking takes its gains as totals, with no join.
Effect: at 1 GB of input CPU 398 -> 318 s, shuffle 1.90 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.55 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 453 -> 101 MB; at 6 GB of input CPU 1458 -> 961 s, shuffle 8.81 -> 3.44 GB, spill 2.23 -> 0.00 GB, read 2.71 -> 3.19 GB, longest task 49 -> 9 s, peak JVM execution memory of a task 885 -> 403 MB; with hot keys, at 1 GB of input CPU 422 -> 331 s, shuffle 1.90 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.55 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 453 -> 101 MB.

@@ -10,7 +10,8 @@ from commentlens.functions.clock import DAY, floor_time, utc_date
 from commentlens.functions.measures import class_counts, comment_count, mean_score, sums
 from commentlens.functions.text import phrase_list
 from commentlens.operators.frames import cached, union_all
-from commentlens.operators.ranking import latest_per_key, top_per_group
+from commentlens.operators.ranking import first_per_key, latest_per_key, top_per_group
+from commentlens.session import shuffle_partitions
 from commentlens.sources.catalog import (
     KEYWORD_FREQUENCIES,
     LATEST_KEYWORD_WRITES,
@@ -96,7 +97,8 @@ def stream_trending_phrases(
 
     Counts only grow, so a day's new leaders are among its old leaders and the phrases that a batch added to.
     What has been counted is kept in tables by day, not in the stream's state, which would have to hold every
-    phrase of every comment for good. A batch filters only its own days, by its own ids and phrases.
+    phrase of every comment for good. A batch filters only its own days, by its own ids and phrases. A day without
+    a ranking has nothing to look up, and its gains are its totals.
     """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
     seen, gains, ranking = (warehouse.table(spec) for spec in (SEEN_KEYWORDS, PHRASE_GAINS, TRENDING_PHRASES))
@@ -105,14 +107,16 @@ def stream_trending_phrases(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         fresh = seen.upsert(batch.distinct().withColumn("batch_id", F.lit(batch_id)))
-        own_days = on_days_of(fresh)
-        earlier = seen.read().where(own_days & (F.col("batch_id") < batch_id))
+        leaders = ranking.read().where(on_days_of(fresh))
+        ranked_days = on_days_of(leaders)
+        earlier = seen.read().where(ranked_days & (F.col("batch_id") < batch_id))
         returning = earlier.join(fresh.select(*comment).distinct(), comment, "left_semi")
         gained = gains.upsert(_first_mentions(fresh.unionByName(returning)).where(F.col("batch_id") == batch_id))
 
-        rivals = gained.select(*phrase).union(ranking.read().where(own_days).select(*phrase))
-        counts = gains.read().where(own_days).join(rivals, phrase, "left_semi")
-        totals = counts.groupBy(*phrase).agg(*sums("comment_count"))
+        rivals = gained.where(ranked_days).select(*phrase).union(leaders.select(*phrase))
+        counts = gains.read().where(ranked_days).join(rivals, phrase, "left_semi")
+        of_new_days = gained.where(~ranked_days).dropna(subset=day).select(*phrase, "comment_count")
+        totals = counts.groupBy(*phrase).agg(*sums("comment_count")).unionByName(of_new_days)
         ranking.upsert(top_per_group(totals, day, [F.desc("comment_count"), "phrase"], limit, "phrase_rank"))
 
     writes = data.stream("stored_comments", max_files)
@@ -133,10 +137,15 @@ def _bucket_changes(held: DataFrame, offered: DataFrame) -> DataFrame:
 
 
 def _first_mentions(seen: DataFrame) -> DataFrame:
-    """Per country, day, ``phrase`` and ``batch_id``, how many comments had the phrase for the first time."""
+    """Per country, day, ``phrase`` and ``batch_id``, how many comments had the phrase for the first time.
+
+    A comment's distinct texts are brought together before they are split, so no id is shuffled once per phrase.
+    Ranges keep a country's day together, so that its counts shrink before their shuffle, but split a busy one by id.
+    """
     group = ["country", "api_timestamp", "phrase"]
-    mentions = seen.withColumn("phrase", F.explode(phrase_list("keywords")))
-    firsts = mentions.groupBy(*group, "id").agg(F.min("batch_id").alias("batch_id"))
+    by_comment = seen.repartitionByRange(shuffle_partitions(seen.sparkSession), "country", "api_timestamp", "id")
+    mentions = by_comment.withColumn("phrase", F.explode(phrase_list("keywords")))
+    firsts = first_per_key(mentions, ["id", *group], ["batch_id"])
     return firsts.groupBy(*group, "batch_id").agg(comment_count())
 
 
