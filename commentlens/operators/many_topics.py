@@ -15,6 +15,7 @@ from commentlens.operators.lookup import WordList
 from commentlens.operators.ranking import latest_per_key
 from commentlens.operators.rollups import SENTIMENT_TALLIES, sentiment_figures, sentiment_tallies
 from commentlens.scratch import materialize
+from commentlens.session import shuffle_partitions
 
 
 def sentiment_by_topic(comments: DataFrame, keywords: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def keyword_coverage(comments: DataFrame, keywords: DataFrame) -> DataFrame:
         .agg(comment_count(), F.max("api_timestamp").alias("last_seen"))
     )
     caught = (
-        _under_topics(groups, keywords)
+        _with_own_keywords(groups, keywords)
         .withColumn("keyword", F.explode("own_keywords"))
         .groupBy("topic", "keyword")
         .agg(
@@ -77,9 +78,29 @@ def _with_combination(comments: DataFrame, keywords: DataFrame, *carried: str) -
 
 
 def _under_topics(groups: DataFrame, keywords: DataFrame) -> DataFrame:
+    """Each group once per ``topic`` that lists a keyword of its combination.
+
+    Only a group's number goes to its keywords, and comes back with their topics. Its figures are copied for each
+    topic after that shuffle, which keeps all its partitions: merged by size, they would hold too many of these rows.
+    """
+    numbered = _numbered(groups)
+    mentions = numbered.select("group_no", F.explode("combination").alias("keyword"))
+    listed = join_salted(mentions, keywords.select("topic", "keyword"), "keyword", spread_by="group_no")
+    by_group = listed.repartition(shuffle_partitions(groups.sparkSession), "group_no")
+    # A set would leave out a bare null topic.
+    found = by_group.groupBy("group_no").agg(F.collect_set(F.struct("topic")).alias("topics"))
+    described = numbered.drop("combination").join(found.hint("merge"), "group_no")
+    return described.select("*", F.inline("topics")).drop("topics")
+
+
+def _with_own_keywords(groups: DataFrame, keywords: DataFrame) -> DataFrame:
     """Each group once per ``topic`` that lists a keyword of its combination; those are its ``own_keywords``."""
-    numbered = materialize(groups.withColumn("group_no", F.monotonically_increasing_id()), "combinations")
-    mentions = numbered.withColumn("keyword", F.explode("combination")).drop("combination")
+    mentions = _numbered(groups).withColumn("keyword", F.explode("combination")).drop("combination")
     listed = join_salted(mentions, keywords.select("topic", "keyword"), "keyword", spread_by="group_no")
     by_topic = listed.groupBy("topic", *mentions.drop("keyword").columns)
     return by_topic.agg(F.collect_list("keyword").alias("own_keywords"))
+
+
+def _numbered(groups: DataFrame) -> DataFrame:
+    """The groups with a ``group_no``. They are stored, so that every read gives the same numbers."""
+    return materialize(groups.withColumn("group_no", F.monotonically_increasing_id()), "combinations")
